@@ -1,0 +1,38 @@
+"""Recurrences along series, which window functions can't express."""
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def map_series(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    function: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to frames that each hold several whole series, sorted by `key` and `order`.
+
+    `applyInPandas` would make one call per series, which dominates when most series are short. A
+    series has to fit in memory, so this is for those bounded by the calendar, not for raw ticks.
+    """
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map(function, whole_series(batches, key))
+
+    return rows.repartition(key).sortWithinPartitions(key, order).mapInPandas(per_partition, schema)
+
+
+def whole_series(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Cut batches that are sorted by `key` anew, so that no key is spread over two of them."""
+    held = None
+    for batch in batches:
+        frame = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        may_continue = frame[key] == frame[key].iloc[-1]
+        held = frame[may_continue]
+        if not may_continue.all():
+            yield frame[~may_continue]
+    if held is not None:
+        yield held.reset_index(drop=True)
