@@ -15,6 +15,8 @@ from quotelake.operators.ranking import top_n, top_n_distinct
 from quotelake.schemas import CHARTED_ASSETS, STORED_ASSETS, measure_names
 from quotelake.sources.parquet import query_layer
 
+NO_TIME = "—"
+
 GOLD_VIEW = "gold"
 QUOTES_VIEW = "gold_quotes"
 
@@ -46,29 +48,36 @@ def sort_by_time(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_n(gold: DataFrame, n: int = 10, assets: Sequence[str] = CHARTED_ASSETS) -> DataFrame:
-    """The `n` latest snapshots, `row_no` 1 for the newest; ties go to the greater measures."""
-    newest_first = [column_named(name).desc() for name in ("exact_time", *measure_names(assets))]
-    return top_n(gold.where(is_timed()), [], newest_first, n, "row_no")
+    """The `n` latest snapshots, `row_no` 1 for the newest; ties go to the greater measures.
+
+    Rows with a null time are never among them. In a layout without times, all rows tie.
+    """
+    order = measure_names(assets)
+    if "exact_time" in gold.columns:
+        gold, order = gold.where(is_timed()), ["exact_time", *order]
+    return top_n(gold, [], [column_named(name).desc() for name in order], n, "row_no")
 
 
 def latest_snapshots(
     gold: DataFrame, n: int = 10, assets: Sequence[str] = CHARTED_ASSETS
 ) -> DataFrame:
-    """The `n` latest snapshots as text, with a bar for each price's share of its all-time high."""
-    gold = with_all_measures(gold, assets)
-    prices = {asset: measure_of(asset, "price") for asset in assets}
-    highs = gold.agg(F.struct(*[F.max(price).alias(asset) for asset, price in prices.items()]))
-    bars = {asset: pct_of_max(price, F.col("highs")[asset]) for asset, price in prices.items()}
+    """The `n` latest snapshots as text, with a bar for each price's share of its all-time high.
+
+    A column that gold lacks shows as a dash for the time, or as 0 with an empty bar.
+    """
+    highs, prices, volumes, bars = [], [], [], []
+    for asset in assets:
+        price, is_stored = measure_of(asset, "price"), measure_name(asset, "price") in gold.columns
+        highs.append(F.max(price if is_stored else F.lit(1.0)).alias(asset))
+        prices.append(labels.price_label(price).alias(f"{asset}_price_label"))
+        volumes.append(labels.volume_label(measure_of(asset, "vol")).alias(f"{asset}_vol_label"))
+        share = pct_of_max(price, F.col("highs")[asset])
+        bars.append(labels.percent_label(share).alias(f"{asset}_bar"))
+    time = labels.time_label("exact_time") if "exact_time" in gold.columns else F.lit(NO_TIME)
     return (
-        latest_n(gold, n, assets)
-        .withColumn("highs", highs.scalar())
-        .select(
-            "row_no",
-            labels.time_label("exact_time").alias("time_label"),
-            *[labels.price_label(prices[a]).alias(f"{a}_price_label") for a in assets],
-            *[labels.volume_label(measure_of(a, "vol")).alias(f"{a}_vol_label") for a in assets],
-            *[labels.percent_label(bars[a]).alias(f"{a}_bar") for a in assets],
-        )
+        latest_n(with_all_measures(gold, assets), n, assets)
+        .withColumn("highs", gold.agg(F.struct(*highs)).scalar())
+        .select("row_no", time.alias("time_label"), *prices, *volumes, *bars)
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import column_named
 from quotelake.functions.measures import total_volume
 from quotelake.functions.times import parse_time, snapshot_date
+from quotelake.layers.bronze import envelope_objects, open_envelopes
+from quotelake.layers.silver import flatten_wide
 from quotelake.schemas import (
     PAYLOAD_FIELDS,
     STORED_ASSETS,
@@ -30,6 +32,13 @@ def build_gold(
     return timed.select(*_gold_columns("exact_time", assets), *keep)
 
 
+def dated_gold(objects: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
+    """The gold rows of stored objects with a valid time, and their `object_key` and `stored_at`."""
+    lineage = ("object_key", "stored_at")
+    silver = flatten_wide(open_envelopes(envelope_objects(objects)), assets, keep=lineage)
+    return build_gold(silver, assets, keep=lineage).where(F.col("exact_time").isNotNull())
+
+
 def to_quotes(
     gold: DataFrame, assets: Sequence[str] = STORED_ASSETS, keep: Sequence[str] = ()
 ) -> DataFrame:

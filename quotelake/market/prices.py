@@ -24,6 +24,7 @@ from quotelake.functions.times import (
     snapshot_date,
 )
 from quotelake.layers.ticks import TICK_ORDER, prices_by_instant, snapshots, usable_ticks
+from quotelake.operators.intervals import split_at_midnight
 from quotelake.operators.joins import asof_join, attach
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.rolling import rolling_aggregates
@@ -120,13 +121,10 @@ def time_weighted(ticks: DataFrame, max_standing: timedelta = HOUR) -> DataFrame
         prices_by_instant(ticks), ["asset"], ["exact_time"], after={"next": lowest("exact_time")}
     )
     stretches = followed.withColumn("end", F.least("next", shift("exact_time", max_standing)))
-    days = F.sequence(period_number("exact_time", DAY), period_number("end", DAY))
-    day_start, day_end = period_start("day", DAY), period_start(F.col("day") + 1, DAY)
-    stood = micros_between(F.greatest("exact_time", day_start), F.least("end", day_end))
+    stood = micros_between("exact_time", "end")
     return (
-        stretches.withColumn("day", F.explode(days))
-        .where(stood > 0)
-        .groupBy("asset", snapshot_date(day_start).alias("date_jour"))
+        split_at_midnight(stretches, "exact_time", "end")
+        .groupBy("asset", snapshot_date("exact_time").alias("date_jour"))
         .agg(
             (F.sum(stood) / micros(SECOND)).alias("covered_seconds"),
             (F.sum(F.col("price") * stood) / F.sum(stood)).alias("twap"),

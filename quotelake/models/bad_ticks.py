@@ -64,6 +64,33 @@ def score_ticks(ticks: DataFrame, reviews: DataFrame, since: date, seed: int = 0
     return Scoring(scores, auc)
 
 
+def threshold_table(scores: DataFrame, reviews: DataFrame, n_steps: int = 10) -> DataFrame:
+    """For evenly spaced score thresholds: the ticks flagged, and precision and recall on verdicts.
+
+    Ticks with a verdict are picked for looking suspect, so precision on all ticks will be lower.
+    """
+    band = F.least(F.floor(F.col("bad_score") * n_steps), F.lit(n_steps - 1)).alias("band")
+    bands = scores.join(reviews, "tick_id", "left").groupBy(band).agg(
+        F.count("*").alias("n_ticks"),
+        F.count("is_bad").alias("n_judged"),
+        F.count_if("is_bad").alias("n_bad"),
+    )
+
+    def flagged(count: str) -> Column:
+        return F.sum(F.when(F.col("band") >= F.col("step"), F.col(count)).otherwise(0))
+
+    return (
+        bands.withColumn("step", F.explode(F.lit(list(range(n_steps)))))
+        .groupBy((F.col("step") / n_steps).alias("threshold"))
+        .agg(
+            flagged("n_ticks").alias("n_flagged"),
+            flagged("n_judged").alias("n_judged"),
+            F.try_divide(flagged("n_bad"), flagged("n_judged")).alias("precision"),
+            F.try_divide(flagged("n_bad"), F.sum("n_bad")).alias("recall"),
+        )
+    )
+
+
 def tick_features(ticks: DataFrame) -> DataFrame:
     """Each tick's `received_date`, and its traits both as columns and as the vector `features`."""
     jumps = materialize(_jumps(ticks))

@@ -26,7 +26,8 @@ def factor_loadings(returns: DataFrame, min_returns: int = 20) -> DataFrame:
     series = scores.groupBy("asset").agg(
         array_to_vector(_dense_series(last_day - first_day + 1)).alias("series")
     )
-    decomposition = RowMatrix(MLUtils.convertVectorColumnsFromML(materialize(series))).computeSVD(1)
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(materialize(series.select("series"))))
+    decomposition = matrix.computeSVD(1)
     strength = float(decomposition.s[0])
     factor = F.lit(decomposition.V.toArray()[:, 0].tolist())
 

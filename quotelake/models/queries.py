@@ -1,10 +1,11 @@
 """The models, trained and applied on the archive's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.layers.ticks import daily_closes, daily_returns, snapshots
 from quotelake.models import forecasts, regimes
-from quotelake.models.bad_ticks import score_ticks
+from quotelake.models.bad_ticks import score_ticks, threshold_table
 from quotelake.models.clusters import behaviour_clusters
 from quotelake.models.factor import factor_loadings
 from quotelake.models.holdout import holdout_period
@@ -19,6 +20,14 @@ def bad_tick_classifier(spark: SparkSession, archive: str) -> DataFrame:
     return score_ticks(ticks, read_table(spark, archive, "tick_reviews"), since).scores
 
 
+def bad_tick_thresholds(spark: SparkSession, archive: str) -> DataFrame:
+    """The bad-tick scores' quality on held-out verdicts, to choose the score at which to act."""
+    ticks, reviews = read_ticks(spark, archive), read_table(spark, archive, "tick_reviews")
+    since, _ = holdout_period(ticks)
+    scores, auc = score_ticks(ticks, reviews, since)
+    return threshold_table(scores, reviews).withColumn("held_out_auc", F.lit(auc).cast("double"))
+
+
 def daily_range_forecast(spark: SparkSession, archive: str) -> DataFrame:
     """Next-day forecasts of each asset's price range over the last three weeks."""
     ticks = read_ticks(spark, archive)

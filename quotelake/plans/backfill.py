@@ -8,21 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from quotelake.functions.times import snapshot_date
-from quotelake.layers.bronze import envelope_objects, open_envelopes
-from quotelake.layers.gold import build_gold
-from quotelake.layers.silver import flatten_wide
 from quotelake.schemas import STORED_ASSETS, gold_schema
 from quotelake.sources.by_day import days_of, write_days
+from quotelake.sources.folders import Folder
 from quotelake.sources.scratch import materialize
 
-_LINEAGE = ("object_key", "stored_at")
-
-
-def dated_gold(objects: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
-    """The gold rows of the objects that have a valid time, with `object_key` and `stored_at`."""
-    silver = flatten_wide(open_envelopes(envelope_objects(objects)), assets, keep=_LINEAGE)
-    return build_gold(silver, assets, keep=_LINEAGE).where(F.col("exact_time").isNotNull())
-
 
 def is_late() -> Column:
     """Whether a `dated_gold` row's object landed after the row's own day was over."""
@@ -44,6 +34,7 @@ def backfill(rows: DataFrame, path: str, assets: Sequence[str] = STORED_ASSETS)
     under different keys all count. The files of other days are neither read nor changed.
     """
     day = F.col("date_jour")
+    Folder(rows.sparkSession, path).create()
     table = read_dated_gold(rows.sparkSession, path, assets)
     stored = table.where(day.isin(days_of(rows, day)))
     new = materialize(rows.join(stored, "object_key", "left_anti"))

@@ -1,6 +1,6 @@
 """Packing bronze's one-file-per-poll objects into a few files per day."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import snapshot_date
@@ -32,18 +32,23 @@ def pack_objects(objects: DataFrame, path: str, file_bytes: int = TARGET_FILE_BY
     expected = lines.groupBy(_DAY).agg(*_content_figures()).collect()
 
     def packed() -> DataFrame:
-        files = spark.read.schema(f"raw_text string, {_DAY} date").text(path, pathGlobFilter="*.json")
-        return files.where(F.col(_DAY).isin([day[_DAY] for day in expected]))
+        return read_packed(spark, path).where(F.col(_DAY).isin([day[_DAY] for day in expected]))
 
     missing = lines if packed().isEmpty() else lines.exceptAll(packed().select(*lines.columns))
     write_bronze(_spread_over_files(missing, file_bytes), path, [_DAY])
 
-    n_files = F.count_distinct("_metadata.file_path").alias("n_files")
+    n_files = F.count_distinct("file").alias("n_files")
     manifest = materialize(packed().groupBy(_DAY).agg(*_content_figures(), n_files))
     _verify(expected, manifest.drop("n_files").collect())
     return manifest
 
 
+def read_packed(spark: SparkSession, path: str) -> DataFrame:
+    """Each packed line's `raw_text`, `stored_date` and `file`."""
+    lines = spark.read.schema(f"raw_text string, {_DAY} string").text(path, pathGlobFilter="*.json")
+    return lines.select("raw_text", F.col(_DAY).cast("date"), F.col("_metadata.file_path").alias("file"))
+
+
 def _content_figures() -> list[Column]:
     return [
         F.count("*").alias("n_envelopes"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.layers.bronze import envelope_objects
-from quotelake.layers.gold import build_gold
+from quotelake.layers.gold import build_gold, dated_gold
 from quotelake.layers.revisions import QUOTE_VALUES, version_history
 from quotelake.layers.ticks import newest_day
 from quotelake.plans import backfill, restatement, retention
@@ -63,7 +63,7 @@ def compact_bronze(spark: SparkSession, archive: str) -> DataFrame:
 def backfill_late_days(spark: SparkSession, archive: str) -> DataFrame:
     """Build gold by day from the punctual objects, add the late ones, and report on each day."""
     path = scratch_folder(spark, "gold_by_day")
-    rows = materialize(backfill.dated_gold(read_table(spark, archive, "bronze_objects")))
+    rows = materialize(dated_gold(read_table(spark, archive, "bronze_objects")))
     write_days(rows.where(~backfill.is_late()), path, "date_jour")
     rewritten = backfill.backfill(rows.where(backfill.is_late()), path)
     return (

@@ -1,10 +1,16 @@
 """The health of the collectors that poll the price services."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import let
+from quotelake.functions.envelopes import is_blank, is_json_object, parse_payload
 from quotelake.functions.times import QUARTER_HOUR, period_number, period_start, snapshot_date
 from quotelake.layers.bronze import HTTP_OK
+from quotelake.quality.envelopes import first_fault, payload_faults
+from quotelake.schemas import STORED_ASSETS
 
 HTTP_TOO_MANY_REQUESTS = 429
 HTTP_SERVER_ERRORS = (500, 599)
@@ -39,6 +45,31 @@ def daily_success(responses: DataFrame) -> DataFrame:
     )
 
 
+def hollow_answers(responses: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
+    """Per provider, day and `reason`, the answers with status 200 that lack a price of `assets`.
+
+    They count as successes and are never retried, yet each leaves a hole in gold.
+    """
+    body = F.col("body")
+    reason = let(
+        parse_payload(body),
+        lambda payload: first_fault(
+            {
+                "blank": body.isNull() | is_blank(body),
+                "malformed": payload.isNull() & ~is_json_object(body),
+                **payload_faults(payload, assets),
+            }
+        ),
+    )
+    day = snapshot_date("scheduled_at").alias("date_jour")
+    judged = responses.where(_is_answered()).select("poll_id", "source", day, reason.alias("reason"))
+    return (
+        judged.where(F.col("reason").isNotNull())
+        .groupBy("source", "date_jour", "reason")
+        .agg(F.count_distinct("poll_id").alias("n_responses"), F.min("poll_id").alias("example_poll_id"))
+    )
+
+
 def outages(responses: DataFrame) -> DataFrame:
     """The stretches of quarter hours in which a collector got no snapshot.
 

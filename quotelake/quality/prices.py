@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.measures import pct_change
 from quotelake.functions.times import HOUR, QUARTER_HOUR, floor_time, snapshot_date
 from quotelake.layers.gold import to_quotes
 from quotelake.layers.ticks import TICK_ORDER, prices_by_instant, usable_ticks
@@ -62,6 +63,34 @@ def consensus(votes: DataFrame) -> DataFrame:
     )
 
 
+def provider_agreement(votes: DataFrame, min_votes: int = 3, tolerance_pct: float = 1) -> DataFrame:
+    """Per provider and day, how its `provider_votes` compare with the median of all votes.
+
+    An interval counts from `min_votes` on, since of two that disagree neither is the odd one out.
+    `bias_pct` is the mean deviation of the votes within `tolerance_pct`, so that it shows a
+    systematic offset and not the odd spike.
+    """
+    ballot = Window.partitionBy("asset", "slot_start")
+    compared = votes.withColumns(
+        {
+            "n_votes": F.count("*").over(ballot),
+            "deviation": pct_change(F.median("price").over(ballot), "price"),
+        }
+    )
+    deviation = F.col("deviation")
+    agrees = F.abs(deviation) <= tolerance_pct
+    return (
+        compared.where(F.col("n_votes") >= min_votes)
+        .groupBy("source", snapshot_date("slot_start").alias("date_jour"))
+        .agg(
+            F.count("*").alias("n_votes"),
+            F.count_if(~agrees).alias("n_outvoted"),
+            F.mean(F.when(agrees, deviation)).alias("bias_pct"),
+            F.max(F.abs(deviation)).alias("max_deviation_pct"),
+        )
+    )
+
+
 def reconcile(
     gold: DataFrame,
     ticks: DataFrame,

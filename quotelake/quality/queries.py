@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.layers.gold import build_gold
-from quotelake.quality import coverage, feeds, polling, prices, profiles
+from quotelake.layers.gold import build_gold, dated_gold
+from quotelake.layers.revisions import version_history
+from quotelake.quality import coverage, feeds, hindsight, polling, prices, profiles
 from quotelake.quality.schema_drift import observed_schema
 from quotelake.sources.archive import read_table, read_ticks
 from quotelake.sources.parquet import replace_table
@@ -20,6 +21,11 @@ def poll_success_daily(spark: SparkSession, archive: str) -> DataFrame:
     return polling.daily_success(read_table(spark, archive, "poll_responses"))
 
 
+def hollow_responses(spark: SparkSession, archive: str) -> DataFrame:
+    """Answers that came with status 200 but left a hole in gold, by provider, day and reason."""
+    return polling.hollow_answers(read_table(spark, archive, "poll_responses"))
+
+
 def collector_outages(spark: SparkSession, archive: str) -> DataFrame:
     """The stretches in which a collector got no snapshot, which are never caught up."""
     return polling.outages(read_table(spark, archive, "poll_responses"))
@@ -56,12 +62,28 @@ def consensus_price(spark: SparkSession, archive: str) -> DataFrame:
     return prices.consensus(prices.provider_votes(read_ticks(spark, archive)))
 
 
+def provider_scorecard(spark: SparkSession, archive: str) -> DataFrame:
+    """How often each provider is outvoted by the others, and whether it runs high or low."""
+    return prices.provider_agreement(prices.provider_votes(read_ticks(spark, archive)))
+
+
 def snapshot_tick_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
     """Polled snapshot prices checked against the tick feed as it stood at the time."""
     gold = build_gold(read_table(spark, archive, "silver_snapshots"))
     return prices.reconcile(gold, read_ticks(spark, archive))
 
 
+def dashboard_freshness(spark: SparkSession, archive: str) -> DataFrame:
+    """For how long each day the newest stored snapshot was overdue, and how old it got."""
+    return hindsight.staleness(dated_gold(read_table(spark, archive, "bronze_objects")))
+
+
+def midnight_close_errors(spark: SparkSession, archive: str) -> DataFrame:
+    """The daily closes that, as known at midnight, were later overturned by late or revised ticks."""
+    revisions = read_table(spark, archive, "quote_revisions")
+    return hindsight.overturned_closes(version_history(read_ticks(spark, archive), revisions))
+
+
 def silver_column_profile(spark: SparkSession, archive: str) -> DataFrame:
     """Silver's measures per provider: nulls, impossible values, range and spread."""
     return profiles.measure_profile(read_table(spark, archive, "silver_snapshots"))

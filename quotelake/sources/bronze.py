@@ -10,7 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotelake.functions.envelopes import single_line
 from quotelake.layers.bronze import open_envelopes
 from quotelake.sources.folders import Folder
 
@@ -53,6 +55,18 @@ def read_bronze(spark: SparkSession, path: str, infer: bool = False) -> DataFram
     return open_envelopes(read_lines(spark, path))
 
 
+def read_objects(spark: SparkSession, path: str) -> DataFrame:
+    """A folder with one file per poll as a table of `object_key`, `stored_at` and `raw_text`.
+
+    Unfinished uploads are included. Files of zero bytes are not, as Spark never opens them.
+    """
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("stored_at"),
+        single_line("value").alias("raw_text"),
+    )
+
+
 def stream_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The envelopes of the bronze folder as a stream, each file once."""
     lines = spark.readStream.options(**_JSON_FILES).text(path).toDF("raw_text")

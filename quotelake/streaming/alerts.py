@@ -6,42 +6,58 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.layers.ticks import usable_ticks
 from quotelake.operators.thresholds import first_reaching
+from quotelake.sources.archive import TABLE_SCHEMAS
 from quotelake.sources.scratch import materialize
 from quotelake.streaming.job import UpsertJob
 
+_ENTRY_COLUMNS = TABLE_SCHEMAS["watchlist_entries"]
+_FIRING = ("fired_at", "tick_id", "price")
+
 
 class PriceAlerts(UpsertJob):
-    """Fires each alert level of the watchlist `entries` once, on the first tick that reaches it.
+    """Fires each alert level of the watchlist entries once, on the first tick that reaches it.
 
     Ticks count in order of arrival, and only if they are timed at or after the entry's `added_at`.
+    The entries are read from `entries_path` for every batch, so new ones need no restart.
     """
 
     columns = "entry_id bigint, side string, tick_id bigint, fired_at timestamp, price double"
     key = ("entry_id", "side")
 
-    def __init__(self, spark: SparkSession, folder: str, entries: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, entries_path: str):
         super().__init__(spark, folder)
-        self.entries = entries
+        self.entries_path = entries_path
 
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": self.upserting(usable_ticks(ticks, "received_at"))}
+        usable = usable_ticks(ticks, "received_at").withColumnRenamed("received_at", "fired_at")
+        return {"alerts": self.upserting(usable)}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        firing = F.struct("fired_at", "tick_id", "price")
-        events = batch.distinct().withColumnRenamed("received_at", "fired_at").select(
+        events = batch.distinct().select(
             "asset",
             F.col("exact_time").alias("time"),
             _sides(above=F.col("price"), below=F.col("price")),
-            firing.alias("event"),
+            F.struct(*_FIRING).alias("event"),
         )
+        known = F.col("threshold.fired")
+        return (
+            first_reaching(events, self._open_alerts(batch, version), ["asset", "side"])
+            .where(known.isNull() | (F.col("event") < known))
+            .select("threshold.entry_id", "side", "event.*")
+        )
+
+    def _open_alerts(self, batch: DataFrame, version: int) -> DataFrame:
+        """The alerts that `batch` may fire, as thresholds.
 
-        # Ticks that arrived together may be split between batches, so a firing is only final once
-        # the stream has moved past its arrival time.
-        (batch_start,) = batch.agg(F.unix_micros(F.min("received_at"))).first()
-        fired = self.table.read(before=version).select(*self.key, firing.alias("fired"))
+        Ticks that arrived together can be split between batches, so which of them fired an alert
+        is only settled once the stream has moved past their arrival time.
+        """
+        (batch_start,) = batch.agg(F.unix_micros(F.min("fired_at"))).first()
         is_open = F.col("fired").isNull() | (F.unix_micros("fired.fired_at") >= F.lit(batch_start))
-        thresholds = materialize(
-            self.entries.select("*", _sides(above=F.col("alert_above"), below=F.col("alert_below")))
+        fired = self.table.read(before=version).select(*self.key, F.struct(*_FIRING).alias("fired"))
+        entries = self.spark.read.schema(_ENTRY_COLUMNS).parquet(self.entries_path)
+        return materialize(
+            entries.select("*", _sides(above=F.col("alert_above"), below=F.col("alert_below")))
             .where(F.col("value").isNotNull())
             .join(fired, list(self.key), "left")
             .where(is_open)
@@ -54,13 +70,6 @@ class PriceAlerts(UpsertJob):
             )
         )
 
-        earlier = F.col("threshold.fired")
-        return (
-            first_reaching(events, thresholds, ["asset", "side"])
-            .where(earlier.isNull() | (F.col("event") < earlier))
-            .select("threshold.entry_id", "side", "event.*")
-        )
-
 
 def _sides(above: Column, below: Column) -> Column:
     """A row for each `side`, with a `value` signed so that reaching always means being as high."""

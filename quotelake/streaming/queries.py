@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.layers.bronze import envelope_objects
-from quotelake.sources.archive import read_table, read_ticks
+from quotelake.sources.archive import read_table, read_ticks, table_path
 from quotelake.sources.scratch import scratch_folder
 from quotelake.streaming.alerts import PriceAlerts
 from quotelake.streaming.indicators import LiveIndicators, SharpMoves
@@ -49,8 +49,8 @@ def stream_feed_sessions(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """Each watchlist alert, fired once by the first arriving quote that reached its level."""
-    entries = read_table(spark, archive, "watchlist_entries")
-    job = PriceAlerts(spark, scratch_folder(spark, "alerts"), entries)
+    entries_path = table_path(archive, "watchlist_entries")
+    job = PriceAlerts(spark, scratch_folder(spark, "alerts"), entries_path)
     return replay(job, _ticks(spark, archive))
 
 
