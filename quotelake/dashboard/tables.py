@@ -12,7 +12,7 @@ from quotelake.functions.measures import pct_of_max
 from quotelake.layers.gold import measure_of, to_quotes, with_all_measures
 from quotelake.layers.ticks import TICK_ORDER, is_timed
 from quotelake.operators.ranking import top_n, top_n_distinct
-from quotelake.schemas import CHARTED_ASSETS, STORED_ASSETS, measure_names
+from quotelake.schemas import CHARTED_ASSETS, STORED_ASSETS, measure_name, measure_names
 from quotelake.sources.parquet import query_layer
 
 NO_TIME = "—"
