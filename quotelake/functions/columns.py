@@ -26,3 +26,8 @@ def column_named(name: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with a costly `value` computed once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a new column whose expression Spark won't copy into every filter on it."""
+    return F.explode(F.array(value))

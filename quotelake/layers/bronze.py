@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import computed_once
 from quotelake.functions.envelopes import (
     envelope_line,
     is_blank,
@@ -53,8 +54,7 @@ def envelope_objects(objects: DataFrame) -> DataFrame:
 
 def with_envelope(lines: DataFrame) -> DataFrame:
     """Add the struct `envelope`, which is null where `raw_text` is not a whole JSON object."""
-    # Spark copies a plain column's expression into each filter on it; a generator runs once.
-    return lines.select("*", F.explode(F.array(parse_envelope("raw_text"))).alias("envelope"))
+    return lines.withColumn("envelope", computed_once(parse_envelope("raw_text")))
 
 
 def open_envelopes(lines: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.ranking import last_per_key
-from quotelake.operators.running import highest, lowest, row_count, with_running
+from quotelake.operators.running import adjacent_in_blocks, highest, row_count, running_in_blocks
 
 REVISION_ORDER = ("revised_at", "revision_id")
 QUOTE_VALUES = ("asset", "source", "exact_time", "price", "vol")
@@ -32,20 +33,17 @@ def version_history(ticks: DataFrame, revisions: DataFrame) -> DataFrame:
     values = ["asset", "exact_time", "price", "vol"]
     originals = ticks.select("tick_id", *values, "received_at", F.lit(False).alias("is_delete"))
     changes = revisions.select("tick_id", *values, *REVISION_ORDER, "is_delete")
+    entries = originals.unionByName(changes, allowMissingColumns=True)
     # A tick has no revision time or id, and nulls sort first.
-    entries = with_running(
-        originals.unionByName(changes, allowMissingColumns=True).distinct(),
-        ["tick_id"],
-        REVISION_ORDER,
-        before={"n_earlier": row_count(), "arrived_at": highest("received_at")},
-        after={"next_revised_at": lowest("revised_at")},
-    )
-    valid_from = F.greatest("received_at", "revised_at", "arrived_at")
-    is_superseded = F.col("next_revised_at").isNotNull()
-    return entries.where(~F.col("is_delete")).select(
+    series = ordered_series(entries, ["tick_id"], REVISION_ORDER, once_per="revision_id")
+    folds = {"version_no": row_count(), "arrived_at": highest("received_at")}
+    linked = adjacent_in_blocks(series, running_in_blocks(series, folds), {"change": "revised_at"})
+
+    valid_from, next_change = F.greatest("revised_at", "arrived_at"), F.col("next_change")
+    return linked.where(~F.col("is_delete")).select(
         "tick_id",
-        (F.col("n_earlier") + 1).cast("int").alias("version_no"),
+        F.col("version_no").cast("int"),
         *values,
         valid_from.alias("valid_from"),
-        F.when(is_superseded, F.greatest("next_revised_at", valid_from)).alias("valid_to"),
+        F.when(next_change.isNotNull(), F.greatest(next_change, valid_from)).alias("valid_to"),
     )

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import QUARTER_HOUR, floor_time, snapshot_date
+from quotelake.functions.times import DAY, QUARTER_HOUR, floor_time, micros, snapshot_date
 from quotelake.operators.ranking import last_per_key
 
 TICK_ORDER = ("exact_time", "tick_id")
@@ -45,18 +45,12 @@ def newest_day(ticks: DataFrame) -> date | None:
     return ticks.agg(snapshot_date(F.max("received_at"))).first()[0]
 
 
-def prices_by_instant(ticks: DataFrame) -> DataFrame:
-    """The usable `price` that stands per `asset` and `exact_time`: of several, the last one."""
-    standing = last_per_key(usable_ticks(ticks), ["asset", "exact_time"], ["tick_id"])
-    return standing.drop("tick_id")
-
-
 def last_per_interval(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
     """Each asset's last tick, whatever its values, in each interval starting at `slot_start`."""
     slotted = ticks.where(is_timed()).select(
         "asset", floor_time("exact_time", every).alias("slot_start"), *TICK_ORDER, "price", "vol"
     )
-    return last_per_key(slotted, ["asset", "slot_start"], TICK_ORDER).drop("tick_id")
+    return last_per_key(slotted, ["slot_start", "asset"], TICK_ORDER).drop("tick_id")
 
 
 def snapshots(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -64,11 +58,29 @@ def snapshots(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
     return last_per_interval(ticks.where(is_usable()), every)
 
 
-def daily_closes(ticks: DataFrame) -> DataFrame:
-    """Per `asset` and UTC day `date_jour`, the last usable price, `close`, and that tick's `vol`."""
-    dated = usable_ticks(ticks, "vol").withColumn("date_jour", snapshot_date("exact_time"))
-    closing = last_per_key(dated, ["asset", "date_jour"], TICK_ORDER)
-    return closing.select("asset", "date_jour", F.col("price").alias("close"), "vol")
+def last_per_day(ticks: DataFrame, *values: str) -> DataFrame:
+    """Per `asset` and UTC day `date_jour`, the time, id and numeric `values` of its last tick.
+
+    Spark sorts all rows to find the greatest struct, but needs only a hash table for the greatest
+    number. So ticks first compete by one number, made of their time of day and as many low bits of
+    their id as fit. Only the winners, one for each value of the id's other bits, are then sorted.
+    """
+    id_bits = 63 - micros(DAY).bit_length()
+    time_of_day = F.pmod(F.unix_micros("exact_time"), micros(DAY))
+    rank = F.shiftleft(time_of_day, id_bits) + F.pmod("tick_id", 2**id_bits)
+    day = snapshot_date("exact_time").alias("date_jour")
+    winners = (
+        ticks.where(is_timed())
+        .groupBy("asset", day, F.shiftright("tick_id", id_bits).alias("id_range"))
+        .agg(*[F.max_by(name, rank).alias(name) for name in (*TICK_ORDER, *values)])
+    )
+    return last_per_key(winners.drop("id_range"), ["asset", "date_jour"], TICK_ORDER)
+
+
+def daily_closes(ticks: DataFrame, *extra: str) -> DataFrame:
+    """Per `asset` and `date_jour`, the last usable price, `close`, and that tick's `extra` values."""
+    closing = last_per_day(ticks.where(is_usable()), "price", *extra)
+    return closing.select("asset", "date_jour", F.col("price").alias("close"), *extra)
 
 
 def daily_volumes(ticks: DataFrame) -> DataFrame:
@@ -76,10 +88,7 @@ def daily_volumes(ticks: DataFrame) -> DataFrame:
 
     A volume already covers 24 hours, so a day's is the last one reported and never a sum.
     """
-    dated = ticks.where(is_timed() & (F.col("vol") >= 0)).select(
-        "asset", snapshot_date("exact_time").alias("date_jour"), *TICK_ORDER, "vol"
-    )
-    return last_per_key(dated, ["asset", "date_jour"], TICK_ORDER).drop(*TICK_ORDER)
+    return last_per_day(ticks.where(F.col("vol") >= 0), "vol").drop(*TICK_ORDER)
 
 
 def with_previous_day(days: DataFrame, *names: str) -> DataFrame:

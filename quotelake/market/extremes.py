@@ -1,39 +1,46 @@
-"""All-time highs, and the falls from them."""
+"""All-time highs, and the falls from them.
 
-from pyspark.sql import Column, DataFrame
+Daily lows and highs cost one aggregation, and rule out most days. Only the ticks of the remaining
+days are shuffled and put in order.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import snapshot_date
 from quotelake.layers.ticks import TICK_ORDER, usable_ticks
-from quotelake.operators.blocks import split_into_blocks
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.joins import attach
 from quotelake.operators.ranking import first_per_key
-from quotelake.operators.running import (
-    Folds,
-    finish_running,
-    highest,
-    with_other_blocks,
-    with_running,
-)
+from quotelake.operators.running import highest, lowest, with_adjacent, with_running
+from quotelake.sources.scratch import materialize
 
 _ASSET = ["asset"]
+_ASSET_DAY = ["asset", "date_jour"]
+# Keeps rounding from ruling out a day whose fall, in percent, only just equals the deepest.
+_FALL_MARGIN = 1e-9
 
 
 def new_highs(ticks: DataFrame) -> DataFrame:
-    """Every tick whose price is above all its asset's earlier ones, with the high that it beat.
-
-    A tick that doesn't even beat the high of the earlier blocks is dropped before the shuffle.
-    """
-    is_higher = F.col("high").isNull() | (F.col("price") > F.col("high.price"))
-    blocked = split_into_blocks(usable_ticks(ticks), _ASSET, TICK_ORDER)
-    contenders = with_other_blocks(blocked, _ASSET, _high_so_far()).where(is_higher).distinct()
-    records = finish_running(contenders, _ASSET, TICK_ORDER, _high_so_far()).where(is_higher)
-    return records.select(
-        "tick_id",
-        "asset",
-        "exact_time",
-        "price",
-        F.col("high.price").alias("previous_high"),
-        _time_of_high().alias("previous_high_time"),
+    """Every tick whose price is above all its asset's earlier ones, with the high that it beat."""
+    dated, earlier_high = _dated(ticks), F.zeroifnull("earlier_high")
+    record_days = _daily_extremes(dated).where(F.col("high") > earlier_high)
+    contenders = materialize(
+        attach(dated, record_days, _ASSET_DAY)
+        .where(F.col("price") > earlier_high)
+        .select("tick_id", "asset", "exact_time", "price")
+    )
+    standing = F.struct((-F.col("price")).alias("depth"), *TICK_ORDER)
+    in_order = ordered_series(contenders, _ASSET, TICK_ORDER, once_per="tick_id")
+    records = with_running(in_order, best=lowest(standing)).where(F.col("best") == standing)
+    linked = with_adjacent(
+        ordered_series(materialize(records.drop("best")), _ASSET, ["price"]),
+        record=F.struct("price", "exact_time"),
+    )
+    return linked.select(
+        *contenders.columns,
+        F.col("previous_record.price").alias("previous_high"),
+        F.col("previous_record.exact_time").alias("previous_high_time"),
     )
 
 
@@ -42,35 +49,63 @@ def worst_drawdowns(ticks: DataFrame) -> DataFrame:
 
     An asset that never fell has a drawdown of 0 and no peak, trough or recovery.
     """
-    usable = usable_ticks(ticks)
-    price, peak = F.col("price"), F.col("high.price")
-    fall = F.struct(
-        _time_of_high().alias("peak_time"),
-        peak.alias("peak_price"),
-        F.col("exact_time").alias("trough_time"),
-        price.alias("trough_price"),
-    )
-    falls = with_running(usable.distinct(), _ASSET, TICK_ORDER, _high_so_far()).select(
-        "asset",
-        F.when(price < peak, (price - peak) / peak * 100).otherwise(0.0).alias("change"),
-        F.struct(*TICK_ORDER).alias("trough"),
-        F.when(price < peak, fall).alias("fall"),
-    )
-    deepest = first_per_key(falls, _ASSET, ["change", "trough"])
-
-    has_recovered = (F.struct(*TICK_ORDER) > F.col("trough")) & (price >= F.col("fall.peak_price"))
+    dated = _dated(ticks)
+    troughs = _deepest_troughs(dated)
+    at_peak = F.when(F.col("price") >= F.col("peak_price"), F.col("exact_time"))
+    is_later = F.struct(*TICK_ORDER) > F.struct("trough_time", "trough_id")
     return (
-        attach(usable, deepest, _ASSET)
-        .groupBy("asset", "change", "fall")
-        .agg(F.min(F.when(has_recovered, F.col("exact_time"))).alias("recovered_time"))
-        .select("asset", F.abs("change").alias("drawdown_pct"), "fall.*", "recovered_time")
+        attach(dated, troughs, _ASSET)
+        .groupBy("asset")
+        .agg(
+            F.max("drawdown_pct").alias("drawdown_pct"),
+            F.min(at_peak).alias("peak_time"),
+            *[F.max(name).alias(name) for name in ("peak_price", "trough_time", "trough_price")],
+            F.min(F.when(is_later, at_peak)).alias("recovered_time"),
+        )
     )
 
 
-def _high_so_far() -> Folds:
-    """The highest earlier price as `high`; of equal ones the oldest, which set it."""
-    return {"high": highest(F.struct("price", (-F.unix_micros("exact_time")).alias("age")))}
+def _dated(ticks: DataFrame) -> DataFrame:
+    return usable_ticks(ticks).withColumn("date_jour", snapshot_date("exact_time"))
+
+
+def _daily_extremes(dated: DataFrame) -> DataFrame:
+    """Each asset's `low` and `high` of every day, and its `earlier_high` of all days before."""
+    earlier = Window.partitionBy("asset").orderBy("date_jour")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*_ASSET_DAY).agg(F.min("price").alias("low"), F.max("price").alias("high"))
+    return days.withColumn("earlier_high", F.max("high").over(earlier))
+
+
+def _fall(peak: Column, price: Column) -> Column:
+    return (peak - price) / peak * 100
 
 
-def _time_of_high() -> Column:
-    return F.timestamp_micros(-F.col("high.age"))
+def _deepest_troughs(dated: DataFrame) -> DataFrame:
+    """Each asset's `drawdown_pct` and, if it is above 0, the first tick that lay so deep."""
+    # A day's low surely came after the earlier days' high, and possibly after its own.
+    sure = _fall(F.col("earlier_high"), F.col("low"))
+    possible = _fall(F.greatest("earlier_high", "high"), F.col("low"))
+    suspect_days = (
+        _daily_extremes(dated)
+        .withColumn("deepest_sure", F.zeroifnull(F.max(sure).over(Window.partitionBy("asset"))))
+        .where(possible >= F.col("deepest_sure") - _FALL_MARGIN)
+        .select(*_ASSET_DAY, "earlier_high")
+    )
+    suspects = materialize(attach(dated, suspect_days, _ASSET_DAY))
+    peak, price = F.greatest("earlier_high", "high"), F.col("price")
+    falls = with_running(ordered_series(suspects, _ASSET, TICK_ORDER), high=highest(price))
+    deepest = first_per_key(
+        falls.withColumn("change", -_fall(peak, price)), _ASSET, ["change", *TICK_ORDER]
+    )
+    trough = {
+        "peak_price": peak,
+        "trough_time": F.col("exact_time"),
+        "trough_id": F.col("tick_id"),
+        "trough_price": price,
+    }
+    return deepest.select(
+        "asset",
+        F.abs("change").alias("drawdown_pct"),
+        *[F.when(price < peak, value).alias(name) for name, value in trough.items()],
+    )

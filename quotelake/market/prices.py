@@ -23,12 +23,14 @@ from quotelake.functions.times import (
     shift,
     snapshot_date,
 )
-from quotelake.layers.ticks import TICK_ORDER, prices_by_instant, snapshots, usable_ticks
+from quotelake.layers.ticks import TICK_ORDER, last_per_day, snapshots, usable_ticks
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.intervals import split_at_midnight
 from quotelake.operators.joins import asof_join, attach
 from quotelake.operators.ranking import last_per_key
-from quotelake.operators.rolling import rolling_aggregates
-from quotelake.operators.running import highest, lowest, row_count, total, with_running
+from quotelake.operators.rolling import rolling_summary
+from quotelake.operators.running import with_adjacent
+from quotelake.sources.scratch import materialize
 
 LOOK_BACKS = MappingProxyType({"1h": HOUR, "24h": DAY, "7d": WEEK})
 
@@ -72,17 +74,25 @@ def candles(ticks: DataFrame) -> DataFrame:
 
 
 def changes_since(ticks: DataFrame, look_backs: Mapping[str, timedelta] = LOOK_BACKS) -> DataFrame:
-    """Each asset's latest price, and its change from the price that stood each look-back earlier."""
-    usable = usable_ticks(ticks)
-    latest = last_per_key(usable, ["asset"], TICK_ORDER).select(
+    """Each asset's latest price, and its change from the price that stood each look-back earlier.
+
+    That price is a tick of the day looked back to or else an earlier day's close, so only those
+    compete for it.
+    """
+    usable = usable_ticks(ticks).withColumn("date_jour", snapshot_date("exact_time"))
+    closes = materialize(last_per_day(usable, "price"))
+    latest = last_per_key(closes, ["asset"], TICK_ORDER).select(
         "asset", F.col("exact_time").alias("latest_time"), F.col("price").alias("latest_price")
     )
+    moments = {name: shift("latest_time", -span) for name, span in look_backs.items()}
     changes = []
-    for name, span in look_backs.items():
-        old_enough = F.col("exact_time") <= shift("latest_time", -span)
-        base = F.max(F.when(old_enough, F.struct(*TICK_ORDER, "price")))["price"]
+    for name, moment in moments.items():
+        base = F.max(F.when(F.col("exact_time") <= moment, F.struct(*TICK_ORDER, "price")))["price"]
         changes.append(pct_change(base, "latest_price").alias(f"pct_change_{name}"))
-    return attach(usable, latest, ["asset"]).groupBy(*latest.columns).agg(*changes)
+
+    quotes = usable.unionByName(closes.withColumn("is_close", F.lit(True)), allowMissingColumns=True)
+    competes = F.col("is_close") | F.col("date_jour").isin(*map(snapshot_date, moments.values()))
+    return attach(quotes, latest, ["asset"]).where(competes).groupBy(*latest.columns).agg(*changes)
 
 
 def filled_grid(ticks: DataFrame, max_stale: int = 4, every: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -100,15 +110,16 @@ def filled_grid(ticks: DataFrame, max_stale: int = 4, every: timedelta = QUARTER
 
 def trailing_day_stats(ticks: DataFrame) -> DataFrame:
     """For every usable tick, its asset's low, high and mean price over the 24 hours up to it."""
-    folds = {
-        "n_ticks": row_count(),
-        "low_24h": lowest("price"),
-        "high_24h": highest("price"),
-        "price_sum": total("price"),
-    }
-    quotes = usable_ticks(ticks).distinct()
-    stats = rolling_aggregates(quotes, ["asset"], "exact_time", "tick_id", DAY, folds)
-    return stats.withColumn("mean_24h", F.col("price_sum") / F.col("n_ticks")).drop("price_sum")
+    days = rolling_summary(usable_ticks(ticks), ["asset"], "exact_time", "tick_id", "price", DAY)
+    return days.select(
+        "tick_id",
+        "asset",
+        "exact_time",
+        F.col("count").alias("n_ticks"),
+        F.col("min").alias("low_24h"),
+        F.col("max").alias("high_24h"),
+        (F.col("sum") / F.col("count")).alias("mean_24h"),
+    )
 
 
 def time_weighted(ticks: DataFrame, max_standing: timedelta = HOUR) -> DataFrame:
@@ -117,10 +128,9 @@ def time_weighted(ticks: DataFrame, max_standing: timedelta = HOUR) -> DataFrame
     A price stands until the next one, but no longer than `max_standing`. Where that crosses
     midnight, each day gets its part.
     """
-    followed = with_running(
-        prices_by_instant(ticks), ["asset"], ["exact_time"], after={"next": lowest("exact_time")}
-    )
-    stretches = followed.withColumn("end", F.least("next", shift("exact_time", max_standing)))
+    in_order = ordered_series(usable_ticks(ticks), ["asset"], TICK_ORDER, once_per="tick_id")
+    end = F.least("next_time", shift("exact_time", max_standing))
+    stretches = with_adjacent(in_order, time="exact_time").withColumn("end", end)
     stood = micros_between("exact_time", "end")
     return (
         split_at_midnight(stretches, "exact_time", "end")
@@ -138,11 +148,12 @@ def priced_in(ticks: DataFrame, base: str, max_age: timedelta = HOUR) -> DataFra
     A tick without a base price of at most `max_age` stays, with nulls.
     """
     is_base = F.col("asset") == base
-    rates = prices_by_instant(ticks.where(is_base)).select(
-        "exact_time", F.col("price").alias("base_price")
-    )
-    others = usable_ticks(ticks.where(~is_base)).distinct()
-    relative = (F.col("price") / F.col("base_price")).alias("relative_price")
-    return asof_join(others, rates, [], "exact_time", max_age).select(
-        "tick_id", "asset", "exact_time", "base_price", relative
+    rates, others = (usable_ticks(ticks.where(side)) for side in (is_base, ~is_base))
+    rate = F.col("quote.price")
+    return asof_join(others, rates, [], "exact_time", max_age, once_per="tick_id").select(
+        "tick_id",
+        "asset",
+        "exact_time",
+        rate.alias("base_price"),
+        (F.col("price") / rate).alias("relative_price"),
     )

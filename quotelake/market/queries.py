@@ -81,12 +81,12 @@ def daily_top_movers(spark: SparkSession, archive: str) -> DataFrame:
 
 def category_rollup(spark: SparkSession, archive: str) -> DataFrame:
     """Daily market breadth and volume per asset category, with a line for the whole market."""
-    return breadth.by_category(_closes(spark, archive), _tracked(spark, archive))
+    return breadth.by_category(_closes(spark, archive, "vol"), _tracked(spark, archive))
 
 
 def market_index(spark: SparkSession, archive: str) -> DataFrame:
     """A daily index of the ten most traded tracked assets, weighted by volume."""
-    return breadth.volume_weighted_index(_closes(spark, archive), _tracked(spark, archive))
+    return breadth.volume_weighted_index(_closes(spark, archive, "vol"), _tracked(spark, archive))
 
 
 def hour_of_week_profile(spark: SparkSession, archive: str) -> DataFrame:
@@ -134,8 +134,8 @@ def similar_price_weeks(spark: SparkSession, archive: str) -> DataFrame:
     return comovement.similar_weeks(daily_returns(_closes(spark, archive)))
 
 
-def _closes(spark: SparkSession, archive: str) -> DataFrame:
-    return daily_closes(read_ticks(spark, archive))
+def _closes(spark: SparkSession, archive: str, *extra: str) -> DataFrame:
+    return daily_closes(read_ticks(spark, archive), *extra)
 
 
 def _tracked(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.series import map_series
+from quotelake.operators.recurrences import map_series
 
 # Averages closer than this are equal but for rounding, and lie on neither side of each other.
 _SIDE_TOLERANCE = 1e-9

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import attach
-from quotelake.operators.running import total, with_running
+from quotelake.operators.blocks import ordered_series
+from quotelake.operators.running import Reach, row_count, total, with_running
 from quotelake.sources.scratch import materialize
 
 
@@ -13,17 +13,19 @@ def market_shares(volumes: DataFrame) -> DataFrame:
 
     The number of assets grows with the feed, so a day is ranked in blocks, not in one window.
     """
-    volumes = materialize(volumes)
-    levels = volumes.groupBy("date_jour", "vol").count()
-    ranks = with_running(levels, ["date_jour"], ["vol"], after={"n_greater": total("count")})
-    totals = volumes.groupBy("date_jour").agg(F.sum("vol").alias("total_vol"))
-    return attach(attach(volumes, totals, ["date_jour"]), ranks, ["date_jour", "vol"]).select(
+    days = with_running(
+        ordered_series(materialize(volumes), ["date_jour"], ["vol"]),
+        n_not_greater=row_count(),
+        n_assets=row_count(Reach.OVERALL),
+        total_vol=total("vol", Reach.OVERALL),
+    )
+    return days.select(
         "date_jour",
         "asset",
         "vol",
         "total_vol",
         (F.try_divide("vol", "total_vol") * 100).alias("share_pct"),
-        (F.col("n_greater") + 1).cast("int").alias("vol_rank"),
+        (F.col("n_assets") - F.col("n_not_greater") + 1).cast("int").alias("vol_rank"),
     )
 
 

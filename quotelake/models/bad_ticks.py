@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import HOUR, micros, micros_between, snapshot_date
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.joins import attach
-from quotelake.operators.running import highest, lowest, with_running
+from quotelake.operators.running import with_adjacent
 from quotelake.sources.scratch import materialize
 
 # Even simultaneous quotes differ, by about as much as a price moves in this time.
@@ -120,24 +121,25 @@ def tick_features(ticks: DataFrame) -> DataFrame:
 
 
 def _jumps(ticks: DataFrame) -> DataFrame:
-    """Each tick's log price ratio to, and hours from, the positive prices before and after it."""
-    time, price = F.coalesce("exact_time", "received_at").alias("time"), F.col("price")
+    """Each positive price's log ratio to, and hours from, the positive ones before and after it."""
+    price = F.col("price")
     placed = ticks.select(
-        "asset", time, "tick_id", price, snapshot_date("received_at").alias("received_date")
-    )
-    quote = F.when(price > 0, F.struct("time", "tick_id", price))
-    flanked = with_running(
-        placed.distinct(),
-        ["asset"],
-        ["time", "tick_id"],
-        before={"before": highest(quote)},
-        after={"after": lowest(quote)},
+        "asset",
+        (price > 0).alias("is_positive"),
+        F.coalesce("exact_time", "received_at").alias("time"),
+        "tick_id",
+        price,
+        snapshot_date("received_at").alias("received_date"),
     )
-    measures = {}
-    for side in ("before", "after"):
-        measures[f"jump_{side}"] = F.log(price / F.col(f"{side}.price"))
-        measures[f"hours_{side}"] = F.abs(micros_between("time", f"{side}.time")) / micros(HOUR)
-    return flanked.withColumns(measures).drop("time", "before", "after")
+    order = ["time", "tick_id"]
+    series = ordered_series(placed, ["asset", "is_positive"], order, once_per="tick_id")
+    measures = []
+    for side, neighbour in (("before", F.col("previous_tick")), ("after", F.col("next_tick"))):
+        jump = F.when(price > 0, F.log(price / neighbour["price"]))
+        hours = F.abs(micros_between("time", neighbour["time"])) / micros(HOUR)
+        measures += [jump.alias(f"jump_{side}"), hours.alias(f"hours_{side}")]
+    flanked = with_adjacent(series, tick=F.struct(*order, price))
+    return flanked.select("asset", "tick_id", price, "received_date", *measures)
 
 
 def _hourly(side: str) -> Column:

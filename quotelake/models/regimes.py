@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import QUARTER_HOUR, period_number, period_start
 from quotelake.models.markov import likeliest_states, posteriors
-from quotelake.operators.series import map_series
+from quotelake.operators.recurrences import map_series
 from quotelake.sources.scratch import materialize
 
 # Each hidden state's regime and direction of drift. The two trends mirror each other.

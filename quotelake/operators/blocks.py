@@ -1,80 +1,171 @@
-"""Cutting ordered series into blocks of similar size.
+"""Ordered series whose crowded keys are cut into blocks of similar size.
 
 A window over a whole key puts all its rows in one task, and so does a window per key and hour when
-the rows come in a burst. Blocks follow the data instead: a crowded key, hour or even instant is
-spread over many of them, while a small key lies within one.
+the rows come in a burst. Blocks follow the data instead: a sample shows which keys are crowded and
+where to cut them. Every other key stays whole. The cuts decide the balance, never a result.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quotelake.functions.columns import computed_once
 from quotelake.session import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
 
 BLOCK = "_block"
 MAX_CUTS = 100_000
 
-_CUTS_PER_PARTITION = 8
+_CUTS_PER_PARTITION = 4
+_DRAWS_PER_CUT = 16
+_SALT = "_salt"
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# A cut lies just before or just after the rows that have its values.
+_BEFORE, _AT, _AFTER = -1, 0, 1
 
 
-def split_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `BLOCK`, a number that never falls along (`keys`, `order`), ascending with nulls first.
+class _Cut(NamedTuple):
+    key_hash: int
+    values_json: str
+    side: int
 
-    The cut points are drawn once and fixed in the plan. A row's block thus depends on its values
-    alone and is the same in every branch of a query and after any retry, which would not hold for
-    the partition ids of `repartitionByRange`. The cuts decide the balance, never a result.
-    """
-    position = F.struct(*keys, *order)
-    cuts, n_cuts = _draw_cuts(rows, position)
-
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
-
-    halving_steps = [2**power for power in range(max(n_cuts, 1).bit_length() - 1, -1, -1)]
-    return rows.withColumn(BLOCK, F.aggregate(F.lit(halving_steps), F.lit(0), advance))
+    def json(self) -> str:
+        return f'{{"key_hash":{self.key_hash},"values":{self.values_json},"side":{self.side}}}'
 
 
-def within_block(keys: Sequence[str]) -> WindowSpec:
-    """The window of a key's rows in one block."""
-    return Window.partitionBy(*keys, BLOCK)
+@dataclass(frozen=True)
+class Series:
+    """`rows` with their `BLOCK`, a number that never falls along `order` within a key.
 
+    A tied block holds nothing but a crowd of rows with equal `order` values, which no cut can part.
+    `copies_by` names the id by which repeated rows have yet to be dropped.
+    """
 
-def across_blocks(keys: Sequence[str]) -> WindowSpec:
-    """The window along a key's blocks, for a table with one row per key and block."""
-    return Window.partitionBy(*keys).orderBy(BLOCK)
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    crowded_hashes: frozenset[int]
+    tied_blocks: frozenset[int]
+    copies_by: str | None
+
+    def crowded(self) -> Self:
+        """The keys that span several blocks."""
+        return replace(self, rows=self.rows.where(self._is_crowded()))
+
+    def uncrowded(self) -> Self:
+        """The keys that lie within one block."""
+        return replace(self, rows=self.rows.where(~self._is_crowded()), crowded_hashes=frozenset())
+
+    def is_tied(self) -> Column:
+        return F.col(BLOCK).isin(*self.tied_blocks)
+
+    def within_block(self, *more_keys: str) -> WindowSpec:
+        """The window of a key's rows in one block. A tied block is scattered over many tasks."""
+        salt = [_SALT] if self.tied_blocks else []
+        return Window.partitionBy(*self.keys, BLOCK, *salt, *more_keys)
+
+    def rows_for_windows(self) -> DataFrame:
+        """The rows without copies, dropped in the shuffle that `within_block` windows need anyway."""
+        if self.copies_by is None:
+            return self.rows
+        in_order = self.within_block().orderBy(*dict.fromkeys([*self.order, self.copies_by]))
+        has_previous = F.lag(F.lit(True), default=False).over(in_order)
+        repeats_id = F.lag(self.copies_by).over(in_order).eqNullSafe(F.col(self.copies_by))
+        marked = self.rows.withColumn("_is_copy", has_previous & repeats_id)
+        return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+    def rows_for_counting(self) -> DataFrame:
+        """The rows without copies, for an aggregation."""
+        return self.rows if self.copies_by is None else self.rows.distinct()
+
+    def with_block_facts(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Add `facts`, one row per crowded key and block, to `rows`; other keys get nulls.
+
+        A cut divides one key, so at most 2 × `MAX_CUTS` rows are broadcast whatever the data's size.
+        """
+        block = F.struct(*self.keys, BLOCK)
+        facts = F.broadcast(facts.withColumn("_of", block).drop(*self.keys, BLOCK))
+        return rows.withColumn("_of", block).join(facts, "_of", "left").drop("_of")
+
+    def _is_crowded(self) -> Column:
+        return _key_hash(self.keys).isin(*self.crowded_hashes)
+
+
+def ordered_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], once_per: str | None = None
+) -> Series:
+    """Each key's rows in ascending `order`, nulls first, with the crowded keys cut into blocks.
+
+    With `once_per`, a key's rows that share this id are copies and count once. `rows` is read for
+    the sample and again by each use, so it should be a scan rather than the result of a shuffle.
+    """
+    position = F.struct(
+        _key_hash(keys).alias("key_hash"), F.struct(*order).alias("values"), F.lit(_AT).alias("side")
+    )
+    cuts = _draw_cuts(rows, position)
+    tied_blocks = frozenset(block for block, cut in enumerate(cuts) if cut.side == _AFTER)
+    if tied_blocks and once_per:
+        # The crowd may be copies of one row, and those must be merged before they are shuffled.
+        rows, once_per = rows.distinct(), None
+    rows = _with_block(rows, position, cuts)
+    if tied_blocks:
+        is_tied = F.col(BLOCK).isin(*tied_blocks)
+        rows = rows.withColumn(_SALT, F.when(is_tied, F.spark_partition_id()))
+    return Series(rows, keys, order, frozenset(cut.key_hash for cut in cuts), tied_blocks, once_per)
 
 
-def join_split_keys(rows: DataFrame, per_block: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of `per_block` to the rows of keys that span blocks; others get nulls.
+def without_blocks(rows: DataFrame) -> DataFrame:
+    """`rows` without the columns that `ordered_series` added."""
+    return rows.drop(BLOCK, _SALT)
 
-    `per_block` has one row per key and block. A cut divides at most one key, so no more than
-    2 × `MAX_CUTS` of these rows are broadcast, however large the data is.
-    """
-    n_blocks = F.count("*").over(Window.partitionBy(*keys))
-    piece = F.struct(*keys, BLOCK)
-    split = per_block.withColumns({"_piece": piece, "_n_blocks": n_blocks}).where("_n_blocks > 1")
-    facts = F.broadcast(split.drop(*keys, BLOCK, "_n_blocks"))
-    return rows.withColumn("_piece", piece).join(facts, "_piece", "left").drop("_piece")
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
-def _draw_cuts(rows: DataFrame, position: Column) -> tuple[Column, int]:
-    """A sorted constant array of evenly drawn positions, at most `MAX_CUTS`, and its length.
 
-    Drawing by hash is a plain filter, which Spark applies before any shuffle inside `rows`.
-    """
+def _draw_cuts(rows: DataFrame, position: Column) -> list[_Cut]:
+    """At most `MAX_CUTS` cuts in ascending order: every so manyth position of a key in a sample."""
     spark = rows.sparkSession
     max_cuts = min(_CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_CUTS)
-    ticket = F.xxhash64("cut")
-    drawn = rows.select(position.alias("cut")).where(F.pmod(ticket, MIN_BLOCK_ROWS.get(spark)) == 0)
-    chosen = drawn.groupBy(F.pmod(F.hash("cut"), max_cuts)).agg(
-        F.to_json(F.min_by("cut", ticket), _EXACT_TIMES).alias("text")
+    rate = min(_DRAWS_PER_CUT / MIN_BLOCK_ROWS.get(spark), 1.0)
+    lot = F.rand(seed=1) * (max_cuts * _DRAWS_PER_CUT)
+    drawn = (
+        rows.sample(rate, seed=0)
+        .select(position.alias("position"), lot.alias("lot"))
+        .groupBy(F.floor("lot"))
+        .agg(F.min_by("position", "lot").alias("position"))
+        .select("position.*")
     )
-    texts = [row.text for row in chosen.collect()]
-    cuts = F.from_json(
-        F.lit(f"[{','.join(texts)}]"), ArrayType(drawn.schema["cut"].dataType), _EXACT_TIMES
+    chosen = (
+        drawn.withColumn("n", F.row_number().over(Window.partitionBy("key_hash").orderBy("values")))
+        .where(F.col("n") % _DRAWS_PER_CUT == 0)
+        .orderBy("key_hash", "values")
+        .limit(max_cuts)
+        .select("key_hash", F.to_json("values", _EXACT_TIMES))
     )
-    return F.sort_array(cuts), len(texts)
+    # A position that was chosen twice holds a crowd of equal rows, and gets a cut on either side.
+    return [
+        _Cut(*place, side)
+        for place, repeats in groupby(chosen.collect())
+        for side, _ in zip((_BEFORE, _AFTER), repeats)
+    ]
+
+
+def _with_block(rows: DataFrame, position: Column, cuts: list[_Cut]) -> DataFrame:
+    """Count the cuts below each row's `position`, by a binary search that finds one bit per step.
+
+    The cuts are constants of the plan. A row's block is thus the same in every branch of a query
+    and after any retry, which would not hold for the partition ids of `repartitionByRange`.
+    """
+    rows = rows.withColumns({"_position": position, BLOCK: F.lit(0)})
+    positions, block = ArrayType(rows.schema["_position"].dataType), F.col(BLOCK)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cut.json() for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), positions, _EXACT_TIMES), block)
+        narrowed = 2 * block + F.when(middle < F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(BLOCK, narrowed if bit else computed_once(narrowed))
+    return rows.drop("_position")

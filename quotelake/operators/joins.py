@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import shift
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.running import highest, with_running
 from quotelake.session import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from quotelake.sources.folders import Folder
@@ -29,26 +30,27 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def asof_join(
-    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
+    rows: DataFrame,
+    quotes: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tolerance: timedelta,
+    once_per: str | None = None,
 ) -> DataFrame:
-    """Add to each row the other columns of the latest quote at or before its `time`.
+    """Add to each row, as the struct `quote`, the latest of `quotes` at or before its `time`.
 
-    They are null if there is no such quote of the same `keys`, or if it is more than `tolerance`
-    old. `quotes` has one row per key and time; no time on either side is null. Both sides are
-    merged into one series that is read once, so no row is ever paired with several quotes.
+    It is null if there is no such quote of the same `keys`, or if it is more than `tolerance` old.
+    Of quotes with equal times the greatest counts, by their other columns in order. No time may be
+    null. Both sides are merged into one series, so no row is ever paired with several quotes.
+    `once_per` may name an id that is unique across both sides; repeated rows then come out once.
     """
-    carried = [name for name in rows.columns if name not in (*keys, time)]
-    wanted = [name for name in quotes.columns if name not in (*keys, time)]
-    # A quote's `_turn` is null, which puts it ahead of the rows of the same instant.
-    series = rows.withColumn("_turn", F.xxhash64(time, *carried)).unionByName(
-        quotes.select(*keys, time, F.struct(time, *wanted).alias("_quote")),
-        allowMissingColumns=True,
-    )
-    matched = with_running(series, keys, [time, "_turn"], before={"_latest": highest("_quote")})
-    latest = F.col("_latest")
-    fresh = latest[time] >= shift(time, -tolerance)
-    return matched.where(F.col("_turn").isNotNull()).select(
-        *rows.columns, *[F.when(fresh, latest[name]).alias(name) for name in wanted]
+    others = [name for name in quotes.columns if name not in (*keys, time)]
+    offers = quotes.withColumn("_offer", F.struct(time, *others)).drop(*set(others) - {once_per})
+    both = rows.unionByName(offers, allowMissingColumns=True)
+    matched = with_running(ordered_series(both, keys, [time], once_per), _latest=highest("_offer"))
+    is_fresh = F.col("_latest")[time] >= shift(time, -tolerance)
+    return matched.where(F.col("_offer").isNull()).select(
+        *rows.columns, F.when(is_fresh, F.col("_latest")).alias("quote")
     )
 
 

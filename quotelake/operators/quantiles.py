@@ -1,23 +1,21 @@
 """Exact quantiles of groups of any size.
 
-Spark's own exact `percentile` holds all of a group's values in one task's memory. Here counting
-tells which block of a large group holds a wanted rank, and only that block is shuffled and sorted.
+Spark's own exact `percentile` holds all of a group's values in one task's memory. Here groups are
+sorted, which can spill. Of a crowded group, counting tells which block holds a wanted rank, and
+only that block is shuffled and sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.operators.blocks import (
-    BLOCK,
-    across_blocks,
-    join_split_keys,
-    split_into_blocks,
-    within_block,
-)
+from quotelake.operators.blocks import BLOCK, Series, ordered_series, without_blocks
+from quotelake.operators.joins import attach
+from quotelake.sources.scratch import materialize
 
 # Gives the wanted ascending rank, counted from 1, for a group's size.
 Rank = Callable[[Column], Column]
@@ -28,44 +26,98 @@ def percentile_rank(percent: int) -> Rank:
     return lambda size: F.ceil(size * percent / 100)
 
 
+_MIDDLE_RANKS = {"lower": percentile_rank(50), "upper": lambda size: F.floor(size / 2) + 1}
+
+
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str, ranks: Mapping[str, Rank]
 ) -> DataFrame:
-    """Per group with a non-null `value`: their number, `n_values`, and the one at each of `ranks`.
+    """Per group with a non-null `value`, the one at each of `ranks`.
 
-    `row_id` tells a group's rows apart, so that even a mass of equal values can be split.
+    `row_id` tells a group's rows apart, so that even a mass of equal values can be split. Repeated
+    rows count once.
     """
-    order = [value, row_id]
-    blocked = split_into_blocks(rows.select(*keys, *order).dropna(subset=[value]), keys, order)
-    in_block = F.col("count")
-    spans = (
-        blocked.groupBy(*keys, BLOCK)
-        .count()
-        .withColumn("_before", F.sum(in_block).over(across_blocks(keys)) - in_block)
-        .withColumn("_size", F.sum(in_block).over(Window.partitionBy(*keys)))
-    )
-    size, before, place = F.col("_size"), F.col("_before"), F.col("_place")
-    holds_rank = reduce(or_, [(rank(size) - before).between(1, in_block) for rank in ranks.values()])
-    wanted = join_split_keys(blocked, spans, keys).where(size.isNull() | holds_rank)
+    values = rows.select(*keys, value, row_id).dropna(subset=[value])
+    series = ordered_series(values, keys, [value, row_id], once_per=row_id)
 
-    ascending = within_block(keys).orderBy(value)
-    whole_block = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = wanted.withColumns(
+    size, before = F.col("_size"), F.col("_before")
+    holds_rank = [(rank(size) - before).between(1, F.col("_in_block")) for rank in ranks.values()]
+    placed = series.with_block_facts(series.rows, _block_spans(series))
+    wanted = replace(series, rows=placed.where(reduce(or_, holds_rank, size.isNull())))
+
+    ascending = series.within_block().orderBy(value)
+    ranked = wanted.rows_for_windows().withColumns(
         {
-            "_place": F.zeroifnull(before) + F.row_number().over(ascending),
-            "_size": F.coalesce(size, F.count("*").over(whole_block)),
+            "_rank": F.zeroifnull(before) + F.row_number().over(ascending),
+            "_size": F.coalesce(size, F.count("*").over(_all_rows(ascending))),
         }
     )
-    picks = [
-        F.max(F.when(place == rank(size), F.col(value))).alias(name) for name, rank in ranks.items()
-    ]
-    return placed.groupBy(*keys).agg(F.max(size).alias("n_values"), *picks)
+    picks = [F.max(_value_at(rank, value)).alias(name) for name, rank in ranks.items()]
+    return ranked.groupBy(*keys).agg(*picks)
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str
 ) -> DataFrame:
-    """Each group's `n_values` and, as `name`, their median: the mean of the middle one or two."""
-    middle = {"lower": percentile_rank(50), "upper": lambda size: F.floor(size / 2) + 1}
-    found = values_at_ranks(rows, keys, value, row_id, middle)
-    return found.select(*keys, "n_values", ((F.col("lower") + F.col("upper")) / 2).alias(name))
+    """Each group's median as `name`: the mean of its middle one or two values."""
+    middle = values_at_ranks(rows, keys, value, row_id, _MIDDLE_RANKS)
+    return middle.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias(name))
+
+
+def with_median_deviation(
+    rows: DataFrame, keys: Sequence[str], value: str, row_id: str
+) -> DataFrame:
+    """Add the group's `n_values` and `median`, the row's `deviation` from it, and their median `mad`.
+
+    A group that fits in a block gets all four from one shuffle. Repeated rows count once, and no
+    `value` may be null.
+    """
+    series = ordered_series(rows, keys, [value, row_id], once_per=row_id)
+    deviation = F.abs(F.col(value) - F.col("median"))
+
+    group = series.within_block()
+    small = _with_median(series.uncrowded().rows_for_windows(), group, value, "median")
+    small = _with_median(small.withColumn("deviation", deviation), group, "deviation", "mad")
+    small = without_blocks(small.withColumnRenamed("_size", "n_values").drop("_rank"))
+    if not series.crowded_hashes:
+        return small
+
+    large = materialize(without_blocks(series.crowded().rows_for_counting()))
+    sizes = large.groupBy(*keys).agg(F.count("*").alias("n_values"))
+    medians = exact_median(large, keys, value, row_id, "median").join(sizes, list(keys))
+    large = attach(large, medians, keys).withColumn("deviation", deviation)
+    large = attach(large, exact_median(large, keys, "deviation", row_id, "mad"), keys)
+    return small.unionByName(large)
+
+
+def _block_spans(series: Series) -> DataFrame:
+    """For each block of a crowded key: its own rows, those before it and those of the whole key."""
+    n_rows, blocks = F.count("*"), Window.partitionBy(*series.keys)
+    return (
+        series.crowded()
+        .rows_for_counting()
+        .groupBy(*series.keys, BLOCK)
+        .agg(
+            n_rows.alias("_in_block"),
+            (F.sum(n_rows).over(blocks.orderBy(BLOCK)) - n_rows).alias("_before"),
+            F.sum(n_rows).over(blocks).alias("_size"),
+        )
+    )
+
+
+def _with_median(rows: DataFrame, group: WindowSpec, value: str, name: str) -> DataFrame:
+    ascending = group.orderBy(value)
+    ranked = rows.withColumns(
+        {"_rank": F.row_number().over(ascending), "_size": F.count("*").over(_all_rows(ascending))}
+    )
+    lower, upper = (F.max(_value_at(rank, value)).over(group) for rank in _MIDDLE_RANKS.values())
+    return ranked.withColumn(name, (lower + upper) / 2)
+
+
+def _value_at(rank: Rank, value: str) -> Column:
+    return F.when(F.col("_rank") == rank(F.col("_size")), F.col(value))
+
+
+def _all_rows(ordered: WindowSpec) -> WindowSpec:
+    """The whole partition; keeping the order lets Spark share one pass with a ranking."""
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

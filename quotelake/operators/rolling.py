@@ -12,44 +12,51 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import as_column
-from quotelake.functions.times import period_number, shift
-from quotelake.operators.running import Folds, with_running
+from quotelake.functions.times import floor_time, period_number, shift
+from quotelake.operators.blocks import ordered_series
+from quotelake.operators.running import Fold, Reach, highest, lowest, total, with_running
 
-# What a row does at a moment. Reading comes last, so rows with equal times share one window.
-_LEAVES, _ENTERS, _READS = range(3)
 
+def rolling_summary(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str, length: timedelta
+) -> DataFrame:
+    """Per row, the `count`, `min`, `max` and `sum` of its key's values in the `length` up to it.
+
+    The window's start is exclusive and its end inclusive, so rows with equal times share one. The
+    result also has `row_id`, `keys` and `time`. Repeated rows count once; no `value` may be null.
+    """
+    moments = _moments(rows, keys, time, row_id, value, length)
+    series = ordered_series(moments, [*keys, "_period"], [time], once_per=row_id)
+    entered = _summary_folds("_entering", Reach.SO_FAR)
+    remaining = _summary_folds("_leaving", Reach.FROM_HERE)
+    halves = with_running(series, **entered, **{f"_{name}": remaining[name] for name in remaining})
+    whole = [fold.combine(name, f"_{name}").alias(name) for name, fold in entered.items()]
+    return halves.where(F.col("_entering").isNotNull()).select(row_id, *keys, time, *whole)
 
-def rolling_aggregates(
-    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, length: timedelta, folds: Folds
+
+def _moments(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str, length: timedelta
 ) -> DataFrame:
-    """Per row, each fold over its key's rows after `time` − `length` and up to `time`.
+    """Each value twice: `_entering` at its own time, and `_leaving` at the last that it counts for.
 
-    The result has the columns `row_id`, `keys`, `time` and one for each fold.
+    A value from the very start of a period lasts for just that period, so it need not leave.
     """
-    moments = {_ENTERS: F.col(time), _READS: F.col(time), _LEAVES: shift(time, length)}
-    events = [F.struct(at.alias("_at"), F.lit(role).alias("_role")) for role, at in moments.items()]
-    series = rows.select("*", F.inline(F.array(*events))).withColumn(
-        "_period", period_number("_at", length)
+    absent, last_time = F.lit(None), shift(time, length - timedelta.resolution)
+    outlasts_period = F.col(time) > floor_time(time, length)
+    entering = F.struct(F.col(time), F.col(value).alias("_entering"), absent.alias("_leaving"))
+    leaving = F.struct(
+        last_time.alias(time),
+        absent.alias("_entering"),
+        F.when(outlasts_period, F.col(value)).alias("_leaving"),
     )
+    moments = rows.select(*keys, row_id, F.inline(F.array(entering, leaving)))
+    return moments.withColumn("_period", period_number(time, length))
 
-    def restricted(role: int, prefix: str) -> Folds:
-        applies = F.col("_role") == role
-        return {
-            prefix + name: fold._replace(value=F.when(applies, as_column(fold.value)))
-            for name, fold in folds.items()
-        }
-
-    halves = with_running(
-        series,
-        [*keys, "_period"],
-        ["_at", "_role", row_id],
-        before=restricted(_ENTERS, "_entered_"),
-        after=restricted(_LEAVES, "_remaining_"),
-    )
-    combined = [
-        fold.combine(f"_entered_{name}", f"_remaining_{name}").alias(name)
-        for name, fold in folds.items()
-    ]
-    readers = halves.where(F.col("_role") == _READS)
-    return readers.select(row_id, *keys, F.col("_at").alias(time), *combined)
+
+def _summary_folds(value: str, reach: Reach) -> dict[str, Fold]:
+    return {
+        "count": total(F.col(value).isNotNull().cast("int"), reach),
+        "min": lowest(value, reach),
+        "max": highest(value, reach),
+        "sum": total(value, reach),
+    }

@@ -1,106 +1,130 @@
-"""Running aggregates over series of any length.
+"""Window functions over series of any length.
 
-A row's running value combines a window over its own block with a summary of the key's other
-blocks. Row numbers, running highs and the previous or next row are all such aggregates.
+They give what a window over the whole key would. Each row combines a window over its own block with
+a summary of the key's other blocks, so no task ever gets more of a key than one block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from types import MappingProxyType
+from enum import Flag, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
-from quotelake.operators.blocks import BLOCK, join_split_keys, split_into_blocks, within_block
+from quotelake.operators.blocks import BLOCK, Series, without_blocks
+
+
+class Reach(Flag):
+    """Which of its key's rows a row's aggregate covers; its own ties are always among them."""
+
+    SO_FAR = auto()
+    FROM_HERE = auto()
+    OVERALL = SO_FAR | FROM_HERE
 
 
 class Fold(NamedTuple):
     """An aggregate of `value` that skips nulls and whose partial results can be combined."""
 
     value: ColumnOrName
+    reach: Reach
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[ColumnOrName, ColumnOrName], Column]
+    ignores_copies: bool
 
 
-Folds = Mapping[str, Fold]
-_NO_FOLDS: Folds = MappingProxyType({})
-
-
-def highest(value: ColumnOrName) -> Fold:
+def highest(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Fold:
     """The greatest value. That of a struct led by the order columns is the latest row."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, reach, F.max, F.greatest, ignores_copies=True)
 
 
-def lowest(value: ColumnOrName) -> Fold:
+def lowest(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Fold:
     """The least value."""
-    return Fold(value, F.min, F.least)
+    return Fold(value, reach, F.min, F.least, ignores_copies=True)
 
 
-def total(value: ColumnOrName) -> Fold:
-    """The sum of the values."""
-    return Fold(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+def total(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Fold:
+    """The sum of the values; 0 if there are none."""
+    return Fold(value, reach, F.sum, _add, ignores_copies=False)
 
 
-def row_count() -> Fold:
+def row_count(reach: Reach = Reach.SO_FAR) -> Fold:
     """The number of rows."""
-    return total(F.lit(1))
+    return total(F.lit(1), reach)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: Folds = _NO_FOLDS,
-    after: Folds = _NO_FOLDS,
-) -> DataFrame:
-    """Add a column per fold, taken over the key's rows strictly `before` or `after` each row.
+def with_running(series: Series, **folds: Fold) -> DataFrame:
+    """The rows of `series` with one more column for each fold."""
+    return without_blocks(running_in_blocks(series, folds))
 
-    Without such rows a total is 0 and an extreme is null. Rows that tie in `order` follow each
-    other in any sequence and share a block, so `order` should end in something unique.
-    """
-    carried = with_other_blocks(split_into_blocks(rows, keys, order), keys, before, after)
-    return finish_running(carried, keys, order, before, after).drop(BLOCK)
 
+def running_in_blocks(series: Series, folds: Mapping[str, Fold]) -> DataFrame:
+    """Like `with_running`, for a caller that goes on with more windows `within_block`."""
+    in_block = {
+        f"_own_{name}": fold.aggregate(fold.value).over(
+            _ordered(series.within_block(), series.order, fold.reach)
+        )
+        for name, fold in folds.items()
+    }
+    complete = {
+        name: fold.combine(name, F.when(~series.is_tied(), F.col(f"_own_{name}")))
+        for name, fold in folds.items()
+    }
+    rows = series.rows_for_windows().withColumns(in_block)
+    joined = series.with_block_facts(rows, _carried(series, folds))
+    return joined.withColumns(complete).drop(*in_block)
 
-def with_other_blocks(
-    blocked: DataFrame, keys: Sequence[str], before: Folds = _NO_FOLDS, after: Folds = _NO_FOLDS
-) -> DataFrame:
-    """The first half of `with_running`: each fold over the key's earlier or later blocks only.
 
-    The rows have not been shuffled yet, so a caller can drop those that these values rule out.
+def with_adjacent(series: Series, **values: ColumnOrName) -> DataFrame:
+    """The rows of `series` with `previous_<name>` and `next_<name>`, null at a key's two ends.
+
+    No two rows may tie, and a value must rise along the order, as a struct led by it does.
     """
-    summaries = blocked.groupBy(*keys, BLOCK).agg(
-        *[fold.aggregate(fold.value).alias(name) for name, fold in {**before, **after}.items()]
-    )
-    frames = _frames(Window.partitionBy(*keys), [BLOCK], before, after)
-    carried = {name: fold.aggregate(name).over(frame) for name, fold, frame in frames}
-    return join_split_keys(blocked, summaries.withColumns(carried), keys)
+    return without_blocks(adjacent_in_blocks(series, series.rows_for_windows(), values))
 
 
-def finish_running(
-    carried: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: Folds = _NO_FOLDS,
-    after: Folds = _NO_FOLDS,
+def adjacent_in_blocks(
+    series: Series, rows: DataFrame, values: Mapping[str, ColumnOrName]
 ) -> DataFrame:
-    """The second half of `with_running`: fold in the rows of each row's own block."""
-    frames = _frames(within_block(keys), order, before, after)
-    complete = {
-        name: fold.combine(name, fold.aggregate(fold.value).over(frame))
-        for name, fold, frame in frames
-    }
-    return carried.withColumns(complete)
+    """Like `with_adjacent`, on `rows` of the series that other windows have already extended."""
+    along_rows = series.within_block().orderBy(*series.order)
+    along_blocks = Window.partitionBy(*series.keys).orderBy(BLOCK)
+    in_block, across = {}, []
+    for name, value in values.items():
+        for side, step, edge in (("previous", F.lag, F.max), ("next", F.lead, F.min)):
+            in_block[f"{side}_{name}"] = step(value).over(along_rows)
+            across.append(step(edge(value)).over(along_blocks).alias(f"_{side}_{name}"))
+    edges = series.crowded().rows.groupBy(*series.keys, BLOCK).agg(*across)
+    return (
+        series.with_block_facts(rows.withColumns(in_block), edges)
+        .withColumns({name: F.coalesce(name, f"_{name}") for name in in_block})
+        .drop(*[f"_{name}" for name in in_block])
+    )
 
 
-def _frames(
-    partition: WindowSpec, order: Sequence[str], before: Folds, after: Folds
-) -> list[tuple[str, Fold, WindowSpec]]:
+def _carried(series: Series, folds: Mapping[str, Fold]) -> DataFrame:
+    """For each block of a crowded key, the part of each fold that is the same for all its rows."""
+    crowded, blocks = series.crowded(), Window.partitionBy(*series.keys)
+    carried = []
+    for name, fold in folds.items():
+        own = fold.aggregate(fold.value)
+        shared = F.when(series.is_tied(), own)
+        for side in fold.reach:
+            others = _ordered(blocks, [BLOCK], side).rowsBetween(Window.unboundedPreceding, -1)
+            shared = fold.combine(shared, fold.aggregate(own).over(others))
+        carried.append(shared.alias(name))
+    ignores_copies = all(fold.ignores_copies for fold in folds.values())
+    rows = crowded.rows if ignores_copies else crowded.rows_for_counting()
+    return rows.groupBy(*series.keys, BLOCK).agg(*carried)
+
+
+def _ordered(partition: WindowSpec, order: Sequence[str], reach: Reach) -> WindowSpec:
+    if reach is Reach.OVERALL:
+        return partition
     # Later rows are reached by sorting backwards: Spark extends a growing frame row by row, but
     # aggregates a shrinking one afresh for every row.
-    return [
-        (name, fold, partition.orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1))
-        for folds, sort in ((before, order), (after, [F.desc(name) for name in order]))
-        for name, fold in folds.items()
-    ]
+    return partition.orderBy(*(order if reach is Reach.SO_FAR else map(F.desc, order)))
+
+
+def _add(one: ColumnOrName, other: ColumnOrName) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)

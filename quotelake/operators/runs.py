@@ -1,11 +1,9 @@
 """Runs of equal values along series of any length."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.operators.blocks import BLOCK, split_into_blocks, within_block
+from quotelake.operators.blocks import BLOCK, Series
 
 
 def number_runs(rows: DataFrame, series: WindowSpec, continues: Column, name: str) -> DataFrame:
@@ -15,49 +13,56 @@ def number_runs(rows: DataFrame, series: WindowSpec, continues: Column, name: st
     return marked.withColumn(name, F.sum(name).over(so_far))
 
 
-def equal_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, min_length: int
-) -> DataFrame:
+def equal_runs(series: Series, value: str, min_length: int) -> DataFrame:
     """One row per maximal run of at least `min_length` consecutive rows with equal `value`.
 
-    It has the `keys`, the `value`, the run's `length`, and its `first` and `last` row's `order`
-    columns as structs. Runs are found block by block. Only those at a block's edge, two per block
-    at most, then meet in a window over the whole key to be joined up.
+    It has the keys, the `value`, the run's `length`, and its `first` and `last` row's order columns
+    as structs. Runs are found block by block. Only those at a block's edge, two per block at most,
+    then meet in a window over the whole key to be joined up. No `value` may be null.
     """
-    in_block = within_block(keys).orderBy(*order)
-    position = F.struct(*order)
-    edged = split_into_blocks(rows, keys, order).withColumns(
-        {
-            "_opens": F.lag(F.lit(False), default=True).over(in_block),
-            "_closes": F.lead(F.lit(False), default=True).over(in_block),
-        }
-    )
-    pieces = (
-        number_runs(edged, in_block, F.lag(value).over(in_block) == F.col(value), "_piece")
-        .groupBy(*keys, BLOCK, "_piece")
-        .agg(
-            F.min(value).alias(value),
-            F.count("*").alias("length"),
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
-            F.bool_or("_opens").alias("_opens"),
-            F.bool_or("_closes").alias("_closes"),
-        )
-    )
     at_edge = F.col("_opens") | F.col("_closes")
     long_enough = F.col("length") >= min_length
-    pieces = pieces.where(at_edge | long_enough).withColumn("_inside", F.when(~at_edge, F.col(BLOCK)))
-
-    chain = Window.partitionBy(*keys, "_inside").orderBy("first")
+    pieces = (
+        _runs_in_blocks(series, value, keep_singles=min_length <= 1)
+        .where(at_edge | long_enough)
+        .withColumn("_inside", F.when(~at_edge, F.col(BLOCK)))
+    )
+    chain = Window.partitionBy(*series.keys, "_inside").orderBy("first")
     carries_on = F.col("_opens") & (F.lag(value).over(chain) == F.col(value))
     runs = (
         number_runs(pieces, chain, carries_on, "_run")
-        .groupBy(*keys, "_inside", "_run")
+        .groupBy(*series.keys, "_inside", "_run", value)
         .agg(
-            F.min(value).alias(value),
             F.sum("length").alias("length"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
         )
     )
     return runs.where(long_enough).drop("_inside", "_run")
+
+
+def _runs_in_blocks(series: Series, value: str, keep_singles: bool) -> DataFrame:
+    """The runs within each block, and whether each `_opens` or `_closes` its block."""
+    in_block = series.within_block().orderBy(*series.order)
+    # Both comparisons are null at the edge of a block.
+    compared = series.rows_for_windows().withColumns(
+        {
+            "_as_previous": F.lag(value).over(in_block) == F.col(value),
+            "_as_next": F.lead(value).over(in_block) == F.col(value),
+        }
+    )
+    as_previous, as_next = F.col("_as_previous"), F.col("_as_next")
+    if not keep_singles:
+        compared = compared.where(~(as_previous | as_next).eqNullSafe(False))
+    position = F.struct(*series.order)
+    return (
+        number_runs(compared, in_block, as_previous, "_piece")
+        .groupBy(*series.keys, BLOCK, "_piece", value)
+        .agg(
+            F.count("*").alias("length"),
+            F.min(position).alias("first"),
+            F.max(position).alias("last"),
+            F.bool_or(as_previous.isNull()).alias("_opens"),
+            F.bool_or(as_next.isNull()).alias("_closes"),
+        )
+    )

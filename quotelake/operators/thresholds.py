@@ -11,35 +11,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.blocks import split_into_blocks, within_block
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.running import (
-    finish_running,
+    Reach,
     highest,
     lowest,
+    running_in_blocks,
     total,
-    with_other_blocks,
     with_running,
 )
 from quotelake.sources.scratch import materialize
 
 
 def first_reaching(events: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each threshold, the least `event` at or after its `time` with a `value` of at least its own.
+    """For each threshold, the least `event` from its `time` on that has at least its `value`.
 
     Both tables have the `keys`, `time` and `value`, and a column `event` or `threshold` that tells
     a key's rows apart. The result has the `keys`, `threshold` and `event` of those reached.
     """
-    series = thresholds.unionByName(events, allowMissingColumns=True)
-    ranged = materialize(_numbered_contenders(series, keys)).select(
+    both = thresholds.unionByName(events, allowMissingColumns=True)
+    ranged = materialize(_numbered_contenders(both, keys)).select(
         *keys, (-F.col("value")).alias("depth"), "threshold", "event", F.inline(_ranges())
     )
-    # An event's `threshold` is null, which puts it ahead of the thresholds that it just equals.
-    passed = with_running(
-        ranged,
-        [*keys, "bit", "prefix"],
-        ["depth", "threshold", "event"],
-        before={"first": lowest("event")},
-    )
+    downwards = ordered_series(ranged, [*keys, "bit", "prefix"], ["depth"])
+    passed = with_running(downwards, first=lowest("event"))
     reached = passed.where(_is_threshold() & F.col("first").isNotNull())
     return reached.groupBy(*keys, "threshold").agg(F.min("first").alias("event"))
 
@@ -48,39 +43,41 @@ def _is_threshold() -> Column:
     return F.col("threshold").isNotNull()
 
 
-def _numbered_contenders(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that can matter, with the thresholds opened before them and the key's total.
+def _numbered_contenders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that can matter, with the thresholds opened up to their time and the key's total.
 
-    A threshold matters if some later event reaches it. An event matters if it reaches an open
+    A threshold matters if some event is high enough. An event matters if it reaches an open
     threshold, and no lesser event that concerns the same thresholds is as high.
     """
-    order = ["time", "event", "threshold"]
-    value, one_per_threshold = F.col("value"), total(_is_threshold().cast("int"))
-    before = {"n_open": one_per_threshold, "easiest": lowest(F.when(_is_threshold(), value))}
-    after = {"n_later": one_per_threshold, "best": highest(F.when(~_is_threshold(), value))}
-    carried = with_other_blocks(split_into_blocks(series, keys, order), keys, before, after)
-    numbered = finish_running(carried, keys, order, before, after).where(
-        F.when(_is_threshold(), value <= F.col("best")).otherwise(value >= F.col("easiest"))
-    )
-
-    rivals = within_block([*keys, "n_open"]).orderBy("event")
-    rival_value = F.max(F.when(~_is_threshold(), value))
-    is_outdone = rival_value.over(rivals.rowsBetween(Window.unboundedPreceding, -1)) >= value
-    n_thresholds = F.col("n_open") + F.col("n_later") + _is_threshold().cast("int")
+    value, is_threshold = F.col("value"), _is_threshold()
+    event_value = F.when(~is_threshold, value)
+    series = ordered_series(rows, keys, ["time"])
+    folds = {
+        "n_open": total(is_threshold.cast("int")),
+        "easiest": lowest(F.when(is_threshold, value)),
+        "n_thresholds": total(is_threshold.cast("int"), Reach.OVERALL),
+        "best": highest(event_value, Reach.OVERALL),
+    }
+    in_reach = F.when(is_threshold, value <= F.col("best")).otherwise(value >= F.col("easiest"))
+    rivals = series.within_block("n_open").orderBy("event")
+    best_rival = F.max(event_value).over(rivals.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        numbered.withColumn("is_outdone", is_outdone)
+        running_in_blocks(series, folds)
+        .where(in_reach)
+        .withColumn("is_outdone", best_rival >= event_value)
         .where(~F.col("is_outdone").eqNullSafe(True))
-        .select(*keys, "value", "threshold", "event", "n_open", n_thresholds.alias("n_thresholds"))
+        .select(*keys, "value", "threshold", "event", "n_open", "n_thresholds")
     )
 
 
 def _ranges() -> Column:
     """The aligned ranges of threshold numbers that a row takes part in, as (`bit`, `prefix`).
 
-    A threshold's number is below an event's count exactly if, at the highest bit in which they
-    differ, the threshold has a 0 and the event a 1.
+    A threshold's number, counted from 0, is below an event's count exactly if, at the highest bit
+    in which they differ, the threshold has a 0 and the event a 1.
     """
-    number, own_digit = F.col("n_open"), (~_is_threshold()).cast("int")
+    number = F.col("n_open") - _is_threshold().cast("int")
+    own_digit = (~_is_threshold()).cast("int")
     bits = F.sequence(F.lit(0), F.length(F.bin("n_thresholds")) - 1)
     return F.transform(
         F.filter(bits, lambda bit: F.bit_get(number, bit) == own_digit),

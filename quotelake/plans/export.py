@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import quote_name
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.running import row_count, with_running
 from quotelake.schemas import STORED_ASSETS, measure_names
 from quotelake.session import SHUFFLE_PARTITIONS
@@ -27,9 +28,8 @@ def number_history(gold: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> Da
             F.monotonically_increasing_id().alias("copy_id"),
         )
     )
-    order = ["untimed", *columns, "copy_id"]
-    counted = with_running(tagged, [], order, before={"n_earlier": row_count()})
-    return counted.select((F.col("n_earlier") + 1).alias("row_no"), *columns)
+    history = ordered_series(tagged, [], ["untimed", *columns, "copy_id"])
+    return with_running(history, row_no=row_count()).select("row_no", *columns)
 
 
 def export_history(gold: DataFrame, path: str, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import QUARTER_HOUR, seconds_between, snapshot_date
 from quotelake.layers.ticks import TICK_ORDER, is_timed, usable_ticks
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.quantiles import percentile_rank, values_at_ranks
 from quotelake.operators.running import highest, with_running
 from quotelake.operators.runs import equal_runs
@@ -16,8 +17,8 @@ _FEED = ["asset", "source"]
 
 def frozen_runs(ticks: DataFrame, min_ticks: int = 5) -> DataFrame:
     """The runs in which a provider sent exactly the same price for an asset `min_ticks` times."""
-    quotes = usable_ticks(ticks, "source").distinct()
-    return equal_runs(quotes, _FEED, TICK_ORDER, "price", min_ticks).select(
+    feeds = ordered_series(usable_ticks(ticks, "source"), _FEED, TICK_ORDER, once_per="tick_id")
+    return equal_runs(feeds, "price", min_ticks).select(
         F.col("first.tick_id").alias("first_tick_id"),
         *_FEED,
         F.col("first.exact_time").alias("run_start"),
@@ -32,7 +33,7 @@ def lag_profile(ticks: DataFrame, late_after: timedelta = QUARTER_HOUR) -> DataF
 
     The percentiles are exact. They tell how long a stream has to wait for that provider.
     """
-    timed = ticks.where(is_timed()).select(*_FEED, "received_at", *TICK_ORDER).distinct()
+    timed = ticks.where(is_timed()).select(*_FEED, "received_at", *TICK_ORDER)
     lagged = timed.withColumns(
         {
             "received_date": snapshot_date("received_at"),
@@ -44,9 +45,8 @@ def lag_profile(ticks: DataFrame, late_after: timedelta = QUARTER_HOUR) -> DataF
     percentiles = values_at_ranks(lagged, group, "lag", "tick_id", ranks)
 
     # Ticks that arrive together are taken in time order, so none of them overtakes another.
-    arrivals = with_running(
-        lagged, _FEED, ["received_at", *TICK_ORDER], before={"newest_seen": highest("exact_time")}
-    )
+    as_received = ordered_series(lagged, _FEED, ["received_at", *TICK_ORDER], once_per="tick_id")
+    arrivals = with_running(as_received, newest_seen=highest("exact_time"))
     lag = F.col("lag")
     counts = arrivals.groupBy(*group).agg(
         F.count("*").alias("n_ticks"),

@@ -15,8 +15,10 @@ from quotelake.functions.times import (
     snapshot_date,
 )
 from quotelake.layers.ticks import TICK_ORDER, is_usable
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.intervals import split_at_midnight
-from quotelake.operators.running import highest, lowest, with_running
+from quotelake.operators.running import adjacent_in_blocks, highest, running_in_blocks
+from quotelake.sources.scratch import materialize
 
 
 def staleness(snapshots: DataFrame, max_age: timedelta = 2 * QUARTER_HOUR) -> DataFrame:
@@ -27,21 +29,16 @@ def staleness(snapshots: DataFrame, max_age: timedelta = 2 * QUARTER_HOUR) -> Da
     the time between the first landing and the last.
     """
     taken = F.max(F.least("exact_time", "stored_at")).alias("taken")
-    landings = with_running(
-        snapshots.groupBy("stored_at").agg(taken),
-        [],
-        ["stored_at"],
-        before={"taken_before": highest("taken")},
-        after={"until": lowest("stored_at")},
-    )
-    newest = F.greatest("taken", "taken_before")
-    overdue = seconds_between(F.greatest("stored_at", shift(newest, max_age)), "until")
+    series = ordered_series(materialize(snapshots.groupBy("stored_at").agg(taken)), [], ["stored_at"])
+    landings = running_in_blocks(series, {"newest": highest("taken")})
+    stretches = adjacent_in_blocks(series, landings, {"landing": "stored_at"})
+    overdue = seconds_between(F.greatest("stored_at", shift("newest", max_age)), "next_landing")
     return (
-        split_at_midnight(landings, "stored_at", "until")
+        split_at_midnight(stretches, "stored_at", "next_landing")
         .groupBy(snapshot_date("stored_at").alias("date_jour"))
         .agg(
             F.sum(F.greatest(overdue, F.lit(0.0))).alias("stale_seconds"),
-            F.max(seconds_between(newest, "until")).alias("max_age_seconds"),
+            F.max(seconds_between("newest", "next_landing")).alias("max_age_seconds"),
         )
     )
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from quotelake.functions.measures import pct_change
 from quotelake.functions.times import HOUR, QUARTER_HOUR, floor_time, snapshot_date
 from quotelake.layers.gold import to_quotes
-from quotelake.layers.ticks import TICK_ORDER, prices_by_instant, usable_ticks
-from quotelake.operators.joins import asof_join, attach
-from quotelake.operators.quantiles import exact_median
+from quotelake.layers.ticks import TICK_ORDER, usable_ticks
+from quotelake.operators.joins import asof_join
+from quotelake.operators.quantiles import with_median_deviation
 from quotelake.operators.ranking import last_per_key
 from quotelake.schemas import STORED_ASSETS
-from quotelake.sources.scratch import materialize
 
 
 def outliers(
@@ -26,28 +25,20 @@ def outliers(
     the latter keeps a nearly constant price from making every small move an outlier. Days with
     fewer than `min_ticks` say too little to judge by.
     """
-    group = ["asset", "date_jour"]
-    dated = materialize(
-        usable_ticks(ticks).distinct().withColumn("date_jour", snapshot_date("exact_time"))
-    )
-    medians = exact_median(dated, group, "price", "tick_id", "median_price")
-    deviation = F.col("deviation")
-    compared = attach(dated, medians.where(F.col("n_values") >= min_ticks), group).withColumn(
-        "deviation", F.abs(F.col("price") - F.col("median_price"))
-    )
-    suspects = compared.where(deviation > max_share * F.col("median_price"))
-    spreads = exact_median(compared, group, "deviation", "tick_id", "mad").drop("n_values")
+    dated = usable_ticks(ticks).withColumn("date_jour", snapshot_date("exact_time"))
+    deviation, median = F.col("deviation"), F.col("median")
     return (
-        attach(suspects, spreads, group)
-        .where(deviation > max_mads * F.col("mad"))
-        .select("tick_id", "asset", "exact_time", "price", "median_price", "mad")
+        with_median_deviation(dated, ["date_jour", "asset"], "price", "tick_id")
+        .where(F.col("n_values") >= min_ticks)
+        .where((deviation > max_mads * F.col("mad")) & (deviation > max_share * median))
+        .select("tick_id", "asset", "exact_time", "price", median.alias("median_price"), "mad")
     )
 
 
 def provider_votes(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
     """Each provider's last usable price for each asset in each interval."""
     slotted = usable_ticks(ticks, "source").withColumn("slot_start", floor_time("exact_time", every))
-    return last_per_key(slotted, ["asset", "slot_start", "source"], TICK_ORDER).drop(*TICK_ORDER)
+    return last_per_key(slotted, ["slot_start", "asset", "source"], TICK_ORDER).drop(*TICK_ORDER)
 
 
 def consensus(votes: DataFrame) -> DataFrame:
@@ -99,22 +90,16 @@ def reconcile(
     tolerance_pct: float = 1,
 ) -> DataFrame:
     """Per asset and day, how well polled prices match the tick that stood when they were polled."""
-    checks = (
-        to_quotes(gold, assets)
-        .dropna(subset=["exact_time", "price"])
-        .groupBy("asset", "exact_time", F.col("price").alias("polled_price"))
-        .agg(F.count("*").alias("copies"))
-    )
-    feed = prices_by_instant(ticks.where(F.col("asset").isin(*assets)))
-    deviation = F.abs(F.col("polled_price") - F.col("price")) / F.col("price") * 100
-    copies = F.col("copies")
+    checks = to_quotes(gold, assets).select("asset", "exact_time", "price").dropna()
+    feed = usable_ticks(ticks.where(F.col("asset").isin(*assets)))
+    deviation = F.abs(F.col("price") - F.col("quote.price")) / F.col("quote.price") * 100
     return (
         asof_join(checks, feed, ["asset"], "exact_time", max_age)
         .groupBy("asset", snapshot_date("exact_time").alias("date_jour"))
         .agg(
-            F.sum(copies).alias("n_checks"),
-            F.sum(F.when(deviation.isNull(), copies).otherwise(0)).alias("n_no_tick"),
-            F.sum(F.when(deviation > tolerance_pct, copies).otherwise(0)).alias("n_mismatch"),
+            F.count("*").alias("n_checks"),
+            F.count_if(deviation.isNull()).alias("n_no_tick"),
+            F.count_if(deviation > tolerance_pct).alias("n_mismatch"),
             F.max(deviation).alias("max_deviation_pct"),
         )
     )

@@ -18,8 +18,8 @@ class Setting(NamedTuple):
 
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-# Ordered series are cut into blocks of, on average, at least this many rows.
-MIN_BLOCK_ROWS = Setting("spark.quotelake.minBlockRows", 1024)
+# Crowded keys are cut into blocks of, on average, at least this many rows.
+MIN_BLOCK_ROWS = Setting("spark.quotelake.minBlockRows", 16_384)
 # A computed lookup table is broadcast only while its Parquet files are no larger than this.
 MAX_BROADCAST_BYTES = Setting("spark.quotelake.maxBroadcastBytes", 10 * 1024 * 1024)
 

@@ -33,7 +33,7 @@ class PriceAlerts(UpsertJob):
         return {"alerts": self.upserting(usable)}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        events = batch.distinct().select(
+        events = batch.select(
             "asset",
             F.col("exact_time").alias("time"),
             _sides(above=F.col("price"), below=F.col("price")),
