@@ -1,7 +1,7 @@
 """The indicator cards.
 
-Each indicator is an aggregate expression over quotes, so any choice of them costs one pass, and a
-stream can keep the very same ones current.
+Each indicator is an aggregate expression, so any choice of them costs one pass, and a stream can
+keep the very same ones current.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,28 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import labels
 from quotelake.functions.measures import pct_change
+from quotelake.layers.gold import measure_of, with_all_measures
+from quotelake.schemas import STORED_ASSETS
 
 # A chart's axis runs from 0.2% below the lowest price to 0.2% above the highest.
 BAND_LOW = 0.998
 BAND_HIGH = 1.002
 
 
-def first_price(tiebreak: Sequence[str] = ()) -> Column:
-    """Aggregate: the price of the earliest quote, even if it is null."""
-    return F.min(_timed_quote(tiebreak))["price"].alias("first_price")
+def timed_quote(price: Column, vol: Column, tiebreak: Sequence[str] = ()) -> Column:
+    """A quote that sorts by time, `tiebreak`, price and volume; null if it has no time."""
+    quote = F.struct("exact_time", *tiebreak, price.alias("price"), vol.alias("vol"))
+    return F.when(F.col("exact_time").isNotNull(), quote)
+
 
+def first_price(quote: Column) -> Column:
+    """Aggregate: the price of the earliest `timed_quote`, even if it is null."""
+    return F.min(quote)["price"].alias("first_price")
 
-def latest_quote(tiebreak: Sequence[str] = ()) -> list[Column]:
-    """Aggregates: the time, price and volume of the latest quote, even if they are null."""
-    latest = F.max(_timed_quote(tiebreak))
+
+def latest_quote(quote: Column) -> list[Column]:
+    """Aggregates: the time, price and volume of the latest `timed_quote`, even if they are null."""
+    latest = F.max(quote)
     return [
         latest["exact_time"].alias("latest_time"),
         latest["price"].alias("latest_price"),
@@ -33,7 +41,7 @@ def latest_quote(tiebreak: Sequence[str] = ()) -> list[Column]:
 
 
 def point_count() -> Column:
-    """Aggregate: the number of quotes, repeated and empty ones included."""
+    """Aggregate: the number of quotes, repeated, untimed and empty ones included."""
     return F.count("*").alias("n_points")
 
 
@@ -48,31 +56,38 @@ def price_band(low: float = BAND_LOW, high: float = BAND_HIGH) -> list[Column]:
 
 
 def asset_indicators(quotes: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Per asset: its first price, its latest quote, the change between them and its point count.
+    """Per asset: its first price, its latest quote, the change between them and its point count."""
+    quote = timed_quote(F.col("price"), F.col("vol"), tiebreak)
+    return _with_change(quotes.groupBy("asset").agg(*_card_figures(quote)))
 
-    Quotes are ordered by time, then by the `tiebreak` columns, price and volume. One without a
-    time is counted, but is never first or latest.
-    """
-    totals = quotes.groupBy("asset").agg(
-        first_price(tiebreak), *latest_quote(tiebreak), point_count()
-    )
-    change = pct_change("first_price", "latest_price").alias("pct_change")
-    return totals.select(
-        "asset", "first_price", "latest_time", "latest_price", "latest_vol", change, "n_points"
-    )
 
+def indicator_cards(gold: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
+    """The `asset_indicators` of gold's `assets`, with the text that each card shows.
 
-def indicator_cards(quotes: DataFrame) -> DataFrame:
-    """Each asset's indicators with the text that its card shows."""
+    The wide rows are aggregated as they are, so each task reduces its files to a single row
+    without sorting them.
+    """
+    cards = []
+    for asset in assets:
+        quote = timed_quote(measure_of(asset, "price"), measure_of(asset, "vol"))
+        cards.append(F.struct(F.lit(asset).alias("asset"), *_card_figures(quote)))
+    totals = with_all_measures(gold, assets).agg(F.array(*cards).alias("cards"))
+    figures = totals.select(F.inline("cards")).where(F.col("n_points") > 0)
     texts = {
         "price_label": labels.price_label("latest_price"),
         "vol_label": labels.volume_label("latest_vol"),
         "change_label": labels.change_label("pct_change"),
         "direction": labels.change_direction("pct_change"),
     }
-    return asset_indicators(quotes).drop("latest_time").withColumns(texts)
+    return _with_change(figures).drop("latest_time").withColumns(texts)
 
 
-def _timed_quote(tiebreak: Sequence[str]) -> Column:
-    quote = F.struct("exact_time", *tiebreak, "price", "vol")
-    return F.when(F.col("exact_time").isNotNull(), quote)
+def _card_figures(quote: Column) -> list[Column]:
+    return [first_price(quote), *latest_quote(quote), point_count()]
+
+
+def _with_change(figures: DataFrame) -> DataFrame:
+    change = pct_change("first_price", "latest_price").alias("pct_change")
+    return figures.select(
+        "asset", "first_price", "latest_time", "latest_price", "latest_vol", change, "n_points"
+    )

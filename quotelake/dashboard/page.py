@@ -8,14 +8,13 @@ from quotelake.dashboard.charts import price_series, volume_series
 from quotelake.dashboard.indicators import indicator_cards
 from quotelake.dashboard.storage import stored_figures
 from quotelake.dashboard.tables import latest_snapshots, sort_by_time
-from quotelake.layers.gold import to_quotes, with_all_measures
 from quotelake.schemas import CHARTED_ASSETS
 
 
 def panels(gold: DataFrame, assets: Sequence[str] = CHARTED_ASSETS) -> dict[str, DataFrame]:
     """The panels for a stored gold table, from the top of the page down."""
     return {
-        "cards": indicator_cards(to_quotes(with_all_measures(gold, assets), assets)),
+        "cards": indicator_cards(gold, assets),
         "price_chart": sort_by_time(price_series(gold, assets)),
         "volume_chart": sort_by_time(volume_series(gold, assets)),
         "latest_snapshots": latest_snapshots(gold, assets=assets),

@@ -6,7 +6,7 @@ from quotelake.dashboard import charts, tables
 from quotelake.dashboard.indicators import indicator_cards
 from quotelake.dashboard.storage import stored_figures
 from quotelake.layers.bronze import envelope_objects
-from quotelake.layers.gold import build_gold, to_quotes
+from quotelake.layers.gold import build_gold
 from quotelake.plans.refresh import Lake, write_gold
 from quotelake.sources.archive import read_table, read_ticks, table_path
 from quotelake.sources.bronze import read_lines, write_bronze
@@ -19,7 +19,7 @@ def kpi_summary(spark: SparkSession, archive: str) -> DataFrame:
     """The indicator cards: each coin's latest price and volume and its change since the start."""
     gold_path = scratch_folder(spark, "gold")
     write_gold(spark, table_path(archive, "silver_snapshots"), gold_path)
-    return indicator_cards(to_quotes(read_gold(spark, gold_path)))
+    return indicator_cards(read_gold(spark, gold_path))
 
 
 def price_history_chart(spark: SparkSession, archive: str) -> DataFrame:

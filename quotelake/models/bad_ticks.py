@@ -95,10 +95,10 @@ def threshold_table(scores: DataFrame, reviews: DataFrame, n_steps: int = 10) ->
 def tick_features(ticks: DataFrame) -> DataFrame:
     """Each tick's `received_date`, and its traits both as columns and as the vector `features`."""
     jumps = materialize(_jumps(ticks))
-    usual_moves = jumps.groupBy("asset").agg(
-        F.percentile_approx(F.abs(_hourly("before")), 0.5, 1000).alias("usual_move")
-    )
-    usual_move = F.greatest("usual_move", F.lit(_MIN_USUAL_MOVE))
+    # A geometric mean, which the odd spike hardly moves.
+    size = F.log(F.abs(_hourly("before")) + _MIN_USUAL_MOVE)
+    usual_moves = jumps.groupBy("asset").agg(F.exp(F.mean(size)).alias("usual_move"))
+    usual_move = F.coalesce("usual_move", F.lit(_MIN_USUAL_MOVE))
 
     def standing_out(before: Column, after: Column) -> Column:
         return F.when(before * after < 0, 0.0).otherwise(F.least(F.abs(before), F.abs(after)))

@@ -1,10 +1,12 @@
 """Recurrences along series, which window functions can't express."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+ROWS_PER_FRAME = 500_000
+
 
 def map_series(
     rows: DataFrame,
@@ -25,14 +27,19 @@ def map_series(
     return rows.repartition(key).sortWithinPartitions(key, order).mapInPandas(per_partition, schema)
 
 
-def whole_series(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Cut batches that are sorted by `key` anew, so that no key is spread over two of them."""
-    held = None
+def whole_series(
+    batches: Iterable[pd.DataFrame], key: str, min_rows: int = ROWS_PER_FRAME
+) -> Iterator[pd.DataFrame]:
+    """Regroup batches sorted by `key` into frames of about `min_rows` that never divide a key."""
+    held, n_new = [], 0
     for batch in batches:
-        frame = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        may_continue = frame[key] == frame[key].iloc[-1]
-        held = frame[may_continue]
-        if not may_continue.all():
-            yield frame[~may_continue]
-    if held is not None:
-        yield held.reset_index(drop=True)
+        held.append(batch)
+        n_new += len(batch)
+        if n_new >= min_rows:
+            frame = pd.concat(held, ignore_index=True)
+            may_continue = frame[key] == frame[key].iloc[-1]
+            held, n_new = [frame[may_continue]], 0
+            if not may_continue.all():
+                yield frame[~may_continue]
+    if held:
+        yield pd.concat(held, ignore_index=True)

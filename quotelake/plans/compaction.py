@@ -1,11 +1,13 @@
 """Packing bronze's one-file-per-poll objects into a few files per day."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import snapshot_date
 from quotelake.layers.bronze import envelope_objects
-from quotelake.operators.joins import attach
+from quotelake.session import SHUFFLE_PARTITIONS
 from quotelake.sources.bronze import write_bronze
 from quotelake.sources.folders import Folder
 from quotelake.sources.scratch import materialize
@@ -35,7 +37,7 @@ def pack_objects(objects: DataFrame, path: str, file_bytes: int = TARGET_FILE_BY
         return read_packed(spark, path).where(F.col(_DAY).isin([day[_DAY] for day in expected]))
 
     missing = lines if packed().isEmpty() else lines.exceptAll(packed().select(*lines.columns))
-    write_bronze(_spread_over_files(missing, file_bytes), path, [_DAY])
+    write_bronze(_spread_over_files(missing, expected, file_bytes), path, [_DAY])
 
     n_files = F.count_distinct("file").alias("n_files")
     manifest = materialize(packed().groupBy(_DAY).agg(*_content_figures(), n_files))
@@ -46,7 +48,8 @@ def pack_objects(objects: DataFrame, path: str, file_bytes: int = TARGET_FILE_BY
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
     """Each packed line's `raw_text`, `stored_date` and `file`."""
     lines = spark.read.schema(f"raw_text string, {_DAY} string").text(path, pathGlobFilter="*.json")
-    return lines.select("raw_text", F.col(_DAY).cast("date"), F.col("_metadata.file_path").alias("file"))
+    file = F.col("_metadata.file_path").alias("file")
+    return lines.select("raw_text", F.col(_DAY).cast("date"), file)
 
 
 def _content_figures() -> list[Column]:
@@ -57,12 +60,15 @@ def _content_figures() -> list[Column]:
     ]
 
 
-def _spread_over_files(lines: DataFrame, file_bytes: int) -> DataFrame:
+def _spread_over_files(lines: DataFrame, manifest: list[Row], file_bytes: int) -> DataFrame:
     """Give each day as many tasks, and so files, as its size calls for."""
-    n_files = F.ceil(F.sum(F.octet_length("raw_text")) / file_bytes).alias("n_files")
-    sized = attach(lines, lines.groupBy(_DAY).agg(n_files), [_DAY])
-    file_number = F.pmod(F.xxhash64(F.spark_partition_id(), "raw_text"), "n_files")
-    return sized.withColumn("file_number", file_number).repartition(_DAY, "file_number")
+    n_files = {day[_DAY]: ceil(day.n_bytes / file_bytes) for day in manifest}
+    large_days = [F.when(F.col(_DAY) == day, n) for day, n in n_files.items() if n > 1]
+    # The partition id sets apart even lines that are copies of each other.
+    scatter = F.xxhash64(F.spark_partition_id(), "raw_text")
+    numbered = lines.withColumn("file_number", F.pmod(scatter, F.coalesce(*large_days, F.lit(1))))
+    n_tasks = max(sum(n_files.values()) - len(n_files), SHUFFLE_PARTITIONS.get(lines.sparkSession))
+    return numbered.repartition(n_tasks, _DAY, "file_number")
 
 
 def _verify(expected: list[Row], found: list[Row]) -> None:

@@ -87,8 +87,10 @@ def refresh(responses: DataFrame, lake: Lake, retry_delay: timedelta = RETRY_DEL
 
 def _not_yet_stored(responses: DataFrame, bronze_path: str) -> DataFrame:
     spark = responses.sparkSession
-    days = days_of(responses, snapshot_date("fetched_at"))
-    folders = day_folders(Folder(spark, bronze_path), _FETCHED_DATE, days)
+    bronze = Folder(spark, bronze_path)
+    folders = bronze.glob(f"{_FETCHED_DATE}=*") and day_folders(
+        bronze, _FETCHED_DATE, days_of(responses, snapshot_date("fetched_at"))
+    )
     if not folders:
         return responses
     poll_id = F.from_json("raw_text", "poll_id bigint")["poll_id"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import let
+from quotelake.functions.columns import ColumnOrName, let
 from quotelake.functions.envelopes import is_json_object
 from quotelake.layers.bronze import is_finished
 from quotelake.sources.scratch import materialize
@@ -11,8 +11,13 @@ from quotelake.sources.scratch import materialize
 # Envelope, asset and measure: how deep one pass looks unless it finds something deeper.
 _USUAL_DEPTH = 3
 _MEMBERS = "map<string, variant>"
-# Integers too long for 64 bits are parsed as decimals without a fraction.
-_INTEGER_TYPES = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+_SIGHTINGS = ("n", "first_stored_at", "last_stored_at")
+
+# Each pattern keeps whole tokens from the end of its last match, so it never starts inside a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DIGITS = r"(?<=[.eE]|[eE][+-])\d++|[1-9]\d*+|0(?!\d)"
+_NEXT_DIGITS = rf'\G(?<kept>(?:[^"\d]++|{_STRING})*+)(?:{_DIGITS})'
+_NEXT_PLAIN_TEXT = rf'\G(?<kept>(?:[^"]++|{_STRING}(?=\s*+:))*+)"[^"\\\x00-\x1f]*+"'
 
 
 def observed_schema(objects: DataFrame) -> DataFrame:
@@ -21,9 +26,16 @@ def observed_schema(objects: DataFrame) -> DataFrame:
     It has the type that fits all the path's values, how often the path occurs and is null, and the
     first and last time an object with it was stored. Arrays are not entered.
     """
-    documents = objects.where(is_finished() & is_json_object("raw_text")).select(
-        "stored_at", F.try_parse_json("raw_text").alias("value")
+    shapes = (
+        objects.where(is_finished())
+        .groupBy(json_shape("raw_text").alias("shape"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("stored_at").alias("first_stored_at"),
+            F.max("stored_at").alias("last_stored_at"),
+        )
     )
+    documents = shapes.withColumn("value", F.when(is_json_object("shape"), F.try_parse_json("shape")))
     depth = _USUAL_DEPTH
     tallies = materialize(_tally_members(documents, depth))
     while not tallies.where("has_unread_members").isEmpty():
@@ -45,19 +57,28 @@ def observed_schema(objects: DataFrame) -> DataFrame:
     )
 
 
+def json_shape(text: ColumnOrName) -> Column:
+    """JSON text with 1 for its digits and "" for its texts; keys, kinds and any damage stay.
+
+    Nearly all envelopes share a few shapes, so that only those need to be parsed.
+    """
+    without_digits = F.regexp_replace(text, _NEXT_DIGITS, "${kept}1")
+    return F.regexp_replace(without_digits, _NEXT_PLAIN_TEXT, '${kept}""')
+
+
 def _tally_members(documents: DataFrame, depth: int) -> DataFrame:
     """Count the members down to `depth` by path and kind, in one pass over the documents."""
-    members = documents.select("stored_at", F.inline(_members_of(F.col("value"), F.lit(""))))
+    members = documents.select(*_SIGHTINGS, F.inline(_members_of(F.col("value"), F.lit(""))))
     path, value = F.col("path"), F.col("value")
     for _ in range(depth - 1):
         itself = F.array(F.struct(path, "kind", F.lit(None).cast("variant").alias("value")))
         inner = _members_of(value, F.concat(path, F.lit(".")))
         opened = F.when(value.isNull(), itself).otherwise(F.concat(itself, inner))
-        members = members.select("stored_at", F.inline(opened))
+        members = members.select(*_SIGHTINGS, F.inline(opened))
     return members.groupBy("path", "kind").agg(
-        F.count("*").alias("n"),
-        F.min("stored_at").alias("first_stored_at"),
-        F.max("stored_at").alias("last_stored_at"),
+        F.sum("n").alias("n"),
+        F.min("first_stored_at").alias("first_stored_at"),
+        F.max("last_stored_at").alias("last_stored_at"),
         F.bool_or(value.isNotNull()).alias("has_unread_members"),
     )
 
@@ -81,10 +102,7 @@ def _leaf_kind(member: Column) -> Column:
     """The kind of a JSON value that is not an object; null for a JSON null."""
 
     def kind_of(type_name: Column) -> Column:
-        return (
-            F.when(type_name.rlike(_INTEGER_TYPES), "bigint")
-            .when(type_name.startswith("DECIMAL"), "double")
-            .when(type_name != "VOID", F.lower(F.substring_index(type_name, "<", 1)))
-        )
+        kind = F.when(type_name != "VOID", F.lower(F.substring_index(type_name, "<", 1)))
+        return F.when(type_name.startswith("DECIMAL"), "double").otherwise(kind)
 
     return let(F.schema_of_variant(member), kind_of)
