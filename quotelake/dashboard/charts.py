@@ -10,6 +10,7 @@ from quotelake.functions.labels import price_label
 from quotelake.functions.times import micros_between
 from quotelake.layers.gold import measure_of, to_quotes, with_all_measures
 from quotelake.layers.ticks import TICK_ORDER, usable_ticks
+from quotelake.operators.counting import count_in_parts
 from quotelake.operators.joins import attach
 from quotelake.schemas import CHARTED_ASSETS, measure_name
 
@@ -20,8 +21,9 @@ MIN_POINTS = 2
 def price_series(gold: DataFrame, assets: Sequence[str] = CHARTED_ASSETS) -> DataFrame:
     """Every price of `assets` with its tooltip and the axis range of its chart."""
     quotes = to_quotes(with_all_measures(gold, assets), assets)
+    band = price_band(F.min("price"), F.max("price"))
     # One row for each of `assets`, whatever the size of gold.
-    axes = F.broadcast(quotes.groupBy("asset").agg(*price_band(), point_count()))
+    axes = F.broadcast(quotes.groupBy("asset").agg(*band, point_count()))
     points = quotes.join(axes, "asset").where(F.col("n_points") >= MIN_POINTS)
     tooltip = price_label("price").alias("price_label")
     return points.select("asset", "exact_time", "price", tooltip, "band_lo", "band_hi")
@@ -32,26 +34,29 @@ def volume_series(gold: DataFrame, assets: Sequence[str] = CHARTED_ASSETS) -> Da
     is_comparable = all(measure_name(asset, "vol") in gold.columns for asset in assets)
     has_points = gold.agg(point_count()).scalar() >= MIN_POINTS
     volumes = {asset: measure_of(asset, "vol") for asset in assets}
-    tooltips = [price_label(vol, decimals=0).alias(f"{asset}_label") for asset, vol in volumes.items()]
+    tooltips = {f"{asset}_label": price_label(vol, decimals=0) for asset, vol in volumes.items()}
     shown = with_all_measures(gold, assets).where(has_points & F.lit(is_comparable))
-    return shown.select("exact_time", *volumes.values(), *tooltips)
+    return shown.select("exact_time", *volumes.values()).withColumns(tooltips)
 
 
 def price_ranges(ticks: DataFrame) -> DataFrame:
-    """Each asset's all-time low and high, when each was first quoted, and its chart's axis range."""
-    time = F.unix_micros("exact_time")
-    return (
-        usable_ticks(ticks)
-        .distinct()
-        .groupBy("asset")
-        .agg(
-            F.count("*").alias("n_ticks"),
-            F.min("price").alias("min_price"),
-            F.min_by("exact_time", F.struct("price", time)).alias("min_time"),
-            F.max("price").alias("max_price"),
-            F.max_by("exact_time", F.struct("price", -time)).alias("max_time"),
-            *price_band(),
-        )
+    """Each asset's all-time low and high, when each was first quoted, and its axis range."""
+    price = F.col("price")
+    parts = count_in_parts(
+        usable_ticks(ticks),
+        ["asset"],
+        "tick_id",
+        low=F.min(F.struct(price, "exact_time")),
+        high=F.min(F.struct((-price).alias("negated"), "exact_time")),
+    )
+    low, high = F.min("low"), F.min("high")
+    return parts.groupBy("asset").agg(
+        F.sum("count").alias("n_ticks"),
+        low["price"].alias("min_price"),
+        low["exact_time"].alias("min_time"),
+        (-high["negated"]).alias("max_price"),
+        high["exact_time"].alias("max_time"),
+        *price_band(low["price"], -high["negated"]),
     )
 
 

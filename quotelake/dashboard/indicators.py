@@ -50,9 +50,9 @@ def max_price() -> Column:
     return F.max("price").alias("max_price")
 
 
-def price_band(low: float = BAND_LOW, high: float = BAND_HIGH) -> list[Column]:
-    """Aggregates: the axis range that shows all prices with a small margin."""
-    return [(F.min("price") * low).alias("band_lo"), (F.max("price") * high).alias("band_hi")]
+def price_band(lowest: Column, highest: Column) -> list[Column]:
+    """The axis range that shows all prices from `lowest` to `highest` with a small margin."""
+    return [(lowest * BAND_LOW).alias("band_lo"), (highest * BAND_HIGH).alias("band_hi")]
 
 
 def asset_indicators(quotes: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:

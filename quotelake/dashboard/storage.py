@@ -35,4 +35,6 @@ def _figures(name: str, scan: DataFrame) -> DataFrame:
 
 
 def _time_of(scan: DataFrame) -> Column:
-    return F.col("exact_time") if "exact_time" in scan.columns else parse_time("ingestion_timestamp")
+    if "exact_time" in scan.columns:
+        return F.col("exact_time")
+    return parse_time("ingestion_timestamp")

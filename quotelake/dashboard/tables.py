@@ -92,7 +92,7 @@ def recent_quotes(ticks: DataFrame, n: int = 10) -> DataFrame:
 
 
 def query_gold(gold: DataFrame, sql: str, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
-    """Answer `sql` over the views `gold` and, with one row per snapshot and asset, `gold_quotes`."""
+    """Answer `sql` over the view `gold` and its long form, `gold_quotes`."""
     to_quotes(gold, assets, keep=["date_jour"]).createOrReplaceTempView(QUOTES_VIEW)
     return query_layer(gold, GOLD_VIEW, sql)
 

@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from quotelake.functions.columns import ColumnOrName, as_column, let
+from quotelake.functions.columns import ColumnOrName, as_column
 from quotelake.functions.times import utc_text
 from quotelake.schemas import ENVELOPE, ENVELOPE_HEADER, PAYLOAD
 
 KEY_PREFIX = "market_data/spot"
 
+_PAYLOAD_MEMBER = ',"raw_payload":'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,11 +38,11 @@ def parse_whole(text: ColumnOrName, schema: DataType) -> Column:
     )
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
 
-    def unwrap(parsed: Column) -> Column:
-        intact = parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 2)
-        return F.when(intact, parsed["values"][0])
+    def is_intact(parsed: Column) -> Column:
+        return parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 2)
 
-    return let(F.from_json(wrapped, wrapper, _STRICT_JSON), unwrap)
+    intact = F.filter(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), is_intact)
+    return F.get(intact, 0)["values"][0]
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -50,7 +51,7 @@ def is_json_object(text: ColumnOrName) -> Column:
 
 
 def parse_payload(body: ColumnOrName) -> Column:
-    """A response body as asset → measure → number; null unless all its leaves are numbers or null."""
+    """A response body as asset → measure → number; null if a leaf is neither number nor null."""
     return parse_whole(body, PAYLOAD)
 
 
@@ -71,10 +72,16 @@ def single_line(json_text: ColumnOrName) -> Column:
 
 def envelope_line(header: Column, payload_text: ColumnOrName) -> Column:
     """One JSON object of `header`'s fields and `raw_payload`, which is spliced in as it is."""
-    opened = F.regexp_replace(F.to_json(header), r"\}\z", ',"raw_payload":')
+    opened = F.regexp_replace(F.to_json(header), r"\}\z", _PAYLOAD_MEMBER)
     return F.concat(opened, payload_text, F.lit("}"))
 
 
+def split_envelope_line(line: ColumnOrName) -> tuple[Column, Column]:
+    """The JSON texts of the header and the payload that `envelope_line` joined."""
+    header = F.concat(F.substring_index(line, _PAYLOAD_MEMBER, 1), F.lit("}"))
+    return header, F.regexp_extract(line, rf"(?s){_PAYLOAD_MEMBER}(.*)\}}\z", 1)
+
+
 def snapshot_key(instant: ColumnOrName, poll_id: ColumnOrName, prefix: str = KEY_PREFIX) -> Column:
     """The lineage label `<prefix>/prices_YYYYMMDD_HHMMSS_<6 hex>.json`.
 

@@ -11,11 +11,15 @@ from quotelake.functions.envelopes import (
     parse_envelope,
     single_line,
     snapshot_key,
+    split_envelope_line,
 )
 from quotelake.functions.times import iso_timestamp
 
 HTTP_OK = 200
 
+# What ingestion stores ahead of a payload. The poll's id tells later runs that it is stored.
+_HEADER = ("poll_id", "source", "ingestion_timestamp", "object_key")
+
 
 def accept_responses(responses: DataFrame) -> DataFrame:
     """The responses worth storing: status 200 and a JSON object as body, each poll once."""
@@ -32,14 +36,22 @@ def wrap_envelope(responses: DataFrame) -> DataFrame:
         iso_timestamp("fetched_at").alias("ingestion_timestamp"),
         snapshot_key("fetched_at", "poll_id").alias("object_key"),
         single_line("body").alias("raw_payload"),
-        F.size(F.json_object_keys("body")).alias("n_keys"),
     )
 
 
 def stored_text() -> Column:
-    """The bronze line of a `wrap_envelope` row. Its lineage tells later runs what is stored."""
-    header = F.struct("poll_id", "object_key", "source", "ingestion_timestamp")
-    return envelope_line(header, "raw_payload")
+    """The bronze line of a `wrap_envelope` row."""
+    return envelope_line(F.struct(*_HEADER), "raw_payload")
+
+
+def ingested_envelopes(lines: DataFrame) -> DataFrame:
+    """Lines of `stored_text` as `wrap_envelope` rows again, with each payload's `n_keys`."""
+    header, payload = split_envelope_line("raw_text")
+    fields = F.json_tuple(header, *_HEADER).alias(*_HEADER)
+    n_keys = F.size(F.json_object_keys("raw_payload"))
+    return lines.select(fields, payload.alias("raw_payload")).withColumns(
+        {"poll_id": F.col("poll_id").cast("bigint"), "n_keys": n_keys}
+    )
 
 
 def is_finished() -> Column:

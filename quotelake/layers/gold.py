@@ -43,14 +43,12 @@ def to_quotes(
     gold: DataFrame, assets: Sequence[str] = STORED_ASSETS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per snapshot and asset: `exact_time`, `asset`, `price` and `vol`, nulls included."""
-    quotes = [
-        F.struct(
-            F.lit(asset).alias("asset"),
-            *[measure_of(asset, measure).cast("double").alias(measure) for measure in PAYLOAD_FIELDS],
-        )
-        for asset in assets
-    ]
-    return gold.select("exact_time", F.inline(F.array(*quotes)), *keep)
+
+    def quote_of(asset: str) -> Column:
+        measures = [measure_of(asset, name).cast("double").alias(name) for name in PAYLOAD_FIELDS]
+        return F.struct(F.lit(asset).alias("asset"), *measures)
+
+    return gold.select("exact_time", F.inline(F.array(*map(quote_of, assets))), *keep)
 
 
 def from_quotes(quotes: DataFrame, time: str, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:

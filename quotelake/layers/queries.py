@@ -16,7 +16,7 @@ def gold_to_quotes(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def explode_assets(spark: SparkSession, archive: str) -> DataFrame:
-    """One quote for every asset in every bronze payload, whether or not silver has a column for it."""
+    """One quote for every asset in every bronze payload, even if silver has no column for it."""
     envelopes = open_envelopes(envelope_objects(read_table(spark, archive, "bronze_objects")))
     return explode_payloads(envelopes, keep=["object_key"])
 

@@ -67,7 +67,8 @@ def clean_snapshots(silver: DataFrame, assets: Sequence[str] = STORED_ASSETS) ->
         measures.append(F.when(column_named(vol) >= 0, column_named(vol)).alias(vol))
     n_filled = sum(measure.isNotNull().cast("int") for measure in measures)
 
-    merged = silver.groupBy(named_source(), parse_time("ingestion_timestamp").alias("exact_time")).agg(
+    instant = parse_time("ingestion_timestamp").alias("exact_time")
+    merged = silver.groupBy(named_source(), instant).agg(
         F.max(F.struct(n_filled.alias("n_filled"), *measures)).alias("best"),
         F.count("*").alias("n_merged"),
     )

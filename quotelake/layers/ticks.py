@@ -78,7 +78,7 @@ def last_per_day(ticks: DataFrame, *values: str) -> DataFrame:
 
 
 def daily_closes(ticks: DataFrame, *extra: str) -> DataFrame:
-    """Per `asset` and `date_jour`, the last usable price, `close`, and that tick's `extra` values."""
+    """Per `asset` and `date_jour`, the last usable tick's price, `close`, and `extra` values."""
     closing = last_per_day(ticks.where(is_usable()), "price", *extra)
     return closing.select("asset", "date_jour", F.col("price").alias("close"), *extra)
 

@@ -21,7 +21,9 @@ def correlations(closes: DataFrame, tracked: DataFrame, min_days: int = 20) -> D
     return matrix.toDF("asset_a", "asset_b", "n_days", "correlation")
 
 
-def linked_groups(closes: DataFrame, tracked: DataFrame, min_correlation: float = 0.75) -> DataFrame:
+def linked_groups(
+    closes: DataFrame, tracked: DataFrame, min_correlation: float = 0.75
+) -> DataFrame:
     """Each tracked asset's group: all that chains of strong correlations lead to.
 
     A group is named after its least asset. An asset without links is a group of its own.

@@ -25,8 +25,9 @@ from quotelake.functions.times import (
 )
 from quotelake.layers.ticks import TICK_ORDER, last_per_day, snapshots, usable_ticks
 from quotelake.operators.blocks import ordered_series
+from quotelake.operators.counting import count_in_parts
 from quotelake.operators.intervals import split_at_midnight
-from quotelake.operators.joins import asof_join, attach
+from quotelake.operators.joins import attach, with_latest_quote
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.rolling import rolling_summary
 from quotelake.operators.running import with_adjacent
@@ -42,17 +43,14 @@ def candles(ticks: DataFrame) -> DataFrame:
     agree with each other by construction.
     """
     tick = F.struct(*TICK_ORDER, "price", "vol")
-    hours = (
-        usable_ticks(ticks, "vol")
-        .distinct()
-        .groupBy("asset", floor_time("exact_time", HOUR).alias("hour"))
-        .agg(
-            F.min(tick).alias("first"),
-            F.max(tick).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.count("*").alias("n_ticks"),
-        )
+    hours = count_in_parts(
+        usable_ticks(ticks, "vol"),
+        [floor_time("exact_time", HOUR).alias("hour"), "asset"],
+        "tick_id",
+        first=F.min(tick),
+        last=F.max(tick),
+        high=F.max("price"),
+        low=F.min("price"),
     )
     starts = {"hour": F.col("hour"), "day": floor_time("hour", DAY), "week": floor_week("hour")}
     periods = [
@@ -68,7 +66,7 @@ def candles(ticks: DataFrame) -> DataFrame:
             F.min("low").alias("low_price"),
             F.max("last")["price"].alias("close_price"),
             F.max("last")["vol"].alias("close_vol"),
-            F.sum("n_ticks").alias("n_ticks"),
+            F.sum("count").alias("n_ticks"),
         )
     )
 
@@ -90,7 +88,8 @@ def changes_since(ticks: DataFrame, look_backs: Mapping[str, timedelta] = LOOK_B
         base = F.max(F.when(F.col("exact_time") <= moment, F.struct(*TICK_ORDER, "price")))["price"]
         changes.append(pct_change(base, "latest_price").alias(f"pct_change_{name}"))
 
-    quotes = usable.unionByName(closes.withColumn("is_close", F.lit(True)), allowMissingColumns=True)
+    marked_closes = closes.withColumn("is_close", F.lit(True))
+    quotes = usable.unionByName(marked_closes, allowMissingColumns=True)
     competes = F.col("is_close") | F.col("date_jour").isin(*map(snapshot_date, moments.values()))
     return attach(quotes, latest, ["asset"]).where(competes).groupBy(*latest.columns).agg(*changes)
 
@@ -104,7 +103,8 @@ def filled_grid(ticks: DataFrame, max_stale: int = 4, every: timedelta = QUARTER
         .withColumn("slot", period_number("slot_start", every))
         .withColumn("reach", F.least(F.zeroifnull(n_missing), F.lit(max_stale)).cast("int"))
         .withColumn("slots_stale", F.explode(F.sequence(F.lit(0), "reach")))
-        .select("asset", period_start(slot + stale, every).alias("slot_start"), "price", "vol", stale)
+        .withColumn("slot_start", period_start(slot + stale, every))
+        .select("asset", "slot_start", "price", "vol", stale)
     )
 
 
@@ -148,9 +148,10 @@ def priced_in(ticks: DataFrame, base: str, max_age: timedelta = HOUR) -> DataFra
     A tick without a base price of at most `max_age` stays, with nulls.
     """
     is_base = F.col("asset") == base
-    rates, others = (usable_ticks(ticks.where(side)) for side in (is_base, ~is_base))
+    by_time = ordered_series(usable_ticks(ticks), [], ["exact_time"], once_per="tick_id")
+    rated = with_latest_quote(by_time, F.when(is_base, F.struct(*TICK_ORDER, "price")), max_age)
     rate = F.col("quote.price")
-    return asof_join(others, rates, [], "exact_time", max_age, once_per="tick_id").select(
+    return rated.where(~is_base).select(
         "tick_id",
         "asset",
         "exact_time",

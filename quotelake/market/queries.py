@@ -115,7 +115,7 @@ def rolling_volatility(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def beta_to_bitcoin(spark: SparkSession, archive: str) -> DataFrame:
-    """How strongly every asset follows bitcoin: a least-squares line through their daily returns."""
+    """How strongly every asset follows bitcoin: a least-squares line through daily returns."""
     return risk.betas(daily_returns(_closes(spark, archive)), BITCOIN)
 
 

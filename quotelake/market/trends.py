@@ -39,7 +39,8 @@ def crossovers(closes: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
 def macd(closes: DataFrame) -> DataFrame:
     """Each day's 12- and 26-step exponential average, their difference and its 9-step average."""
     schema = (
-        "asset string, date_jour date, ema_12 double, ema_26 double, macd double, macd_signal double"
+        "asset string, date_jour date, ema_12 double, ema_26 double, macd double, "
+        "macd_signal double"
     )
     series = closes.select("asset", "date_jour", "close")
     return map_series(series, "asset", "date_jour", _macd_of, schema)

@@ -1,33 +1,35 @@
 """Learning from verdicts on past ticks which quotes are wrong.
 
-A wrong price stands out from the ticks both before and after it, whereas a real move stays. A random
-forest learns how much standing out is too much, given the time between the ticks and how much the
-asset usually moves.
+A wrong price stands out from the ticks both before and after it, whereas a real move stays. A
+logistic regression learns how much standing out is too much. It is fitted from sums over all
+verdicts, so the scores don't depend on how the rows happen to be ordered or partitioned.
 """
 
 import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.measures import varies
 from quotelake.functions.times import HOUR, micros, micros_between, snapshot_date
 from quotelake.operators.blocks import ordered_series
-from quotelake.operators.joins import attach
 from quotelake.operators.running import with_adjacent
 from quotelake.sources.scratch import materialize
 
 # Even simultaneous quotes differ, by about as much as a price moves in this time.
 _NOISE_HOURS = 0.25
-# Stands in for the usual hourly move of an asset that never moves.
-_MIN_USUAL_MOVE = 1e-4
-# Without verdicts of both kinds, standing out by this log ratio gives a score of one half.
+# The log ratios at which a spike, and a spike scaled to one hour, look half suspect.
 _SUSPECT_SPIKE = 0.1
+_SUSPECT_HOURLY_SPIKE = 0.05
+# Neighbours that are closer than this log ratio agree with each other.
+_AGREEMENT = 0.02
+# Keeps the weights finite when the traits separate the verdicts perfectly.
+_PENALTY = 1e-4
 
 _log = logging.getLogger(__name__)
 
@@ -39,30 +41,21 @@ class Scoring(NamedTuple):
     held_out_auc: float | None
 
 
-def score_ticks(ticks: DataFrame, reviews: DataFrame, since: date, seed: int = 0) -> Scoring:
+def score_ticks(ticks: DataFrame, reviews: DataFrame, since: date) -> Scoring:
     """Learn from the verdicts on ticks received before `since`, and score all ticks from then on.
 
     Verdicts on those later ticks only serve to measure the result.
     """
-    verdicts = reviews.dropna(subset=["is_bad"]).select(
-        "tick_id", F.col("is_bad").cast("double").alias("label")
-    )
-    described = tick_features(ticks)
-    is_held_out = F.col("received_date") >= since
-    examples = materialize(described.where(~is_held_out).join(verdicts, "tick_id"))
-
-    recent = described.where(is_held_out)
-    if _has_both_labels(examples):
-        forest = RandomForestClassifier(numTrees=30, maxDepth=5, minInstancesPerNode=3, seed=seed)
-        recent, score = forest.fit(examples).transform(recent), vector_to_array("probability")[1]
-    else:
-        spike = F.col("spike")
-        score = F.greatest("is_impossible", spike / (spike + _SUSPECT_SPIKE))
-    scores = materialize(recent.select("tick_id", score.alias("bad_score")))
-
-    auc = _area_under_roc(scores.join(verdicts, "tick_id"))
+    verdicts = reviews.select("tick_id", F.col("is_bad").cast("double").alias("label"))
+    is_judged, is_held_out = F.col("label").isNotNull(), F.col("received_date") >= since
+    labelled = _jumps(ticks).join(verdicts, "tick_id", "left")
+    described = materialize(labelled.where(is_held_out | is_judged)).withColumns(_traits())
+
+    score = _learn_score(described.where(~is_held_out))
+    scored = described.where(is_held_out).withColumn("bad_score", score)
+    auc = _area_under_roc(scored.where(is_judged))
     _log.info("area under the ROC curve on verdicts since %s: %s", since, auc)
-    return Scoring(scores, auc)
+    return Scoring(scored.select("tick_id", "bad_score"), auc)
 
 
 def threshold_table(scores: DataFrame, reviews: DataFrame, n_steps: int = 10) -> DataFrame:
@@ -92,34 +85,6 @@ def threshold_table(scores: DataFrame, reviews: DataFrame, n_steps: int = 10) ->
     )
 
 
-def tick_features(ticks: DataFrame) -> DataFrame:
-    """Each tick's `received_date`, and its traits both as columns and as the vector `features`."""
-    jumps = materialize(_jumps(ticks))
-    # A geometric mean, which the odd spike hardly moves.
-    size = F.log(F.abs(_hourly("before")) + _MIN_USUAL_MOVE)
-    usual_moves = jumps.groupBy("asset").agg(F.exp(F.mean(size)).alias("usual_move"))
-    usual_move = F.coalesce("usual_move", F.lit(_MIN_USUAL_MOVE))
-
-    def standing_out(before: Column, after: Column) -> Column:
-        return F.when(before * after < 0, 0.0).otherwise(F.least(F.abs(before), F.abs(after)))
-
-    before, after = F.col("jump_before"), F.col("jump_after")
-    traits = {
-        "is_impossible": F.col("price") <= 0,
-        "spike": standing_out(before, after),
-        "surprise": standing_out(_hourly("before"), _hourly("after")) / usual_move,
-        "neighbours_apart": F.abs(before - after),
-        "n_neighbours": before.isNotNull().cast("int") + after.isNotNull().cast("int"),
-        "hours_to_neighbour": F.least("hours_before", "hours_after"),
-    }
-    described = attach(jumps, usual_moves, ["asset"]).select(
-        "tick_id",
-        "received_date",
-        *[F.zeroifnull(trait.cast("double")).alias(name) for name, trait in traits.items()],
-    )
-    return VectorAssembler(inputCols=list(traits), outputCol="features").transform(described)
-
-
 def _jumps(ticks: DataFrame) -> DataFrame:
     """Each positive price's log ratio to, and hours from, the positive ones before and after it."""
     price = F.col("price")
@@ -142,16 +107,46 @@ def _jumps(ticks: DataFrame) -> DataFrame:
     return flanked.select("asset", "tick_id", price, "received_date", *measures)
 
 
+def _traits() -> dict[str, Column]:
+    """What the model knows about a row of `_jumps`. Each trait runs from 0 to 1, for suspect."""
+    before, after = F.col("jump_before"), F.col("jump_after")
+    spike = _standing_out(before, after)
+    hourly_spike = _standing_out(_hourly("before"), _hourly("after"))
+    traits = {
+        "is_impossible": (F.col("price") <= 0).cast("double"),
+        "spike": spike / (spike + _SUSPECT_SPIKE),
+        "hourly_spike": hourly_spike / (hourly_spike + _SUSPECT_HOURLY_SPIKE),
+        "spike_between_equals": spike / (spike + F.abs(before - after) + _AGREEMENT),
+    }
+    traits["one_sided_spike"] = F.when(before.isNull() | after.isNull(), traits["spike"])
+    return {name: F.zeroifnull(trait) for name, trait in traits.items()}
+
+
+def _standing_out(before: Column, after: Column) -> Column:
+    """How far a price lies beyond its nearer neighbour; 0 if it lies between the two."""
+    return F.when(before * after < 0, 0.0).otherwise(F.least(F.abs(before), F.abs(after)))
+
+
 def _hourly(side: str) -> Column:
     """A jump scaled to one hour; a random walk strays with the square root of time."""
     return F.col(f"jump_{side}") / F.sqrt(F.col(f"hours_{side}") + _NOISE_HOURS)
 
 
-def _has_both_labels(examples: DataFrame) -> bool:
-    return bool(examples.agg(F.min("label") < F.max("label")).first()[0])
+def _learn_score(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression; a rule of thumb if there is nothing to learn."""
+    names = list(_traits())
+    label_varies, *traits_vary = examples.agg(*map(varies, ["label", *names])).first()
+    telling = [name for name, does_vary in zip(names, traits_vary) if does_vary]
+    if not (label_varies and telling):
+        return F.greatest("is_impossible", "spike")
+
+    features = VectorAssembler(inputCols=telling, outputCol="features").transform(examples)
+    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY).fit(features)
+    terms = [F.col(name) * float(weight) for name, weight in zip(telling, model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _area_under_roc(judged: DataFrame) -> float | None:
-    if not _has_both_labels(judged):
+    if not judged.agg(varies("label")).first()[0]:
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="bad_score").evaluate(judged)

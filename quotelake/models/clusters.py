@@ -24,12 +24,10 @@ def behaviour_clusters(
         "sd_return": F.stddev_samp(log_return),
         "up_share": F.count_if(log_return > 0) / F.count("*"),
     }
-    assets = materialize(
-        returns.groupBy("asset")
-        .agg(F.count("*").alias("n_returns"), *[trait.alias(name) for name, trait in traits.items()])
-        .where(F.col("n_returns") >= min_returns)
-        .drop("n_returns")
+    described = returns.groupBy("asset").agg(
+        F.count("*").alias("n_returns"), *[trait.alias(name) for name, trait in traits.items()]
     )
+    assets = materialize(described.where(F.col("n_returns") >= min_returns).drop("n_returns"))
     if assets.isEmpty():
         return assets.withColumn("cluster_id", F.lit(0))
 

@@ -20,7 +20,8 @@ def factor_loadings(returns: DataFrame, min_returns: int = 20) -> DataFrame:
         F.min("day"), F.max("day"), F.sum(F.col("score") ** 2)
     ).first()
     if sum_of_squares is None:
-        return scores.select("asset", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
+        figures = dict.fromkeys(["loading", "explained_share"], F.lit(0.0))
+        return scores.select("asset").withColumns(figures)
 
     scores = scores.withColumn("day", F.col("day") - first_day)
     series = scores.groupBy("asset").agg(

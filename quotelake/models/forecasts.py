@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import snapshot_date
 from quotelake.layers.ticks import usable_ticks, with_previous_day
+from quotelake.operators.counting import count_in_parts
 from quotelake.sources.scratch import materialize
 
 # A day's range or return beyond this is mostly a bad quote, and says nothing about the next day.
@@ -30,11 +31,12 @@ _UNIT_NORMAL = NormalDist(sigma=sqrt(pi / 2))
 
 def daily_ranges(ticks: DataFrame) -> DataFrame:
     """ln(high / low) as `range`, and `n_ticks`, for each asset and day with two usable ticks."""
+    asset_day = ["asset", "date_jour"]
+    dated = usable_ticks(ticks).withColumn("date_jour", snapshot_date("exact_time"))
     return (
-        usable_ticks(ticks)
-        .distinct()
-        .groupBy("asset", snapshot_date("exact_time").alias("date_jour"))
-        .agg(F.log(F.max("price") / F.min("price")).alias("range"), F.count("*").alias("n_ticks"))
+        count_in_parts(dated, asset_day, "tick_id", low=F.min("price"), high=F.max("price"))
+        .groupBy(*asset_day)
+        .agg(F.log(F.max("high") / F.min("low")).alias("range"), F.sum("count").alias("n_ticks"))
         .where(F.col("n_ticks") >= 2)
     )
 

@@ -10,7 +10,7 @@ import numpy as np
 def posteriors(
     likelihoods: np.ndarray, places: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Forward-backward: each row's state probabilities, the expected switches, the log-likelihood."""
+    """Forward-backward: each row's state probabilities, expected switches and log-likelihood."""
     first, *later = _rows_by_place(places)
     forward, norm = likelihoods / len(transitions), np.empty((len(places), 1))
     norm[first] = forward[first].sum(axis=1, keepdims=True)

@@ -72,7 +72,7 @@ def scaled_moves(snapshots: DataFrame) -> DataFrame:
 
 
 def fit_regimes(moves: DataFrame, max_passes: int = 10, tolerance: float = 1e-3) -> RegimeModel:
-    """Fit the model to `scaled_moves`, until a pass gains less log-likelihood per move than this."""
+    """Fit the model to `scaled_moves`, until the log-likelihood per move gains too little."""
     in_order = F.sort_array(F.collect_list(F.struct("slot", "move")))["move"]
     # Pegs and stuck feeds would otherwise claim the calm state for standing still.
     moving = moves.where(F.col("move") != 0)
@@ -148,7 +148,8 @@ def _best_model(sums: pd.DataFrame) -> RegimeModel:
     drift = max(along_trend / trend_weight, _MIN_DRIFT)
 
     variances = squares / weight
-    variances[is_trend] = (squares[is_trend].sum() - 2 * drift * along_trend) / trend_weight + drift**2
+    mean_square, mean_along = squares[is_trend].sum() / trend_weight, along_trend / trend_weight
+    variances[is_trend] = mean_square - 2 * drift * mean_along + drift**2
     variances[~is_trend] = np.sort(variances[~is_trend])
     transitions = _lasting_transitions(sums[_switch_names()].to_numpy() + 1)
     return RegimeModel(drift, np.maximum(variances, _MIN_VARIANCE), transitions)
@@ -167,7 +168,8 @@ def _switch_names() -> list[str]:
 
 def _phases_of(moves: pd.DataFrame, model: RegimeModel) -> pd.DataFrame:
     places = moves.groupby("asset", sort=False).cumcount().to_numpy()
-    states = likeliest_states(model.likelihoods(moves["move"].to_numpy()), places, model.transitions)
+    likelihoods = model.likelihoods(moves["move"].to_numpy())
+    states = likeliest_states(likelihoods, places, model.transitions)
     starts_phase = (places == 0) | (states != np.roll(states, 1))
     labelled = moves.assign(regime=np.array([regime for regime, _ in STATES])[states])
     found = labelled.groupby(starts_phase.cumsum()).agg(

@@ -5,10 +5,11 @@ the rows come in a burst. Blocks follow the data instead: a sample shows which k
 where to cut them. Every other key stays whole. The cuts decide the balance, never a result.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
-from typing import NamedTuple, Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,24 +25,19 @@ _CUTS_PER_PARTITION = 4
 _DRAWS_PER_CUT = 16
 _SALT = "_salt"
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-# A cut lies just before or just after the rows that have its values.
-_BEFORE, _AT, _AFTER = -1, 0, 1
-
-
-class _Cut(NamedTuple):
-    key_hash: int
-    values_json: str
-    side: int
 
-    def json(self) -> str:
-        return f'{{"key_hash":{self.key_hash},"values":{self.values_json},"side":{self.side}}}'
+# A position is a key's hash, the values of the order columns, and a side. Rows lie at their
+# values, and a cut lies just before or just after them.
+_Position = dict[str, Any]
+_KEY_HASH, _SIDE = "_key_hash", "_side"
+_BEFORE, _AT, _AFTER = -1, 0, 1
 
 
 @dataclass(frozen=True)
 class Series:
     """`rows` with their `BLOCK`, a number that never falls along `order` within a key.
 
-    A tied block holds nothing but a crowd of rows with equal `order` values, which no cut can part.
+    A tied block holds only a crowd of rows with equal `order` values, which no cut can part.
     `copies_by` names the id by which repeated rows have yet to be dropped.
     """
 
@@ -61,6 +57,7 @@ class Series:
         return replace(self, rows=self.rows.where(~self._is_crowded()), crowded_hashes=frozenset())
 
     def is_tied(self) -> Column:
+        """Whether a row is in a tied block."""
         return F.col(BLOCK).isin(*self.tied_blocks)
 
     def within_block(self, *more_keys: str) -> WindowSpec:
@@ -69,7 +66,7 @@ class Series:
         return Window.partitionBy(*self.keys, BLOCK, *salt, *more_keys)
 
     def rows_for_windows(self) -> DataFrame:
-        """The rows without copies, dropped in the shuffle that `within_block` windows need anyway."""
+        """The rows without copies, dropped in the shuffle that `within_block` needs anyway."""
         if self.copies_by is None:
             return self.rows
         in_order = self.within_block().orderBy(*dict.fromkeys([*self.order, self.copies_by]))
@@ -85,11 +82,12 @@ class Series:
     def with_block_facts(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
         """Add `facts`, one row per crowded key and block, to `rows`; other keys get nulls.
 
-        A cut divides one key, so at most 2 × `MAX_CUTS` rows are broadcast whatever the data's size.
+        A cut divides one key, so at most 2 × `MAX_CUTS` rows are broadcast at any data size.
         """
         block = F.struct(*self.keys, BLOCK)
         facts = F.broadcast(facts.withColumn("_of", block).drop(*self.keys, BLOCK))
-        return rows.withColumn("_of", block).join(facts, "_of", "left").drop("_of")
+        rows = rows.withColumn("_of", F.when(self._is_crowded(), block))
+        return rows.join(facts, "_of", "left").drop("_of")
 
     def _is_crowded(self) -> Column:
         return _key_hash(self.keys).isin(*self.crowded_hashes)
@@ -103,19 +101,18 @@ def ordered_series(
     With `once_per`, a key's rows that share this id are copies and count once. `rows` is read for
     the sample and again by each use, so it should be a scan rather than the result of a shuffle.
     """
-    position = F.struct(
-        _key_hash(keys).alias("key_hash"), F.struct(*order).alias("values"), F.lit(_AT).alias("side")
-    )
+    position = F.struct(_key_hash(keys).alias(_KEY_HASH), *order, F.lit(_AT).alias(_SIDE))
     cuts = _draw_cuts(rows, position)
-    tied_blocks = frozenset(block for block, cut in enumerate(cuts) if cut.side == _AFTER)
+    crowded_hashes = frozenset(cut[_KEY_HASH] for cut in cuts)
+    tied_blocks = frozenset(block for block, cut in enumerate(cuts) if cut[_SIDE] == _AFTER)
     if tied_blocks and once_per:
         # The crowd may be copies of one row, and those must be merged before they are shuffled.
         rows, once_per = rows.distinct(), None
-    rows = _with_block(rows, position, cuts)
+    rows = _with_block(rows, F.when(_key_hash(keys).isin(*crowded_hashes), position), cuts)
     if tied_blocks:
         is_tied = F.col(BLOCK).isin(*tied_blocks)
         rows = rows.withColumn(_SALT, F.when(is_tied, F.spark_partition_id()))
-    return Series(rows, keys, order, frozenset(cut.key_hash for cut in cuts), tied_blocks, once_per)
+    return Series(rows, keys, order, crowded_hashes, tied_blocks, once_per)
 
 
 def without_blocks(rows: DataFrame) -> DataFrame:
@@ -127,45 +124,48 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _draw_cuts(rows: DataFrame, position: Column) -> list[_Cut]:
-    """At most `MAX_CUTS` cuts in ascending order: every so manyth position of a key in a sample."""
+def _draw_cuts(rows: DataFrame, position: Column) -> list[_Position]:
+    """At most `MAX_CUTS` cuts in ascending order, one per `_DRAWS_PER_CUT` draws of a key."""
     spark = rows.sparkSession
     max_cuts = min(_CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_CUTS)
     rate = min(_DRAWS_PER_CUT / MIN_BLOCK_ROWS.get(spark), 1.0)
+    # The sampled rows compete for a fixed number of draws, so the table need not be counted first.
     lot = F.rand(seed=1) * (max_cuts * _DRAWS_PER_CUT)
     drawn = (
         rows.sample(rate, seed=0)
         .select(position.alias("position"), lot.alias("lot"))
         .groupBy(F.floor("lot"))
         .agg(F.min_by("position", "lot").alias("position"))
-        .select("position.*")
     )
+    along_key = Window.partitionBy(f"position.{_KEY_HASH}").orderBy("position")
     chosen = (
-        drawn.withColumn("n", F.row_number().over(Window.partitionBy("key_hash").orderBy("values")))
-        .where(F.col("n") % _DRAWS_PER_CUT == 0)
-        .orderBy("key_hash", "values")
+        drawn.withColumn("draw_no", F.row_number().over(along_key))
+        .where(F.col("draw_no") % _DRAWS_PER_CUT == 0)
+        .orderBy("position")
         .limit(max_cuts)
-        .select("key_hash", F.to_json("values", _EXACT_TIMES))
+        .select(F.to_json("position", _EXACT_TIMES))
     )
     # A position that was chosen twice holds a crowd of equal rows, and gets a cut on either side.
     return [
-        _Cut(*place, side)
-        for place, repeats in groupby(chosen.collect())
+        json.loads(text) | {_SIDE: side}
+        for (text,), repeats in groupby(chosen.collect())
         for side, _ in zip((_BEFORE, _AFTER), repeats)
     ]
 
 
-def _with_block(rows: DataFrame, position: Column, cuts: list[_Cut]) -> DataFrame:
+def _with_block(rows: DataFrame, position: Column, cuts: list[_Position]) -> DataFrame:
     """Count the cuts below each row's `position`, by a binary search that finds one bit per step.
 
     The cuts are constants of the plan. A row's block is thus the same in every branch of a query
     and after any retry, which would not hold for the partition ids of `repartitionByRange`.
     """
-    rows = rows.withColumns({"_position": position, BLOCK: F.lit(0)})
-    positions, block = ArrayType(rows.schema["_position"].dataType), F.col(BLOCK)
+    # Given the very type of the cuts here, the position isn't converted anew at every step.
+    position_type = rows.select(position).schema[0].dataType.toNullable()
+    rows = rows.withColumns({"_position": position.cast(position_type), BLOCK: F.lit(0)})
+    block = F.col(BLOCK)
     for bit in reversed(range(len(cuts).bit_length())):
-        middles = ",".join(cut.json() for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), positions, _EXACT_TIMES), block)
+        middles = F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)]))
+        middle = F.get(F.from_json(middles, ArrayType(position_type), _EXACT_TIMES), block)
         narrowed = 2 * block + F.when(middle < F.col("_position"), 1).otherwise(0)
         rows = rows.withColumn(BLOCK, narrowed if bit else computed_once(narrowed))
     return rows.drop("_position")

@@ -12,7 +12,7 @@ from quotelake.sources.scratch import materialize
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with the least node of its component as `root`; roots have no row."""
-    downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
+    downward = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "target")
     edges = materialize(downward.where(F.col("node") != F.col("target")).distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
@@ -40,5 +40,7 @@ def _least_targets(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to another has no further edge, in either direction."""
     ends = edges.select(F.posexplode(F.array("target", "node")).alias("points", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("node").agg(
+        F.max("points").alias("points"), F.count("*").alias("degree")
+    )
     return degrees.where("points = 1 AND degree > 1").isEmpty()

@@ -45,7 +45,8 @@ def _correlate_tiles(frame: pd.DataFrame, same_tile: bool) -> pd.DataFrame:
     values = matrix.to_numpy()
     first, second = np.nonzero(np.triu(same_tile | (tiles[:, None] != tiles), k=1))
     chunks = np.array_split(np.arange(len(first)), len(keys))
-    n_steps, correlation = np.hstack([_pearson(values[first[i]], values[second[i]]) for i in chunks])
+    parts = [_pearson(values[first[chunk]], values[second[chunk]]) for chunk in chunks]
+    n_steps, correlation = np.hstack(parts)
     return pd.DataFrame(
         {
             "first": keys[first],

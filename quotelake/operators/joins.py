@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import shift
-from quotelake.operators.blocks import ordered_series
+from quotelake.operators.blocks import Series, ordered_series
 from quotelake.operators.running import highest, with_running
 from quotelake.session import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from quotelake.sources.folders import Folder
@@ -30,28 +30,30 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def asof_join(
-    rows: DataFrame,
-    quotes: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tolerance: timedelta,
-    once_per: str | None = None,
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
 ) -> DataFrame:
     """Add to each row, as the struct `quote`, the latest of `quotes` at or before its `time`.
 
     It is null if there is no such quote of the same `keys`, or if it is more than `tolerance` old.
     Of quotes with equal times the greatest counts, by their other columns in order. No time may be
     null. Both sides are merged into one series, so no row is ever paired with several quotes.
-    `once_per` may name an id that is unique across both sides; repeated rows then come out once.
     """
     others = [name for name in quotes.columns if name not in (*keys, time)]
-    offers = quotes.withColumn("_offer", F.struct(time, *others)).drop(*set(others) - {once_per})
-    both = rows.unionByName(offers, allowMissingColumns=True)
-    matched = with_running(ordered_series(both, keys, [time], once_per), _latest=highest("_offer"))
-    is_fresh = F.col("_latest")[time] >= shift(time, -tolerance)
-    return matched.where(F.col("_offer").isNull()).select(
-        *rows.columns, F.when(is_fresh, F.col("_latest")).alias("quote")
-    )
+    offers = quotes.select(*keys, time, F.struct(time, *others).alias("_offer"))
+    both = ordered_series(rows.unionByName(offers, allowMissingColumns=True), keys, [time])
+    matched = with_latest_quote(both, F.col("_offer"), tolerance)
+    return matched.where(F.col("_offer").isNull()).select(*rows.columns, "quote")
+
+
+def with_latest_quote(series: Series, offer: Column, tolerance: timedelta) -> DataFrame:
+    """An `asof_join` within one series ordered by time: some rows `offer` a quote to all.
+
+    `offer` is a struct that starts with the time column, and is null in the other rows.
+    """
+    [time] = series.order
+    quote = F.col("quote")
+    is_fresh = quote[time] >= shift(time, -tolerance)
+    return with_running(series, quote=highest(offer)).withColumn("quote", F.when(is_fresh, quote))
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:

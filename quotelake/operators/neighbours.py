@@ -88,7 +88,8 @@ def _cut_into_cells(
 def _own_slab() -> Column:
     """How many cuts a point lies beyond. A cut at the very top still sets that value apart."""
     coordinate = F.col("vector")[F.col("axis")]
-    return F.array_size(F.filter("cuts", lambda cut: (coordinate > cut) | (coordinate == F.col("top"))))
+    is_top = coordinate == F.col("top")
+    return F.array_size(F.filter("cuts", lambda cut: (coordinate > cut) | is_top))
 
 
 def _descend(slab: Column) -> Column:

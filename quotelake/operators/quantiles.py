@@ -67,10 +67,10 @@ def exact_median(
 def with_median_deviation(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str
 ) -> DataFrame:
-    """Add the group's `n_values` and `median`, the row's `deviation` from it, and their median `mad`.
+    """Add the group's `n_values` and `median`, the row's `deviation` from it, and `mad`.
 
-    A group that fits in a block gets all four from one shuffle. Repeated rows count once, and no
-    `value` may be null.
+    `mad` is the group's median deviation. A group that fits in a block gets all four from one
+    shuffle. Repeated rows count once, and no `value` may be null.
     """
     series = ordered_series(rows, keys, [value, row_id], once_per=row_id)
     deviation = F.abs(F.col(value) - F.col("median"))

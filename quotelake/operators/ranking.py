@@ -24,8 +24,8 @@ def top_n(
     """The first `n` rows by `order`, per key or of the whole table, numbered from 1 in `place`."""
     if not keys:
         rows = rows.orderBy(*order).limit(n)
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= n)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= n)
 
 
 def top_n_distinct(

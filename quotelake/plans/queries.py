@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.layers.bronze import envelope_objects
+from quotelake.layers.bronze import envelope_objects, ingested_envelopes
 from quotelake.layers.gold import build_gold, dated_gold
 from quotelake.layers.revisions import QUOTE_VALUES, version_history
 from quotelake.layers.ticks import newest_day
@@ -13,7 +13,7 @@ from quotelake.plans.export import export_history
 from quotelake.plans.refresh import Lake, ingest, refresh, write_gold, write_silver
 from quotelake.plans.validation import quarantine_objects, write_clean_silver
 from quotelake.sources.archive import read_table, read_ticks, table_path
-from quotelake.sources.bronze import write_bronze
+from quotelake.sources.bronze import read_lines, write_bronze
 from quotelake.sources.by_day import write_days
 from quotelake.sources.parquet import replace_table
 from quotelake.sources.scratch import materialize, scratch_folder
@@ -21,7 +21,9 @@ from quotelake.sources.scratch import materialize, scratch_folder
 
 def ingest_bronze(spark: SparkSession, archive: str) -> DataFrame:
     """Turn captured responses into stamped envelopes and append them to a bronze folder."""
-    return ingest(read_table(spark, archive, "poll_responses"), scratch_folder(spark, "bronze"))
+    bronze_path = scratch_folder(spark, "bronze")
+    ingest(read_table(spark, archive, "poll_responses"), bronze_path)
+    return ingested_envelopes(read_lines(spark, bronze_path))
 
 
 def rebuild_silver(spark: SparkSession, archive: str) -> DataFrame:
@@ -48,7 +50,7 @@ def bronze_quarantine(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def clean_silver(spark: SparkSession, archive: str) -> DataFrame:
-    """Make silver a source of truth: valid times, plausible values, one row per source and instant."""
+    """Clean silver: valid times, plausible values and one row per source and instant."""
     folder = scratch_folder(spark, "cleaned")
     silver = read_table(spark, archive, "silver_snapshots")
     return write_clean_silver(silver, f"{folder}/clean", f"{folder}/rejected")
@@ -79,7 +81,7 @@ def backfill_late_days(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def merge_quote_revisions(spark: SparkSession, archive: str) -> DataFrame:
-    """Store the ticks, then apply providers' corrections, additions and withdrawals to the table."""
+    """Store the ticks, then apply providers' corrections, additions and withdrawals."""
     table = restatement.quote_table(spark, scratch_folder(spark, "quotes"))
     restatement.store_quotes(read_ticks(spark, archive), table)
     restatement.merge_revisions(read_table(spark, archive, "quote_revisions"), table)
@@ -87,7 +89,7 @@ def merge_quote_revisions(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def quote_version_history(spark: SparkSession, archive: str) -> DataFrame:
-    """Store every version of every quote with its validity, so past dashboards can be reproduced."""
+    """Store every version of every quote with its validity, to reproduce past dashboards."""
     revisions = read_table(spark, archive, "quote_revisions")
     history = version_history(read_ticks(spark, archive), revisions)
     return replace_table(history, scratch_folder(spark, "quote_versions"))

@@ -5,13 +5,13 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import snapshot_date
-from quotelake.layers.bronze import accept_responses, stored_text, wrap_envelope
+from quotelake.layers.bronze import accept_responses, ingested_envelopes, stored_text, wrap_envelope
 from quotelake.layers.gold import build_gold
 from quotelake.layers.silver import flatten_wide
 from quotelake.schemas import STORED_ASSETS
@@ -19,7 +19,6 @@ from quotelake.sources.bronze import read_bronze, read_lines, write_bronze
 from quotelake.sources.by_day import day_folders, days_of, group_for_writing
 from quotelake.sources.folders import Folder
 from quotelake.sources.parquet import read_silver, replace_table
-from quotelake.sources.scratch import materialize
 
 SILVER_VIEW = "silver"
 RETRY_DELAY = timedelta(minutes=1)
@@ -39,23 +38,21 @@ class Lake:
     assets: Sequence[str] = STORED_ASSETS
 
     @classmethod
-    def under(cls, root: str, assets: Sequence[str] = STORED_ASSETS) -> "Lake":
+    def under(cls, root: str, assets: Sequence[str] = STORED_ASSETS) -> Self:
         """The usual layout: one folder for each layer in `root`."""
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", assets)
 
 
-def ingest(responses: DataFrame, bronze_path: str) -> DataFrame:
-    """Append an envelope for each accepted response that bronze lacks; return those envelopes.
+def ingest(responses: DataFrame, bronze_path: str) -> None:
+    """Append an envelope for each accepted response that bronze lacks.
 
     Bronze itself is the record of what was ingested, so a run that died halfway is completed by
     the next. Only the folders of the responses' own days are read to find that out.
     """
-    new = _not_yet_stored(responses, bronze_path)
-    envelopes = materialize(wrap_envelope(accept_responses(new)))
+    envelopes = wrap_envelope(accept_responses(_not_yet_stored(responses, bronze_path)))
     day = F.substring_index("ingestion_timestamp", "T", 1)
     lines = envelopes.select(day.alias(_FETCHED_DATE), stored_text().alias("raw_text"))
     write_bronze(group_for_writing(lines, _FETCHED_DATE), bronze_path, [_FETCHED_DATE])
-    return envelopes
 
 
 def write_silver(
@@ -68,7 +65,7 @@ def write_silver(
 def write_gold(
     spark: SparkSession, silver_path: str, gold_path: str, assets: Sequence[str] = STORED_ASSETS
 ) -> DataFrame:
-    """Replace gold from silver, which SQL can then query as the view `silver`; return it as stored."""
+    """Replace gold from silver and return it as stored. SQL can then query the view `silver`."""
     silver = read_silver(spark, silver_path, assets)
     silver.createOrReplaceTempView(SILVER_VIEW)
     return replace_table(build_gold(silver, assets), gold_path)
@@ -88,14 +85,12 @@ def refresh(responses: DataFrame, lake: Lake, retry_delay: timedelta = RETRY_DEL
 def _not_yet_stored(responses: DataFrame, bronze_path: str) -> DataFrame:
     spark = responses.sparkSession
     bronze = Folder(spark, bronze_path)
-    folders = bronze.glob(f"{_FETCHED_DATE}=*") and day_folders(
-        bronze, _FETCHED_DATE, days_of(responses, snapshot_date("fetched_at"))
-    )
+    if not bronze.glob(f"{_FETCHED_DATE}=*"):
+        return responses
+    folders = day_folders(bronze, _FETCHED_DATE, days_of(responses, snapshot_date("fetched_at")))
     if not folders:
         return responses
-    poll_id = F.from_json("raw_text", "poll_id bigint")["poll_id"]
-    stored = read_lines(spark, *folders).select(poll_id.alias("poll_id"))
-    return responses.join(stored, "poll_id", "left_anti")
+    return responses.join(ingested_envelopes(read_lines(spark, *folders)), "poll_id", "left_anti")
 
 
 def _retry_once(delay: timedelta, stage: Callable[..., Result], *arguments: object) -> Result:

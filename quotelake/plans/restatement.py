@@ -11,6 +11,7 @@ from quotelake.layers.revisions import (
     winning_revisions,
 )
 from quotelake.layers.ticks import TICK_ORDER, usable_ticks
+from quotelake.operators.counting import count_in_parts
 from quotelake.sources.keyed_table import IS_DELETED, KeyedTable
 from quotelake.sources.scratch import materialize
 
@@ -67,11 +68,17 @@ def daily_price_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """The `count`, `high` and `close` of each asset's usable quotes on each UTC day."""
-    dated = usable_ticks(quotes).distinct().withColumn("date_jour", snapshot_date("exact_time"))
-    return dated.groupBy(*_ASSET_DAY).agg(
-        F.count("*").alias("count"),
-        F.max("price").alias("high"),
-        F.max_by("price", F.struct(*TICK_ORDER)).alias("close"),
+    parts = count_in_parts(
+        usable_ticks(quotes).withColumn("date_jour", snapshot_date("exact_time")),
+        _ASSET_DAY,
+        "tick_id",
+        high=F.max("price"),
+        last=F.max(F.struct(*TICK_ORDER, "price")),
+    )
+    return parts.groupBy(*_ASSET_DAY).agg(
+        F.sum("count").alias("count"),
+        F.max("high").alias("high"),
+        F.max("last")["price"].alias("close"),
     )
 
 

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from quotelake.layers.silver import clean_snapshots, untimed_rows
 from quotelake.quality.envelopes import with_fault_reason
 from quotelake.schemas import STORED_ASSETS
+from quotelake.sources.bronze import replace_bronze
 from quotelake.sources.parquet import replace_table
 
 
 def quarantine_objects(
     objects: DataFrame, clean_path: str, quarantine_path: str, assets: Sequence[str] = STORED_ASSETS
 ) -> DataFrame:
-    """Sort stored objects into two tables, accepted and quarantined; return the latter as stored."""
+    """Sort stored objects into sound and faulty ones; return the faulty ones as stored.
+
+    `clean_path` becomes a bronze folder for the silver job, and `quarantine_path` a Parquet table.
+    """
     judged = with_fault_reason(objects, assets)
     is_faulty = F.col("reason").isNotNull()
-    replace_table(judged.where(~is_faulty).drop("reason"), clean_path)
+    replace_bronze(judged.where(~is_faulty), clean_path)
     faulty = judged.where(is_faulty).select("object_key", "reason", "raw_text")
     return replace_table(faulty, quarantine_path)
 

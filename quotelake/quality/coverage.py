@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import QUARTER_HOUR, WEEK, period_number, period_start, shift
-from quotelake.layers.ticks import is_usable, newest_arrival
+from quotelake.layers.ticks import newest_arrival, usable_ticks
+from quotelake.operators.counting import count_in_parts
 
 # What ids get padded with by mistake: the space and the no-break space.
-_PADDING = "  "
+_PADDING = " \u00a0"
 
 
 def completeness(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
     """How many intervals of each asset's lifetime have a usable tick, and its longest hole."""
     slot, gap = F.col("slot"), F.col("gap")
-    filled = ticks.where(is_usable()).select("asset", period_number("exact_time", every).alias("slot"))
+    filled = usable_ticks(ticks).select("asset", period_number("exact_time", every).alias("slot"))
     previous = F.lag(slot).over(Window.partitionBy("asset").orderBy(slot))
     longest_start = F.max_by(F.when(gap > 0, slot - gap), F.struct(gap, -slot))
     return (
@@ -39,11 +40,14 @@ def list_coverage(ticks: DataFrame, tracked: DataFrame, quiet_after: timedelta =
     A tracked asset is `active`, `quiet` or `never_quoted`. Any other id is `misspelt` if only case
     or padding sets it apart from a tracked one, named in `likely_asset`, and otherwise `untracked`.
     """
-    quoted = ticks.groupBy("asset").agg(
-        F.count_distinct("tick_id").alias("n_ticks"), F.max("received_at").alias("last_received_at")
+    quoted = (
+        count_in_parts(ticks, ["asset"], "tick_id", last=F.max("received_at"))
+        .groupBy("asset")
+        .agg(F.sum("count").alias("n_ticks"), F.max("last").alias("last_received_at"))
     )
     listed = tracked.select("asset", F.lit(True).alias("is_tracked"))
-    spellings = tracked.groupBy(_plain_id().alias("plain_id")).agg(F.min("asset").alias("lookalike"))
+    lookalike = F.min("asset").alias("lookalike")
+    spellings = tracked.groupBy(_plain_id().alias("plain_id")).agg(lookalike)
     assets = (
         quoted.join(listed, "asset", "full")
         .withColumn("plain_id", _plain_id())

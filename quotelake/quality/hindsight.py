@@ -29,7 +29,8 @@ def staleness(snapshots: DataFrame, max_age: timedelta = 2 * QUARTER_HOUR) -> Da
     the time between the first landing and the last.
     """
     taken = F.max(F.least("exact_time", "stored_at")).alias("taken")
-    series = ordered_series(materialize(snapshots.groupBy("stored_at").agg(taken)), [], ["stored_at"])
+    arrivals = materialize(snapshots.groupBy("stored_at").agg(taken))
+    series = ordered_series(arrivals, [], ["stored_at"])
     landings = running_in_blocks(series, {"newest": highest("taken")})
     stretches = adjacent_in_blocks(series, landings, {"landing": "stored_at"})
     overdue = seconds_between(F.greatest("stored_at", shift("newest", max_age)), "next_landing")

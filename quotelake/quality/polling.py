@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import let
+from quotelake.functions.columns import computed_once, let
 from quotelake.functions.envelopes import is_blank, is_json_object, parse_payload
 from quotelake.functions.times import QUARTER_HOUR, period_number, period_start, snapshot_date
 from quotelake.layers.bronze import HTTP_OK
@@ -61,12 +61,15 @@ def hollow_answers(responses: DataFrame, assets: Sequence[str] = STORED_ASSETS)
             }
         ),
     )
-    day = snapshot_date("scheduled_at").alias("date_jour")
-    judged = responses.where(_is_answered()).select("poll_id", "source", day, reason.alias("reason"))
     return (
-        judged.where(F.col("reason").isNotNull())
-        .groupBy("source", "date_jour", "reason")
-        .agg(F.count_distinct("poll_id").alias("n_responses"), F.min("poll_id").alias("example_poll_id"))
+        responses.where(_is_answered())
+        .withColumn("reason", computed_once(reason))
+        .where(F.col("reason").isNotNull())
+        .groupBy("source", snapshot_date("scheduled_at").alias("date_jour"), "reason")
+        .agg(
+            F.count_distinct("poll_id").alias("n_responses"),
+            F.min("poll_id").alias("example_poll_id"),
+        )
     )
 
 

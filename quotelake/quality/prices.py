@@ -14,6 +14,7 @@ from quotelake.operators.joins import asof_join
 from quotelake.operators.quantiles import with_median_deviation
 from quotelake.operators.ranking import last_per_key
 from quotelake.schemas import STORED_ASSETS
+from quotelake.sources.scratch import materialize
 
 
 def outliers(
@@ -37,7 +38,8 @@ def outliers(
 
 def provider_votes(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
     """Each provider's last usable price for each asset in each interval."""
-    slotted = usable_ticks(ticks, "source").withColumn("slot_start", floor_time("exact_time", every))
+    slot_start = floor_time("exact_time", every)
+    slotted = usable_ticks(ticks, "source").withColumn("slot_start", slot_start)
     return last_per_key(slotted, ["slot_start", "asset", "source"], TICK_ORDER).drop(*TICK_ORDER)
 
 
@@ -90,7 +92,7 @@ def reconcile(
     tolerance_pct: float = 1,
 ) -> DataFrame:
     """Per asset and day, how well polled prices match the tick that stood when they were polled."""
-    checks = to_quotes(gold, assets).select("asset", "exact_time", "price").dropna()
+    checks = materialize(to_quotes(gold, assets).drop("vol")).dropna()
     feed = usable_ticks(ticks.where(F.col("asset").isin(*assets)))
     deviation = F.abs(F.col("price") - F.col("quote.price")) / F.col("quote.price") * 100
     return (

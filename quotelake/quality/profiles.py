@@ -82,7 +82,9 @@ def busiest_assets(ticks: DataFrame, min_share: float = 0.009) -> DataFrame:
         .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_ITEMS))
-    sources = lanes.groupBy("source").agg(merged.alias("sketch"), F.sum("n_rows").alias("source_rows"))
+    sources = lanes.groupBy("source").agg(
+        merged.alias("sketch"), F.sum("n_rows").alias("source_rows")
+    )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(_TRACKED_ITEMS))
     return sources.select(
         "source", F.inline(estimates).alias("asset", "est_rows"), "source_rows"

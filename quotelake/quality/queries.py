@@ -12,7 +12,7 @@ from quotelake.sources.scratch import scratch_folder
 
 
 def infer_bronze_schema(spark: SparkSession, archive: str) -> DataFrame:
-    """The fields that bronze really has, with their types and when they appeared, to catch drift."""
+    """The fields that bronze really has, with their types and first sightings, to catch drift."""
     return observed_schema(read_table(spark, archive, "bronze_objects"))
 
 
@@ -37,7 +37,7 @@ def snapshot_completeness(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def asset_coverage(spark: SparkSession, archive: str) -> DataFrame:
-    """The curated list against the feed: active, quiet, never quoted, misspelt and untracked ids."""
+    """The curated list against the feed: active, quiet, never quoted, misspelt or untracked."""
     tracked = read_table(spark, archive, "tracked_assets")
     return coverage.list_coverage(read_ticks(spark, archive), tracked)
 
@@ -79,7 +79,7 @@ def dashboard_freshness(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def midnight_close_errors(spark: SparkSession, archive: str) -> DataFrame:
-    """The daily closes that, as known at midnight, were later overturned by late or revised ticks."""
+    """The daily closes that, as known at midnight, late or revised ticks have overturned."""
     revisions = read_table(spark, archive, "quote_revisions")
     return hindsight.overturned_closes(version_history(read_ticks(spark, archive), revisions))
 

@@ -13,7 +13,7 @@ _USUAL_DEPTH = 3
 _MEMBERS = "map<string, variant>"
 _SIGHTINGS = ("n", "first_stored_at", "last_stored_at")
 
-# Each pattern keeps whole tokens from the end of its last match, so it never starts inside a string.
+# Each pattern keeps whole tokens from its last match on, so it never starts inside a string.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _DIGITS = r"(?<=[.eE]|[eE][+-])\d++|[1-9]\d*+|0(?!\d)"
 _NEXT_DIGITS = rf'\G(?<kept>(?:[^"\d]++|{_STRING})*+)(?:{_DIGITS})'
@@ -35,7 +35,8 @@ def observed_schema(objects: DataFrame) -> DataFrame:
             F.max("stored_at").alias("last_stored_at"),
         )
     )
-    documents = shapes.withColumn("value", F.when(is_json_object("shape"), F.try_parse_json("shape")))
+    parsed = F.when(is_json_object("shape"), F.try_parse_json("shape"))
+    documents = shapes.withColumn("value", parsed)
     depth = _USUAL_DEPTH
     tallies = materialize(_tally_members(documents, depth))
     while not tallies.where("has_unread_members").isEmpty():

@@ -23,15 +23,24 @@ MIN_BLOCK_ROWS = Setting("spark.quotelake.minBlockRows", 16_384)
 # A computed lookup table is broadcast only while its Parquet files are no larger than this.
 MAX_BROADCAST_BYTES = Setting("spark.quotelake.maxBroadcastBytes", 10 * 1024 * 1024)
 
-
-def build_session(app_name: str = "quotelake") -> SparkSession:
-    """Start or join a session; master, sizing and storage credentials come from its submitter."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the legacy encoding, this one has statistics, so filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run unattended, so they serve no web page unless asked to.
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with `SESSION_DEFAULTS`, which `settings` extend and override.
+
+    Master, sizing and storage credentials are left to whoever submits the application.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -31,12 +31,14 @@ def write_bronze(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
     incoming = f"_incoming-{uuid4().hex}"
     writer = lines.select(*partition_by, "raw_text").write.partitionBy(*partition_by)
     writer.mode("append").text(bronze.create_temporary(incoming), compression="none")
+    _publish(bronze, f"{incoming}/", depth=len(partition_by))
+    bronze.remove_temporary(incoming)
 
-    written = bronze.glob(f"{incoming}/{'*/' * len(partition_by)}part-*.txt")
-    names = [name.removeprefix(f"{incoming}/").removesuffix(".txt") + ".json" for name in written]
-    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(bronze.create, {posixpath.dirname(name) for name in names}))
-        list(pool.map(bronze.rename, written, names))
+
+def replace_bronze(lines: DataFrame, path: str) -> None:
+    """Make `path` a bronze folder that holds nothing but each `raw_text` as one line."""
+    lines.select("raw_text").write.mode("overwrite").text(path, compression="none")
+    _publish(Folder(lines.sparkSession, path))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -71,3 +73,12 @@ def stream_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The envelopes of the bronze folder as a stream, each file once."""
     lines = spark.readStream.options(**_JSON_FILES).text(path).toDF("raw_text")
     return open_envelopes(lines)
+
+
+def _publish(bronze: Folder, prefix: str = "", depth: int = 0) -> None:
+    """Move Spark's `*.txt` files, `depth` folders below `prefix`, into place as `*.json`."""
+    written = bronze.glob(f"{prefix}{'*/' * depth}part-*.txt")
+    names = [name.removeprefix(prefix).removesuffix(".txt") + ".json" for name in written]
+    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+        list(pool.map(bronze.create, {posixpath.dirname(name) for name in names}))
+        list(pool.map(bronze.rename, written, names))

@@ -4,15 +4,17 @@ import re
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(settings)
-        self.uri = self._files.makeQualified(self._hadoop_path(path)).toString()
+        self._hadoop_path = getattr(spark._jvm, _HADOOP_PATH)
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri = self._files.makeQualified(location).toString().removesuffix("/")
 
     def exists(self) -> bool:
         return self._files.exists(self._resolve(""))
@@ -22,7 +24,7 @@ class Folder:
         self._files.mkdirs(self._resolve(name))
 
     def create_temporary(self, name: str) -> str:
-        """Make a new folder inside this one that goes when the application ends; return its URI."""
+        """Make a new folder inside this one, gone when the application ends; return its URI."""
         path = self._resolve(name)
         if self._files.exists(path):
             raise FileExistsError(f"{self.uri}/{name}")
@@ -30,6 +32,12 @@ class Folder:
         self._files.deleteOnExit(path)
         return f"{self.uri}/{name}"
 
+    def remove_temporary(self, name: str) -> None:
+        """Remove a folder ahead of time, but only one that `create_temporary` made in this run."""
+        path = self._resolve(name)
+        if self._files.cancelDeleteOnExit(path):
+            self._files.delete(path, True)
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match `pattern`; none if the folder is missing."""
         literal_uri = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)

@@ -64,7 +64,8 @@ class KeyedTable:
         `where` is applied in the scan, to a row's old versions too. It must be a condition that,
         once true for a key, stays true.
         """
-        return self.read_with_deleted(before, days, where).where(~F.col(IS_DELETED)).drop(IS_DELETED)
+        rows = self.read_with_deleted(before, days, where)
+        return rows.where(~F.col(IS_DELETED)).drop(IS_DELETED)
 
     def read_with_deleted(
         self,

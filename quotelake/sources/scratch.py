@@ -1,6 +1,9 @@
 """Working folders on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +12,30 @@ from quotelake.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).create_temporary(f"{label}-{uuid4().hex}")
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else the application.
+    """
+    root, name = Folder(spark, _shared_root(spark)), f"{label}-{uuid4().hex}"
+    path = root.create_temporary(name)
+    if removals := _removals.get():
+        removals.callback(root.remove_temporary, name)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    A long-lived application puts each unit of work in one, and stores its results before leaving.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -73,6 +73,5 @@ class PriceAlerts(UpsertJob):
 
 def _sides(above: Column, below: Column) -> Column:
     """A row for each `side`, with a `value` signed so that reaching always means being as high."""
-    signed = {"above": above, "below": -below}
-    sides = [F.struct(F.lit(side).alias("side"), value.alias("value")) for side, value in signed.items()]
-    return F.inline(F.array(*sides))
+    signed = F.create_map(F.lit("above"), above, F.lit("below"), -below)
+    return F.explode(signed).alias("side", "value")

@@ -37,7 +37,8 @@ class SharpMoves(UpsertJob):
     """
 
     columns = (
-        "asset string, window_start timestamp, low_price double, high_price double, range_pct double"
+        "asset string, window_start timestamp, low_price double, high_price double, "
+        "range_pct double"
     )
     key = ("asset", "window_start")
     day_of = "window_start"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quotelake.functions.times import HOUR, SECOND
 from quotelake.session import SHUFFLE_PARTITIONS, default_settings
 from quotelake.sources.keyed_table import KeyedTable
+from quotelake.sources.scratch import scratch_scope
 
 # Feeds are delivered in order of arrival; this is how far their files may stray from that order.
 MAX_DISORDER = HOUR
@@ -33,7 +34,7 @@ def duration(span: timedelta) -> str:
 
 
 def each_once(stream: DataFrame, row_id: str, arrival: str) -> DataFrame:
-    """Drop repeated rows. Copies share their `arrival` time, so ids need only be kept for a while."""
+    """Drop repeated rows. Copies share their `arrival` time, so ids are kept only for a while."""
     return stream.withWatermark(arrival, duration(MAX_DISORDER)).dropDuplicates([row_id, arrival])
 
 
@@ -109,11 +110,12 @@ class UpsertJob(StreamJob):
             # Spark saves a batch's state only if its rows are computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(self.changes(batch, version), version)
+            with scratch_scope():
+                self.table.upsert(self.changes(batch, version), version)
 
 
 def _check_nothing_dropped(query: StreamingQuery) -> None:
     states = [state for progress in query.recentProgress for state in progress.stateOperators]
     n_dropped = sum(state.numRowsDroppedByWatermark for state in states)
     if n_dropped:
-        raise FeedOutOfOrder(f"{n_dropped} rows came over {MAX_DISORDER} out of order and were lost")
+        raise FeedOutOfOrder(f"lost {n_dropped} rows that came over {MAX_DISORDER} out of order")

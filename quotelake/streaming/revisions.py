@@ -41,7 +41,8 @@ class CurrentQuotes(UpsertJob):
 
     def writers(self, ticks: DataFrame, revisions: DataFrame) -> dict[str, DataStreamWriter]:
         originals = ticks.drop("received_at").withColumn("is_delete", F.lit(False))
-        return {"current": self.upserting(originals.unionByName(revisions, allowMissingColumns=True))}
+        statements = originals.unionByName(revisions, allowMissingColumns=True)
+        return {"current": self.upserting(statements)}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         states = materialize(newer_states(batch, self.quotes, before=version))
@@ -102,6 +103,7 @@ class RevisionImpact(StreamJob):
             & F.col("revised_at").between(received_at - reach, received_at + reach),
         )
         delay = seconds_between("received_at", "revised_at")
+        change = F.when(F.col("old_price") > 0, pct_change("old_price", "new_price"))
         matches = pairs.where(F.abs(delay) <= MAX_REVISION_DELAY.total_seconds()).select(
             "revision_id",
             "tick_id",
@@ -110,7 +112,7 @@ class RevisionImpact(StreamJob):
             "old_price",
             "new_price",
             delay.alias("delay_seconds"),
-            F.when(F.col("old_price") > 0, pct_change("old_price", "new_price")).alias("change_pct"),
+            change.alias("change_pct"),
         )
         return {"matches": appending_to(matches, f"{self.folder}/table")}
 
@@ -126,7 +128,11 @@ def _contenders(states: DataFrame) -> DataFrame:
 
 def _shortlists(entries: DataFrame) -> DataFrame:
     """Each asset's newest entries, newest first. The last of a full list becomes its marker."""
-    newest = top_n(entries, ["asset"], [F.desc(name) for name in TICK_ORDER], SHORTLIST_LENGTH, "place")
+    newest_first = [F.desc(name) for name in TICK_ORDER]
     is_marker = F.col("is_marker") | (F.col("place") == SHORTLIST_LENGTH)
     entry = F.struct(*_QUOTE, is_marker.alias("is_marker"))
-    return newest.groupBy("asset").agg(F.sort_array(F.collect_list(entry), asc=False).alias("shortlist"))
+    return (
+        top_n(entries, ["asset"], newest_first, SHORTLIST_LENGTH, "place")
+        .groupBy("asset")
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("shortlist"))
+    )

@@ -26,7 +26,8 @@ class FeedSessions(UpsertJob):
     """
 
     columns = (
-        "asset string, source string, session_start timestamp, session_end timestamp, n_ticks bigint"
+        "asset string, source string, session_start timestamp, session_end timestamp, "
+        "n_ticks bigint"
     )
     key = (*_FEED, "session_start")
 

@@ -1,4 +1,4 @@
-"""A small archive full of ties, copies, boundaries and damage. All of it is made up for the tests."""
+"""A small archive full of ties, copies, boundaries and damage. It is all made up for the tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -59,7 +59,9 @@ def write_awkward_archive(folder, seed=7):
         "poll_responses": _responses(random),
         "bronze_objects": _objects(random),
         "silver_snapshots": silver + silver[:1] * 40,
-        "legacy_snapshots": [row | {"bitcoin_price": random.choice([None, 0, 41])} for row in legacy],
+        "legacy_snapshots": [
+            row | {"bitcoin_price": random.choice([None, 0, 41])} for row in legacy
+        ],
         "quote_ticks": _with_copies(random, ticks) + ticks[-1:] * 500,
         "quote_revisions": _with_copies(random, _revisions(random, ticks)),
         "tick_reviews": _reviews(random, ticks),
@@ -69,11 +71,13 @@ def write_awkward_archive(folder, seed=7):
     for name, rows in tables.items():
         random.shuffle(rows)
         untyped = pa.Table.from_pylist(rows)
-        fields = [
-            field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
-            for field in untyped.schema
-        ]
-        pq.write_table(untyped.cast(pa.schema(fields)), table_path(folder, name))
+        schema = pa.schema(map(_in_utc, untyped.schema))
+        pq.write_table(untyped.cast(schema), table_path(folder, name))
+
+
+def _in_utc(field):
+    is_time = pa.types.is_timestamp(field.type)
+    return field.with_type(pa.timestamp("us", "UTC")) if is_time else field
 
 
 def _moment(random, day=None):
@@ -236,7 +240,7 @@ def _objects(random):
 
 
 def _responses(random):
-    responses = []
+    responses, statuses = [], [200] * 5 + [429, 500, 599, None]
     for poll_id in range(200):
         scheduled_at = START + timedelta(days=38, minutes=15 * random.randrange(-20, 30))
         body = json.dumps(_payload(random), indent=random.choice([None, 1]))
@@ -248,7 +252,7 @@ def _responses(random):
                 "scheduled_at": scheduled_at,
                 "attempt": pa.scalar(random.choice([1, 2]), pa.int32()),
                 "fetched_at": scheduled_at + timedelta(microseconds=random.choice([0, 120_000])),
-                "status_code": pa.scalar(random.choice([200] * 5 + [429, 500, 599, None]), pa.int32()),
+                "status_code": pa.scalar(random.choice(statuses), pa.int32()),
                 "body": random.choice([body] * 4 + [random.choice(DAMAGED_TEXTS), None]),
             }
         )

@@ -46,7 +46,8 @@ def test_swings_are_the_extremes_that_a_reversal_confirms(spark, archive):
 def test_similar_weeks_are_the_true_nearest(spark, archive):
     returns = defined(archive, "daily_returns")
     days = pd.to_datetime(returns["date_jour"])
-    weeks = returns.assign(week=days.dt.to_period("W").dt.start_time.dt.date, weekday=days.dt.weekday)
+    mondays = days.dt.to_period("W").dt.start_time.dt.date
+    weeks = returns.assign(week=mondays, weekday=days.dt.weekday)
     vectors = weeks.pivot(index=["week", "asset"], columns="weekday", values="log_return").dropna()
     expected = []
     for (week, asset), vector in vectors.iterrows():

@@ -160,7 +160,8 @@ def test_clusters_are_a_converged_k_means_of_the_traits(spark, archive):
 
 def test_identical_assets_share_one_cluster(spark):
     rows = [(asset, date(2024, 1, day), 0.1) for asset in "abc" for day in range(1, 11)]
-    assert {row.cluster_id for row in behaviour_clusters(table(spark, RETURNS, rows)).collect()} == {0}
+    clustered = behaviour_clusters(table(spark, RETURNS, rows))
+    assert {row.cluster_id for row in clustered.collect()} == {0}
 
 
 def test_factor_loadings_are_the_first_singular_vector(spark, archive):
@@ -168,7 +169,8 @@ def test_factor_loadings_are_the_first_singular_vector(spark, archive):
         index="date_jour", columns="asset", values="log_return"
     )
     matrix = matrix.loc[:, (matrix.count() >= 20) & (matrix.nunique() > 1)]
-    _, strengths, directions = np.linalg.svd(((matrix - matrix.mean()) / matrix.std(ddof=0)).fillna(0))
+    scores = ((matrix - matrix.mean()) / matrix.std(ddof=0)).fillna(0)
+    _, strengths, directions = np.linalg.svd(scores)
     expected = pd.Series(directions[0] * np.sign(directions[0].sum()), matrix.columns)
 
     found = frame_of(queries.market_factor_loadings(spark, archive)).set_index("asset")
@@ -207,7 +209,8 @@ def test_regimes_learned_on_some_assets_are_recovered_on_others(spark):
     planted = [("calm", 0, 0.6), ("trending", 1, 1), ("trending", -1, 1), ("turbulent", 0, 3)]
     rows = []
     for asset, scale in zip("abcdef", (0.001, 0.01) * 3):
-        names, drifts, noises = zip(*(planted[state] for state in random.permutation(4).repeat(150)))
+        states = random.permutation(4).repeat(150)
+        names, drifts, noises = zip(*(planted[state] for state in states))
         prices = np.exp(np.cumsum(random.normal(drifts, noises)) * scale)
         prices[random.choice(len(prices), 3)] *= 10
         slots = [at("2024-01-01") + place * QUARTER_HOUR for place in range(len(prices))]

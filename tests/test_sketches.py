@@ -26,7 +26,7 @@ def test_active_assets_are_close_to_the_distinct_counts(spark, archive):
     found = rows_of(queries.approx_active_assets(spark, archive))
     assert sorted(row[:2] for row in found) == sorted(seen)
     for source, day, assets_day, assets_7d in found:
-        week = [seen.get((source, each.date()), set()) for each in pd.date_range(end=day, periods=7)]
+        week = [seen.get((source, each), set()) for each in pd.date_range(end=day, periods=7).date]
         for estimate, assets in ((assets_day, week[-1]), (assets_7d, set().union(*week))):
             assert abs(estimate - len(assets)) <= max(2, 0.05 * len(assets))
 
