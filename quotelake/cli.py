@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.catalog import AREAS, all_queries, queries_of
 from quotelake.dashboard.page import panels
+from quotelake.dashboard.storage import stored_figures
 from quotelake.dashboard.tables import query_gold
 from quotelake.layers.gold import dated_gold
 from quotelake.plans import refresh, restatement, retention, validation
+from quotelake.plans.audit import audit_layers
 from quotelake.plans.backfill import backfill
 from quotelake.plans.compaction import pack_objects
 from quotelake.plans.export import export_history
 from quotelake.schemas import STORED_ASSETS
 from quotelake.session import build_session
 from quotelake.sources.archive import TABLE_SCHEMAS
-from quotelake.sources.bronze import read_objects, stream_bronze
+from quotelake.sources.bronze import read_lines, read_objects, stream_bronze
 from quotelake.sources.parquet import read_gold, read_silver, replace_table
+from quotelake.sources.scratch import materialize
 from quotelake.streaming.alerts import PriceAlerts
 from quotelake.streaming.indicators import LiveIndicators, SharpMoves
 from quotelake.streaming.job import StreamJob
@@ -39,24 +42,46 @@ _TICK_JOBS = {
 }
 _REVISION_JOBS = {"current": CurrentQuotes, "impact": RevisionImpact}
 
-# The options that are not simply a required path.
+_PATHS = {
+    "responses": "Parquet table of captured responses",
+    "objects": "folder with one file per poll",
+    "bronze": "folder of *.json files with one envelope per line",
+    "silver": "silver table",
+    "gold": "gold table",
+    "lake": "folder that holds bronze, silver and gold",
+    "clean": "where the sound rows go",
+    "quarantine": "where the faulty objects go",
+    "rejected": "where the rows without a valid time go",
+    "packed": "bronze folder with one folder per day",
+    "history": "where the numbered rows go",
+    "ticks": "Parquet files of ticks",
+    "revisions": "Parquet files of revisions",
+    "watchlists": "Parquet table of watchlist entries",
+    "table": "table that the job maintains",
+    "folder": "where the job keeps its progress and its tables",
+    "archive": "folder with one table <name>.parquet for each kind of input",
+}
 _OPTIONS = {
+    **{name: {"required": True, "metavar": "PATH", "help": text} for name, text in _PATHS.items()},
     "assets": {"nargs": "+", "default": STORED_ASSETS, "help": "the assets that have columns"},
     "output": {"metavar": "PATH", "help": "replace this Parquet table instead of printing rows"},
     "every": {"type": int, "metavar": "MINUTES", "help": "keep running instead of catching up"},
+    "copy": {"metavar": "PATH", "help": "after catching up, copy the table here as plain Parquet"},
     "today": {"type": date.fromisoformat, "required": True, "help": "the last day kept in full"},
+    "conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or else in a session of its own."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("quotelake").setLevel(logging.INFO)
     if options.command == "list":
         _list_queries()
-    else:
-        options.run(spark or build_session(f"quotelake {options.command}"), options)
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quotelake").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.run(spark or build_session(f"quotelake {options.command}", settings), options)
 
 
 def _parser() -> ArgumentParser:
@@ -66,18 +91,20 @@ def _parser() -> ArgumentParser:
     def add(name: str, run: Command, *option_names: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in option_names:
-            settings = _OPTIONS.get(option, {"required": True, "metavar": "PATH"})
-            command.add_argument(f"--{option}", **settings)
+        for option in (*option_names, "conf"):
+            command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
     add("ingest", _ingest, "responses", "bronze")
     add("silver", _silver, "bronze", "silver", "assets")
     add("gold", _gold, "silver", "gold", "assets")
     add("refresh", _refresh, "responses", "lake", "assets")
-    add("follow", _follow, "bronze", "lake", "assets", "every")
+    add("follow", _follow, "bronze", "lake", "assets", "every", "copy")
     add("dashboard", _dashboard, "gold", "assets", "output")
     add("sql", _sql, "gold", "assets", "output").add_argument("statement")
+
+    add("stats", _stats, "lake", "assets", "output")
+    add("audit", _audit, "lake", "assets", "output")
     add("quarantine", _quarantine, "objects", "clean", "quarantine", "assets")
     add("clean", _clean, "silver", "clean", "rejected", "assets")
     add("pack", _pack, "objects", "packed", "output")
@@ -86,10 +113,14 @@ def _parser() -> ArgumentParser:
     add("store", _store, "ticks", "table")
     add("thin", _thin, "table", "today")
     add("merge", _merge, "ticks", "revisions", "table")
-    add("stream", _stream, "ticks", "folder", "every").add_argument("job", choices=_TICK_JOBS)
-    revised = add("stream-revised", _stream_revised, "ticks", "revisions", "folder", "every")
+    add("restate", _restate, "ticks", "revisions", "table", "output")
+
+    running = ("folder", "every", "copy")
+    add("stream", _stream, "ticks", *running).add_argument("job", choices=_TICK_JOBS)
+    revised = add("stream-revised", _stream_revised, "ticks", "revisions", *running)
     revised.add_argument("job", choices=_REVISION_JOBS)
-    add("alerts", _alerts, "ticks", "watchlists", "folder", "every")
+    add("alerts", _alerts, "ticks", "watchlists", *running)
+
     query = add("query", _query, "archive", "output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     commands.add_parser("list", help="List the ready-made queries.")
@@ -136,6 +167,26 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(query_gold(gold, options.statement, options.assets), options.output)
 
 
+def _stats(spark: SparkSession, options: Namespace) -> None:
+    """Report the rows, files and time range of each layer."""
+    lake = refresh.Lake.under(options.lake, options.assets)
+    layers = {
+        "bronze": read_lines(spark, lake.bronze),
+        "silver": read_silver(spark, lake.silver, lake.assets),
+        "gold": read_gold(spark, lake.gold, lake.assets),
+    }
+    _deliver(stored_figures(layers), options.output)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Report the days on which the three layers differ, and fail if there are any."""
+    days = audit_layers(spark, refresh.Lake.under(options.lake, options.assets))
+    differing = materialize(days.where("NOT (silver_agrees AND gold_agrees)"))
+    _deliver(differing, options.output)
+    if not differing.isEmpty():
+        raise SystemExit("the layers differ")
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Sort one-file-per-poll objects into sound and faulty ones."""
     objects = read_objects(spark, options.objects)
@@ -182,6 +233,15 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     restatement.merge_revisions(spark.read.parquet(options.revisions), table)
 
 
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Update the daily price table after revisions, and report the figures that changed."""
+    ticks, revisions = spark.read.parquet(options.ticks), spark.read.parquet(options.revisions)
+    table = restatement.daily_price_table(spark, options.table)
+    if not table.has_version(0):
+        table.replace(restatement.daily_prices(ticks))
+    _deliver(restatement.restate(ticks, revisions, table), options.output)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the tick files that land in a folder."""
     job = _TICK_JOBS[options.job](spark, options.folder)
@@ -220,6 +280,8 @@ def _inbox(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _run_stream(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
     if options.every is None:
         job.catch_up(*streams)
+        if options.copy:
+            replace_table(job.result(), options.copy)
     else:
         job.start(*streams, every=timedelta(minutes=options.every))
         job.spark.streams.awaitAnyTermination()

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from quotelake.dashboard.indicators import point_count, price_band
 from quotelake.functions.labels import price_label
 from quotelake.functions.times import micros_between
-from quotelake.layers.gold import measure_of, to_quotes, with_all_measures
+from quotelake.layers.gold import measure_of, to_quotes, with_all_columns
 from quotelake.layers.ticks import TICK_ORDER, usable_ticks
 from quotelake.operators.counting import count_in_parts
 from quotelake.operators.joins import attach
 from quotelake.schemas import CHARTED_ASSETS, measure_name
 
-# A single snapshot makes no chart.
+# A single snapshot makes no chart, and neither does a layout without a time column.
 MIN_POINTS = 2
 
 
 def price_series(gold: DataFrame, assets: Sequence[str] = CHARTED_ASSETS) -> DataFrame:
     """Every price of `assets` with its tooltip and the axis range of its chart."""
-    quotes = to_quotes(with_all_measures(gold, assets), assets)
+    quotes = to_quotes(_drawable(gold, assets), assets)
     band = price_band(F.min("price"), F.max("price"))
     # One row for each of `assets`, whatever the size of gold.
     axes = F.broadcast(quotes.groupBy("asset").agg(*band, point_count()))
@@ -31,12 +31,11 @@ def price_series(gold: DataFrame, assets: Sequence[str] = CHARTED_ASSETS) -> Dat
 
 def volume_series(gold: DataFrame, assets: Sequence[str] = CHARTED_ASSETS) -> DataFrame:
     """The volumes of `assets` side by side, with tooltips; no rows if gold lacks one of them."""
-    is_comparable = all(measure_name(asset, "vol") in gold.columns for asset in assets)
     has_points = gold.agg(point_count()).scalar() >= MIN_POINTS
     volumes = {asset: measure_of(asset, "vol") for asset in assets}
     tooltips = {f"{asset}_label": price_label(vol, decimals=0) for asset, vol in volumes.items()}
-    shown = with_all_measures(gold, assets).where(has_points & F.lit(is_comparable))
-    return shown.select("exact_time", *volumes.values()).withColumns(tooltips)
+    shown = _drawable(gold, assets, *[measure_name(asset, "vol") for asset in assets])
+    return shown.where(has_points).select("exact_time", *volumes.values()).withColumns(tooltips)
 
 
 def price_ranges(ticks: DataFrame) -> DataFrame:
@@ -87,3 +86,9 @@ def downsample(ticks: DataFrame, n_buckets: int = 100) -> DataFrame:
         .select("asset", "bucket", F.inline("kept"))
         .select("tick_id", "asset", "bucket", "exact_time", "price")
     )
+
+
+def _drawable(gold: DataFrame, assets: Sequence[str], *needed: str) -> DataFrame:
+    """Gold with all columns; no rows unless it has the time and the `needed` columns of its own."""
+    has_needed = {"exact_time", *needed} <= set(gold.columns)
+    return with_all_columns(gold, assets).where(F.lit(has_needed))

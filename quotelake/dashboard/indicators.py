@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import labels
 from quotelake.functions.measures import pct_change
-from quotelake.layers.gold import measure_of, with_all_measures
+from quotelake.layers.gold import measure_of, with_all_columns
 from quotelake.schemas import STORED_ASSETS
 
 # A chart's axis runs from 0.2% below the lowest price to 0.2% above the highest.
@@ -71,7 +71,7 @@ def indicator_cards(gold: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> D
     for asset in assets:
         quote = timed_quote(measure_of(asset, "price"), measure_of(asset, "vol"))
         cards.append(F.struct(F.lit(asset).alias("asset"), *_card_figures(quote)))
-    totals = with_all_measures(gold, assets).agg(F.array(*cards).alias("cards"))
+    totals = with_all_columns(gold, assets).agg(F.array(*cards).alias("cards"))
     figures = totals.select(F.inline("cards")).where(F.col("n_points") > 0)
     texts = {
         "price_label": labels.price_label("latest_price"),

@@ -35,6 +35,6 @@ def _figures(name: str, scan: DataFrame) -> DataFrame:
 
 
 def _time_of(scan: DataFrame) -> Column:
-    if "exact_time" in scan.columns:
-        return F.col("exact_time")
-    return parse_time("ingestion_timestamp")
+    if "ingestion_timestamp" in scan.columns:
+        return parse_time("ingestion_timestamp")
+    return F.col("exact_time") if "exact_time" in scan.columns else F.lit(None).cast("timestamp")

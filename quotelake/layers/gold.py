@@ -75,6 +75,12 @@ def with_all_measures(snapshots: DataFrame, assets: Sequence[str] = STORED_ASSET
     return complete.withColumns({name: column_named(name).cast("double") for name in names})
 
 
+def with_all_columns(gold: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
+    """Like `with_all_measures`; moreover, a layout without a time column reads as untimed."""
+    untimed = {"exact_time": F.lit(None).cast("timestamp")}
+    return default_columns(with_all_measures(gold, assets), untimed)
+
+
 def _gold_columns(time: str, assets: Sequence[str]) -> list[Column]:
     volumes = [measure_of(asset, "vol") for asset in assets]
     return [

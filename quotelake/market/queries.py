@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.layers.ticks import daily_closes, daily_returns, daily_volumes, snapshots
 from quotelake.market import breadth, comovement, extremes, prices, risk, trends, volumes
-from quotelake.market.watchlists import list_totals
+from quotelake.market.watchlists import list_risk, list_totals
 from quotelake.sources.archive import read_table, read_ticks
 from quotelake.sources.parquet import replace_table
 from quotelake.sources.scratch import scratch_folder
@@ -109,6 +109,12 @@ def watchlist_totals(spark: SparkSession, archive: str) -> DataFrame:
     return list_totals(read_table(spark, archive, "watchlist_entries"), read_ticks(spark, archive))
 
 
+def watchlist_risk(spark: SparkSession, archive: str) -> DataFrame:
+    """Every watchlist's historical value at risk and expected shortfall on its worst 5% of days."""
+    entries = read_table(spark, archive, "watchlist_entries")
+    return list_risk(entries, daily_returns(_closes(spark, archive)))
+
+
 def rolling_volatility(spark: SparkSession, archive: str) -> DataFrame:
     """Each asset's annualised 30-day volatility, day by day."""
     return risk.volatility(daily_returns(_closes(spark, archive)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.dashboard.indicators import asset_indicators
 from quotelake.layers.ticks import usable_ticks
 from quotelake.operators.joins import attach
+from quotelake.operators.quantiles import percentile_rank
 
 
 def list_totals(entries: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -28,3 +29,35 @@ def list_totals(entries: DataFrame, ticks: DataFrame) -> DataFrame:
             F.max(change).alias("best_pct_change"),
         )
     )
+
+
+def list_risk(
+    entries: DataFrame, returns: DataFrame, tail_percent: int = 5, min_days: int = 20
+) -> DataFrame:
+    """How much each watchlist, held in equal parts, lost on its worst `tail_percent` of days.
+
+    A list's change on a day is the mean change of those of its assets that have one of the
+    `daily_returns`. Among the worst days, `value_at_risk_pct` is the smallest loss,
+    `shortfall_pct` the mean and `worst_loss_pct` the greatest.
+    """
+    own_loss = F.struct("date_jour", (-F.expm1("log_return") * 100).alias("loss"))
+    # The calendar bounds an asset's history, and as one row it can join a popular asset's lists.
+    histories = returns.groupBy("asset").agg(F.collect_list(own_loss).alias("history"))
+    days = (
+        attach(entries.select("watchlist_id", "asset").distinct(), histories, ["asset"])
+        .select("watchlist_id", F.inline("history"))
+        .groupBy("watchlist_id", "date_jour")
+        .agg(F.mean("loss").alias("loss"))
+    )
+    n_days = F.count("*").cast("int")
+    worst_first = F.sort_array(F.collect_list("loss"), asc=False)
+    tail = F.slice(worst_first, 1, percentile_rank(tail_percent)(n_days).cast("int"))
+    lists = days.groupBy("watchlist_id").agg(n_days.alias("n_days"), tail.alias("tail"))
+    tail_sum = F.aggregate("tail", F.lit(0.0), lambda total, loss: total + loss)
+    return lists.where(F.col("n_days") >= min_days).select(
+        "watchlist_id",
+        "n_days",
+        F.array_min("tail").alias("value_at_risk_pct"),
+        (tail_sum / F.size("tail")).alias("shortfall_pct"),
+        F.array_max("tail").alias("worst_loss_pct"),
+    )

@@ -1,9 +1,29 @@
 """Stretches of time."""
 
+from datetime import timedelta
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import DAY, period_number, period_start
+from quotelake.functions.times import DAY, micros, period_number, period_start
+
+
+class Span(NamedTuple):
+    """The `first` and `last` instant of a stretch, in microseconds since the epoch."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> Self:
+        """The span of a column; that of no rows is the epoch alone."""
+        first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        return cls(first or 0, last or 0)
+
+    def widened(self, reach: timedelta) -> Self:
+        """The span with `reach` added at either end."""
+        return self._replace(first=self.first - micros(reach), last=self.last + micros(reach))
 
 
 def split_at_midnight(stretches: DataFrame, start: str, end: str) -> DataFrame:

@@ -8,6 +8,7 @@ from quotelake.layers.gold import build_gold, dated_gold
 from quotelake.layers.revisions import QUOTE_VALUES, version_history
 from quotelake.layers.ticks import newest_day
 from quotelake.plans import backfill, restatement, retention
+from quotelake.plans.audit import audit_layers
 from quotelake.plans.compaction import pack_objects
 from quotelake.plans.export import export_history
 from quotelake.plans.refresh import Lake, ingest, refresh, write_gold, write_silver
@@ -42,6 +43,14 @@ def refresh_full(spark: SparkSession, archive: str) -> DataFrame:
     return refresh(read_table(spark, archive, "poll_responses"), _restore_bronze(spark, archive))
 
 
+def layer_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """Rebuild silver and gold, then check day by day that all three layers hold the same rows."""
+    lake = _restore_bronze(spark, archive)
+    write_silver(spark, lake.bronze, lake.silver)
+    write_gold(spark, lake.silver, lake.gold)
+    return audit_layers(spark, lake)
+
+
 def bronze_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """Validate every bronze object, and set the faulty ones aside with a reason."""
     folder = scratch_folder(spark, "validated")

@@ -16,7 +16,7 @@ from quotelake.layers.gold import build_gold
 from quotelake.layers.silver import flatten_wide
 from quotelake.schemas import STORED_ASSETS
 from quotelake.sources.bronze import read_bronze, read_lines, write_bronze
-from quotelake.sources.by_day import day_folders, days_of, group_for_writing
+from quotelake.sources.by_day import days_of, group_for_writing
 from quotelake.sources.folders import Folder
 from quotelake.sources.parquet import read_silver, replace_table
 
@@ -87,7 +87,7 @@ def _not_yet_stored(responses: DataFrame, bronze_path: str) -> DataFrame:
     bronze = Folder(spark, bronze_path)
     if not bronze.glob(f"{_FETCHED_DATE}=*"):
         return responses
-    folders = day_folders(bronze, _FETCHED_DATE, days_of(responses, snapshot_date("fetched_at")))
+    folders = bronze.partitions(_FETCHED_DATE, days_of(responses, snapshot_date("fetched_at")))
     if not folders:
         return responses
     return responses.join(ingested_envelopes(read_lines(spark, *folders)), "poll_id", "left_anti")

@@ -6,7 +6,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import QUARTER_HOUR, WEEK, period_number, period_start, shift
+from quotelake.functions.times import (
+    QUARTER_HOUR,
+    WEEK,
+    floor_time,
+    period_number,
+    period_start,
+    shift,
+    snapshot_date,
+)
 from quotelake.layers.ticks import newest_arrival, usable_ticks
 from quotelake.operators.counting import count_in_parts
 
@@ -71,5 +79,28 @@ def list_coverage(ticks: DataFrame, tracked: DataFrame, quiet_after: timedelta =
     )
 
 
+def sole_sourcing(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
+    """Per provider and day, the snapshots and assets that would be missing without it.
+
+    A snapshot is an asset's interval with a usable tick. An asset counts as sole-sourced if no
+    other provider quoted it all day.
+    """
+    slot_start = floor_time("exact_time", every).alias("slot_start")
+    covered = usable_ticks(ticks, "source").select("asset", slot_start, "source").distinct()
+    # These windows hold one row per provider and interval of a day, however dense the feed is.
+    asset_day = Window.partitionBy("asset", "date_jour")
+    snapshot = Window.partitionBy("asset", "date_jour", "slot_start")
+    judged = (
+        covered.withColumn("date_jour", snapshot_date("slot_start"))
+        .withColumn("owns_day", F.min("source").over(asset_day) == F.max("source").over(asset_day))
+        .withColumn("owns_snapshot", F.count("*").over(snapshot) == 1)
+    )
+    return judged.groupBy("source", "date_jour").agg(
+        F.count("*").alias("n_snapshots"),
+        F.count_if("owns_snapshot").alias("n_sole_snapshots"),
+        F.count_distinct(F.when(F.col("owns_day"), F.col("asset"))).alias("n_sole_assets"),
+    )
+
+
 def _plain_id() -> Column:
     return F.translate(F.btrim("asset", F.lit(_PADDING)), ascii_uppercase, ascii_lowercase)

@@ -1,6 +1,8 @@
 """How good the dashboard was at the time, judged by what has been stored since."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +10,23 @@ from pyspark.sql import functions as F
 from quotelake.functions.measures import pct_change
 from quotelake.functions.times import (
     DAY,
+    HOUR,
     QUARTER_HOUR,
+    WEEK,
     floor_time,
     seconds_between,
     shift,
     snapshot_date,
 )
+from quotelake.layers.revisions import REVISION_ORDER, winning_revisions
 from quotelake.layers.ticks import TICK_ORDER, is_usable
 from quotelake.operators.blocks import ordered_series
 from quotelake.operators.intervals import split_at_midnight
 from quotelake.operators.running import adjacent_in_blocks, highest, running_in_blocks
 from quotelake.sources.scratch import materialize
 
+SETTLING_WAITS = MappingProxyType({"1h": HOUR, "24h": DAY, "7d": WEEK})
+
 
 def staleness(snapshots: DataFrame, max_age: timedelta = 2 * QUARTER_HOUR) -> DataFrame:
     """Per day, how long the newest snapshot in storage was over `max_age` old, and its top age.
@@ -65,3 +72,31 @@ def overturned_closes(versions: DataFrame) -> DataFrame:
         .where(~F.col("midnight_close").eqNullSafe(F.col("final_close")))
         .withColumn("error_pct", pct_change("final_close", "midnight_close"))
     )
+
+
+def settling_times(
+    ticks: DataFrame, revisions: DataFrame, waits: Mapping[str, timedelta] = SETTLING_WAITS
+) -> DataFrame:
+    """Per provider: its revised ticks, and how many were still to change after each of `waits`.
+
+    A wait counts from the tick's arrival. This tells how long to hold back a figure that should
+    not have to be restated. Revisions of unknown ticks are left out.
+    """
+    arrivals = ticks.select("tick_id", "source", "received_at").distinct()
+    finals = winning_revisions(revisions.select("tick_id", *REVISION_ORDER, "is_delete"))
+    delay = seconds_between("received_at", "revised_at")
+    unsettled = [
+        F.count_if(delay > wait.total_seconds()).alias(f"n_unsettled_{name}")
+        for name, wait in waits.items()
+    ]
+    return (
+        arrivals.join(finals, "tick_id", "left")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("n_ticks"),
+            F.count("revision_id").alias("n_revised"),
+            F.count_if("is_delete").alias("n_withdrawn"),
+            *unsettled,
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.layers.gold import build_gold, dated_gold
 from quotelake.layers.revisions import version_history
-from quotelake.quality import coverage, feeds, hindsight, polling, prices, profiles
+from quotelake.quality import coverage, feeds, hindsight, polling, prices, profiles, repairs
 from quotelake.quality.schema_drift import observed_schema
 from quotelake.sources.archive import read_table, read_ticks
 from quotelake.sources.parquet import replace_table
@@ -42,6 +42,11 @@ def asset_coverage(spark: SparkSession, archive: str) -> DataFrame:
     return coverage.list_coverage(read_ticks(spark, archive), tracked)
 
 
+def provider_dependence(spark: SparkSession, archive: str) -> DataFrame:
+    """The snapshots and assets that only one provider covers, and that its outage would cost."""
+    return coverage.sole_sourcing(read_ticks(spark, archive))
+
+
 def frozen_price_runs(spark: SparkSession, archive: str) -> DataFrame:
     """Stuck feeds: a provider repeating exactly the same price for an asset."""
     return feeds.frozen_runs(read_ticks(spark, archive))
@@ -57,6 +62,11 @@ def price_outliers(spark: SparkSession, archive: str) -> DataFrame:
     return prices.outliers(read_ticks(spark, archive))
 
 
+def decimal_slip_repairs(spark: SparkSession, archive: str) -> DataFrame:
+    """The outliers that are slipped decimal points, each with the price that was meant."""
+    return repairs.decimal_slips(prices.outliers(read_ticks(spark, archive)))
+
+
 def consensus_price(spark: SparkSession, archive: str) -> DataFrame:
     """One agreed price per asset and quarter hour, with how far the providers disagree."""
     return prices.consensus(prices.provider_votes(read_ticks(spark, archive)))
@@ -73,6 +83,12 @@ def snapshot_tick_reconciliation(spark: SparkSession, archive: str) -> DataFrame
     return prices.reconcile(gold, read_ticks(spark, archive))
 
 
+def gold_price_patches(spark: SparkSession, archive: str) -> DataFrame:
+    """Gold's missing and impossible prices, each with the tick that can stand in for it."""
+    gold = build_gold(read_table(spark, archive, "silver_snapshots"))
+    return repairs.price_patches(gold, read_ticks(spark, archive))
+
+
 def dashboard_freshness(spark: SparkSession, archive: str) -> DataFrame:
     """For how long each day the newest stored snapshot was overdue, and how old it got."""
     return hindsight.staleness(dated_gold(read_table(spark, archive, "bronze_objects")))
@@ -84,6 +100,12 @@ def midnight_close_errors(spark: SparkSession, archive: str) -> DataFrame:
     return hindsight.overturned_closes(version_history(read_ticks(spark, archive), revisions))
 
 
+def revision_settling(spark: SparkSession, archive: str) -> DataFrame:
+    """How long each provider goes on revising its ticks, and so when figures can be final."""
+    revisions = read_table(spark, archive, "quote_revisions")
+    return hindsight.settling_times(read_ticks(spark, archive), revisions)
+
+
 def silver_column_profile(spark: SparkSession, archive: str) -> DataFrame:
     """Silver's measures per provider: nulls, impossible values, range and spread."""
     return profiles.measure_profile(read_table(spark, archive, "silver_snapshots"))

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.sources.folders import Folder
 from quotelake.sources.parquet import no_rows
 from quotelake.sources.scratch import materialize
 
@@ -16,12 +15,6 @@ def days_of(rows: DataFrame, day: Column) -> set[date]:
     return {row.day for row in rows.select(day.alias("day")).dropna().distinct().collect()}
 
 
-def day_folders(table: Folder, day_column: str, days: Collection[date]) -> list[str]:
-    """The URIs of those of `days` that `table` holds; other days' files are not even listed."""
-    wanted = {f"{day_column}={day}" for day in days}
-    return [f"{table.uri}/{name}" for name in table.glob(f"{day_column}=*") if name in wanted]
-
-
 def group_for_writing(rows: DataFrame, day_column: str) -> DataFrame:
     """Bring each day's rows together to make few files; Spark splits a day that is too large."""
     return rows.hint("rebalance", day_column)

@@ -1,6 +1,7 @@
 """Folder operations on the file system that Spark itself uses for a path."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ class Folder:
         self.uri = self._files.makeQualified(location).toString().removesuffix("/")
 
     def exists(self) -> bool:
+        """Whether the folder is there."""
         return self._files.exists(self._resolve(""))
 
     def create(self, name: str = "") -> None:
@@ -44,11 +46,17 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(f"{literal_uri}/{pattern}")) or []
         return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
 
+    def partitions(self, column: str, values: Iterable[object]) -> list[str]:
+        """The URIs of the existing `column=value` folders; no other folder's files are listed."""
+        wanted = {f"{column}={value}" for value in values}
+        return [f"{self.uri}/{name}" for name in self.glob(f"{column}=*") if name in wanted]
+
     def size(self, name: str = "") -> int:
         """The bytes stored in the folder, or in one of its entries."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
+        """Move an entry within the folder."""
         if not self._files.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.uri}")
 

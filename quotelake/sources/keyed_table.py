@@ -8,6 +8,7 @@ it changes, an interrupted one is invisible, and no file is ever altered under a
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from quotelake.functions.times import snapshot_date
 from quotelake.operators.ranking import last_per_key
-from quotelake.sources.by_day import day_folders, group_for_writing
+from quotelake.sources.by_day import group_for_writing
 from quotelake.sources.folders import Folder
-from quotelake.sources.parquet import no_rows
+from quotelake.sources.parquet import read_folders
 
 IS_DELETED = "is_deleted"
 _VERSION = "table_version"
@@ -81,6 +82,11 @@ class KeyedTable:
         rows = unchanged.unionByName(last_per_key(changes, self.key, [_VERSION]))
         return rows.select(*base.columns).drop(_VERSION)
 
+    def read_change(self, version: int) -> DataFrame:
+        """The rows that one `upsert` stored, with their `is_deleted` flag."""
+        writes = [each for each in self._writes() if each.version == version and not each.is_base]
+        return self._scan(writes, days=None, where=None).drop(_VERSION)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the table's whole content."""
         self._write(rows, self._next_version(), "base")
@@ -114,7 +120,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if IS_DELETED not in rows.columns:
             rows = rows.withColumn(IS_DELETED, F.lit(False))
-        rows = rows.withColumn(_VERSION, F.lit(version)).to(self._schema())
+        rows = rows.withColumn(_VERSION, F.lit(version)).to(self._schema)
         writer = rows.write
         if self.day_of:
             dated = rows.withColumn(_DAY, snapshot_date(self.day_of))
@@ -128,17 +134,20 @@ class KeyedTable:
         paths = [f"{self.path}/{write.name}" for write in writes]
         if days is not None:
             folders = [Folder(self.spark, path) for path in paths]
-            paths = [path for folder in folders for path in day_folders(folder, _DAY, days)]
-        if not paths:
-            return no_rows(self.spark, self._schema())
-        rows = self.spark.read.schema(self._schema()).parquet(*paths, recursiveFileLookup=True)
+            paths = [path for folder in folders for path in folder.partitions(_DAY, days)]
+        rows = read_folders(self.spark, paths, self._schema)
         return rows if where is None else rows.where(where)
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, {IS_DELETED} boolean, {_VERSION} bigint")
 
     def _writes(self) -> list[_Write]:
-        markers = Folder(self.spark, self.path).glob("*-{base,changes}-*/_SUCCESS")
+        markers = self._folder.glob("*-{base,changes}-*/_SUCCESS")
         names = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return sorted(_Write(int(name.split("-")[0]), "-base-" in name, name) for name in names)
 
@@ -155,6 +164,5 @@ class KeyedTable:
         oldest, *later = self._live_writes()
         if len(later) < _FOLD_AFTER_CHANGES:
             return False
-        folder = Folder(self.spark, self.path)
-        changed_bytes = sum(folder.size(write.name) for write in later)
-        return changed_bytes >= _FOLD_AFTER_SHARE * folder.size(oldest.name)
+        changed_bytes = sum(self._folder.size(write.name) for write in later)
+        return changed_bytes >= _FOLD_AFTER_SHARE * self._folder.size(oldest.name)

@@ -13,8 +13,15 @@ from quotelake.sources.folders import Folder
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).where(F.lit(False))
+    null_row = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+    return null_row.select("row.*").where(F.lit(False))
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of all files at any depth under `paths`, of which there may be none."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -19,6 +19,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for a watermark, so old state can as well be dropped by the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -33,11 +35,6 @@ def duration(span: timedelta) -> str:
     return f"{span // SECOND} seconds"
 
 
-def each_once(stream: DataFrame, row_id: str, arrival: str) -> DataFrame:
-    """Drop repeated rows. Copies share their `arrival` time, so ids are kept only for a while."""
-    return stream.withWatermark(arrival, duration(MAX_DISORDER)).dropDuplicates([row_id, arrival])
-
-
 def appending_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """A writer that adds each row of `stream` to a Parquet table exactly once."""
     return stream.writeStream.format("parquet").option("path", path)

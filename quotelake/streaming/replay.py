@@ -6,11 +6,13 @@ and stops after it, just as it would under a periodic schedule.
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.intervals import Span
 from quotelake.sources.bronze import stream_bronze, write_bronze
 from quotelake.sources.folders import Folder
 from quotelake.streaming.job import StreamJob
@@ -45,8 +47,7 @@ def bronze_feed(objects: DataFrame, bronze_path: str) -> Feed:
 
 def replay(job: StreamJob, *feeds: Feed, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Pass all rows of `feeds` through `job`, in equal spans of time, and return its result."""
-    edges = _delivery_edges(feeds, n_deliveries)
-    for start, end in zip(edges, edges[1:]):
+    for start, end in pairwise(_delivery_edges(feeds, n_deliveries)):
         for feed in feeds:
             arrival = F.col(feed.arrival)
             feed.deliver(feed.rows.where((arrival >= start) & (arrival < end)))
@@ -55,8 +56,7 @@ def replay(job: StreamJob, *feeds: Feed, n_deliveries: int = N_DELIVERIES) -> Da
 
 
 def _delivery_edges(feeds: Sequence[Feed], n_deliveries: int) -> list[Column]:
-    arrivals = [feed.rows.select(F.unix_micros(feed.arrival).alias("arrival")) for feed in feeds]
-    bounds = reduce(DataFrame.union, arrivals).agg(F.min("arrival"), F.max("arrival") + 1)
-    start, end = (bound or 0 for bound in bounds.first())
-    edges = [start + (end - start) * step // n_deliveries for step in range(n_deliveries + 1)]
+    arrivals = [feed.rows.select(feed.arrival) for feed in feeds]
+    first, last = Span.of(reduce(DataFrame.union, arrivals), feeds[0].arrival)
+    edges = [first + (last + 1 - first) * step // n_deliveries for step in range(n_deliveries + 1)]
     return [F.timestamp_micros(F.lit(edge)) for edge in edges]

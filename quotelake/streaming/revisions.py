@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.functions.measures import pct_change
-from quotelake.functions.times import DAY, HOUR, seconds_between
+from quotelake.functions.times import DAY, seconds_between
 from quotelake.layers.ticks import TICK_ORDER, is_usable
+from quotelake.operators.intervals import Span
 from quotelake.operators.joins import attach
-from quotelake.operators.ranking import top_n
+from quotelake.operators.ranking import first_per_key, top_n
 from quotelake.plans.restatement import newer_states, quote_table
 from quotelake.sources.keyed_table import IS_DELETED
 from quotelake.sources.scratch import materialize
-from quotelake.streaming.job import StreamJob, UpsertJob, appending_to, each_once
+from quotelake.streaming.arrivals import BATCH_NO, ArrivalLog
+from quotelake.streaming.job import UpsertJob
 
 # How far from a tick's arrival a revision may be made, either way, to count as a fresh one.
 MAX_REVISION_DELAY = DAY
@@ -45,8 +47,8 @@ class CurrentQuotes(UpsertJob):
         return {"current": self.upserting(statements)}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        states = materialize(newer_states(batch, self.quotes, before=version))
-        self.quotes.upsert(states, version)
+        self.quotes.upsert(newer_states(batch, self.quotes, before=version), version)
+        states = self.quotes.read_change(version)
 
         stored = self.table.read(before=version)
         listed = stored.select("asset", F.inline("shortlist"))
@@ -74,50 +76,56 @@ class CurrentQuotes(UpsertJob):
         return shortlists.where(~is_used_up).unionByName(_shortlists(history))
 
 
-class RevisionImpact(StreamJob):
+class RevisionImpact(UpsertJob):
     """Matches each fresh revision to its tick, to show how far the published price was off.
 
-    Either may arrive first. Spark holds both in state for about `MAX_REVISION_DELAY`.
+    Either may arrive first. Both are logged, and a batch is matched with whatever arrived within
+    `MAX_REVISION_DELAY` of it, so its cost doesn't grow with the history.
     """
 
     columns = (
         "revision_id bigint, tick_id bigint, asset string, is_delete boolean, old_price double, "
         "new_price double, delay_seconds double, change_pct double"
     )
+    key = ("revision_id",)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        originals = "tick_id bigint, asset string, old_price double"
+        restated = "revision_id bigint, tick_id bigint, is_delete boolean, new_price double"
+        self.ticks = ArrivalLog(spark, f"{folder}/arrivals/ticks", originals, "arrival")
+        self.revisions = ArrivalLog(spark, f"{folder}/arrivals/revisions", restated, "arrival")
 
     def writers(self, ticks: DataFrame, revisions: DataFrame) -> dict[str, DataStreamWriter]:
-        old = ticks.select("tick_id", "received_at", "asset", F.col("price").alias("old_price"))
-        new = revisions.select(
-            "revision_id",
-            F.col("tick_id").alias("revised_tick_id"),
-            "revised_at",
-            "is_delete",
-            F.when(~F.col("is_delete"), F.col("price")).alias("new_price"),
+        old = ticks.withColumnsRenamed({"received_at": "arrival", "price": "old_price"})
+        new_price = F.when(~F.col("is_delete"), F.col("price"))
+        new = revisions.withColumns({"arrival": F.col("revised_at"), "new_price": new_price})
+        both = old.unionByName(new, allowMissingColumns=True).select(
+            "arrival", "tick_id", "asset", "old_price", "revision_id", "is_delete", "new_price"
         )
-        # Spark can expire state only by a bound written with intervals. Those follow daylight
-        # saving, so the bound is an hour wider and the exact limit is applied afterwards.
-        reach, received_at = F.lit(MAX_REVISION_DELAY + HOUR), F.col("received_at")
-        pairs = each_once(old, "tick_id", "received_at").join(
-            each_once(new, "revision_id", "revised_at"),
-            (F.col("tick_id") == F.col("revised_tick_id"))
-            & F.col("revised_at").between(received_at - reach, received_at + reach),
-        )
-        delay = seconds_between("received_at", "revised_at")
+        return {"matches": self.upserting(both)}
+
+    def changes(self, batch: DataFrame, version: int) -> DataFrame:
+        is_revision = F.col("revision_id").isNotNull()
+        self.ticks.append(batch.where(~is_revision), version)
+        self.revisions.append(batch.where(is_revision), version)
+
+        reach = Span.of(batch, "arrival").widened(MAX_REVISION_DELAY)
+        revisions = self.revisions.read(reach)
+        revised_ids = revisions.select("tick_id").distinct()
+        ticks = attach(self.ticks.read(reach), revised_ids, ["tick_id"], "left_semi")
+        old = first_per_key(ticks, ["tick_id"], [BATCH_NO]).alias("old")
+        new = first_per_key(revisions, ["revision_id"], [BATCH_NO]).alias("new")
+
+        delay = seconds_between("old.arrival", "new.arrival")
         change = F.when(F.col("old_price") > 0, pct_change("old_price", "new_price"))
-        matches = pairs.where(F.abs(delay) <= MAX_REVISION_DELAY.total_seconds()).select(
-            "revision_id",
-            "tick_id",
-            "asset",
-            "is_delete",
-            "old_price",
-            "new_price",
-            delay.alias("delay_seconds"),
-            change.alias("change_pct"),
+        return (
+            new.join(old, "tick_id")
+            .where(F.greatest(f"old.{BATCH_NO}", f"new.{BATCH_NO}") == version)
+            .where(F.abs(delay) <= MAX_REVISION_DELAY.total_seconds())
+            .withColumns({"delay_seconds": delay, "change_pct": change})
+            .drop("arrival", BATCH_NO)
         )
-        return {"matches": appending_to(matches, f"{self.folder}/table")}
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(f"{self.folder}/table")
 
 
 def _contenders(states: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.functions.times import period_number, shift
 from quotelake.layers.ticks import is_timed
+from quotelake.operators.counting import count_in_parts
+from quotelake.operators.intervals import Span
 from quotelake.operators.runs import number_runs
 from quotelake.sources.keyed_table import IS_DELETED
 from quotelake.sources.scratch import materialize
-from quotelake.streaming.job import UpsertJob, each_once
+from quotelake.streaming.arrivals import ArrivalLog
+from quotelake.streaming.job import UpsertJob
 
 MAX_PAUSE = timedelta(minutes=30)
 
@@ -31,13 +34,18 @@ class FeedSessions(UpsertJob):
     )
     key = (*_FEED, "session_start")
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.log = ArrivalLog(spark, f"{folder}/arrivals", "tick_id bigint", "received_at")
+
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
         timed = ticks.where(is_timed()).select(*_FEED, "exact_time", "tick_id", "received_at")
-        return {"sessions": self.upserting(each_once(timed, "tick_id", "received_at"))}
+        return {"sessions": self.upserting(timed)}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        fragments = materialize(_fragments(batch))
-        (horizon,) = fragments.agg(F.unix_micros(shift(F.min("session_start"), -MAX_PAUSE))).first()
+        fragments = materialize(_fragments(self.log.undelivered(batch, "tick_id", version)))
+        self.log.append(batch, version)
+        horizon = Span.of(fragments, "session_start").widened(MAX_PAUSE).first
         in_reach = F.col("session_end") >= F.timestamp_micros(F.lit(horizon))
         stored = self.table.read(before=version, where=in_reach)
         return _merge(
@@ -49,12 +57,15 @@ class FeedSessions(UpsertJob):
 
 def _fragments(ticks: DataFrame) -> DataFrame:
     """The ticks of one period as long as the pause are one piece of a session, however many."""
+    dated = ticks.withColumn("period", period_number("exact_time", MAX_PAUSE))
+    bounds = {"first": F.min("exact_time"), "last": F.max("exact_time")}
     return (
-        ticks.groupBy(*_FEED, period_number("exact_time", MAX_PAUSE).alias("period"))
+        count_in_parts(dated, ["period", *_FEED], "tick_id", **bounds)
+        .groupBy("period", *_FEED)
         .agg(
-            F.min("exact_time").alias("session_start"),
-            F.max("exact_time").alias("session_end"),
-            F.count("*").alias("n_ticks"),
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("count").alias("n_ticks"),
         )
         .drop("period")
     )

@@ -4,33 +4,38 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
-from quotelake.session import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS, default_settings
+from quotelake.session import build_session, default_settings
 from quotelake.sources.archive import TABLE_NAMES, table_path
 from tests.awkward_archive import write_awkward_archive
+from tests.support import AS_IF_LARGE
 
-# Tests run many tiny jobs, so quick compilation and cheap child processes count most.
-_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m "
-    "-Djdk.lang.Process.launchMechanism=vfork"
-)
+# Tests run many tiny jobs, so quick compilation and few, cheap child processes count most.
+_QUICK = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g "
+        "-Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Its zone changes to summer time within the sample data; no result may depend on that."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("quotelake tests", settings | _QUICK)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -38,8 +43,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: many blocks, and salted joins."""
-    with default_settings(spark, {MIN_BLOCK_ROWS.name: "3", MAX_BROADCAST_BYTES.name: "0"}):
+    with default_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,5 +1,7 @@
 """Building small tables and comparing results. All times are UTC without a zone."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from math import isclose
 from pathlib import Path
@@ -12,11 +14,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake.definitions import sql_definition
+from quotelake.session import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
 from quotelake.sources.archive import TABLE_NAMES, TABLE_SCHEMAS, table_path
 
+# Makes small tables take the paths of large ones: many blocks, and salted joins.
+AS_IF_LARGE = {MIN_BLOCK_ROWS.name: "3", MAX_BROADCAST_BYTES.name: "0"}
+
 at = datetime.fromisoformat
 
 
+@contextmanager
+def computed_ahead(request, compute):
+    """A future of `compute(case)` for the `case` of each selected test that uses the fixture.
+
+    Tiny Spark jobs leave most cores idle, so several cases are computed at a time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = dict.fromkeys(item.callspec.params["case"] for item in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(compute, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def table(spark, columns, rows):
     """A DataFrame of tuples, for a schema or its DDL."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
@@ -81,6 +100,11 @@ def assert_same_table(result, expected):
     assert_rows(result, rows_of(expected))
 
 
+def plan_of(result):
+    """The text of a DataFrame's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder):
     """The content of each data file under `folder`, by relative path."""
     paths = (path for path in Path(folder).rglob("*") if path.suffix in (".json", ".parquet"))

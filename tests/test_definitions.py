@@ -1,21 +1,57 @@
-"""Every query that has an SQL definition returns exactly what that definition does."""
+"""Every query returns exactly what its SQL definition does, and copes with empty tables."""
+
+import re
 
 import pytest
 
 from quotelake.catalog import all_queries
 from quotelake.definitions import defined_names, sql_definition
-from tests.support import assert_same_table, run_sql
+from quotelake.session import default_settings
+from tests.support import AS_IF_LARGE, assert_same_table, computed_ahead, plan_of, run_sql
 
 QUERIES = all_queries()
+DEFINED = [name for name in QUERIES if name in defined_names()]
+
+
+def cases(kinds, names):
+    pairs = [(kind, name) for kind in kinds for name in names]
+    return pytest.mark.parametrize("case", pairs, ids="-".join)
+
+
+@pytest.fixture(scope="module")
+def archives(sample_archive, awkward_folder, empty_archive):
+    return {"sample": sample_archive, "awkward": awkward_folder, "empty": empty_archive}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
-def test_query_agrees_with_its_definition(spark, archive, name):
-    expected = run_sql(archive, sql_definition(name))
+@pytest.fixture(scope="module")
+def query_runs(request, spark, archives):
+    def run(case):
+        kind, name = case
+        session = spark.newSession()
+        with default_settings(session, AS_IF_LARGE if kind == "awkward" else {}):
+            result = QUERIES[name](session, archives[kind])
+            return result.toArrow(), plan_of(result)
+
+    with computed_ahead(request, run) as runs:
+        yield runs
+
+
+@cases(["sample", "awkward"], DEFINED)
+def test_query_agrees_with_its_definition(query_runs, archives, case):
+    kind, name = case
+    expected = run_sql(archives[kind], sql_definition(name))
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, archive), expected)
+    rows, _ = query_runs[case].result()
+    assert_same_table(rows, expected)
+
+
+@cases(["awkward"], DEFINED)
+def test_query_neither_pairs_all_rows_nor_calls_python_row_by_row(query_runs, case):
+    _, plan = query_runs[case].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "layer_stats"])
-def test_empty_tables_give_no_rows(spark, empty_archive, name):
-    assert QUERIES[name](spark, empty_archive).collect() == []
+@cases(["empty"], [name for name in QUERIES if name != "layer_stats"])
+def test_empty_tables_give_no_rows(query_runs, case):
+    rows, _ = query_runs[case].result()
+    assert rows.num_rows == 0
