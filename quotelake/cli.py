@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,8 @@ _PATHS = {
     "folder": "where the job keeps its progress and its tables",
     "archive": "folder with one table <name>.parquet for each kind of input",
 }
+# These hold tables, and are never replaced as a whole.
+_PARENT_FOLDERS = ("lake", "folder", "archive")
 _OPTIONS = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, text in _PATHS.items()},
     "assets": {"nargs": "+", "default": STORED_ASSETS, "help": "the assets that have columns"},
@@ -78,6 +81,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         _list_queries()
         return
+    _check_paths_apart(options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotelake").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.conf)
@@ -127,6 +131,18 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _check_paths_apart(options: Namespace) -> None:
+    """Replacing a table would destroy any input that lies inside it."""
+    paths = {
+        name: path.rstrip("/") + "/"
+        for name, path in vars(options).items()
+        if path and _OPTIONS.get(name, {}).get("metavar") == "PATH"
+    }
+    for outer, inner in permutations(paths, 2):
+        if outer not in _PARENT_FOLDERS and paths[inner].startswith(paths[outer]):
+            raise SystemExit(f"--{inner} must not lie within --{outer}")
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the envelopes of captured responses to bronze."""
     refresh.ingest(spark.read.parquet(options.responses), options.bronze)

@@ -25,7 +25,7 @@ def accept_responses(responses: DataFrame) -> DataFrame:
     """The responses worth storing: status 200 and a JSON object as body, each poll once."""
     answered = responses.where(F.col("status_code") == HTTP_OK)
     accepted = answered.where(is_json_object("body"))
-    return accepted.select("poll_id", "source", "fetched_at", "body").distinct()
+    return accepted.select("poll_id", "source", "fetched_at", "body").dropDuplicates(["poll_id"])
 
 
 def wrap_envelope(responses: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.blocks import ordered_series
+from quotelake.operators.joins import attach
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.running import adjacent_in_blocks, highest, row_count, running_in_blocks
 
@@ -18,9 +19,9 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def revised_quotes(ticks: DataFrame, winners: DataFrame) -> DataFrame:
     """The quotes that stand once `winners`, at most one revision per tick, are applied."""
-    untouched = ticks.join(winners, "tick_id", "left_anti").withColumn("is_revised", F.lit(False))
-    restated = winners.where(~F.col("is_delete")).withColumn("is_revised", F.lit(True))
-    columns = ["tick_id", *QUOTE_VALUES, "is_revised"]
+    untouched = attach(ticks, winners.select("tick_id"), ["tick_id"], "left_anti")
+    restated = winners.where(~F.col("is_delete"))
+    columns = ["tick_id", *QUOTE_VALUES]
     return untouched.select(*columns).unionByName(restated.select(*columns))
 
 

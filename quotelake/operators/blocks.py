@@ -6,7 +6,7 @@ where to cut them. Every other key stays whole. The cuts decide the balance, nev
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Any, Self
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotelake.functions.columns import computed_once
+from quotelake.functions.columns import computed_once, quote_name
 from quotelake.session import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
 
 BLOCK = "_block"
@@ -58,7 +58,7 @@ class Series:
 
     def is_tied(self) -> Column:
         """Whether a row is in a tied block."""
-        return F.col(BLOCK).isin(*self.tied_blocks)
+        return _is_among(BLOCK, self.tied_blocks)
 
     def within_block(self, *more_keys: str) -> WindowSpec:
         """The window of a key's rows in one block. A tied block is scattered over many tasks."""
@@ -90,7 +90,7 @@ class Series:
         return rows.join(facts, "_of", "left").drop("_of")
 
     def _is_crowded(self) -> Column:
-        return _key_hash(self.keys).isin(*self.crowded_hashes)
+        return _is_among(_key_hash_sql(self.keys), self.crowded_hashes)
 
 
 def ordered_series(
@@ -101,17 +101,17 @@ def ordered_series(
     With `once_per`, a key's rows that share this id are copies and count once. `rows` is read for
     the sample and again by each use, so it should be a scan rather than the result of a shuffle.
     """
-    position = F.struct(_key_hash(keys).alias(_KEY_HASH), *order, F.lit(_AT).alias(_SIDE))
+    key_hash = _key_hash_sql(keys)
+    position = F.struct(F.expr(key_hash).alias(_KEY_HASH), *order, F.lit(_AT).alias(_SIDE))
     cuts = _draw_cuts(rows, position)
     crowded_hashes = frozenset(cut[_KEY_HASH] for cut in cuts)
     tied_blocks = frozenset(block for block, cut in enumerate(cuts) if cut[_SIDE] == _AFTER)
     if tied_blocks and once_per:
         # The crowd may be copies of one row, and those must be merged before they are shuffled.
         rows, once_per = rows.distinct(), None
-    rows = _with_block(rows, F.when(_key_hash(keys).isin(*crowded_hashes), position), cuts)
+    rows = _with_block(rows, F.when(_is_among(key_hash, crowded_hashes), position), cuts)
     if tied_blocks:
-        is_tied = F.col(BLOCK).isin(*tied_blocks)
-        rows = rows.withColumn(_SALT, F.when(is_tied, F.spark_partition_id()))
+        rows = rows.withColumn(_SALT, F.when(_is_among(BLOCK, tied_blocks), F.spark_partition_id()))
     return Series(rows, keys, order, crowded_hashes, tied_blocks, once_per)
 
 
@@ -120,8 +120,13 @@ def without_blocks(rows: DataFrame) -> DataFrame:
     return rows.drop(BLOCK, _SALT)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quote_name, keys))})" if keys else "0"
+
+
+def _is_among(sql: str, numbers: Collection[int]) -> Column:
+    """Written as SQL, since `isin` would pass thousands of numbers to the JVM one by one."""
+    return F.expr(f"{sql} IN ({', '.join(map(str, numbers))})" if numbers else "false")
 
 
 def _draw_cuts(rows: DataFrame, position: Column) -> list[_Position]:

@@ -18,13 +18,12 @@ _RANGE_BITS = 16
 def count_in_parts(
     rows: DataFrame, keys: Sequence[ColumnOrName], row_id: str, **extremes: Column
 ) -> DataFrame:
-    """Per group and range of `row_id`s: the `count` of different ids, and the named `extremes`.
+    """Per group and `id_range`: the `count` of different `row_id`s, and the named `extremes`.
 
     Copies share their id, so a group's count is the sum over its parts. `extremes` are aggregates
     that copies can't change, such as `min` and `max`.
     """
-    id_range = F.shiftright(row_id, _RANGE_BITS).alias("_id_range")
+    id_range = F.shiftright(row_id, _RANGE_BITS).alias("id_range")
     places = F.collect_set(F.pmod(row_id, 2**_RANGE_BITS).cast("int"))
     named = [extreme.alias(name) for name, extreme in extremes.items()]
-    parts = rows.groupBy(id_range, *keys).agg(F.size(places).alias("count"), *named)
-    return parts.drop("_id_range")
+    return rows.groupBy(id_range, *keys).agg(F.size(places).alias("count"), *named)

@@ -49,9 +49,12 @@ def ingest(responses: DataFrame, bronze_path: str) -> None:
     Bronze itself is the record of what was ingested, so a run that died halfway is completed by
     the next. Only the folders of the responses' own days are read to find that out.
     """
-    envelopes = wrap_envelope(accept_responses(_not_yet_stored(responses, bronze_path)))
+    new = accept_responses(responses)
+    if folders := _folders_of_same_days(responses, bronze_path):
+        stored = ingested_envelopes(read_lines(responses.sparkSession, *folders))
+        new = new.join(stored, "poll_id", "left_anti")
     day = F.substring_index("ingestion_timestamp", "T", 1)
-    lines = envelopes.select(day.alias(_FETCHED_DATE), stored_text().alias("raw_text"))
+    lines = wrap_envelope(new).select(day.alias(_FETCHED_DATE), stored_text().alias("raw_text"))
     write_bronze(group_for_writing(lines, _FETCHED_DATE), bronze_path, [_FETCHED_DATE])
 
 
@@ -82,15 +85,11 @@ def refresh(responses: DataFrame, lake: Lake, retry_delay: timedelta = RETRY_DEL
     return _retry_once(retry_delay, write_gold, spark, lake.silver, lake.gold, lake.assets)
 
 
-def _not_yet_stored(responses: DataFrame, bronze_path: str) -> DataFrame:
-    spark = responses.sparkSession
-    bronze = Folder(spark, bronze_path)
+def _folders_of_same_days(responses: DataFrame, bronze_path: str) -> list[str]:
+    bronze = Folder(responses.sparkSession, bronze_path)
     if not bronze.glob(f"{_FETCHED_DATE}=*"):
-        return responses
-    folders = bronze.partitions(_FETCHED_DATE, days_of(responses, snapshot_date("fetched_at")))
-    if not folders:
-        return responses
-    return responses.join(ingested_envelopes(read_lines(spark, *folders)), "poll_id", "left_anti")
+        return []
+    return bronze.partitions(_FETCHED_DATE, days_of(responses, snapshot_date("fetched_at")))
 
 
 def _retry_once(delay: timedelta, stage: Callable[..., Result], *arguments: object) -> Result:

@@ -10,6 +10,7 @@ from quotelake.layers.ticks import TICK_ORDER, is_usable
 from quotelake.operators.ranking import last_per_key
 from quotelake.sources.archive import TABLE_SCHEMAS
 from quotelake.sources.by_day import days_of, replace_days, write_days
+from quotelake.sources.scratch import materialize
 
 FULL_DAYS = 30
 
@@ -30,9 +31,11 @@ def thin_ticks(spark: SparkSession, path: str, today: date, full_days: int = FUL
     """Thin out the days before the `full_days` that end with `today`; the rest is not touched.
 
     Each asset keeps its last usable tick of every hour, so hourly and daily closes don't change.
+    A day that has nothing to lose, such as one that an earlier run thinned, is not rewritten.
     """
-    cutoff = today - timedelta(days=full_days - 1)
-    old = read_ticks_by_day(spark, path).where(F.col(_DAY) < cutoff)
+    day, cutoff = F.col(_DAY), today - timedelta(days=full_days - 1)
+    old = read_ticks_by_day(spark, path).where(day < cutoff)
     hourly = old.where(is_usable()).withColumn("hour", period_number("exact_time", HOUR))
-    kept = last_per_key(hourly, ["asset", "hour"], TICK_ORDER).drop("hour")
-    replace_days(kept, path, _DAY, days_of(old, F.col(_DAY)))
+    kept = materialize(last_per_key(hourly, ["hour", "asset"], TICK_ORDER).drop("hour"))
+    shrunk = days_of(old.groupBy(day).count().subtract(kept.groupBy(day).count()), day)
+    replace_days(kept.where(day.isin(shrunk)), path, _DAY, shrunk)

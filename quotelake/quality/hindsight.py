@@ -82,7 +82,7 @@ def settling_times(
     A wait counts from the tick's arrival. This tells how long to hold back a figure that should
     not have to be restated. Revisions of unknown ticks are left out.
     """
-    arrivals = ticks.select("tick_id", "source", "received_at").distinct()
+    arrivals = ticks.select("tick_id", "source", "received_at").dropDuplicates(["tick_id"])
     finals = winning_revisions(revisions.select("tick_id", *REVISION_ORDER, "is_delete"))
     delay = seconds_between("received_at", "revised_at")
     unsettled = [

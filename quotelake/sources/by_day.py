@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.sources.parquet import no_rows
-from quotelake.sources.scratch import materialize
 
 
 def days_of(rows: DataFrame, day: Column) -> set[date]:
@@ -27,9 +26,9 @@ def write_days(rows: DataFrame, path: str, day_column: str) -> None:
 
 
 def replace_days(rows: DataFrame, path: str, day_column: str, days: Collection[date]) -> None:
-    """Make `rows`, which may derive from the table itself, the whole content of `days`."""
-    rows = materialize(rows)
+    """Make `rows` the whole content of `days`; those of them without a row are emptied."""
+    emptied = set(days) - days_of(rows, F.col(day_column))
     write_days(rows, path, day_column)
     nothing = no_rows(rows.sparkSession, rows.drop(day_column).schema)
-    for emptied in set(days) - days_of(rows, F.col(day_column)):
-        nothing.write.mode("overwrite").parquet(f"{path}/{day_column}={emptied}")
+    for day in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/{day_column}={day}")

@@ -1,19 +1,23 @@
 """Landing the tick stream as tables: every quote once, or one snapshot per interval."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.functions.times import HOUR, QUARTER_HOUR, micros, micros_between, snapshot_date
 from quotelake.layers.ticks import TICK_ORDER, is_timed
+from quotelake.operators.counting import count_in_parts
+from quotelake.operators.intervals import Span
 from quotelake.operators.ranking import first_per_key
 from quotelake.sources.by_day import days_of
-from quotelake.streaming.job import MAX_DISORDER, UpsertJob, appending_to, duration
+from quotelake.sources.keyed_table import KeyedTable
+from quotelake.streaming.job import MAX_DISORDER, UpsertJob, appending_to, duration, store_batch
 
 # How far a tick's arrival may lie from its own time, either way, for it to enter a snapshot.
 MAX_LAG = HOUR
 
 _ARRIVAL_ORDER = ("received_at", "tick_id")
+_QUOTE = (*TICK_ORDER, "price", "vol")
 
 
 class QuoteLanding(UpsertJob):
@@ -52,6 +56,9 @@ class SnapshotSampling(UpsertJob):
     Whether a tick is timely depends on the tick alone, not on how the stream is batched; the others
     go to the folder `set_aside`. A timely tick is never more than 2 × `MAX_LAG` behind an earlier
     one, so the watermark bounds the state without ever dropping a tick.
+
+    The state holds the parts of `count_in_parts` rather than every tick. Each batch stores the
+    parts that it changed, and adds up all parts of the snapshots concerned.
     """
 
     columns = (
@@ -60,21 +67,37 @@ class SnapshotSampling(UpsertJob):
     )
     key = ("asset", "slot_start")
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        part_columns = f"{self.columns}, tick_id bigint, id_range bigint"
+        self.parts = KeyedTable(spark, f"{folder}/parts", part_columns, ["id_range", *self.key])
+
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
         lag = F.abs(micros_between("exact_time", "received_at"))
         is_timely = is_timed() & (lag <= micros(MAX_LAG))
-        snapshots = (
-            ticks.where(is_timely)
-            .withWatermark("exact_time", duration(2 * MAX_LAG + MAX_DISORDER))
-            .dropDuplicates(list(TICK_ORDER))
-            .groupBy("asset", F.window("exact_time", duration(QUARTER_HOUR)))
-            .agg(
-                F.max(F.struct(*TICK_ORDER, "price", "vol")).alias("last"),
-                F.count("*").alias("n_ticks"),
-            )
-            .select("asset", F.col("window.start").alias("slot_start"), "last.*", "n_ticks")
+        horizon = duration(2 * MAX_LAG + MAX_DISORDER)
+        parts = count_in_parts(
+            ticks.where(is_timely).withWatermark("exact_time", horizon),
+            [F.window("exact_time", duration(QUARTER_HOUR)), "asset"],
+            "tick_id",
+            last=F.max(F.struct(*_QUOTE)),
         )
+        flat = parts.selectExpr("*", "last.*", "window.start AS slot_start", "count AS n_ticks")
         return {
-            "snapshots": self.upserting(snapshots),
+            "snapshots": self.upserting(flat),
             "set_aside": appending_to(ticks.where(~is_timely), f"{self.folder}/set_aside"),
         }
+
+    def changes(self, batch: DataFrame, version: int) -> DataFrame:
+        store_batch(self.parts, batch, version)
+        changed = self.parts.read_change(version)
+        since = F.timestamp_micros(F.lit(Span.of(changed, "slot_start").first))
+        earlier = self.parts.read(before=version, where=F.col("slot_start") >= since)
+        related = earlier.join(changed, list(self.key), "left_semi")
+        return (
+            related.join(changed, list(self.parts.key), "left_anti")
+            .unionByName(changed, allowMissingColumns=True)
+            .groupBy("slot_start", "asset")
+            .agg(F.max(F.struct(*_QUOTE)).alias("last"), F.sum("n_ticks").alias("n_ticks"))
+            .select(*self.key, "last.*", "n_ticks")
+        )

@@ -26,6 +26,9 @@ class IncrementalRefresh(StreamJob):
 
     def writers(self, envelopes: DataFrame) -> dict[str, DataStreamWriter]:
         lake = self.lake
+        for path in (lake.silver, lake.gold):
+            if Folder(self.spark, path).glob("_SUCCESS"):
+                raise ValueError(f"{path} was written by a full rebuild; use another folder")
         Folder(self.spark, lake.silver).create()
         silver = self.spark.readStream.schema(silver_schema(lake.assets)).parquet(lake.silver)
         return {

@@ -114,17 +114,17 @@ class RevisionImpact(UpsertJob):
         revisions = self.revisions.read(reach)
         revised_ids = revisions.select("tick_id").distinct()
         ticks = attach(self.ticks.read(reach), revised_ids, ["tick_id"], "left_semi")
-        old = first_per_key(ticks, ["tick_id"], [BATCH_NO]).alias("old")
-        new = first_per_key(revisions, ["revision_id"], [BATCH_NO]).alias("new")
+        originals = first_per_key(ticks, ["tick_id"], [BATCH_NO]).withColumnsRenamed(
+            {"arrival": "received_at", BATCH_NO: "tick_batch_no"}
+        )
 
-        delay = seconds_between("old.arrival", "new.arrival")
+        delay = seconds_between("received_at", "arrival")
         change = F.when(F.col("old_price") > 0, pct_change("old_price", "new_price"))
         return (
-            new.join(old, "tick_id")
-            .where(F.greatest(f"old.{BATCH_NO}", f"new.{BATCH_NO}") == version)
+            attach(first_per_key(revisions, ["revision_id"], [BATCH_NO]), originals, ["tick_id"])
+            .where(F.greatest(BATCH_NO, "tick_batch_no") == version)
             .where(F.abs(delay) <= MAX_REVISION_DELAY.total_seconds())
             .withColumns({"delay_seconds": delay, "change_pct": change})
-            .drop("arrival", BATCH_NO)
         )
 
 

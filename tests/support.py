@@ -97,7 +97,9 @@ def assert_same_table(result, expected):
     """The same columns, types and rows."""
     result, expected = _plain(result), _plain(expected)
     assert result.schema == expected.schema, f"found {result.schema}, expected {expected.schema}"
-    assert_rows(result, rows_of(expected))
+    order = [(name, "ascending") for name in result.schema.names]
+    if not result.sort_by(order).equals(expected.sort_by(order)):
+        assert_rows(result, rows_of(expected))
 
 
 def plan_of(result):

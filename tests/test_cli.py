@@ -38,6 +38,8 @@ def test_the_stages_run_one_by_one_or_together_for_any_assets(spark, tmp_path, r
 
     capture(1, 4.0)
     run("refresh --responses ~/polls --lake ~ --assets other")
+    with pytest.raises(ValueError, match="full rebuild"):
+        run("follow --bronze ~/bronze --lake ~ --assets other")
     capture(2, 3.0)
     run("ingest --responses ~/polls --bronze ~/bronze")
     with pytest.raises(SystemExit, match="differ"):
@@ -69,7 +71,8 @@ def test_a_folder_with_one_file_per_poll_can_be_taken_over(tmp_path, run, stored
     run("pack --objects ~/objects --packed ~/packed")
     run("follow --bronze ~/packed --lake ~/lake")
     for gold in ("by_day", "lake/gold"):
-        assert_rows(stored(gold, "bitcoin_price"), [(1.0,), (-1.0,)])
+        run(f"sql 'SELECT * FROM gold' --gold ~/{gold} --output ~/answer")
+        assert_rows(stored("answer", "bitcoin_price"), [(1.0,), (-1.0,)])
 
 
 def test_tick_tables_are_maintained(spark, tmp_path, tick_files, run, stored):
@@ -89,6 +92,19 @@ def test_streams_catch_up_and_copy_their_table(tick_files, run, stored):
     assert_rows(stored("late", "tick_id", "delay_seconds"), [(2, 1800.0)])
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "silver --bronze ~/lake/bronze --silver ~/lake",
+        "quarantine --objects ~/objects --clean ~/objects/ --quarantine ~/faulty",
+        "stats --lake ~/lake --output ~/lake",
+    ],
+)
+def test_an_output_may_not_hold_an_input(run, line):
+    with pytest.raises(SystemExit, match="must not lie within"):
+        run(line)
+
+
 def test_every_query_is_listed_and_can_be_run_by_name(spark, awkward_folder, capsys):
     main(["list"])
     listing = capsys.readouterr().out

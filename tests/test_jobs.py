@@ -222,7 +222,7 @@ def test_restating_a_moved_tick_empties_one_day_and_fills_another(spark, tmp_pat
     assert restatement.restate(ticks, moved, prices).isEmpty()
 
 
-def test_thinning_leaves_the_recent_days_files_alone(spark, tmp_path):
+def test_thinning_leaves_recent_and_thinned_days_alone(spark, tmp_path):
     path, recent_day = str(tmp_path), tmp_path / "date_jour=2024-01-03"
     rows = [
         tick(1, "2024-01-01 10:00", None),
@@ -234,11 +234,14 @@ def test_thinning_leaves_the_recent_days_files_alone(spark, tmp_path):
     ]
     retention.store_ticks_by_day(ticks_table(spark, rows), path)
     untouched = data_files(recent_day)
-    for _ in range(2):
-        retention.thin_ticks(spark, path, today=date(2024, 1, 4), full_days=2)
-        assert_rows(retention.read_ticks_by_day(spark, path).select("tick_id"), [(3,), (5,), (6,)])
+    retention.thin_ticks(spark, path, today=date(2024, 1, 4), full_days=2)
+    assert_rows(retention.read_ticks_by_day(spark, path).select("tick_id"), [(3,), (5,), (6,)])
     assert untouched and data_files(recent_day) == untouched
 
+    thinned = data_files(path)
+    retention.thin_ticks(spark, path, today=date(2024, 1, 4), full_days=2)
+    assert data_files(path) == thinned
+
 
 def test_exported_files_hold_the_rows_in_name_order(spark, as_if_large, tmp_path):
     snapshots = [(f"2024-01-{number % 35:02}", float(number % 3)) for number in range(400)]
