@@ -20,8 +20,8 @@ from quotelake.plans.compaction import pack_objects
 from quotelake.plans.export import export_history
 from quotelake.schemas import STORED_ASSETS
 from quotelake.session import build_session
-from quotelake.sources.archive import TABLE_SCHEMAS
 from quotelake.sources.bronze import read_lines, read_objects, stream_bronze
+from quotelake.sources.inbox import stream_inbox
 from quotelake.sources.parquet import read_gold, read_silver, replace_table
 from quotelake.sources.scratch import materialize
 from quotelake.streaming.alerts import PriceAlerts
@@ -67,8 +67,10 @@ _PARENT_FOLDERS = ("lake", "folder", "archive")
 _OPTIONS = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, text in _PATHS.items()},
     "assets": {"nargs": "+", "default": STORED_ASSETS, "help": "the assets that have columns"},
+    "by-day": {"action": "store_true", "help": "store one folder per day"},
     "output": {"metavar": "PATH", "help": "replace this Parquet table instead of printing rows"},
     "every": {"type": int, "metavar": "MINUTES", "help": "keep running instead of catching up"},
+    "batch-files": {"type": int, "metavar": "N", "help": "take at most N new files per batch"},
     "copy": {"metavar": "PATH", "help": "after catching up, copy the table here as plain Parquet"},
     "today": {"type": date.fromisoformat, "required": True, "help": "the last day kept in full"},
     "conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
@@ -99,11 +101,12 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
+    running = ("every", "batch-files", "copy")
     add("ingest", _ingest, "responses", "bronze")
     add("silver", _silver, "bronze", "silver", "assets")
-    add("gold", _gold, "silver", "gold", "assets")
+    add("gold", _gold, "silver", "gold", "assets", "by-day")
     add("refresh", _refresh, "responses", "lake", "assets")
-    add("follow", _follow, "bronze", "lake", "assets", "every", "copy")
+    add("follow", _follow, "bronze", "lake", "assets", *running)
     add("dashboard", _dashboard, "gold", "assets", "output")
     add("sql", _sql, "gold", "assets", "output").add_argument("statement")
 
@@ -119,11 +122,10 @@ def _parser() -> ArgumentParser:
     add("merge", _merge, "ticks", "revisions", "table")
     add("restate", _restate, "ticks", "revisions", "table", "output")
 
-    running = ("folder", "every", "copy")
-    add("stream", _stream, "ticks", *running).add_argument("job", choices=_TICK_JOBS)
-    revised = add("stream-revised", _stream_revised, "ticks", "revisions", *running)
+    add("stream", _stream, "ticks", "folder", *running).add_argument("job", choices=_TICK_JOBS)
+    revised = add("stream-revised", _stream_revised, "ticks", "revisions", "folder", *running)
     revised.add_argument("job", choices=_REVISION_JOBS)
-    add("alerts", _alerts, "ticks", "watchlists", *running)
+    add("alerts", _alerts, "ticks", "watchlists", "folder", *running)
 
     query = add("query", _query, "archive", "output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -155,7 +157,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 
 def _gold(spark: SparkSession, options: Namespace) -> None:
     """Replace gold from silver."""
-    refresh.write_gold(spark, options.silver, options.gold, options.assets)
+    refresh.write_gold(spark, options.silver, options.gold, options.assets, options.by_day)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -167,7 +169,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Append only the new bronze files to silver and gold."""
     job = IncrementalRefresh(spark, options.lake, options.assets)
-    _run_stream(job, options, stream_bronze(spark, options.bronze))
+    _run_stream(job, options, stream_bronze(spark, options.bronze, options.batch_files))
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -261,20 +263,20 @@ def _restate(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the tick files that land in a folder."""
     job = _TICK_JOBS[options.job](spark, options.folder)
-    _run_stream(job, options, _inbox(spark, options.ticks, "quote_ticks"))
+    _run_stream(job, options, _landing_ticks(spark, options))
 
 
 def _stream_revised(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from landing ticks and revisions."""
     job = _REVISION_JOBS[options.job](spark, options.folder)
-    ticks = _inbox(spark, options.ticks, "quote_ticks")
-    _run_stream(job, options, ticks, _inbox(spark, options.revisions, "quote_revisions"))
+    revisions = stream_inbox(spark, options.revisions, "quote_revisions", options.batch_files)
+    _run_stream(job, options, _landing_ticks(spark, options), revisions)
 
 
 def _alerts(spark: SparkSession, options: Namespace) -> None:
     """Fire the watchlists' price alerts from landing ticks."""
     job = PriceAlerts(spark, options.folder, options.watchlists)
-    _run_stream(job, options, _inbox(spark, options.ticks, "quote_ticks"))
+    _run_stream(job, options, _landing_ticks(spark, options))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -289,8 +291,8 @@ def _list_queries() -> None:
             print(f"  {name}: {query.__doc__}")
 
 
-def _inbox(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(path)
+def _landing_ticks(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_inbox(spark, options.ticks, "quote_ticks", options.batch_files)
 
 
 def _run_stream(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:

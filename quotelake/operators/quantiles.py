@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.operators.blocks import BLOCK, Series, ordered_series, without_blocks
+from quotelake.operators.counting import count_in_parts
 from quotelake.operators.joins import attach
 from quotelake.sources.scratch import materialize
 
@@ -29,17 +30,13 @@ def percentile_rank(percent: int) -> Rank:
 _MIDDLE_RANKS = {"lower": percentile_rank(50), "upper": lambda size: F.floor(size / 2) + 1}
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, ranks: Mapping[str, Rank]
-) -> DataFrame:
-    """Per group with a non-null `value`, the one at each of `ranks`.
+def values_at_ranks(series: Series, ranks: Mapping[str, Rank]) -> DataFrame:
+    """Per key, the value at each of `ranks`.
 
-    `row_id` tells a group's rows apart, so that even a mass of equal values can be split. Repeated
-    rows count once.
+    `series` is ordered by the value, which may not be null, and then by an id that tells a key's
+    rows apart, so that even a mass of equal values can be split.
     """
-    values = rows.select(*keys, value, row_id).dropna(subset=[value])
-    series = ordered_series(values, keys, [value, row_id], once_per=row_id)
-
+    value = series.order[0]
     size, before = F.col("_size"), F.col("_before")
     holds_rank = [(rank(size) - before).between(1, F.col("_in_block")) for rank in ranks.values()]
     placed = series.with_block_facts(series.rows, _block_spans(series))
@@ -53,14 +50,18 @@ def values_at_ranks(
         }
     )
     picks = [F.max(_value_at(rank, value)).alias(name) for name, rank in ranks.items()]
-    return ranked.groupBy(*keys).agg(*picks)
+    return ranked.groupBy(*series.keys).agg(*picks)
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str
 ) -> DataFrame:
-    """Each group's median as `name`: the mean of its middle one or two values."""
-    middle = values_at_ranks(rows, keys, value, row_id, _MIDDLE_RANKS)
+    """Each group's median as `name`: the mean of its middle one or two non-null values.
+
+    No two rows of a group may have the same `row_id`.
+    """
+    values = rows.select(*keys, value, row_id).dropna(subset=[value])
+    middle = values_at_ranks(ordered_series(values, keys, [value, row_id]), _MIDDLE_RANKS)
     return middle.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias(name))
 
 
@@ -92,16 +93,14 @@ def with_median_deviation(
 
 def _block_spans(series: Series) -> DataFrame:
     """For each block of a crowded key: its own rows, those before it and those of the whole key."""
-    n_rows, blocks = F.count("*"), Window.partitionBy(*series.keys)
-    return (
-        series.crowded()
-        .rows_for_counting()
-        .groupBy(*series.keys, BLOCK)
-        .agg(
-            n_rows.alias("_in_block"),
-            (F.sum(n_rows).over(blocks.orderBy(BLOCK)) - n_rows).alias("_before"),
-            F.sum(n_rows).over(blocks).alias("_size"),
-        )
+    block, rows, n_rows = [*series.keys, BLOCK], series.crowded().rows, F.count("*")
+    if series.copies_by:
+        rows, n_rows = count_in_parts(rows, block, series.copies_by), F.sum("count")
+    blocks = Window.partitionBy(*series.keys)
+    return rows.groupBy(*block).agg(
+        n_rows.alias("_in_block"),
+        (F.sum(n_rows).over(blocks.orderBy(BLOCK)) - n_rows).alias("_before"),
+        F.sum(n_rows).over(blocks).alias("_size"),
     )
 
 

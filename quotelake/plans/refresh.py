@@ -66,12 +66,22 @@ def write_silver(
 
 
 def write_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, assets: Sequence[str] = STORED_ASSETS
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    assets: Sequence[str] = STORED_ASSETS,
+    by_day: bool = False,
 ) -> DataFrame:
-    """Replace gold from silver and return it as stored. SQL can then query the view `silver`."""
+    """Replace gold from silver and return it as stored. SQL can then query the view `silver`.
+
+    Storing it `by_day` costs a shuffle, and lets a question about some days skip all the others.
+    """
     silver = read_silver(spark, silver_path, assets)
     silver.createOrReplaceTempView(SILVER_VIEW)
-    return replace_table(build_gold(silver, assets), gold_path)
+    gold = build_gold(silver, assets)
+    if by_day:
+        return replace_table(group_for_writing(gold, "date_jour"), gold_path, "date_jour")
+    return replace_table(gold, gold_path)
 
 
 def refresh(responses: DataFrame, lake: Lake, retry_delay: timedelta = RETRY_DELAY) -> DataFrame:

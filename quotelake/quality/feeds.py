@@ -42,7 +42,8 @@ def lag_profile(ticks: DataFrame, late_after: timedelta = QUARTER_HOUR) -> DataF
     )
     group = ["source", "received_date"]
     ranks = {"p50_lag": percentile_rank(50), "p99_lag": percentile_rank(99)}
-    percentiles = values_at_ranks(lagged, group, "lag", "tick_id", ranks)
+    by_lag = ordered_series(lagged, group, ["lag", "tick_id"], once_per="tick_id")
+    percentiles = values_at_ranks(by_lag, ranks)
 
     # Ticks that arrive together are taken in time order, so none of them overtakes another.
     as_received = ordered_series(lagged, _FEED, ["received_at", *TICK_ORDER], once_per="tick_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.envelopes import single_line
 from quotelake.layers.bronze import open_envelopes
 from quotelake.sources.folders import Folder
+from quotelake.sources.inbox import batch_limit
 
 _LINE = "raw_text string"
 _JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
@@ -69,10 +70,10 @@ def read_objects(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The envelopes of the bronze folder as a stream, each file once."""
-    lines = spark.readStream.options(**_JSON_FILES).text(path).toDF("raw_text")
-    return open_envelopes(lines)
+def stream_bronze(spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
+    """The bronze folder's envelopes as a stream: each file once, up to `batch_files` a batch."""
+    reader = spark.readStream.options(**_JSON_FILES, **batch_limit(batch_files))
+    return open_envelopes(reader.text(path).toDF("raw_text"))
 
 
 def _publish(bronze: Folder, prefix: str = "", depth: int = 0) -> None:

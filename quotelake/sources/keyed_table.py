@@ -114,8 +114,10 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the newest version nor a retry of it reads; they may be expired."""
-        needed = {*self._live_writes(), *self._live_writes(before=self._next_version() - 1)}
-        return [f"{self.path}/{write.name}" for write in self._writes() if write not in needed]
+        newest = self._next_version() - 1
+        needed = self._live_writes(before=newest)
+        older = [write for write in self._writes() if write.version < newest]
+        return [f"{self.path}/{write.name}" for write in older if write not in needed]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if IS_DELETED not in rows.columns:

@@ -24,9 +24,9 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` with `rows`, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

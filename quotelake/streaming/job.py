@@ -40,13 +40,9 @@ def appending_to(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def store_batch(table: KeyedTable, rows: DataFrame, version: int) -> None:
-    """Upsert a batch's `rows`, unless an earlier attempt at the batch has done so."""
-    if table.has_version(version):
-        # Spark saves a batch's state only if its rows are computed.
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.upsert(rows, version)
+def drain(batch: DataFrame) -> None:
+    """Compute a batch that an earlier attempt has stored; otherwise Spark won't save its state."""
+    batch.write.format("noop").mode("append").save()
 
 
 class StreamJob(ABC):
@@ -112,9 +108,11 @@ class UpsertJob(StreamJob):
         return stream.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
+        if self.table.has_version(version):
+            drain(batch)
+            return
         with scratch_scope():
-            is_repeat = self.table.has_version(version)
-            store_batch(self.table, batch if is_repeat else self.changes(batch, version), version)
+            self.table.upsert(self.changes(batch, version), version)
 
 
 def _check_nothing_dropped(query: StreamingQuery) -> None:

@@ -11,7 +11,7 @@ from quotelake.operators.intervals import Span
 from quotelake.operators.ranking import first_per_key
 from quotelake.sources.by_day import days_of
 from quotelake.sources.keyed_table import KeyedTable
-from quotelake.streaming.job import MAX_DISORDER, UpsertJob, appending_to, duration, store_batch
+from quotelake.streaming.job import MAX_DISORDER, UpsertJob, appending_to, drain, duration
 
 # How far a tick's arrival may lie from its own time, either way, for it to enter a snapshot.
 MAX_LAG = HOUR
@@ -89,7 +89,9 @@ class SnapshotSampling(UpsertJob):
         }
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        store_batch(self.parts, batch, version)
+        if self.parts.has_version(version):
+            drain(batch)
+        self.parts.upsert(batch, version)
         changed = self.parts.read_change(version)
         since = F.timestamp_micros(F.lit(Span.of(changed, "slot_start").first))
         earlier = self.parts.read(before=version, where=F.col("slot_start") >= since)

@@ -46,7 +46,8 @@ def test_the_stages_run_one_by_one_or_together_for_any_assets(spark, tmp_path, r
         run("audit --lake ~ --assets other")
 
     run("silver --bronze ~/bronze --silver ~/silver --assets other")
-    run("gold --silver ~/silver --gold ~/gold --assets other")
+    run("gold --silver ~/silver --gold ~/gold --assets other --by-day")
+    assert len(list(tmp_path.glob("gold/date_jour=*"))) == 2
     run("audit --lake ~ --assets other")
     run("stats --lake ~ --output ~/stats")
     assert_rows(stored("stats", "layer", "n_rows"), [("bronze", 2), ("silver", 2), ("gold", 2)])
@@ -85,8 +86,9 @@ def test_tick_tables_are_maintained(spark, tmp_path, tick_files, run, stored):
     assert_rows(stored("changed", "old_close", "new_close"), [(2.0, 1.0)])
 
 
-def test_streams_catch_up_and_copy_their_table(tick_files, run, stored):
-    run("stream moves --ticks ~/ticks --folder ~/a --copy ~/moves")
+def test_streams_catch_up_and_copy_their_table(tmp_path, tick_files, run, stored):
+    run("stream moves --ticks ~/ticks --folder ~/a --batch-files 1 --copy ~/moves")
+    assert len(list(tmp_path.glob("a/table/*"))) == len(list(tmp_path.glob("ticks/*.parquet")))
     assert_rows(stored("moves", "range_pct"), [(100.0,)] * 2)
     run("stream-revised impact --ticks ~/ticks --revisions ~/revisions --folder ~/b --copy ~/late")
     assert_rows(stored("late", "tick_id", "delay_seconds"), [(2, 1800.0)])

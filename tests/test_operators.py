@@ -133,7 +133,8 @@ def test_quantiles_are_exact(events):
         values = sorted(value for *_, value in own)
         expected.append((key, *[values[ceil(len(values) * p / 100) - 1] for p in percents]))
     ranks = {f"p{percent}": percentile_rank(percent) for percent in percents}
-    assert_rows(values_at_ranks(events, ["key"], "value", "id", ranks), expected)
+    by_value = ordered_series(events, ["key"], ["value", "id"], once_per="id")
+    assert_rows(values_at_ranks(by_value, ranks), expected)
 
 
 def test_parts_count_each_id_once(events):

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelake.definitions import sql_definition
-from quotelake.sources.archive import TABLE_SCHEMAS, table_path
+from quotelake.sources.archive import table_path
 from quotelake.sources.bronze import stream_bronze
+from quotelake.sources.inbox import stream_inbox
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.streaming.alerts import PriceAlerts
 from quotelake.streaming.indicators import LiveIndicators, SharpMoves
@@ -50,7 +51,7 @@ class Inbox:
     def __init__(self, spark, parent, name):
         self.folder = parent / name
         self.folder.mkdir()
-        self.stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(str(self.folder))
+        self.stream = stream_inbox(spark, str(self.folder), name)
 
     def deliver(self, rows):
         pq.write_table(rows, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
