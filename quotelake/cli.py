@@ -234,7 +234,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _store(spark: SparkSession, options: Namespace) -> None:
-    """Store ticks by day, each once."""
+    """Add ticks to a table stored by day, each once."""
     retention.store_ticks_by_day(spark.read.parquet(options.ticks), options.table)
 
 
@@ -244,10 +244,9 @@ def _thin(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Apply revisions to the quote table, which is filled from the ticks if it is new."""
+    """Add new ticks to the quote table, and apply revisions to it."""
     table = restatement.quote_table(spark, options.table)
-    if not table.has_version(0):
-        restatement.store_quotes(spark.read.parquet(options.ticks), table)
+    restatement.store_quotes(spark.read.parquet(options.ticks), table)
     restatement.merge_revisions(spark.read.parquet(options.revisions), table)
 
 

@@ -1,6 +1,6 @@
 """Applying providers' revisions to the stored quote table and to the daily figures built on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import snapshot_date
@@ -29,9 +29,14 @@ def quote_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def store_quotes(ticks: DataFrame, table: KeyedTable) -> None:
-    """Start a `quote_table` afresh with one unrevised row per tick."""
+    """Add to a `quote_table`, unrevised, each tick that it neither holds nor has seen withdrawn."""
     unrevised = dict.fromkeys(REVISION_ORDER, F.lit(None))
-    table.replace(ticks.select("tick_id", *QUOTE_VALUES).distinct().withColumns(unrevised))
+    quotes = ticks.select("tick_id", *QUOTE_VALUES).distinct().withColumns(unrevised)
+    if table.has_version(0):
+        known = table.read_with_deleted(where=_in_id_range(ticks))
+        table.upsert(quotes.join(known, "tick_id", "left_anti"))
+    else:
+        table.replace(quotes)
 
 
 def merge_revisions(revisions: DataFrame, table: KeyedTable) -> None:
@@ -48,9 +53,8 @@ def newer_states(revisions: DataFrame, table: KeyedTable, before: int | None = N
 
     A tick may be passed as a revision without time and id, which every real revision beats.
     """
-    # Ids grow roughly with time, so their range lets the scan skip most of a long history.
-    concerned = F.col("tick_id").between(*revisions.agg(F.min("tick_id"), F.max("tick_id")).first())
-    applied = table.read_with_deleted(before, where=concerned & F.col("revision_id").isNotNull())
+    is_revised = F.col("revision_id").isNotNull()
+    applied = table.read_with_deleted(before, where=_in_id_range(revisions) & is_revised)
     rank = F.struct(*REVISION_ORDER)
     return (
         winning_revisions(revisions)
@@ -100,3 +104,8 @@ def restate(ticks: DataFrame, revisions: DataFrame, table: KeyedTable) -> DataFr
     updates = changed.withColumnsRenamed(dict(zip(new_figures, _FIGURES)))
     table.upsert(updates.withColumn(IS_DELETED, F.col("count") == 0))
     return changed
+
+
+def _in_id_range(rows: DataFrame) -> Column:
+    """Ids grow roughly with time, so their range lets a scan skip most of a long history."""
+    return F.col("tick_id").between(*rows.agg(F.min("tick_id"), F.max("tick_id")).first())

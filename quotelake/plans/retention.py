@@ -9,7 +9,8 @@ from quotelake.functions.times import HOUR, period_number, snapshot_date
 from quotelake.layers.ticks import TICK_ORDER, is_usable
 from quotelake.operators.ranking import last_per_key
 from quotelake.sources.archive import TABLE_SCHEMAS
-from quotelake.sources.by_day import days_of, replace_days, write_days
+from quotelake.sources.by_day import days_of, group_for_writing, replace_days
+from quotelake.sources.folders import Folder
 from quotelake.sources.scratch import materialize
 
 FULL_DAYS = 30
@@ -18,8 +19,14 @@ _DAY = "date_jour"
 
 
 def store_ticks_by_day(ticks: DataFrame, path: str) -> None:
-    """Write each tick once, into the folder of its UTC day; untimed ticks get one of their own."""
-    write_days(ticks.distinct().withColumn(_DAY, snapshot_date("exact_time")), path, _DAY)
+    """Add each tick that the table lacks to the folder of its UTC day, or to that of no day."""
+    spark, day = ticks.sparkSession, F.col(_DAY)
+    dated = ticks.withColumn(_DAY, snapshot_date("exact_time"))
+    new = dated.distinct()
+    if Folder(spark, path).glob(f"{_DAY}=*"):
+        stored = read_ticks_by_day(spark, path).where(day.isin(days_of(dated, day)) | day.isNull())
+        new = new.join(stored, "tick_id", "left_anti")
+    group_for_writing(new, _DAY).write.parquet(path, mode="append", partitionBy=_DAY)
 
 
 def read_ticks_by_day(spark: SparkSession, path: str) -> DataFrame:

@@ -76,10 +76,11 @@ class KeyedTable:
     ) -> DataFrame:
         """Like `read`, but deleted rows are included and flagged `is_deleted`."""
         writes = self._live_writes(before)
+        later = [write for write in writes if not write.is_base]
         base = self._scan([write for write in writes if write.is_base], days, where)
-        changes = self._scan([write for write in writes if not write.is_base], days, where)
-        unchanged = base.join(changes, list(self.key), "left_anti")
-        rows = unchanged.unionByName(last_per_key(changes, self.key, [_VERSION]))
+        changes = self._scan(later, days, where)
+        newest = last_per_key(changes, self.key, [_VERSION]) if len(later) > 1 else changes
+        rows = base.join(changes, list(self.key), "left_anti").unionByName(newest)
         return rows.select(*base.columns).drop(_VERSION)
 
     def read_change(self, version: int) -> DataFrame:

@@ -210,6 +210,15 @@ def test_revisions_may_be_merged_in_any_order_and_repeatedly(spark, tmp_path):
     assert_rows(found, [(2, None, 9), (3, 1.0, None), (4, 5.0, 4)])
 
 
+def test_ticks_that_come_after_their_revisions_do_not_undo_them(spark, tmp_path):
+    quotes = restatement.quote_table(spark, str(tmp_path))
+    early = [revision(1, 1, "2024-01-02"), revision(2, 2, "2024-01-02", "2024-01-01", 5.0)]
+    restatement.merge_revisions(revisions_table(spark, early), quotes)
+    ticks = [tick(tick_id, "2024-01-01", 1.0) for tick_id in (1, 2, 3)]
+    restatement.store_quotes(ticks_table(spark, ticks), quotes)
+    assert_rows(quotes.read().select("tick_id", "price"), [(2, 5.0), (3, 1.0)])
+
+
 def test_restating_a_moved_tick_empties_one_day_and_fills_another(spark, tmp_path):
     ticks = ticks_table(spark, [tick(1, "2024-01-01", 1.0), tick(2, "2024-01-03", 3.0)])
     moved = revisions_table(spark, [revision(1, 1, "2024-01-05", "2024-01-02", 2.0)])
@@ -222,6 +231,15 @@ def test_restating_a_moved_tick_empties_one_day_and_fills_another(spark, tmp_pat
     assert restatement.restate(ticks, moved, prices).isEmpty()
 
 
+def test_a_late_tick_is_added_to_its_stored_day(spark, tmp_path):
+    first, second, late = (tick(tick_id, "2024-01-01", 1.0) for tick_id in (1, 2, 3))
+    untimed = tick(4, None, 1.0, received="2024-01-01")
+    for delivery in ([first, second, untimed], [second, late, late, untimed]):
+        retention.store_ticks_by_day(ticks_table(spark, delivery), str(tmp_path))
+    stored = retention.read_ticks_by_day(spark, str(tmp_path))
+    assert_rows(stored.select("tick_id"), [(1,), (2,), (3,), (4,)])
+
+
 def test_thinning_leaves_recent_and_thinned_days_alone(spark, tmp_path):
     path, recent_day = str(tmp_path), tmp_path / "date_jour=2024-01-03"
     rows = [
