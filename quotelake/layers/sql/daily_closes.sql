@@ -2,7 +2,8 @@
 WITH closes AS (
     SELECT asset, date_jour, price AS close_price, vol
     FROM {{usable_ticks}}
-    QUALIFY row_number() OVER (PARTITION BY asset, date_jour ORDER BY exact_time DESC, tick_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY asset, date_jour ORDER BY exact_time DESC, tick_id DESC) = 1
 )
 SELECT today.*,
        yesterday.close_price AS previous_close,

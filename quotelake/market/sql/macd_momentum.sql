@@ -1,5 +1,6 @@
 WITH RECURSIVE closes AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date_jour) AS step FROM {{daily_closes}}
+    SELECT *, row_number() OVER (PARTITION BY asset ORDER BY date_jour) AS step
+    FROM {{daily_closes}}
 ), averages(asset, date_jour, step, ema_12, ema_26, macd_signal) AS (
     SELECT asset, date_jour, step, close_price, close_price, 0::DOUBLE FROM closes WHERE step = 1
     UNION ALL

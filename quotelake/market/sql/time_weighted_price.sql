@@ -10,7 +10,8 @@ WITH stretches AS (
     UNION ALL
     SELECT asset, date_jour + 1, price, date_diff('microsecond', midnight, ends_at) FROM stretches
 )
-SELECT asset, date_jour, sum(stood) / 1e6 AS covered_seconds, sum(price * stood) / sum(stood) AS twap
+SELECT asset, date_jour, sum(stood) / 1e6 AS covered_seconds,
+       sum(price * stood) / sum(stood) AS twap
 FROM parts
 WHERE stood > 0
 GROUP BY asset, date_jour

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import DAY, micros, period_number, period_start
@@ -21,6 +21,10 @@ class Span(NamedTuple):
         first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
         return cls(first or 0, last or 0)
 
+    def start(self) -> Column:
+        """The first instant as a timestamp."""
+        return F.timestamp_micros(F.lit(self.first))
+
     def widened(self, reach: timedelta) -> Self:
         """The span with `reach` added at either end."""
         return self._replace(first=self.first - micros(reach), last=self.last + micros(reach))

@@ -5,7 +5,8 @@ WITH landings AS (
     FROM {{parsed_objects}}
     WHERE is_envelope AND exact_time IS NOT NULL
 ), by_day AS (
-    SELECT *, unnest(generate_series(stored_at::DATE, next_stored_at::DATE, INTERVAL 1 DAY)) AS midnight
+    SELECT *,
+           unnest(generate_series(stored_at::DATE, next_stored_at::DATE, INTERVAL 1 DAY)) AS midnight
     FROM landings
 ), parts AS (
     SELECT midnight::DATE AS date_jour,

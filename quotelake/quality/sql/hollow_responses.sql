@@ -1,6 +1,7 @@
 WITH answers AS (
     SELECT DISTINCT *,
-           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS raw_payload
+           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{')
+                THEN body END AS raw_payload
     FROM poll_responses
     WHERE status_code = 200
 ), judged AS (

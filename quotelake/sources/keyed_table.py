@@ -45,7 +45,7 @@ class KeyedTable:
     """A table with at most one row per `key`, for one writer at a time.
 
     Key columns must not be null. `day_of` may name a timestamp that never changes for a key; rows
-    are then stored by its UTC day, and a reader can ask for single days.
+    are then stored by its UTC day, and `read_versions` can ask for single days.
     """
 
     spark: SparkSession
@@ -54,39 +54,37 @@ class KeyedTable:
     key: Sequence[str]
     day_of: str | None = None
 
-    def read(
-        self,
-        before: int | None = None,
-        days: Collection[date] | None = None,
-        where: Column | None = None,
-    ) -> DataFrame:
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table's rows, now or as they were `before` a version.
 
         `where` is applied in the scan, to a row's old versions too. It must be a condition that,
         once true for a key, stays true.
         """
-        rows = self.read_with_deleted(before, days, where)
+        rows = self.read_with_deleted(before, where)
         return rows.where(~F.col(IS_DELETED)).drop(IS_DELETED)
 
     def read_with_deleted(
-        self,
-        before: int | None = None,
-        days: Collection[date] | None = None,
-        where: Column | None = None,
+        self, before: int | None = None, where: Column | None = None
     ) -> DataFrame:
         """Like `read`, but deleted rows are included and flagged `is_deleted`."""
         writes = self._live_writes(before)
         later = [write for write in writes if not write.is_base]
-        base = self._scan([write for write in writes if write.is_base], days, where)
-        changes = self._scan(later, days, where)
+        base = self._scan([write for write in writes if write.is_base], where)
+        changes = self._scan(later, where)
         newest = last_per_key(changes, self.key, [_VERSION]) if len(later) > 1 else changes
         rows = base.join(changes, list(self.key), "left_anti").unionByName(newest)
         return rows.select(*base.columns).drop(_VERSION)
 
+    def read_versions(self, days: Collection[date], before: int | None = None) -> DataFrame:
+        """A plain scan of some days' files, in which a row may lie beside its older versions."""
+        folders = [Folder(self.spark, self._path_of(write)) for write in self._live_writes(before)]
+        paths = [path for folder in folders for path in folder.partitions(_DAY, days)]
+        return read_folders(self.spark, paths, self._schema).drop(_VERSION, IS_DELETED)
+
     def read_change(self, version: int) -> DataFrame:
         """The rows that one `upsert` stored, with their `is_deleted` flag."""
         writes = [each for each in self._writes() if each.version == version and not each.is_base]
-        return self._scan(writes, days=None, where=None).drop(_VERSION)
+        return self._scan(writes).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the table's whole content."""
@@ -118,7 +116,7 @@ class KeyedTable:
         newest = self._next_version() - 1
         needed = self._live_writes(before=newest)
         older = [write for write in self._writes() if write.version < newest]
-        return [f"{self.path}/{write.name}" for write in older if write not in needed]
+        return [self._path_of(write) for write in older if write not in needed]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if IS_DELETED not in rows.columns:
@@ -131,14 +129,11 @@ class KeyedTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid4().hex}")
 
-    def _scan(
-        self, writes: list[_Write], days: Collection[date] | None, where: Column | None
-    ) -> DataFrame:
-        paths = [f"{self.path}/{write.name}" for write in writes]
-        if days is not None:
-            folders = [Folder(self.spark, path) for path in paths]
-            paths = [path for folder in folders for path in folder.partitions(_DAY, days)]
-        rows = read_folders(self.spark, paths, self._schema)
+    def _path_of(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
+
+    def _scan(self, writes: list[_Write], where: Column | None = None) -> DataFrame:
+        rows = read_folders(self.spark, list(map(self._path_of, writes)), self._schema)
         return rows if where is None else rows.where(where)
 
     @cached_property

@@ -53,8 +53,8 @@ class PriceAlerts(UpsertJob):
         Ticks that arrived together can be split between batches, so which of them fired an alert
         is only settled once the stream has moved past their arrival time.
         """
-        batch_start = Span.of(batch, "fired_at").first
-        is_open = F.col("fired").isNull() | (F.unix_micros("fired.fired_at") >= batch_start)
+        batch_start = Span.of(batch, "fired_at").start()
+        is_open = F.col("fired").isNull() | (F.col("fired.fired_at") >= batch_start)
         fired = self.table.read(before=version).select(*self.key, F.struct(*_FIRING).alias("fired"))
         entries = self.spark.read.schema(_ENTRY_COLUMNS).parquet(self.entries_path)
         return materialize(

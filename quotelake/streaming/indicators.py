@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.dashboard.indicators import asset_indicators
 from quotelake.functions.measures import pct_change
-from quotelake.functions.times import HOUR, QUARTER_HOUR, shift, snapshot_date
+from quotelake.functions.times import HOUR, QUARTER_HOUR
 from quotelake.layers.ticks import usable_ticks
-from quotelake.sources.by_day import days_of
 from quotelake.streaming.job import UpsertJob, duration
+from quotelake.streaming.lookups import stored_rivals
 
 
 class LiveIndicators(UpsertJob):
@@ -40,23 +40,26 @@ class SharpMoves(UpsertJob):
         "asset string, window_start timestamp, low_price double, high_price double, "
         "range_pct double"
     )
-    key = ("asset", "window_start")
+    key = ("window_start", "asset")
     day_of = "window_start"
 
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"windows": self.upserting(usable_ticks(ticks))}
+        return {"windows": self.upserting(usable_ticks(ticks, "received_at"))}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         window = F.window("exact_time", duration(HOUR), duration(QUARTER_HOUR))
-        seen = batch.groupBy("asset", window["start"].alias("window_start")).agg(
-            F.min("price").alias("low"), F.max("price").alias("high")
-        )
-        reach = F.array(snapshot_date(shift("exact_time", -HOUR)), snapshot_date("exact_time"))
-        stored = self.table.read(before=version, days=days_of(batch, F.explode(reach)))
-
+        prices = batch.withColumn("window_start", window["start"])
+        stored = stored_rivals(self.table, prices, version)
         low, high = F.least("low", "low_price"), F.greatest("high", "high_price")
         return (
-            seen.join(stored, list(self.key), "left")
+            prices.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(
+                F.min("price").alias("low"),
+                F.max("price").alias("high"),
+                F.min("low_price").alias("low_price"),
+                F.max("high_price").alias("high_price"),
+            )
             .where(~(low.eqNullSafe(F.col("low_price")) & high.eqNullSafe(F.col("high_price"))))
             .withColumns({"low_price": low, "high_price": high, "range_pct": pct_change(low, high)})
         )

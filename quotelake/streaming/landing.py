@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotelake.functions.times import HOUR, QUARTER_HOUR, micros, micros_between, snapshot_date
+from quotelake.functions.times import HOUR, QUARTER_HOUR, micros, micros_between
 from quotelake.layers.ticks import TICK_ORDER, is_timed
 from quotelake.operators.counting import count_in_parts
 from quotelake.operators.intervals import Span
 from quotelake.operators.ranking import first_per_key
-from quotelake.sources.by_day import days_of
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.streaming.job import MAX_DISORDER, UpsertJob, appending_to, drain, duration
+from quotelake.streaming.lookups import stored_rivals
 
 # How far a tick's arrival may lie from its own time, either way, for it to enter a snapshot.
 MAX_LAG = HOUR
@@ -31,7 +31,7 @@ class QuoteLanding(UpsertJob):
         "asset string, source string, exact_time timestamp, tick_id bigint, received_at timestamp, "
         "price double, vol double"
     )
-    key = ("asset", "source", "exact_time")
+    key = ("exact_time", "asset", "source")
     day_of = "exact_time"
 
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
@@ -41,13 +41,9 @@ class QuoteLanding(UpsertJob):
         }
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        arrival = F.struct(*_ARRIVAL_ORDER)
-        stored = self.table.read(before=version, days=days_of(batch, snapshot_date("exact_time")))
-        return (
-            first_per_key(batch, self.key, _ARRIVAL_ORDER)
-            .join(stored.select(*self.key, arrival.alias("known_since")), list(self.key), "left")
-            .where(F.col("known_since").isNull() | (arrival < F.col("known_since")))
-        )
+        stored = stored_rivals(self.table, batch, version).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(batch.withColumn("is_new", F.lit(True)))
+        return first_per_key(both, self.key, [*_ARRIVAL_ORDER, "is_new"]).where("is_new")
 
 
 class SnapshotSampling(UpsertJob):
@@ -65,12 +61,12 @@ class SnapshotSampling(UpsertJob):
         "asset string, slot_start timestamp, exact_time timestamp, price double, vol double, "
         "n_ticks bigint"
     )
-    key = ("asset", "slot_start")
+    key = ("slot_start", "asset")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         part_columns = f"{self.columns}, tick_id bigint, id_range bigint"
-        self.parts = KeyedTable(spark, f"{folder}/parts", part_columns, ["id_range", *self.key])
+        self.parts = KeyedTable(spark, f"{folder}/parts", part_columns, [*self.key, "id_range"])
 
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
         lag = F.abs(micros_between("exact_time", "received_at"))
@@ -93,13 +89,13 @@ class SnapshotSampling(UpsertJob):
             drain(batch)
         self.parts.upsert(batch, version)
         changed = self.parts.read_change(version)
-        since = F.timestamp_micros(F.lit(Span.of(changed, "slot_start").first))
+        since = Span.of(changed, "slot_start").start()
         earlier = self.parts.read(before=version, where=F.col("slot_start") >= since)
         related = earlier.join(changed, list(self.key), "left_semi")
         return (
             related.join(changed, list(self.parts.key), "left_anti")
             .unionByName(changed, allowMissingColumns=True)
-            .groupBy("slot_start", "asset")
+            .groupBy(*self.key)
             .agg(F.max(F.struct(*_QUOTE)).alias("last"), F.sum("n_ticks").alias("n_ticks"))
             .select(*self.key, "last.*", "n_ticks")
         )

@@ -32,7 +32,7 @@ class FeedSessions(UpsertJob):
         "asset string, source string, session_start timestamp, session_end timestamp, "
         "n_ticks bigint"
     )
-    key = (*_FEED, "session_start")
+    key = ("session_start", *_FEED)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -45,9 +45,8 @@ class FeedSessions(UpsertJob):
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         fragments = materialize(_fragments(self.log.undelivered(batch, "tick_id", version)))
         self.log.append(batch, version)
-        horizon = Span.of(fragments, "session_start").widened(MAX_PAUSE).first
-        in_reach = F.col("session_end") >= F.timestamp_micros(F.lit(horizon))
-        stored = self.table.read(before=version, where=in_reach)
+        horizon = Span.of(fragments, "session_start").widened(MAX_PAUSE).start()
+        stored = self.table.read(before=version, where=F.col("session_end") >= horizon)
         return _merge(
             fragments.withColumn("is_new", F.lit(True)).unionByName(
                 stored.withColumn("is_new", F.lit(False))

@@ -98,7 +98,7 @@ def test_many_changes_are_folded_into_a_base_that_is_read_without_a_shuffle(word
 def test_a_table_stored_by_day_reads_only_the_days_asked_for(spark, tmp_path):
     times = KeyedTable(spark, str(tmp_path), "time timestamp", ["time"], day_of="time")
     times.upsert(table(spark, times.columns, [(at("2024-01-01 23:59"),), (at("2024-01-02"),)]))
-    second_day = times.read(days={date(2024, 1, 2), date(2024, 1, 9)})
+    second_day = times.read_versions(days={date(2024, 1, 2), date(2024, 1, 9)})
     assert_rows(second_day, [(at("2024-01-02"),)])
     assert len(second_day.inputFiles()) == 1
 
