@@ -251,7 +251,7 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def _restate(spark: SparkSession, options: Namespace) -> None:
-    """Update the daily price table after revisions, and report the figures that changed."""
+    """Update the daily price table from all ticks and revisions, and report what changed."""
     ticks, revisions = spark.read.parquet(options.ticks), spark.read.parquet(options.revisions)
     table = restatement.daily_price_table(spark, options.table)
     if not table.has_version(0):

@@ -15,7 +15,7 @@ from quotelake.sources.scratch import materialize, scratch_folder
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to computed `facts` that have one row per key; `how` is inner or a left join.
+    """Join `rows` to computed `facts` with one row per key: inner, left, left_semi or left_anti.
 
     The facts are stored and measured. They are broadcast if they are small, and otherwise joined
     with the crowded keys salted. Adaptive execution would not do that for us: it leaves a skewed

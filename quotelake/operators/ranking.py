@@ -1,4 +1,7 @@
-"""First, last and top rows per key. Each is cut down on the map side, before the shuffle."""
+"""First, last and top rows per key. Each is cut down on the map side, before the shuffle.
+
+Spark sorts by the keys to do that, which is quickest if the one with most values comes first.
+"""
 
 from collections.abc import Callable, Sequence
 

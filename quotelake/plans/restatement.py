@@ -89,7 +89,8 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
 def restate(ticks: DataFrame, revisions: DataFrame, table: KeyedTable) -> DataFrame:
     """Bring a `daily_price_table` in line with the revised quotes, writing only what differs.
 
-    The result lists those asset-days with their old and new figures, for whoever has used the old.
+    `ticks` and `revisions` are all there have been. The result lists the asset-days that changed
+    with their old and new figures, for whoever has used the old.
     """
     revised = daily_prices(revised_quotes(ticks, winning_revisions(revisions)))
     old = table.read().withColumnsRenamed({name: f"old_{name}" for name in _FIGURES})

@@ -71,7 +71,11 @@ def _fragments(ticks: DataFrame) -> DataFrame:
 
 
 def _merge(pieces: DataFrame) -> DataFrame:
-    """The sessions that got a new piece, and a deletion for each stored one that they absorbed."""
+    """The sessions that got a new piece, and a deletion for each stored one that they absorbed.
+
+    A feed has at most one new piece and one stored session per `MAX_PAUSE`, so the calendar bounds
+    these windows however dense the feed is.
+    """
     order = ["session_start", "is_new"]
     feed = Window.partitionBy(*_FEED).orderBy(*order)
     quoted_until = F.max("session_end").over(feed.rowsBetween(Window.unboundedPreceding, -1))
