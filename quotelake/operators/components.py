@@ -1,35 +1,37 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with its diameter, and
-the number of edges never grows.
+the number of edges never grows. The centre of a huge star is a crowded key, which `attach` salts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.sources.scratch import materialize
+from quotelake.operators.joins import attach
+from quotelake.sources.scratch import WorkingTable, materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with the least node of its component as `root`; roots have no row."""
     downward = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "target")
-    edges = materialize(downward.where(F.col("node") != F.col("target")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("target", "root")
+    edges = WorkingTable(downward.where(F.col("node") != F.col("target")))
+    edges.advance(DataFrame.distinct)
+    while not _are_stars(edges.rows):
+        edges.advance(lambda rows: _small_star(materialize(_large_star(rows))))
+    return edges.rows.withColumnRenamed("target", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on to the least node that its target points to, if there is one."""
     onward = _least_targets(edges).withColumnRenamed("node", "target")
-    moved = edges.join(onward, "target", "left")
+    moved = attach(edges, onward, ["target"], "left")
     return moved.select("node", F.coalesce("least", "target").alias("target"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all its other targets, to its least target."""
     node = F.when(F.col("target") == F.col("least"), F.col("node")).otherwise(F.col("target"))
-    gathered = edges.join(_least_targets(edges), "node")
+    gathered = attach(edges, _least_targets(edges), ["node"])
     return gathered.select(node.alias("node"), F.col("least").alias("target")).distinct()
 
 

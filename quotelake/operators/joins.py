@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import shift
 from quotelake.operators.blocks import Series, ordered_series
 from quotelake.operators.running import highest, with_running
-from quotelake.session import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
+from quotelake.session import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS, broadcast_limit
 from quotelake.sources.folders import Folder
 from quotelake.sources.scratch import materialize, scratch_folder
 
+# Crowded keys are found from a sample that has this many rows of the smallest key worth splitting.
+_DRAWS_PER_BLOCK = 256
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to computed `facts` with one row per key: inner, left, left_semi or left_anti.
@@ -24,7 +27,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     spark = rows.sparkSession
     path = scratch_folder(spark, "facts")
     facts = materialize(facts, path)
-    if Folder(spark, path).size() <= MAX_BROADCAST_BYTES.get(spark):
+    if Folder(spark, path).size() <= broadcast_limit(spark):
         return rows.join(F.broadcast(facts), list(keys), how)
     return _salted_join(rows, facts, list(keys), how)
 
@@ -57,14 +60,18 @@ def with_latest_quote(series: Series, offer: Column, tolerance: timedelta) -> Da
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each key that would fill over a quarter of a shuffle partition across several."""
-    n_shares = 4 * SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
+    """Spread each key that would fill over a quarter of a shuffle partition across several.
+
+    A sample shows which keys those are. It decides the balance, never a result.
+    """
+    spark = rows.sparkSession
+    n_shares = 4 * SHUFFLE_PARTITIONS.get(spark)
+    rate = min(_DRAWS_PER_BLOCK / MIN_BLOCK_ROWS.get(spark), 1.0)
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
     n_salts = F.ceil(F.col("count") * n_shares / sizes.agg(F.sum("count")).scalar())
     # Fewer than `n_shares` keys can hold more than one share each, which bounds this broadcast.
-    crowded = F.broadcast(
-        materialize(sizes.select(*keys, n_salts.alias("_n_salts")).where("_n_salts > 1"))
-    )
+    crowded = sizes.where("count > 1").select(*keys, n_salts.alias("_n_salts"))
+    crowded = F.broadcast(materialize(crowded.where("_n_salts > 1").repartition(1)))
     salts = F.coalesce("_n_salts", F.lit(1))
     # The partition id sets apart even rows that are copies of each other.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)

@@ -20,7 +20,8 @@ class Setting(NamedTuple):
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # Crowded keys are cut into blocks of, on average, at least this many rows.
 MIN_BLOCK_ROWS = Setting("spark.quotelake.minBlockRows", 16_384)
-# A computed lookup table is broadcast only while its Parquet files are no larger than this.
+# A computed lookup table is broadcast only while its Parquet files are no larger than this, nor
+# than Spark's own threshold for broadcasts.
 MAX_BROADCAST_BYTES = Setting("spark.quotelake.maxBroadcastBytes", 10 * 1024 * 1024)
 
 SESSION_DEFAULTS = {
@@ -43,6 +44,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of Parquet that the library asks Spark to broadcast."""
+    spark_threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return min(MAX_BROADCAST_BYTES.get(spark), spark_threshold)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those `defaults` that the caller has not set."""

@@ -1,9 +1,12 @@
 """Working folders on shared storage, so that intermediate results outlive any executor."""
 
+import posixpath
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +52,25 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class WorkingTable:
+    """A table that step after step rewrites. Only its latest `rows` take up space."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._path: str | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Store `step(rows)`, then remove the rows stored before and the step's scratch folders."""
+        spark = self.rows.sparkSession
+        path = scratch_folder(spark, "working")
+        with scratch_scope():
+            self.rows = materialize(step(self.rows), path)
+        if self._path:
+            root, name = posixpath.split(self._path)
+            Folder(spark, root).remove_temporary(name)
+        self._path = path
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -56,5 +78,11 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
-    return context.getCheckpointDir()
+    return _local_root(spark)
+
+
+@cache
+def _local_root(spark: SparkSession) -> str:
+    """In local mode one machine is the whole cluster, so its temporary folder is shared."""
+    temporary = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+    return temporary.create_temporary(f"quotelake-{uuid4().hex}")
