@@ -53,12 +53,14 @@ def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> Dat
     hashed = documents.select(document_key(), _hashed_lines().alias("lines"))
     lines = materialize(hashed.distinct())
     extensions = materialize(_extend(_matched_positions(lines, rule), rule))
-    runs = _merged_runs(_later_occurrences(extensions))
+    runs = materialize(_merged_runs(_later_occurrences(extensions)))
 
     rows = documents.select(document_key(), F.struct("*").alias("document"))
     text = F.col("document.text")
     shortened = F.when(F.isnull("runs"), text).otherwise(_without_runs(text, F.col("runs")))
-    return attach(rows, runs, ["document_key"], "left").select(
+    # The runs grow with the corpus, so they are never broadcast. A hash join spares sorting the
+    # texts, and as both sides are plain scans, Spark splits a partition that repeated rows crowd.
+    return rows.join(runs.hint("shuffle_hash"), "document_key", "left").select(
         F.col("document").withField("text", shortened).alias("document"),
         F.coalesce("runs", F.array().cast(_RUNS)).alias("deleted_runs"),
     )
