@@ -40,16 +40,21 @@ def document_key() -> Column:
     ).alias("document_key")
 
 
-def small_batches(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, about half a megabyte at a time. A text is never cut."""
+def slices_of(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
+    """Cut a column into stretches of about `batch_bytes`. A text is never cut."""
     first, n_bytes = 0, 0
     for end, length in enumerate(pc.binary_length(texts).to_pylist(), start=1):
         n_bytes += length
-        if n_bytes >= _BATCH_BYTES or end == len(texts):
-            yield texts[first:end].to_pylist()
+        if n_bytes >= batch_bytes or end == len(texts):
+            yield slice(first, end)
             first, n_bytes = end, 0
 
 
+def small_batches(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, about half a megabyte at a time."""
+    return (texts[some].to_pylist() for some in slices_of(texts, _BATCH_BYTES))
+
+
 def per_text(compute: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
     """A column derived from `text` by `compute`, which maps a list of texts to a value for each."""
     spark_type = DataType.fromDDL(result_type)

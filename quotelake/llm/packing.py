@@ -8,30 +8,35 @@ Only the windows that are left partly filled at the end are shuffled, to be merg
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain, count, islice
+from itertools import accumulate, count, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotelake.llm.documents import PerWorker, doc_id, utf8
-from quotelake.llm.tokenizing import ID_BYTES, build_encoder, pack_ids
+from quotelake.llm.documents import PerWorker, doc_id, slices_of, utf8
+from quotelake.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 from quotelake.sources.scratch import scratch_folder
 
 _SEQUENCE = (
     "sequence_id bigint, n_tokens bigint, token_ids binary, pieces array<struct<"
     "doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
-# A sequence's id is its partition, followed by this many bits for its number there.
+# A sequence's id is its partition, followed by this many bits for its number there. Merged
+# sequences are numbered likewise by their merge, in the upper half of the range.
 _NUMBER_BITS = 32
+_FIRST_MERGED = 2**31
 _PARTITIONS_PER_MERGE = 32
 _SEQUENCES_PER_BATCH = 256
+_TEXT_BYTES_PER_BATCH = 8 << 20
+# Spark reads thousands of rows at once, but no more than a row group, and these rows are large.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ class _Piece(NamedTuple):
     start: int
     length: int
     doc_tokens: int
-    ids: memoryview
+    ids: bytes | memoryview
 
     def cut(self, length: int) -> tuple["_Piece", "_Piece"]:
         head = self._replace(length=length, ids=self.ids[: length * ID_BYTES])
@@ -91,27 +96,23 @@ def pack_documents(
     """
     spark, schema = documents.sparkSession, StructType.fromDDL(_SEQUENCE)
     arrow_schema = to_arrow_schema(schema)
-    encoder = PerWorker(spark, build_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = PerWorker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-        encode, end = encoder.get(), pack_ids([packing.end_id])
-        for batch in batches:
-            for number, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = memoryview(encode(text.as_py()) + end)
-                yield _Piece(number, 0, len(ids) // ID_BYTES, len(ids) // ID_BYTES, ids)
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _best_fit(tokenized(batches), packing, packing.open_windows)
-        ids = count(TaskContext.get().partitionId() << _NUMBER_BITS)
-        rows = (_as_row(number, window, packing) for number, window in zip(ids, windows))
+    def as_batches(windows: Iterator[_Window], first_id: int) -> Iterator[pa.RecordBatch]:
+        rows = (_as_row(*numbered, packing) for numbered in zip(count(first_id), windows))
         while some := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    def merge_leftovers(leftovers: pa.Table) -> pa.Table:
-        rows = leftovers.sort_by("sequence_id").to_pylist()
-        windows = _merged([_as_window(row) for row in rows], packing)
-        merged = [_as_row(rows[n]["sequence_id"], each, packing) for n, each in enumerate(windows)]
-        return pa.Table.from_pylist(merged, arrow_schema)
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _tokenized(batches, encoder.get(), packing.end_id)
+        windows = _best_fit(pieces, packing, packing.open_windows)
+        return as_batches(windows, TaskContext.get().partitionId() << _NUMBER_BITS)
+
+    def merge_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for merge_no, own in groupby(rows, lambda row: row.pop("merge_no")):
+            windows = _merged((_Piece(**row) for row in own), packing)
+            yield from as_batches(windows, (merge_no << _NUMBER_BITS) + _FIRST_MERGED)
 
     packed = (
         documents.select(doc_id(), utf8().alias("text"))
@@ -119,11 +120,40 @@ def pack_documents(
         .withColumn("is_filled", F.col("n_tokens") >= packing.min_tokens)
     )
     folder = scratch_folder(spark, "sequences")
-    packed.write.parquet(folder, mode="append", partitionBy="is_filled", compression="zstd")
+    writer = packed.write.partitionBy("is_filled").option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder, mode="append", compression="zstd")
     stored = spark.read.schema(packed.schema).parquet(folder)
+    filled, leftovers = stored.where("is_filled").drop("is_filled"), stored.where("NOT is_filled")
+    return filled.unionByName(_longest_pieces_first(leftovers).mapInArrow(merge_leftovers, schema))
+
+
+def piece_ids(piece: Column) -> Column:
+    """The part of a sequence's `token_ids` that one of its `pieces` holds."""
+    start, length = (ID_BYTES * piece[field].cast("int") for field in ("offset", "length"))
+    return F.col("token_ids").substr(start + 1, length)
+
+
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int
+) -> Iterator[_Piece]:
+    for batch in batches:
+        for some in slices_of(batch["text"], _TEXT_BYTES_PER_BATCH):
+            for number, encoded in zip(batch["doc_id"][some], encoder.encode(batch["text"][some])):
+                ids = memoryview(encoded.as_py() + pack_ids([end_id]))
+                yield _Piece(number.as_py(), 0, len(ids) // ID_BYTES, len(ids) // ID_BYTES, ids)
+            pa.default_memory_pool().release_unused()
+
+
+def _longest_pieces_first(leftovers: DataFrame) -> DataFrame:
+    """The pieces, dealt out so that one merge gets those of a bounded number of partitions."""
     merge_no = F.floor(F.shiftright("sequence_id", _NUMBER_BITS) / _PARTITIONS_PER_MERGE)
-    merged = stored.where("NOT is_filled").groupBy(merge_no).applyInArrow(merge_leftovers, schema)
-    return stored.where("is_filled").drop("is_filled").unionByName(merged)
+    pieces = F.transform("pieces", lambda piece: piece.withField("ids", piece_ids(piece)))
+    return (
+        leftovers.select(merge_no.alias("merge_no"), "sequence_id", F.inline(pieces))
+        .repartition("merge_no")
+        .sortWithinPartitions("merge_no", F.desc("length"), "sequence_id", "offset")
+        .select("merge_no", *_Piece._fields)
+    )
 
 
 def _best_fit(pieces: Iterable[_Piece], packing: Packing, max_open: int) -> Iterator[_Window]:
@@ -151,14 +181,10 @@ def _best_fit(pieces: Iterable[_Piece], packing: Packing, max_open: int) -> Iter
     yield from (window for _, window in open_windows)
 
 
-def _merged(leftovers: list[_Window], packing: Packing) -> Iterator[_Window]:
-    """Repack by best fit decreasing, then pour what is still not filled from one into the next.
-
-    All but the last window come out fuller than any leftover, so there are never more of them.
-    """
-    pieces = sorted(chain.from_iterable(leftovers), key=lambda piece: -piece.length)
+def _merged(pieces: Iterable[_Piece], packing: Packing) -> Iterator[_Window]:
+    """Repack by best fit, then pour the windows that are still not filled into each other."""
     unfilled = []
-    for window in _best_fit(pieces, packing, len(leftovers)):
+    for window in _best_fit(pieces, packing, _PARTITIONS_PER_MERGE * packing.open_windows):
         if sum(piece.length for piece in window) >= packing.min_tokens:
             yield window
         else:
@@ -178,11 +204,3 @@ def _as_row(sequence_id: int, window: _Window, packing: Packing) -> dict:
             for piece, offset in zip(window, offsets)
         ],
     }
-
-
-def _as_window(row: dict) -> _Window:
-    ids, window = memoryview(row["token_ids"]), []
-    for number, start, length, doc_tokens, offset in map(dict.values, row["pieces"]):
-        own_ids = ids[offset * ID_BYTES : (offset + length) * ID_BYTES]
-        window.append(_Piece(number, start, length, doc_tokens, own_ids))
-    return window

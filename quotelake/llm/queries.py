@@ -13,11 +13,10 @@ from quotelake.llm.decontamination import find_leaks
 from quotelake.llm.exact_dedup import find_exact_copies
 from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.line_dedup import delete_repeated_runs
-from quotelake.llm.packing import pack_documents
+from quotelake.llm.packing import pack_documents, piece_ids
 from quotelake.llm.pseudo_likelihood import score_documents, train_masked_model
 from quotelake.llm.quality import score_quality, train_quality_model
 from quotelake.llm.simhash_dedup import find_near_copies
-from quotelake.llm.tokenizing import ID_BYTES
 from quotelake.llm.warc_reader import read_warc
 from quotelake.llm.warc_writer import PAGE_ID_FIELD, write_warc
 from quotelake.operators.joins import attach
@@ -34,8 +33,7 @@ def packed_pieces(spark: SparkSession, archive: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, and its ids' CRC-32."""
 
     def with_checksum(piece: Column) -> Column:
-        start, length = (ID_BYTES * piece[field].cast("int") for field in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.col("token_ids").substr(start + 1, length)))
+        return piece.withField("ids_crc32", F.crc32(piece_ids(piece)))
 
     return (
         pack_documents(_documents(spark, archive), tokenizer_file())

@@ -1,18 +1,17 @@
 """Token ids from a Hugging Face `tokenizers` file, as little-endian unsigned 32-bit numbers."""
 
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-Encode = Callable[[bytes], bytes]
-
-# A worker's cache takes about 150 bytes a word, and starts afresh when it is full.
-_MAX_CACHED_WORDS = 1_000_000
-# Has every feature that `_WordCache` takes to be of no consequence.
-_PROBE = b" It's  NOT one,\ttwo.\r\nThree\x0bfour\x0c(5.6), Nor seven. \n"
+# The words that a worker meets first are mostly the frequent ones, so those stay in its cache.
+_MAX_CACHED_WORDS = 750_000
+_PROBE = b" It's  NOT one,\ttwo.\r\nThree\x0bfour\x0c(5.6), nor seven. \n"
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -20,43 +19,39 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def build_encoder(definition: str) -> Encode:
-    """The function from UTF-8 text to its ids, for a tokenizer's JSON. It adds no special token.
+class Encoder:
+    """Turns UTF-8 texts into ids by a tokenizer's JSON, without adding any special token.
 
-    A tokenizer that ignores case and white space and splits off punctuation gives a word the same
-    ids wherever it stands. It is then asked once for each word, which is several times quicker than
-    asking for each text. Any other tokenizer gets the whole texts.
+    A tokenizer that drops white space gives a word the same ids wherever it stands. It is then
+    asked once for each different word, which is several times quicker than asking for each text.
+    Any other tokenizer gets the whole texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._goes_by_word = self._ids_of(_PROBE) == b"".join(map(self._ids_of, _PROBE.split()))
+        self._words = self._word_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each text."""
+        if not self._goes_by_word:
+            return self._encode_each(texts)
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        # The cached words come first, so they keep their numbers and the new ones follow.
+        both = pa.chunked_array([self._words, words.values.view(pa.binary())])
+        numbered = both.dictionary_encode().chunks[-1]
+        new_ids = self._encode_each(numbered.dictionary[len(self._words) :])
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        self._words = numbered.dictionary[:_MAX_CACHED_WORDS]
+        self._word_ids = word_ids[:_MAX_CACHED_WORDS]
+        by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(numbered.indices))
+        return pc.binary_join(by_text, b"")
+
+    def _encode_each(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        return pa.array(map(self._ids_of, texts.to_numpy(zero_copy_only=False)), pa.binary())
+
+    def _ids_of(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return pack_ids(encoding.ids)
-
-    by_word = _WordCache(encode).encode
-    return by_word if by_word(_PROBE) == encode(_PROBE) else encode
-
-
-class _WordCache(dict):
-    """The ids of the words met so far."""
-
-    def __init__(self, encode_word: Encode):
-        super().__init__()
-        self._encode_word = encode_word
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        else:
-            ids = self._encode_word(word)
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids

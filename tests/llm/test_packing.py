@@ -8,14 +8,16 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quotelake.llm import tokenizing
 from quotelake.llm.packing import Packing, pack_documents
 from quotelake.llm.queries import packed_pieces, tokenizer_file
-from quotelake.llm.tokenizing import build_encoder, pack_ids
+from quotelake.llm.tokenizing import Encoder, pack_ids
 from tests.llm.corpus import ODD_ROWS, documents_of, prose
 from tests.support import rows_of, table
 
@@ -25,7 +27,11 @@ FRAGMENTS = [*"aZ7.,' \n\t\x0b\x1c\x85\xa0éİΣß字́̌", "'s", "It", "<|endof
 @cache
 def loaded(name="word_bpe_49k.json"):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), build_encoder(definition)
+    return Tokenizer.from_str(definition), Encoder(definition)
+
+
+def encoded(encoder, *texts):
+    return encoder.encode(pa.array([text.encode() for text in texts])).to_pylist()
 
 
 def ids_of(text):
@@ -44,14 +50,21 @@ def layout(spark, lengths, packing):
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, text):
-    tokenizer, encode = loaded(name)
-    assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    tokenizer, encoder = loaded(name)
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded(encoder, text, "", text) == [pack_ids(expected), b"", pack_ids(expected)]
+
+
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_CACHED_WORDS", 20)
+    for text in (prose(seed, 200) for seed in range(3)):
+        assert encoded(loaded()[1], text) == [pack_ids(ids_of(text)[:-1])]
 
 
 def test_the_encoder_overrides_a_tokenizers_truncation():
     definition = json.loads(Path(tokenizer_file()).read_text(encoding="utf-8"))
     definition["truncation"] = {"max_length": 1, "strategy": "LongestFirst", "stride": 0}
-    assert build_encoder(json.dumps(definition))(b"12345") == pack_ids(ids_of("12345")[:-1])
+    assert encoded(Encoder(json.dumps(definition)), "12345") == [pack_ids(ids_of("12345")[:-1])]
 
 
 def test_every_id_lies_in_one_piece_and_nearly_all_sequences_are_filled(spark):
