@@ -48,11 +48,12 @@ class MaskedModel:
     def examples(self, words: Terms) -> tuple[np.ndarray, np.ndarray]:
         """The context and the token id of every word."""
         reach = self.architecture.reach
+        tokens = to_slots(words.hashes, len(self.vocabulary.classes))
         places = np.arange(len(words)) + reach * (words.text_no + 1)
         spaced_out = np.full(len(words) + reach * len(words.bounds), _OUTSIDE)
         spaced_out[places] = self.vocabulary.embeddings[tokens]
         sides = [spaced_out[places + step] for step in range(-reach, reach + 1) if step]
-        return np.stack(sides, axis=1), to_slots(words.hashes, len(self.vocabulary.classes))
+        return np.stack(sides, axis=1), tokens
 
     def log_probabilities(self, words: Terms) -> np.ndarray:
         """Of every word, given its neighbours."""
