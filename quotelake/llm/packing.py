@@ -32,7 +32,7 @@ _SEQUENCE = (
 # sequences are numbered likewise by their merge, in the upper half of the range.
 _NUMBER_BITS = 32
 _FIRST_MERGED = 2**31
-_PARTITIONS_PER_MERGE = 32
+_PARTITIONS_PER_MERGE = 8
 _SEQUENCES_PER_BATCH = 256
 _TEXT_BYTES_PER_BATCH = 8 << 20
 # Spark reads thousands of rows at once, but no more than a row group, and these rows are large.
@@ -87,7 +87,7 @@ def pack_documents(
     A document is its token ids followed by `end_id`, and each of them lies in exactly one piece. A
     piece holds `length` of the `doc_tokens` ids of `doc_id`, from `start`, at `offset` in the
     sequence. `token_ids` are little-endian 32-bit numbers, padded to `max_tokens` unless `n_tokens`
-    is a power of two. At most one sequence per 32 input partitions has under `min_tokens` tokens.
+    is a power of two. At most one sequence per 8 input partitions has under `min_tokens` tokens.
     Sequence ids are unique but not consecutive; what shares a sequence depends on the partitioning.
 
     A null or empty text is `end_id` alone. A text longer than a sequence is cut. Every row is

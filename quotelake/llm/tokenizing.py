@@ -11,7 +11,8 @@ ID_BYTES = 4
 
 # The words that a worker meets first are mostly the frequent ones, so those stay in its cache.
 _MAX_CACHED_WORDS = 750_000
-_PROBE = b" It's  NOT one,\ttwo.\r\nThree\x0bfour\x0c(5.6), nor seven. \n"
+# Has each feature that going word by word takes to be of no consequence.
+_PROBE = b" It's  NOT one,\ttwo.\r\nThree\x0bfour\x0c(5.6), Nor.,. seven.. \n"
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -22,32 +23,40 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class Encoder:
     """Turns UTF-8 texts into ids by a tokenizer's JSON, without adding any special token.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. It is then
-    asked once for each different word, which is several times quicker than asking for each text.
-    Any other tokenizer gets the whole texts.
+    A tokenizer that ignores case and white space and splits off punctuation gives a word the same
+    ids wherever it stands. It is then asked once for each different word, which is several times
+    quicker than asking for each text. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._goes_by_word = self._ids_of(_PROBE) == b"".join(map(self._ids_of, _PROBE.split()))
         self._words = self._word_ids = pa.array([], pa.binary())
+        probe = pa.array([_PROBE])
+        self._goes_by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each text."""
-        if not self._goes_by_word:
-            return self._encode_each(texts)
+        return self._encode_by_word(texts) if self._goes_by_word else self._encode_each(texts)
+
+    def _encode_by_word(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        numbered = words.values.dictionary_encode()
+        stems, marks = _plain_forms(numbered.dictionary)
+        ids = self._look_up(pa.concat_arrays([stems, marks]).view(pa.binary()))
+        word_ids = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+        by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(numbered.indices))
+        return pc.binary_join(by_text, b"")
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
         # The cached words come first, so they keep their numbers and the new ones follow.
-        both = pa.chunked_array([self._words, words.values.view(pa.binary())])
-        numbered = both.dictionary_encode().chunks[-1]
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()[len(self._words) :]
         new_ids = self._encode_each(numbered.dictionary[len(self._words) :])
-        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        all_ids = pa.concat_arrays([self._word_ids, new_ids])
         self._words = numbered.dictionary[:_MAX_CACHED_WORDS]
-        self._word_ids = word_ids[:_MAX_CACHED_WORDS]
-        by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(numbered.indices))
-        return pc.binary_join(by_text, b"")
+        self._word_ids = all_ids[:_MAX_CACHED_WORDS]
+        return all_ids.take(numbered.indices)
 
     def _encode_each(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         return pa.array(map(self._ids_of, texts.to_numpy(zero_copy_only=False)), pa.binary())
@@ -55,3 +64,19 @@ class Encoder:
     def _ids_of(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return pack_ids(encoding.ids)
+
+
+def _plain_forms(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """Each word's stem, and the full stop or comma after its last letter, if there is one.
+
+    Only ASCII is lower-cased or taken for a letter, as tokenizers differ about the rest.
+    """
+    data = words.view(pa.binary())
+    head, before_last, last = (
+        pc.binary_slice(data, start, end).view(pa.string())
+        for start, end in ((0, -1), (-2, -1), (-1, data.nbytes))
+    )
+    has_mark = pc.and_(pc.ascii_is_alpha(before_last), pc.is_in(last, pa.array([".", ","])))
+    stems = pc.if_else(has_mark, head, words)
+    lowered = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
+    return lowered, pc.if_else(has_mark, last, "")

@@ -70,7 +70,7 @@ def test_the_encoder_overrides_a_tokenizers_truncation():
 def test_every_id_lies_in_one_piece_and_nearly_all_sequences_are_filled(spark):
     rows = [(number, prose(number, number % 90)) for number in range(300)] + ODD_ROWS
     packing = Packing(max_tokens=256, open_windows=4, max_padding=8, pad_id=7)
-    documents = documents_of(spark, rows).repartition(40)
+    documents = documents_of(spark, rows).repartition(16)
     sequences = pack_documents(documents, tokenizer_file(), packing).collect()
 
     found = Counter()
