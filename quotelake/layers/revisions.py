@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.blocks import ordered_series
-from quotelake.operators.joins import attach
+from quotelake.operators.joins import sieve, without_keys
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.running import adjacent_in_blocks, highest, row_count, running_in_blocks
 
@@ -17,10 +17,10 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return last_per_key(revisions, ["tick_id"], REVISION_ORDER)
 
 
-def revised_quotes(ticks: DataFrame, winners: DataFrame) -> DataFrame:
-    """The quotes that stand once `winners`, at most one revision per tick, are applied."""
-    untouched = attach(ticks, winners.select("tick_id"), ["tick_id"], "left_anti")
-    restated = winners.where(~F.col("is_delete"))
+def revised_quotes(ticks: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The quotes that stand once `revisions` are applied. Unrevised ticks are not shuffled."""
+    untouched = without_keys(ticks, revisions, ["tick_id"])
+    restated = winning_revisions(revisions).where(~F.col("is_delete"))
     columns = ["tick_id", *QUOTE_VALUES]
     return untouched.select(*columns).unionByName(restated.select(*columns))
 
@@ -48,3 +48,11 @@ def version_history(ticks: DataFrame, revisions: DataFrame) -> DataFrame:
         valid_from.alias("valid_from"),
         F.when(next_change.isNotNull(), F.greatest(next_change, valid_from)).alias("valid_to"),
     )
+
+
+def versions_with_copies(ticks: DataFrame, revisions: DataFrame) -> DataFrame:
+    """A `version_history` that may keep copies of unrevised ticks, and so need not shuffle them."""
+    unrevised, doubtful = sieve(ticks, revisions, ["tick_id"])
+    history = version_history(doubtful, revisions)
+    validity = {"version_no": F.lit(1), "valid_from": F.col("received_at"), "valid_to": F.lit(None)}
+    return history.unionByName(unrevised.withColumns(validity).select(*history.columns))

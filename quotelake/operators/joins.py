@@ -15,6 +15,9 @@ from quotelake.sources.scratch import materialize, scratch_folder
 
 # Crowded keys are found from a sample that has this many rows of the smallest key worth splitting.
 _DRAWS_PER_BLOCK = 256
+# A sieve has at most this many words of 64 bits, which bounds its broadcast.
+_SIEVE_WORDS = 2**22
+_KEYS_PER_WORD = 4
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +35,35 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return _salted_join(rows, facts, list(keys), how)
 
 
+def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key is surely not among `others`, and those whose key may be.
+
+    Only the latter need go through a join. Neither part is shuffled: the keys of `others` go into a
+    blocked Bloom filter of bounded size. Up to 16 million of them, it lets through one unrelated
+    row in a hundred; far beyond that it spares less, but stays right.
+    """
+    # Equal keys have equal hashes only if they have the same type.
+    others = others.select(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    n_words = min(others.count() // _KEYS_PER_WORD + 1, _SIEVE_WORDS)
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word_no = F.pmod(F.shiftright(hashed, 18), n_words).alias("_word_no")
+    places = [F.pmod(F.shiftright(hashed, skipped), 64).cast("int") for skipped in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+
+    words = materialize(others.groupBy(word_no).agg(F.bit_or(bits).alias("_word")))
+    probed = rows.select("*", word_no).join(F.broadcast(words), "_word_no", "left")
+    may_match = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    unmatched, doubtful = probed.where(~may_match), probed.where(may_match)
+    return unmatched.select(*rows.columns), doubtful.select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for `others` that concern few of the `rows`; the rest are not shuffled."""
+    unmatched, doubtful = sieve(rows, others, keys)
+    return unmatched.unionByName(doubtful.join(others, list(keys), "left_anti"))
+
+
 def asof_join(
     rows: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
 ) -> DataFrame:

@@ -92,7 +92,7 @@ def restate(ticks: DataFrame, revisions: DataFrame, table: KeyedTable) -> DataFr
     `ticks` and `revisions` are all there have been. The result lists the asset-days that changed
     with their old and new figures, for whoever has used the old.
     """
-    revised = daily_prices(revised_quotes(ticks, winning_revisions(revisions)))
+    revised = daily_prices(revised_quotes(ticks, revisions))
     old = table.read().withColumnsRenamed({name: f"old_{name}" for name in _FIGURES})
     new = revised.withColumnsRenamed({name: f"new_{name}" for name in _FIGURES})
     old_figures, new_figures = ([f"{side}_{name}" for name in _FIGURES] for side in ("old", "new"))

@@ -21,7 +21,9 @@ from quotelake.functions.times import (
 from quotelake.layers.revisions import REVISION_ORDER, winning_revisions
 from quotelake.layers.ticks import TICK_ORDER, is_usable
 from quotelake.operators.blocks import ordered_series
+from quotelake.operators.counting import count_in_parts
 from quotelake.operators.intervals import split_at_midnight
+from quotelake.operators.joins import sieve
 from quotelake.operators.running import adjacent_in_blocks, highest, running_in_blocks
 from quotelake.sources.scratch import materialize
 
@@ -82,7 +84,8 @@ def settling_times(
     A wait counts from the tick's arrival. This tells how long to hold back a figure that should
     not have to be restated. Revisions of unknown ticks are left out.
     """
-    arrivals = ticks.select("tick_id", "source", "received_at").dropDuplicates(["tick_id"])
+    _, doubtful = sieve(ticks, revisions, ["tick_id"])
+    arrivals = doubtful.select("tick_id", "source", "received_at").distinct()
     finals = winning_revisions(revisions.select("tick_id", *REVISION_ORDER, "is_delete"))
     delay = seconds_between("received_at", "revised_at")
     unsettled = [
@@ -90,10 +93,11 @@ def settling_times(
         for name, wait in waits.items()
     ]
     return (
-        arrivals.join(finals, "tick_id", "left")
+        arrivals.join(finals, "tick_id")
+        .unionByName(count_in_parts(ticks, ["source"], "tick_id"), allowMissingColumns=True)
         .groupBy("source")
         .agg(
-            F.count("*").alias("n_ticks"),
+            F.sum("count").alias("n_ticks"),
             F.count("revision_id").alias("n_revised"),
             F.count_if("is_delete").alias("n_withdrawn"),
             *unsettled,

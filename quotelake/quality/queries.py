@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.layers.gold import build_gold, dated_gold
-from quotelake.layers.revisions import version_history
+from quotelake.layers.revisions import versions_with_copies
 from quotelake.quality import coverage, feeds, hindsight, polling, prices, profiles, repairs
 from quotelake.quality.schema_drift import observed_schema
 from quotelake.sources.archive import read_table, read_ticks
@@ -97,7 +97,7 @@ def dashboard_freshness(spark: SparkSession, archive: str) -> DataFrame:
 def midnight_close_errors(spark: SparkSession, archive: str) -> DataFrame:
     """The daily closes that, as known at midnight, late or revised ticks have overturned."""
     revisions = read_table(spark, archive, "quote_revisions")
-    return hindsight.overturned_closes(version_history(read_ticks(spark, archive), revisions))
+    return hindsight.overturned_closes(versions_with_copies(read_ticks(spark, archive), revisions))
 
 
 def revision_settling(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folder operations on the file system that Spark itself uses for a path."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -16,24 +16,36 @@ class Folder:
         location = self._hadoop_path(path)
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(location).toString().removesuffix("/")
+        self._own: set[str] = set()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._resolve(""))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry of it, is there."""
+        return self._files.exists(self._resolve(name))
 
     def create(self, name: str = "") -> None:
         """Make the folder, or a folder inside it, unless it is there."""
         self._files.mkdirs(self._resolve(name))
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new folder inside this one, gone when the application ends; return its URI."""
-        path = self._resolve(name)
-        if self._files.exists(path):
+    def create_own(self, name: str) -> str:
+        """Make a new folder inside this one, which `remove_own` may remove; return its URI."""
+        if self.exists(name):
             raise FileExistsError(f"{self.uri}/{name}")
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
+        self.create(name)
+        self._own.add(name)
         return f"{self.uri}/{name}"
 
+    def remove_own(self, is_spent: Callable[[str], bool]) -> None:
+        """Remove those of the folders made by this very object whose name `is_spent`."""
+        for name in list(filter(is_spent, self._own)):
+            self._files.delete(self._resolve(name), True)
+            self._own.remove(name)
+
+    def create_temporary(self, name: str) -> str:
+        """Make a new folder inside this one, gone when the application ends; return its URI."""
+        uri = self.create_own(name)
+        self._files.deleteOnExit(self._resolve(name))
+        return uri
+
     def remove_temporary(self, name: str) -> None:
         """Remove a folder ahead of time, but only one that `create_temporary` made in this run."""
         path = self._resolve(name)

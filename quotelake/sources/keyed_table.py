@@ -3,13 +3,18 @@
 Each change is one Spark write to a new, numbered folder, and counts once Spark has put its
 `_SUCCESS` marker there. A reader takes the newest row of every key. A change therefore costs what
 it changes, an interrupted one is invisible, and no file is ever altered under a running query.
+
+Nor does the cost grow with the table's age. Every 16 changes are folded into one, every 16 of those
+again, and so on, so few folders are live. They are kept on nested shelves of the same sizes, of
+which a reader opens only the newest.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import NamedTuple
+from math import inf
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.functions.times import snapshot_date
+from quotelake.operators.joins import sieve, without_keys
 from quotelake.operators.ranking import last_per_key
 from quotelake.sources.by_day import group_for_writing
 from quotelake.sources.folders import Folder
@@ -26,19 +32,31 @@ IS_DELETED = "is_deleted"
 _VERSION = "table_version"
 _DAY = "day"
 
-# Changes are folded into a new base once they are this many and this large a part of the old one,
-# which keeps the cost of folding in proportion to the rows changed.
-_FOLD_AFTER_CHANGES = 32
-_FOLD_AFTER_SHARE = 0.25
+_FOLD_AFTER_CHANGES = 16
+_SHELF_LEVELS = 3
+# A fold takes the base along if the changes are this large a part of it, which keeps the cost of
+# rewriting the base in proportion to the rows changed.
+_FOLD_BASE_AFTER_SHARE = 0.25
 
 
-class _Write(NamedTuple):
-    """A finished folder: the changes of one version, or a base holding all rows up to it."""
+class _Entry(NamedTuple):
+    """A folder with the versions from `first` to `version`: a write, or a shelf of writes."""
 
     version: int
-    is_base: bool
+    first: int
+    kind: str
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> Self:
+        """Of `<version>-<kind>-<anything>[-<first>]`. A base holds all versions up to its own."""
+        version, kind, _, *first = name.rpartition("/")[2].split("-")
+        return cls(int(version), 0 if kind == "base" else int(*first or [version]), kind, name)
+
+    @property
+    def is_base(self) -> bool:
+        return self.kind == "base"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -67,24 +85,28 @@ class KeyedTable:
         self, before: int | None = None, where: Column | None = None
     ) -> DataFrame:
         """Like `read`, but deleted rows are included and flagged `is_deleted`."""
-        writes = self._live_writes(before)
-        later = [write for write in writes if not write.is_base]
-        base = self._scan([write for write in writes if write.is_base], where)
-        changes = self._scan(later, where)
-        newest = last_per_key(changes, self.key, [_VERSION]) if len(later) > 1 else changes
-        rows = base.join(changes, list(self.key), "left_anti").unionByName(newest)
-        return rows.select(*base.columns).drop(_VERSION)
-
-    def read_versions(self, days: Collection[date], before: int | None = None) -> DataFrame:
-        """A plain scan of some days' files, in which a row may lie beside its older versions."""
-        folders = [Folder(self.spark, self._path_of(write)) for write in self._live_writes(before)]
-        paths = [path for folder in folders for path in folder.partitions(_DAY, days)]
+        return self._merged(self._live_writes(before), where)
+
+    def read_at_least(self, keys: DataFrame) -> DataFrame:
+        """The rows of `keys` and a few others. The rest of the table is scanned but not merged."""
+        _, versions = sieve(self._scan(self._live_writes()), keys, self.key)
+        newest = last_per_key(versions, self.key, [_VERSION])
+        return newest.where(~F.col(IS_DELETED)).drop(_VERSION, IS_DELETED)
+
+    def read_versions(
+        self, days: Collection[date] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """A plain scan, of all or some days, in which a row may lie beside its older versions."""
+        paths = [self._path_of(write) for write in self._live_writes(before)]
+        if days is not None:
+            folders = [Folder(self.spark, path) for path in paths]
+            paths = [path for folder in folders for path in folder.partitions(_DAY, days)]
         return read_folders(self.spark, paths, self._schema).drop(_VERSION, IS_DELETED)
 
     def read_change(self, version: int) -> DataFrame:
-        """The rows that one `upsert` stored, with their `is_deleted` flag."""
-        writes = [each for each in self._writes() if each.version == version and not each.is_base]
-        return self._scan(writes).drop(_VERSION)
+        """The rows that a recent `upsert` stored, with their `is_deleted` flag."""
+        same_version = self._finished(lambda entry: entry.first <= version <= entry.version)
+        return self._scan([each for each in same_version if each.kind == "changes"]).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the table's whole content."""
@@ -96,10 +118,12 @@ class KeyedTable:
         A stream passes its batch number as `version`; a batch that comes again is then ignored.
         """
         next_version = self._next_version()
-        if version is None or version >= next_version:
-            self._write(rows, next_version if version is None else version, "changes")
-            if self._needs_compaction():
-                self.compact()
+        version = next_version if version is None else version
+        if version >= next_version:
+            self._write(rows, version, "changes", first=version)
+            if (version + 1) % _FOLD_AFTER_CHANGES == 0:
+                self._fold(version)
+                self._expire_own(before=version + 1 - _FOLD_AFTER_CHANGES)
 
     def has_version(self, version: int) -> bool:
         """Whether the table has advanced to `version` or beyond."""
@@ -109,16 +133,49 @@ class KeyedTable:
         """Fold all changes into a new base, which is read without a shuffle."""
         writes = self._live_writes()
         if writes and not writes[-1].is_base:
-            self._write(self.read_with_deleted(), writes[-1].version, "base")
+            self._write(self._merged(writes), writes[-1].version, "base")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither the newest version nor a retry of it reads; they may be expired."""
+        """Folders that neither the newest version nor a retry of it reads; they may be expired.
+
+        A writer that keeps running expires those that it wrote itself, 16 versions later.
+        """
         newest = self._next_version() - 1
         needed = self._live_writes(before=newest)
-        older = [write for write in self._writes() if write.version < newest]
+        older = [write for write in self._finished(lambda _: True) if write.version < newest]
         return [self._path_of(write) for write in older if write not in needed]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _merged(self, writes: list[_Entry], where: Column | None = None) -> DataFrame:
+        later = [write for write in writes if not write.is_base]
+        changes = self._scan(later, where)
+        rows = last_per_key(changes, self.key, [_VERSION]) if len(later) > 1 else changes
+        if len(later) < len(writes):
+            base = self._scan(writes[:1], where)
+            rows = rows.unionByName(without_keys(base, changes, self.key)) if later else base
+        return rows.drop(_VERSION)
+
+    def _fold(self, version: int) -> None:
+        """Fold as many versions as the greatest power of 16 that ends with this one."""
+        span = _FOLD_AFTER_CHANGES
+        while (version + 1) % (span * _FOLD_AFTER_CHANGES) == 0:
+            span *= _FOLD_AFTER_CHANGES
+        oldest, *later = self._live_writes()
+        recent = [write for write in later if write.version > version - span]
+        changed_bytes = sum(self._folder.size(write.name) for write in later)
+        is_outgrown = changed_bytes >= _FOLD_BASE_AFTER_SHARE * self._folder.size(oldest.name)
+        if is_outgrown or oldest.version > version - span:
+            self.compact()
+        else:
+            self._write(self._merged(recent), version, "fold", first=version + 1 - span)
+
+    def _expire_own(self, before: int) -> None:
+        """Remove this writer's folders that were superseded already `before` a version."""
+        needed = {write.name for write in self._live_writes(before)}
+        self._folder.remove_own(
+            lambda name: _Entry.named(name).version < before and name not in needed
+        )
+
+    def _write(self, rows: DataFrame, version: int, kind: str, first: int = 0) -> None:
         if IS_DELETED not in rows.columns:
             rows = rows.withColumn(IS_DELETED, F.lit(False))
         rows = rows.withColumn(_VERSION, F.lit(version)).to(self._schema)
@@ -127,12 +184,13 @@ class KeyedTable:
             dated = rows.withColumn(_DAY, snapshot_date(self.day_of))
             writer = group_for_writing(dated, _DAY).write.partitionBy(_DAY)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid4().hex}")
+        name = f"{_shelves(first, version)}{version:010d}-{kind}-{uuid4().hex}-{first}"
+        writer.parquet(self._folder.create_own(name), mode="append")
 
-    def _path_of(self, write: _Write) -> str:
+    def _path_of(self, write: _Entry) -> str:
         return f"{self.path}/{write.name}"
 
-    def _scan(self, writes: list[_Write], where: Column | None = None) -> DataFrame:
+    def _scan(self, writes: list[_Entry], where: Column | None = None) -> DataFrame:
         rows = read_folders(self.spark, list(map(self._path_of, writes)), self._schema)
         return rows if where is None else rows.where(where)
 
@@ -144,23 +202,36 @@ class KeyedTable:
     def _schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, {IS_DELETED} boolean, {_VERSION} bigint")
 
-    def _writes(self) -> list[_Write]:
-        markers = self._folder.glob("*-{base,changes}-*/_SUCCESS")
-        names = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return sorted(_Write(int(name.split("-")[0]), "-base-" in name, name) for name in names)
-
-    def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The newest base and the changes after it."""
-        writes = [write for write in self._writes() if before is None or write.version < before]
-        start = max((place for place, write in enumerate(writes) if write.is_base), default=0)
-        return writes[start:]
+    def _finished(self, is_wanted: Callable[[_Entry], bool], shelf: str = "") -> Iterator[_Entry]:
+        """The finished writes, newest and then widest first. Only wanted shelves are opened."""
+        entries = sorted(
+            map(_Entry.named, self._folder.glob(f"{shelf}[0-9]*-*-*")),
+            key=lambda entry: (-entry.version, entry.first, entry.kind, entry.name),
+        )
+        for entry in filter(is_wanted, entries):
+            if entry.kind == "shelf":
+                yield from self._finished(is_wanted, f"{entry.name}/")
+            elif self._folder.exists(f"{entry.name}/_SUCCESS"):
+                yield entry
+
+    def _live_writes(self, before: int | None = None) -> list[_Entry]:
+        """The fewest writes that hold every version `before` one, oldest first."""
+        live, end = [], inf if before is None else before
+        for write in self._finished(lambda entry: entry.first < end):
+            if write.version < end:
+                live, end = [write, *live], write.first
+        return live
 
     def _next_version(self) -> int:
-        return max((write.version + 1 for write in self._writes()), default=0)
-
-    def _needs_compaction(self) -> bool:
-        oldest, *later = self._live_writes()
-        if len(later) < _FOLD_AFTER_CHANGES:
-            return False
-        changed_bytes = sum(self._folder.size(write.name) for write in later)
-        return changed_bytes >= _FOLD_AFTER_SHARE * self._folder.size(oldest.name)
+        return next((write.version + 1 for write in self._finished(lambda _: True)), 0)
+
+
+def _shelves(first: int, version: int) -> str:
+    """The path of the shelves of `version`, but for those that the write covers entirely."""
+    path = ""
+    for level in range(_SHELF_LEVELS, 0, -1):
+        size = _FOLD_AFTER_CHANGES**level
+        start = version - version % size
+        if first > start or version < start + size - 1:
+            path += f"{start + size - 1:010d}-shelf-from-{start}/"
+    return path

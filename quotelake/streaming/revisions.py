@@ -72,7 +72,10 @@ class CurrentQuotes(UpsertJob):
         used_up = shortlists.where(is_used_up).select("asset")
         if used_up.isEmpty():
             return shortlists
-        history = attach(_contenders(self.quotes.read()), used_up, ["asset"])
+        # A revision can move a tick to another asset, so the ticks are picked by id.
+        ids = attach(self.quotes.read_versions(), used_up, ["asset"], "left_semi").select("tick_id")
+        states = self.quotes.read_at_least(materialize(ids))
+        history = attach(_contenders(states), used_up, ["asset"])
         return shortlists.where(~is_used_up).unionByName(_shortlists(history))
 
 

@@ -15,7 +15,7 @@ from quotelake.operators import correlation
 from quotelake.operators.blocks import ordered_series
 from quotelake.operators.components import connected_components
 from quotelake.operators.counting import count_in_parts
-from quotelake.operators.joins import asof_join, attach
+from quotelake.operators.joins import asof_join, attach, sieve
 from quotelake.operators.neighbours import nearest_neighbours
 from quotelake.operators.quantiles import percentile_rank, values_at_ranks
 from quotelake.operators.ranking import top_n_distinct
@@ -222,3 +222,11 @@ def test_frames_never_divide_a_series():
     batches = [pd.DataFrame({"key": list(keys)}) for keys in ("aab", "bbb", "bbc", "cd")]
     frames = ["".join(frame["key"]) for frame in whole_series(batches, "key", min_rows=3)]
     assert frames == ["aa", "bbbbbb", "ccd"]
+
+
+def test_the_sieve_keeps_every_match_and_few_other_rows_without_a_shuffle(spark):
+    others = spark.range(0, 100_000, 50).selectExpr("int(id) AS id")
+    unmatched, doubtful = sieve(spark.range(100_000), others, ["id"])
+    assert unmatched.where("id % 50 = 0").isEmpty()
+    assert 2000 <= doubtful.count() == 100_000 - unmatched.count() < 3500
+    assert "Exchange hashpartitioning" not in plan_of(unmatched)
