@@ -1,8 +1,10 @@
 """Reading and writing the JSON text of responses and bronze envelopes."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from quotelake.functions.columns import ColumnOrName, as_column
 from quotelake.functions.times import utc_text
@@ -16,6 +18,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# No text can know this key, so none can close the wrapper of `parse_whole` and pass for whole.
+_SECRET_KEY = f"k{uuid4().hex[:20]}"
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -28,21 +32,20 @@ def parse_whole(text: ColumnOrName, schema: DataType) -> Column:
 
     On its own, `from_json` keeps what it had read before a fault and ignores whatever follows the
     first value. So the text is parsed inside a wrapper: it is whole if it makes exactly one list
-    item and the parser then reaches the wrapper's end without a fault.
+    item, adds no member, and the parser then reaches the wrapper's end without a fault.
     """
-    wrapper = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("closed", BooleanType())
-        .add("fault", StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
+    lists = MapType(StringType(), ArrayType(schema))
+    wrapper = StructType().add(_SECRET_KEY, lists).add("fault", StringType())
+    opening, closing = f'{{"{_SECRET_KEY}":{{"values":[', f',null],"{_SECRET_KEY}":[]}}}}'
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing))
 
     def is_intact(parsed: Column) -> Column:
-        return parsed["fault"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 2)
+        members = parsed[_SECRET_KEY]
+        is_closed = F.map_keys(members) == F.lit(["values", _SECRET_KEY])
+        return parsed["fault"].isNull() & is_closed & (F.size(members["values"]) == 2)
 
     intact = F.filter(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), is_intact)
-    return F.get(intact, 0)["values"][0]
+    return F.get(intact, 0)[_SECRET_KEY]["values"][0]
 
 
 def is_json_object(text: ColumnOrName) -> Column:

@@ -17,15 +17,26 @@ from quotelake.functions.times import iso_timestamp
 
 HTTP_OK = 200
 
+# Polls are neighbours if their ids differ only in these low bits, which bounds such a group.
+_NEIGHBOUR_BITS = 10
 # What ingestion stores ahead of a payload. The poll's id tells later runs that it is stored.
 _HEADER = ("poll_id", "source", "ingestion_timestamp", "object_key")
 
 
 def accept_responses(responses: DataFrame) -> DataFrame:
-    """The responses worth storing: status 200 and a JSON object as body, each poll once."""
+    """The responses worth storing: status 200 and a JSON object as body, each poll once.
+
+    The one shuffle that drops copies also brings neighbouring polls together, so a partition holds
+    few days and can be written as it is.
+    """
     answered = responses.where(F.col("status_code") == HTTP_OK)
-    accepted = answered.where(is_json_object("body"))
-    return accepted.select("poll_id", "source", "fetched_at", "body").dropDuplicates(["poll_id"])
+    polls = F.collect_set(F.struct("poll_id", "source", "fetched_at", "body"))
+    return (
+        answered.where(is_json_object("body"))
+        .groupBy(F.shiftright("poll_id", _NEIGHBOUR_BITS))
+        .agg(polls.alias("polls"))
+        .select(F.inline("polls"))
+    )
 
 
 def wrap_envelope(responses: DataFrame) -> DataFrame:

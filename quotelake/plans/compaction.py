@@ -4,12 +4,14 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.functions.times import snapshot_date
 from quotelake.layers.bronze import envelope_objects
 from quotelake.session import SHUFFLE_PARTITIONS
 from quotelake.sources.bronze import write_bronze
 from quotelake.sources.folders import Folder
+from quotelake.sources.parquet import no_rows
 from quotelake.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -27,10 +29,13 @@ def pack_objects(objects: DataFrame, path: str, file_bytes: int = TARGET_FILE_BY
     `objects` must be complete for the days it covers. Envelopes that are packed already are left
     where they are, so a rerun adds nothing and an interrupted run is completed. The result is a
     manifest of those days, measured on the files and checked against the input.
+
+    Line breaks in a damaged text become vertical tabs, so that it is one line and still damaged.
     """
     spark = objects.sparkSession
     Folder(spark, path).create()
-    lines = envelope_objects(objects).select(snapshot_date("stored_at").alias(_DAY), "raw_text")
+    one_line = F.translate("raw_text", "\r\n", "\v\v").alias("raw_text")
+    lines = envelope_objects(objects).select(snapshot_date("stored_at").alias(_DAY), one_line)
     expected = lines.groupBy(_DAY).agg(*_content_figures()).collect()
 
     def packed() -> DataFrame:
@@ -48,8 +53,10 @@ def pack_objects(objects: DataFrame, path: str, file_bytes: int = TARGET_FILE_BY
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
     """Each packed line's `raw_text`, `stored_date` and `file`."""
     lines = spark.read.schema(f"raw_text string, {_DAY} string").text(path, pathGlobFilter="*.json")
+    if not lines.inputFiles():
+        return no_rows(spark, StructType.fromDDL(f"raw_text string, {_DAY} date, file string"))
     file = F.col("_metadata.file_path").alias("file")
-    return lines.select("raw_text", F.col(_DAY).cast("date"), file)
+    return lines.where("raw_text != ''").select("raw_text", F.col(_DAY).cast("date"), file)
 
 
 def _content_figures() -> list[Column]:

@@ -35,5 +35,8 @@ def number_history(gold: DataFrame, assets: Sequence[str] = STORED_ASSETS) -> Da
 def export_history(gold: DataFrame, path: str, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
     """Replace `path` with files that, in name order, hold the numbered history in row order."""
     n_files = min(SHUFFLE_PARTITIONS.get(gold.sparkSession), _MAX_FILES)
-    ranged = number_history(gold, assets).repartitionByRange(n_files, "row_no")
-    return replace_table(ranged.sortWithinPartitions("row_no"), path)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(n_files, "row_no").sortWithinPartitions("row_no")
+
+    return replace_table(number_history(gold, assets), path, arrange=in_order)

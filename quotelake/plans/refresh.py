@@ -14,6 +14,7 @@ from quotelake.functions.times import snapshot_date
 from quotelake.layers.bronze import accept_responses, ingested_envelopes, stored_text, wrap_envelope
 from quotelake.layers.gold import build_gold
 from quotelake.layers.silver import flatten_wide
+from quotelake.operators.joins import attach
 from quotelake.schemas import STORED_ASSETS
 from quotelake.sources.bronze import read_bronze, read_lines, write_bronze
 from quotelake.sources.by_day import days_of, group_for_writing
@@ -49,13 +50,12 @@ def ingest(responses: DataFrame, bronze_path: str) -> None:
     Bronze itself is the record of what was ingested, so a run that died halfway is completed by
     the next. Only the folders of the responses' own days are read to find that out.
     """
-    new = accept_responses(responses)
     if folders := _folders_of_same_days(responses, bronze_path):
         stored = ingested_envelopes(read_lines(responses.sparkSession, *folders))
-        new = new.join(stored, "poll_id", "left_anti")
-    day = F.substring_index("ingestion_timestamp", "T", 1)
-    lines = wrap_envelope(new).select(day.alias(_FETCHED_DATE), stored_text().alias("raw_text"))
-    write_bronze(group_for_writing(lines, _FETCHED_DATE), bronze_path, [_FETCHED_DATE])
+        responses = attach(responses, stored.select("poll_id"), ["poll_id"], "left_anti")
+    day = F.substring_index("ingestion_timestamp", "T", 1).alias(_FETCHED_DATE)
+    lines = wrap_envelope(accept_responses(responses)).select(day, stored_text().alias("raw_text"))
+    write_bronze(lines, bronze_path, [_FETCHED_DATE])
 
 
 def write_silver(

@@ -2,6 +2,9 @@
 
 Lines are stored and loaded as text and only then parsed. Spark's JSON writer could not store a
 damaged line, and its reader would make several rows, or none, of a line that holds an array.
+
+Readers drop a U+FEFF at the start of a file, as the mark of its encoding. A text that starts with
+that character is therefore stored after an empty line, and reads the same wherever it stands.
 """
 
 import posixpath
@@ -9,10 +12,11 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.envelopes import single_line
+from quotelake.functions.envelopes import is_json_object, single_line
 from quotelake.layers.bronze import open_envelopes
 from quotelake.sources.folders import Folder
 from quotelake.sources.inbox import batch_limit
@@ -20,6 +24,7 @@ from quotelake.sources.inbox import batch_limit
 _LINE = "raw_text string"
 _JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _RENAME_THREADS = 8
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_bronze(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -30,7 +35,7 @@ def write_bronze(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     bronze = Folder(lines.sparkSession, path)
     incoming = f"_incoming-{uuid4().hex}"
-    writer = lines.select(*partition_by, "raw_text").write.partitionBy(*partition_by)
+    writer = lines.select(*partition_by, _stored_line()).write.partitionBy(*partition_by)
     writer.mode("append").text(bronze.create_temporary(incoming), compression="none")
     _publish(bronze, f"{incoming}/", depth=len(partition_by))
     bronze.remove_temporary(incoming)
@@ -38,13 +43,13 @@ def write_bronze(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def replace_bronze(lines: DataFrame, path: str) -> None:
     """Make `path` a bronze folder that holds nothing but each `raw_text` as one line."""
-    lines.select("raw_text").write.mode("overwrite").text(path, compression="none")
+    lines.select(_stored_line()).write.mode("overwrite").text(path, compression="none")
     _publish(Folder(lines.sparkSession, path))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The `raw_text` of every line in the `*.json` files under `paths`."""
-    return spark.read.schema(_LINE).options(**_JSON_FILES).text(list(paths))
+    """The `raw_text` of every line in the `*.json` files under `paths`, but for empty ones."""
+    return spark.read.schema(_LINE).options(**_JSON_FILES).text(list(paths)).where("raw_text != ''")
 
 
 def read_bronze(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
@@ -61,13 +66,18 @@ def read_bronze(spark: SparkSession, path: str, infer: bool = False) -> DataFram
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
     """A folder with one file per poll as a table of `object_key`, `stored_at` and `raw_text`.
 
-    Unfinished uploads are included. Files of zero bytes are not, as Spark never opens them.
+    Unfinished uploads are included. A JSON object is put on one line, and any other text is left as
+    it is. Spark never opens a file of zero bytes, so that has an empty text and no `stored_at`.
     """
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    text = F.regexp_replace("value", f"^{_BYTE_ORDER_MARK}", "")
+    is_foldable = text.rlike(r"[\r\n]") & is_json_object(text)
+    opened = files.select(
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_modification_time").alias("stored_at"),
-        single_line("value").alias("raw_text"),
+        F.when(is_foldable, single_line(text)).otherwise(text).alias("raw_text"),
     )
+    return opened.unionByName(_empty_objects(spark, path), allowMissingColumns=True)
 
 
 def stream_bronze(spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
@@ -76,6 +86,19 @@ def stream_bronze(spark: SparkSession, path: str, batch_files: int | None = None
     return open_envelopes(reader.text(path).toDF("raw_text"))
 
 
+def _stored_line() -> Column:
+    text = F.col("raw_text")
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
+
+
+def _empty_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The files that are in Spark's listing but yield no row. No file is read to find them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"object_key": uris}))
+    return listed.exceptAll(files.select("_metadata.file_path")).withColumn("raw_text", F.lit(""))
+
+
 def _publish(bronze: Folder, prefix: str = "", depth: int = 0) -> None:
     """Move Spark's `*.txt` files, `depth` folders below `prefix`, into place as `*.json`."""
     written = bronze.glob(f"{prefix}{'*/' * depth}part-*.txt")

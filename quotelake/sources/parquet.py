@@ -1,6 +1,6 @@
 """Plain Parquet tables: silver, gold and the results derived from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,14 @@ from pyspark.sql.types import StructType
 
 from quotelake.schemas import STORED_ASSETS, gold_schema, silver_schema
 from quotelake.sources.folders import Folder
+from quotelake.sources.scratch import materialize, scratch_scope
+
+# A stream stores each batch of a layer in a folder `refresh_no=<n>`. Readers hide that column.
+REFRESH_NO = "refresh_no"
+
+
+class UnfinishedTable(RuntimeError):
+    """A folder holds no finished write, so its lack of rows means nothing."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,15 +32,31 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at `path` with `rows`, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Replace the table at `path` with `rows`, and return it as stored.
+
+    Spark clears a folder before it computes what goes there. If there is a table to lose, the rows
+    are therefore stored aside first, and only then copied over it. `arrange` lays out the files.
+    """
+    spark = rows.sparkSession
+    with scratch_scope():
+        complete = materialize(rows) if Folder(spark, path).glob("[^_.]*") else rows
+        arrange(complete).write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_silver(spark: SparkSession, path: str, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
-    """The silver table. A missing folder is an error, lest a mistyped path empty gold."""
-    return _read_layer(spark, path, silver_schema(assets))
+    """The silver table. A missing or unfinished one is an error, lest it empty gold."""
+    silver = _read_layer(spark, path, silver_schema(assets))
+    marks = Folder(spark, path).glob("{_SUCCESS,_temporary}")
+    if "_SUCCESS" not in marks and ("_temporary" in marks or not silver.inputFiles()):
+        raise UnfinishedTable(f"no write to {path} has finished")
+    return silver
 
 
 def read_gold(spark: SparkSession, path: str, assets: Sequence[str] = STORED_ASSETS) -> DataFrame:
@@ -50,7 +74,8 @@ def query_layer(layer: DataFrame, name: str, sql: str) -> DataFrame:
 
 def _read_layer(spark: SparkSession, path: str, schema_if_empty: StructType) -> DataFrame:
     try:
-        return spark.read.options(mergeSchema=True, pathGlobFilter="*.parquet").parquet(path)
+        reader = spark.read.options(mergeSchema=True, pathGlobFilter="*.parquet")
+        return reader.parquet(path).drop(REFRESH_NO)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -45,6 +45,11 @@ DAMAGED_TEXTS = [
     '{"source": "feed_a"}{"source": "feed_b"}',
     '{"source": "feed_a"},{"source": "feed_b"}',
     '{"source": "feed_a"}]',
+    '{"source": "feed_a"},null],"closed":true} junk',
+    '{"source": "feed_a"},null]}} junk',
+    '{"source": "feed_a"},null],"other":[null',
+    'null],"values":[{"source": "feed_a"}',
+    '\ufeff{"source": "feed_a"}',
     "{'source': 'feed_a'}",
     "<html>pausé</html>",
 ]

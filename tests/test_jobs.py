@@ -1,22 +1,27 @@
 """The batch jobs: what they store, what they leave alone, and that they can be run again."""
 
 import json
+import re
+import zlib
+from collections import defaultdict
+from contextlib import suppress
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quotelake.layers.gold import dated_gold
-from quotelake.plans import refresh, restatement, retention, validation
+from quotelake.plans import queries, refresh, restatement, retention, validation
 from quotelake.plans.audit import audit_layers
 from quotelake.plans.backfill import backfill, read_dated_gold
 from quotelake.plans.compaction import PackingMismatch, pack_objects
 from quotelake.plans.export import export_history
 from quotelake.sources.bronze import read_lines, write_bronze
+from quotelake.sources.parquet import UnfinishedTable
 from quotelake.sources.scratch import materialize
 from tests.snapshots import (
     envelope,
@@ -34,6 +39,7 @@ from tests.support import (
     revision,
     revisions_table,
     rows_of,
+    run_sql,
     tick,
     ticks_table,
 )
@@ -62,6 +68,24 @@ def test_ingestion_stores_each_accepted_poll_once_and_touches_no_earlier_file(sp
     assert earlier.items() <= data_files(tmp_path).items()
 
 
+def test_ingestion_stores_the_bodies_that_python_takes_for_objects(spark, archive):
+    polls = "SELECT poll_id, source, fetched_at, body FROM poll_responses WHERE status_code = 200"
+    expected = {}
+    for poll_id, source, fetched_at, body in rows_of(run_sql(archive, polls)):
+        with suppress(ValueError):
+            if isinstance(parsed := json.loads(body or ""), dict):
+                expected[poll_id] = source, fetched_at, parsed
+
+    found = queries.ingest_bronze(spark, archive).collect()
+    assert sorted(row.poll_id for row in found) == sorted(expected)
+    for row in found:
+        source, time, parsed = expected[row.poll_id]
+        assert (row.source, row.ingestion_timestamp) == (source, f"{time.isoformat()}+00:00")
+        assert (json.loads(row.raw_payload), row.n_keys) == (parsed, len(parsed))
+        key = rf"market_data/spot/prices_{time:%Y%m%d_%H%M%S}_[0-9a-f]{{6}}\.json"
+        assert re.fullmatch(key, row.object_key)
+
+
 def test_a_second_refresh_changes_no_row(spark, tmp_path):
     lake = refresh.Lake.under(str(tmp_path))
     write_bronze(lines_table(spark, envelope("2024-01-01", 5.0), "damaged"), lake.bronze)
@@ -107,6 +131,24 @@ def test_a_mistyped_input_path_leaves_the_table_as_it_was(spark, tmp_path):
     assert data_files(target) == before
 
 
+def test_a_failed_silver_job_costs_neither_silver_nor_gold(spark, tmp_path, monkeypatch):
+    lake, unfinished = refresh.Lake.under(str(tmp_path)), str(tmp_path / "unfinished")
+    refresh.refresh(responses_table(spark, (1, "2024-01-02", 200, BODY)), lake)
+    before = data_files(tmp_path)
+
+    def failing(envelopes, assets):
+        return envelopes.select(F.raise_error("source").cast("string").alias("source"))
+
+    monkeypatch.setattr(refresh, "flatten_wide", failing)
+    for silver in (lake.silver, unfinished):
+        with pytest.raises(SparkRuntimeException):
+            refresh.write_silver(spark, lake.bronze, silver)
+    with pytest.raises(UnfinishedTable):
+        refresh.write_gold(spark, unfinished, lake.gold)
+    kept = {name: data for name, data in data_files(tmp_path).items() if "unfinished" not in name}
+    assert kept == before
+
+
 def test_the_audit_finds_the_days_that_are_behind_or_altered(spark, tmp_path):
     lake = refresh.Lake.under(str(tmp_path))
     days = [envelope(f"2024-01-0{day}") for day in (1, 2, 3)]
@@ -182,6 +224,18 @@ def test_packing_keeps_every_byte_and_splits_only_large_days(spark, tmp_path):
         pack_objects(objects.where("object_key != 'a0.json'"), str(tmp_path))
 
 
+def test_the_manifest_has_the_bytes_and_checksums_of_each_day(spark, archive):
+    days = defaultdict(list)
+    for key, stored_at, text in rows_of(run_sql(archive, "FROM bronze_objects")):
+        if key.endswith(".json") and text.strip():
+            days[stored_at.date()].append(text.encode())
+    expected = [
+        (day, len(lines), sum(map(len, lines)), sum(map(zlib.crc32, lines)), 1)
+        for day, lines in days.items()
+    ]
+    assert_rows(queries.compact_bronze(spark, archive), expected)
+
+
 def test_a_backfill_rewrites_only_the_days_that_gain_rows(spark, tmp_path):
     def landed(*objects):
         rows = [(key, "2024-01-09", envelope(time)) for key, time in objects]
@@ -263,8 +317,9 @@ def test_thinning_leaves_recent_and_thinned_days_alone(spark, tmp_path):
 
 def test_exported_files_hold_the_rows_in_name_order(spark, as_if_large, tmp_path):
     snapshots = [(f"2024-01-{number % 35:02}", float(number % 3)) for number in range(400)]
-    export_history(gold_table(spark, *snapshots), str(tmp_path))
-    files = sorted(Path(tmp_path).glob("*.parquet"))
-    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
-    assert len(files) > 1
-    assert numbers == list(range(1, 401))
+    for _ in range(2):
+        export_history(gold_table(spark, *snapshots), str(tmp_path))
+        files = sorted(Path(tmp_path).glob("*.parquet"))
+        numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+        assert len(files) > 1
+        assert numbers == list(range(1, 401))

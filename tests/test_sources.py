@@ -3,16 +3,17 @@
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quotelake.sources import keyed_table
-from quotelake.sources.bronze import read_bronze, read_objects, write_bronze
+from quotelake.sources.bronze import read_bronze, read_lines, read_objects, write_bronze
 from quotelake.sources.folders import Folder
 from quotelake.sources.keyed_table import KeyedTable
-from quotelake.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
+from quotelake.sources.scratch import CHECKPOINT_DIR, WorkingTable, scratch_folder, scratch_scope
 from tests.snapshots import envelope, lines_table
 from tests.support import assert_rows, at, data_files, plan_of, table
 
@@ -34,12 +35,21 @@ def test_an_inferred_schema_shows_fields_that_the_declared_one_lacks(spark, tmp_
     assert_rows(names, [("Bitcoin",)])
 
 
-def test_each_file_is_one_object_on_one_line(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{\n  "source": "feed"\n}\n')
-    (tmp_path / "b.json.tmp").write_text("{")
-    objects = read_objects(spark, str(tmp_path))
-    found = objects.select(F.substring_index("object_key", "/", -1), "raw_text")
-    assert_rows(found, [("a.json", '{"source": "feed"}'), ("b.json.tmp", "{")])
+def test_a_text_that_starts_with_a_byte_order_mark_reads_alike_on_every_line(spark, tmp_path):
+    texts = ["\ufeff" + envelope("2024-01-01")] * 2 + ["\ufeff\ufeff"]
+    for n_files in (1, 3):
+        write_bronze(lines_table(spark, *texts).repartition(n_files), f"{tmp_path}/{n_files}")
+        assert_rows(read_lines(spark, f"{tmp_path}/{n_files}"), zip(texts))
+
+
+def test_each_file_is_one_object_and_only_sound_json_is_put_on_one_line(spark, tmp_path):
+    # The damaged texts are made up for the test.
+    texts = {"b.json.tmp": "{", "c %.json": '{"source": "fe\ned"}', "d é.json": ""}
+    for name, text in {"a.json": '\ufeff{\n  "source": "feed"\n}\n', **texts}.items():
+        (tmp_path / name).write_text(text)
+    objects = read_objects(spark, str(tmp_path)).collect()
+    found = sorted((unquote(Path(each.object_key).name), each.raw_text) for each in objects)
+    assert found == [("a.json", '{"source": "feed"}'), *texts.items()]
 
 
 @pytest.fixture
@@ -67,7 +77,7 @@ def test_an_interrupted_change_is_invisible_and_can_be_made_again(words):
         words.upsert(rows.repartition(2).withColumn("word", F.raise_error("word").cast("string")))
     # The writer died between storing its files and marking them complete.
     words.upsert(change(words, (2, "lost", False)))
-    next(Path(words.path).glob("*-changes-*/_SUCCESS")).unlink()
+    next(Path(words.path).rglob("*-changes-*/_SUCCESS")).unlink()
     assert_rows(words.read(), [(1, "one"), (2, "two"), (3, "three")])
 
     words.upsert(rows)
@@ -81,20 +91,52 @@ def test_a_version_is_stored_only_once(words):
     assert_rows(words.read().where("id = 1"), [(1, "first")])
 
 
-def test_many_changes_are_folded_into_a_base_that_is_read_without_a_shuffle(words, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_FOLD_AFTER_CHANGES", 2)
-    words.upsert(change(words, (1, "uno", False)))
+def test_many_changes_are_folded_into_a_base_that_is_read_without_a_shuffle(words):
+    for _ in range(14):
+        words.upsert(change(words, (1, "uno", False)))
     words.upsert(change(words, (2, None, True)))
     assert "Exchange" not in plan_of(words.read())
     assert words.superseded_folders() == []
 
     words.upsert(change(words, (4, "four", False)))
-    assert len(words.superseded_folders()) == 3
+    assert len(words.superseded_folders()) == 16
     for folder in words.superseded_folders():
         (Path(folder) / "_SUCCESS").unlink()
     assert_rows(words.read(), [(1, "uno"), (3, "three"), (4, "four")])
 
 
+def test_a_long_lived_table_lists_reads_and_keeps_few_folders(words, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FOLD_AFTER_CHANGES", 3)
+    monkeypatch.setattr(keyed_table, "_FOLD_BASE_AFTER_SHARE", 1000)
+    words = KeyedTable(words.spark, f"{words.path}/long_lived", words.columns, words.key)
+    expected = {}
+    for version in range(53):
+        key, is_deleted = version * 5 % 17, version % 4 == 3
+        words.upsert(change(words, (key, str(version), is_deleted)), version)
+        expected[key] = None if is_deleted else str(version)
+    assert len(list(Path(words.path).rglob("_SUCCESS"))) <= 12
+
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *ask: listed.extend(found := glob(*ask)) or found)
+    rows = KeyedTable(words.spark, words.path, words.columns, words.key).read()
+    # Three levels have up to three shelves and three folds each, and the last has three changes.
+    assert len(listed) <= 3 * 6 + 3
+    assert len({Path(file).parent for file in rows.inputFiles()}) <= 8
+    assert_rows(rows, [row for row in expected.items() if row[1]])
+
+
+def test_a_missed_fold_loses_nothing_and_an_earlier_runs_folders_stay(words, monkeypatch):
+    earlier = data_files(words.path)
+    restarted = KeyedTable(words.spark, words.path, words.columns, words.key)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(KeyedTable, "compact", Mock(side_effect=OSError("outage")))
+        restarted.upsert(change(words, (15, "15", False)), 15)
+    for version in (16, 31, 47, 63):
+        restarted.upsert(change(words, (version, str(version), False)), version)
+    assert_rows(words.read().select("id"), zip([1, 2, 3, 15, 16, 31, 47, 63]))
+    assert earlier.items() <= data_files(words.path).items()
+
+
 def test_a_table_stored_by_day_reads_only_the_days_asked_for(spark, tmp_path):
     times = KeyedTable(spark, str(tmp_path), "time timestamp", ["time"], day_of="time")
     times.upsert(table(spark, times.columns, [(at("2024-01-01 23:59"),), (at("2024-01-02"),)]))
@@ -112,6 +154,15 @@ def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark
     assert not Folder(spark, inner).exists() and Folder(spark, outer).exists()
 
 
+def test_a_working_table_keeps_only_its_latest_rows(spark):
+    numbers, folders = WorkingTable(spark.range(1)), []
+    for _ in range(3):
+        numbers.advance(lambda rows: rows.selectExpr("id + 1 AS id"))
+        folders.append(Folder(spark, numbers.rows.inputFiles()[0].rpartition("/")[0]))
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert_rows(numbers.rows, [(3,)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
