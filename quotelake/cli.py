@@ -69,6 +69,7 @@ _OPTIONS = {
     "assets": {"nargs": "+", "default": STORED_ASSETS, "help": "the assets that have columns"},
     "by-day": {"action": "store_true", "help": "store one folder per day"},
     "output": {"metavar": "PATH", "help": "replace this Parquet table instead of printing rows"},
+    "rows": {"type": int, "default": 20, "metavar": "N", "help": "print up to N rows (default 20)"},
     "every": {"type": int, "metavar": "MINUTES", "help": "keep running instead of catching up"},
     "batch-files": {"type": int, "metavar": "N", "help": "take at most N new files per batch"},
     "copy": {"metavar": "PATH", "help": "after catching up, copy the table here as plain Parquet"},
@@ -97,7 +98,8 @@ def _parser() -> ArgumentParser:
     def add(name: str, run: Command, *option_names: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in (*option_names, "conf"):
+        printing = ["rows"] if "output" in option_names else []
+        for option in (*option_names, *printing, "conf"):
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
@@ -176,13 +178,13 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Compute every panel of the dashboard from gold."""
     gold = read_gold(spark, options.gold, options.assets)
     for name, panel in panels(gold, options.assets).items():
-        _deliver(panel, options.output and f"{options.output}/{name}")
+        _deliver(panel, options, f"/{name}")
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a statement over the views gold and gold_quotes."""
     gold = read_gold(spark, options.gold, options.assets)
-    _deliver(query_gold(gold, options.statement, options.assets), options.output)
+    _deliver(query_gold(gold, options.statement, options.assets), options)
 
 
 def _stats(spark: SparkSession, options: Namespace) -> None:
@@ -193,14 +195,14 @@ def _stats(spark: SparkSession, options: Namespace) -> None:
         "silver": read_silver(spark, lake.silver, lake.assets),
         "gold": read_gold(spark, lake.gold, lake.assets),
     }
-    _deliver(stored_figures(layers), options.output)
+    _deliver(stored_figures(layers), options)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Report the days on which the three layers differ, and fail if there are any."""
     days = audit_layers(spark, refresh.Lake.under(options.lake, options.assets))
     differing = materialize(days.where("NOT (silver_agrees AND gold_agrees)"))
-    _deliver(differing, options.output)
+    _deliver(differing, options)
     if not differing.isEmpty():
         raise SystemExit("the layers differ")
 
@@ -219,7 +221,7 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 def _pack(spark: SparkSession, options: Namespace) -> None:
     """Pack one-file-per-poll objects into a few files per day, and report on them."""
-    _deliver(pack_objects(read_objects(spark, options.objects), options.packed), options.output)
+    _deliver(pack_objects(read_objects(spark, options.objects), options.packed), options)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -256,7 +258,7 @@ def _restate(spark: SparkSession, options: Namespace) -> None:
     table = restatement.daily_price_table(spark, options.table)
     if not table.has_version(0):
         table.replace(restatement.daily_prices(ticks))
-    _deliver(restatement.restate(ticks, revisions, table), options.output)
+    _deliver(restatement.restate(ticks, revisions, table), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -280,7 +282,7 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on an archive."""
-    _deliver(all_queries()[options.name](spark, options.archive), options.output)
+    _deliver(all_queries()[options.name](spark, options.archive), options)
 
 
 def _list_queries() -> None:
@@ -304,8 +306,8 @@ def _run_stream(job: StreamJob, options: Namespace, *streams: DataFrame) -> None
         job.spark.streams.awaitAnyTermination()
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        replace_table(rows, output)
+def _deliver(rows: DataFrame, options: Namespace, subfolder: str = "") -> None:
+    if options.output:
+        replace_table(rows, options.output + subfolder)
     else:
-        rows.show(truncate=False)
+        rows.show(options.rows, truncate=False)

@@ -6,14 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelake.functions.times import HOUR, SECOND
-from quotelake.session import SHUFFLE_PARTITIONS, default_settings
+from quotelake.functions.times import SECOND
+from quotelake.session import default_settings
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.sources.scratch import scratch_scope
 
-# Feeds are delivered in order of arrival; this is how far their files may stray from that order.
-MAX_DISORDER = HOUR
-
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,17 +18,11 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for a watermark, so old state can as well be dropped by the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-class FeedOutOfOrder(RuntimeError):
-    """Rows were delivered so far out of order that the state they needed was gone."""
-
-
 def duration(span: timedelta) -> str:
-    """`span` as the text that windows, watermarks and triggers take."""
+    """`span` as the text that windows and triggers take."""
     return f"{span // SECOND} seconds"
 
 
@@ -54,7 +45,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name. One that reads another's output comes after it."""
+        """The job's queries by name."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -70,14 +61,11 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
         for name, writer in self.writers(*streams).items():
-            query = self._start(name, writer.trigger(availableNow=True))
-            query.awaitTermination()
-            _check_nothing_dropped(query)
+            self._start(name, writer.trigger(availableNow=True)).awaitTermination()
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        # State stays on its first number of partitions for good, so fit that to the cluster.
-        partitions = {SHUFFLE_PARTITIONS.name: str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, _STREAM_SETTINGS | partitions):
+        """State stays for good on the session's shuffle partitions at the first start."""
+        with default_settings(self.spark, _STREAM_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/progress/{name}").start()
 
 
@@ -113,10 +101,3 @@ class UpsertJob(StreamJob):
             return
         with scratch_scope():
             self.table.upsert(self.changes(batch, version), version)
-
-
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    n_dropped = sum(state.numRowsDroppedByWatermark for state in states)
-    if n_dropped:
-        raise FeedOutOfOrder(f"lost {n_dropped} rows that came over {MAX_DISORDER} out of order")

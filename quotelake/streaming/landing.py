@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotelake.functions.times import HOUR, QUARTER_HOUR, micros, micros_between
+from quotelake.functions.times import HOUR, QUARTER_HOUR, floor_time, micros, micros_between
 from quotelake.layers.ticks import TICK_ORDER, is_timed
 from quotelake.operators.counting import count_in_parts
-from quotelake.operators.intervals import Span
 from quotelake.operators.ranking import first_per_key
-from quotelake.sources.keyed_table import KeyedTable
-from quotelake.streaming.job import MAX_DISORDER, UpsertJob, appending_to, drain, duration
+from quotelake.streaming.arrivals import ArrivalLog
+from quotelake.streaming.job import UpsertJob, appending_to
 from quotelake.streaming.lookups import stored_rivals
 
 # How far a tick's arrival may lie from its own time, either way, for it to enter a snapshot.
@@ -50,52 +49,46 @@ class SnapshotSampling(UpsertJob):
     """Keeps each asset's last timely tick of every quarter hour, the running one included.
 
     Whether a tick is timely depends on the tick alone, not on how the stream is batched; the others
-    go to the folder `set_aside`. A timely tick is never more than 2 × `MAX_LAG` behind an earlier
-    one, so the watermark bounds the state without ever dropping a tick.
-
-    The state holds the parts of `count_in_parts` rather than every tick. Each batch stores the
-    parts that it changed, and adds up all parts of the snapshots concerned.
+    go to the folder `set_aside`. There is no watermark, so files may be delivered in any order. A
+    batch is merged with the stored snapshots that it touches, and a log of the arrivals tells which
+    of its ticks were counted before.
     """
 
     columns = (
-        "asset string, slot_start timestamp, exact_time timestamp, price double, vol double, "
-        "n_ticks bigint"
+        "asset string, slot_start timestamp, exact_time timestamp, tick_id bigint, price double, "
+        "vol double, n_ticks bigint"
     )
     key = ("slot_start", "asset")
+    day_of = "slot_start"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        part_columns = f"{self.columns}, tick_id bigint, id_range bigint"
-        self.parts = KeyedTable(spark, f"{folder}/parts", part_columns, [*self.key, "id_range"])
+        self.log = ArrivalLog(spark, f"{folder}/arrivals", "tick_id bigint", "received_at")
 
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
         lag = F.abs(micros_between("exact_time", "received_at"))
         is_timely = is_timed() & (lag <= micros(MAX_LAG))
-        horizon = duration(2 * MAX_LAG + MAX_DISORDER)
-        parts = count_in_parts(
-            ticks.where(is_timely).withWatermark("exact_time", horizon),
-            [F.window("exact_time", duration(QUARTER_HOUR)), "asset"],
-            "tick_id",
-            last=F.max(F.struct(*_QUOTE)),
-        )
-        flat = parts.selectExpr("*", "last.*", "window.start AS slot_start", "count AS n_ticks")
+        slotted = ticks.withColumn("slot_start", floor_time("exact_time", QUARTER_HOUR))
         return {
-            "snapshots": self.upserting(flat),
+            "snapshots": self.upserting(slotted.where(is_timely)),
             "set_aside": appending_to(ticks.where(~is_timely), f"{self.folder}/set_aside"),
         }
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        if self.parts.has_version(version):
-            drain(batch)
-        self.parts.upsert(batch, version)
-        changed = self.parts.read_change(version)
-        since = Span.of(changed, "slot_start").start()
-        earlier = self.parts.read(before=version, where=F.col("slot_start") >= since)
-        related = earlier.join(changed, list(self.key), "left_semi")
+        quote = F.struct(*_QUOTE)
+        uncounted = self.log.undelivered(batch, "tick_id", version)
+        self.log.append(batch, version)
+        stored = stored_rivals(self.table, batch, version).withColumn("last", quote)
+        # A snapshot only ever gains ticks, so its newest version has the greatest count.
+        n_ticks = F.sum("count") + F.zeroifnull(F.max("n_ticks"))
         return (
-            related.join(changed, list(self.parts.key), "left_anti")
-            .unionByName(changed, allowMissingColumns=True)
+            count_in_parts(uncounted, self.key, "tick_id", last=F.max(quote))
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.key)
-            .agg(F.max(F.struct(*_QUOTE)).alias("last"), F.sum("n_ticks").alias("n_ticks"))
+            .agg(F.max("last").alias("last"), n_ticks.alias("n_ticks"))
+            .where(F.col("n_ticks").isNotNull())
             .select(*self.key, "last.*", "n_ticks")
         )
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("tick_id")

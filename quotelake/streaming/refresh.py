@@ -8,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotelake.layers.gold import build_gold
 from quotelake.layers.silver import flatten_wide
 from quotelake.plans.refresh import Lake
-from quotelake.schemas import STORED_ASSETS, gold_schema, silver_schema
+from quotelake.schemas import STORED_ASSETS
 from quotelake.sources.folders import Folder
-from quotelake.streaming.job import StreamJob, appending_to
+from quotelake.sources.parquet import REFRESH_NO, read_gold, replace_table
+from quotelake.streaming.job import StreamJob
 
 
 class IncrementalRefresh(StreamJob):
-    """Appends the envelopes of new bronze files to silver, and new silver rows to gold.
+    """Appends the envelopes of new bronze files to silver and, in the same batch, to gold.
 
     There is no state and no watermark, so no file is too late, and the rows are those of a full
-    rebuild. The two tables carry a log of their files and must be written by this job alone.
+    rebuild. A batch has its own folder in each table, so one that comes again replaces its own rows
+    and doubles none. The two tables must be written by this job alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, assets: Sequence[str] = STORED_ASSETS):
@@ -25,16 +27,15 @@ class IncrementalRefresh(StreamJob):
         self.lake = Lake.under(folder, assets)
 
     def writers(self, envelopes: DataFrame) -> dict[str, DataStreamWriter]:
-        lake = self.lake
-        for path in (lake.silver, lake.gold):
-            if Folder(self.spark, path).glob("_SUCCESS"):
-                raise ValueError(f"{path} was written by a full rebuild; use another folder")
-        Folder(self.spark, lake.silver).create()
-        silver = self.spark.readStream.schema(silver_schema(lake.assets)).parquet(lake.silver)
-        return {
-            "silver": appending_to(flatten_wide(envelopes, lake.assets), lake.silver),
-            "gold": appending_to(build_gold(silver, lake.assets), lake.gold),
-        }
+        for path in (self.lake.silver, self.lake.gold):
+            if Folder(self.spark, path).glob("{_SUCCESS,_spark_metadata}"):
+                raise ValueError(f"{path} is a full rebuild's or a file sink's; use another folder")
+        return {"layers": envelopes.writeStream.foreachBatch(self._append)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(gold_schema(self.lake.assets)).parquet(self.lake.gold)
+        return read_gold(self.spark, self.lake.gold, self.lake.assets)
+
+    def _append(self, envelopes: DataFrame, batch_no: int) -> None:
+        lake, own = self.lake, f"{REFRESH_NO}={batch_no}"
+        silver = replace_table(flatten_wide(envelopes, lake.assets), f"{lake.silver}/{own}")
+        replace_table(build_gold(silver, lake.assets), f"{lake.gold}/{own}")

@@ -65,9 +65,10 @@ def test_a_folder_with_one_file_per_poll_can_be_taken_over(tmp_path, run, stored
     (tmp_path / "objects").mkdir()
     for name, price in (("a.json", 1.0), ("b.json", -1.0), ("c.json.tmp", 3.0)):
         (tmp_path / "objects" / name).write_text(envelope("2024-01-01", price))
+    (tmp_path / "objects" / "no bytes.json").touch()
 
     run("quarantine --objects ~/objects --clean ~/clean --quarantine ~/faulty")
-    assert_rows(stored("faulty", "reason"), [("bad_value",), ("wrong_suffix",)])
+    assert_rows(stored("faulty", "reason"), [("bad_value",), ("blank",), ("wrong_suffix",)])
     run("backfill --objects ~/objects --gold ~/by_day")
     run("pack --objects ~/objects --packed ~/packed")
     run("follow --bronze ~/packed --lake ~/lake")
@@ -88,7 +89,8 @@ def test_tick_tables_are_maintained(spark, tmp_path, tick_files, run, stored):
 
 def test_streams_catch_up_and_copy_their_table(tmp_path, tick_files, run, stored):
     run("stream moves --ticks ~/ticks --folder ~/a --batch-files 1 --copy ~/moves")
-    assert len(list(tmp_path.glob("a/table/*"))) == len(list(tmp_path.glob("ticks/*.parquet")))
+    n_changes = len(list(tmp_path.glob("a/table/**/_SUCCESS")))
+    assert n_changes == len(list(tmp_path.glob("ticks/*.parquet")))
     assert_rows(stored("moves", "range_pct"), [(100.0,)] * 2)
     run("stream-revised impact --ticks ~/ticks --revisions ~/revisions --folder ~/b --copy ~/late")
     assert_rows(stored("late", "tick_id", "delay_seconds"), [(2, 1800.0)])
@@ -113,3 +115,8 @@ def test_every_query_is_listed_and_can_be_run_by_name(spark, awkward_folder, cap
     assert all(f"{name}: {query.__doc__}" in listing for name, query in all_queries().items())
     main(["query", "kpi_summary", "--archive", awkward_folder], spark)
     assert "solana" in capsys.readouterr().out
+
+
+def test_the_number_of_printed_rows_is_an_option(spark, awkward_folder, capsys):
+    main(["query", "gold_to_quotes", "--archive", awkward_folder, "--rows", "33"], spark)
+    assert "only showing top 33 rows" in capsys.readouterr().out

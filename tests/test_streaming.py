@@ -13,9 +13,9 @@ from quotelake.sources.archive import table_path
 from quotelake.sources.bronze import stream_bronze
 from quotelake.sources.inbox import stream_inbox
 from quotelake.sources.keyed_table import KeyedTable
+from quotelake.streaming import refresh
 from quotelake.streaming.alerts import PriceAlerts
 from quotelake.streaming.indicators import LiveIndicators, SharpMoves
-from quotelake.streaming.job import FeedOutOfOrder
 from quotelake.streaming.landing import QuoteLanding, SnapshotSampling
 from quotelake.streaming.refresh import IncrementalRefresh
 from quotelake.streaming.revisions import SHORTLIST_LENGTH, CurrentQuotes, RevisionImpact
@@ -159,15 +159,34 @@ def test_a_job_can_keep_running_in_the_background(session, tmp_path):
     bronze = Path(job.lake.bronze)
     bronze.mkdir()
     (bronze / "a.json.tmp").write_text(envelope("2024-01-05", 1.0))
-    queries = job.start(stream_bronze(session, str(bronze)), every=timedelta(seconds=1))
+    [query] = job.start(stream_bronze(session, str(bronze)), every=timedelta(seconds=1))
     (bronze / "a.json.tmp").rename(bronze / "a.json")
-    for query in queries:
-        query.processAllAvailable()
-        query.processAllAvailable()
-        query.stop()
+    while not any(progress.numInputRows for progress in query.recentProgress):
+        assert not query.awaitTermination(1)
+    query.stop()
     assert_rows(job.result().select("bitcoin_price"), [(1.0,)])
 
 
+@pytest.mark.parametrize("layer", ["silver", "gold"])
+def test_a_crash_after_either_write_of_a_refresh_doubles_no_row(
+    session, tmp_path, monkeypatch, layer
+):
+    def write_and_fail(rows, path, write=refresh.replace_table):
+        stored = write(rows, path)
+        if Path(path).parent.name == layer:
+            raise OSError("outage")
+        return stored
+
+    job = IncrementalRefresh(session, str(tmp_path))
+    (tmp_path / "bronze").mkdir()
+    (tmp_path / "bronze" / "a.json").write_text(envelope("2024-01-05", 1.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(refresh, "replace_table", write_and_fail)
+        job.catch_up(stream_bronze(session, job.lake.bronze))
+    job.catch_up(stream_bronze(session, job.lake.bronze))
+    assert session.read.parquet(job.lake.silver).count() == job.result().count() == 1
+
+
 def test_a_quote_is_landed_as_first_received_and_untimed_ticks_are_set_aside(
     session, feed, tmp_path
 ):
@@ -179,15 +198,25 @@ def test_a_quote_is_landed_as_first_received_and_untimed_ticks_are_set_aside(
     assert_rows(session.read.parquet(str(tmp_path / "set_aside")).select("tick_id"), [(9,)])
 
 
-def test_sampling_sets_late_ticks_aside_and_reports_a_disordered_feed(session, feed, tmp_path):
+def test_sampling_sets_late_ticks_aside_and_keeps_those_delivered_late(session, feed, tmp_path):
     job = SnapshotSampling(session, str(tmp_path))
     just_timely = tick(1, "2024-01-02 10:00", 1.0, received="2024-01-02 11:00")
     too_late = tick(2, "2024-01-02 10:00", 2.0, received="2024-01-02 11:00:00.000001")
     feed(job, [just_timely])
     assert_rows(feed(job, [just_timely, too_late]).select("price", "n_ticks"), [(1.0, 1)])
     assert_rows(session.read.parquet(str(tmp_path / "set_aside")).select("tick_id"), [(2,)])
-    with pytest.raises(FeedOutOfOrder):
-        feed(job, [tick(3, "2024-01-01", 3.0)])
+    assert_rows(feed(job, [tick(3, "2023-01-01", 3.0)]).select("price"), [(1.0,), (3.0,)])
+
+
+def test_sampling_gives_the_same_table_with_its_deliveries_reversed(
+    session, awkward_folder, tmp_path
+):
+    job, inbox = SnapshotSampling(session, str(tmp_path)), Inbox(session, tmp_path, "quote_ticks")
+    for rows in reversed(thirds(awkward_folder, "quote_ticks", "received_at")):
+        inbox.deliver(rows)
+        job.catch_up(inbox.stream)
+    expected = run_sql(awkward_folder, sql_definition("stream_sample_snapshots"))
+    assert_same_table(job.result(), expected)
 
 
 def test_a_late_tick_joins_two_sessions_and_a_copy_counts_once(session, feed, tmp_path):
