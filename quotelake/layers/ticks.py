@@ -47,10 +47,7 @@ def newest_day(ticks: DataFrame) -> date | None:
 
 def last_per_interval(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
     """Each asset's last tick, whatever its values, in each interval starting at `slot_start`."""
-    slotted = ticks.where(is_timed()).select(
-        "asset", floor_time("exact_time", every).alias("slot_start"), *TICK_ORDER, "price", "vol"
-    )
-    return last_per_key(slotted, ["slot_start", "asset"], TICK_ORDER).drop("tick_id")
+    return _last_per_period(ticks, every, "price", "vol").drop("tick_id")
 
 
 def snapshots(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
@@ -59,22 +56,9 @@ def snapshots(ticks: DataFrame, every: timedelta = QUARTER_HOUR) -> DataFrame:
 
 
 def last_per_day(ticks: DataFrame, *values: str) -> DataFrame:
-    """Per `asset` and UTC day `date_jour`, the time, id and numeric `values` of its last tick.
-
-    Spark sorts all rows to find the greatest struct, but needs only a hash table for the greatest
-    number. So ticks first compete by one number, made of their time of day and as many low bits of
-    their id as fit. Only the winners, one for each value of the id's other bits, are then sorted.
-    """
-    id_bits = 63 - micros(DAY).bit_length()
-    time_of_day = F.pmod(F.unix_micros("exact_time"), micros(DAY))
-    rank = F.shiftleft(time_of_day, id_bits) + F.pmod("tick_id", 2**id_bits)
-    day = snapshot_date("exact_time").alias("date_jour")
-    winners = (
-        ticks.where(is_timed())
-        .groupBy("asset", day, F.shiftright("tick_id", id_bits).alias("id_range"))
-        .agg(*[F.max_by(name, rank).alias(name) for name in (*TICK_ORDER, *values)])
-    )
-    return last_per_key(winners.drop("id_range"), ["asset", "date_jour"], TICK_ORDER)
+    """Per `asset` and UTC day `date_jour`, the time, id and numeric `values` of its last tick."""
+    day = snapshot_date("slot_start").alias("date_jour")
+    return _last_per_period(ticks, DAY, *values).select("asset", day, *TICK_ORDER, *values)
 
 
 def daily_closes(ticks: DataFrame, *extra: str) -> DataFrame:
@@ -113,3 +97,23 @@ def only_tracked(rows: DataFrame, tracked: DataFrame) -> DataFrame:
     list is small enough to broadcast, and otherwise raw ticks must not be shuffled by asset.
     """
     return rows.join(tracked.select("asset"), "asset", "left_semi")
+
+
+def _last_per_period(ticks: DataFrame, length: timedelta, *values: str) -> DataFrame:
+    """Per `asset` and `slot_start`, the time, id and numeric `values` of its last tick.
+
+    Spark sorts all rows to find the greatest struct, but needs only a hash table for the greatest
+    number. So ticks first compete by one number, made of their time within the period and as many
+    low bits of their id as fit. Only the winners, one for each value of the other bits, are sorted.
+    """
+    id_bits = 63 - micros(length).bit_length()
+    time_in_period = F.pmod(F.unix_micros("exact_time"), micros(length))
+    rank = F.shiftleft(time_in_period, id_bits) + F.pmod("tick_id", 2**id_bits)
+    slot_start = floor_time("exact_time", length).alias("slot_start")
+    id_range = F.shiftright(F.col("tick_id").cast("bigint"), id_bits).alias("id_range")
+    winners = (
+        ticks.where(is_timed())
+        .groupBy("asset", slot_start, id_range)
+        .agg(*[F.max_by(name, rank).alias(name) for name in (*TICK_ORDER, *values)])
+    )
+    return last_per_key(winners.drop("id_range"), ["slot_start", "asset"], TICK_ORDER)

@@ -1,19 +1,17 @@
 """Technical indicators along daily closes and 15-minute snapshots."""
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.recurrences import map_series
+from quotelake.operators.recurrences import map_series, rows_by_place
 
 # Averages closer than this are equal but for rounding, and lie on neither side of each other.
 _SIDE_TOLERANCE = 1e-9
 # The customary lengths of MACD's fast, slow and signal averages.
 _MACD_STEPS = (12, 26, 9)
+_PEAK, _TROUGH = 1, -1
 
 
 def crossovers(closes: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
@@ -112,29 +110,24 @@ def _rsi_of(snapshots: pd.DataFrame, steps: int) -> pd.DataFrame:
 
 
 def _swings_of(snapshots: pd.DataFrame, reversal: float) -> pd.DataFrame:
-    rows = snapshots.itertuples(index=False, name=None)
-    turns = [
-        (asset, *turn)
-        for asset, series in groupby(rows, key=itemgetter(0))
-        for turn in _turning_points((row[1:] for row in series), reversal)
-    ]
-    return pd.DataFrame(turns, columns=["asset", "kind", "second", "price", "confirmed"])
-
-
-def _turning_points(
-    series: Iterable[tuple[int, float]], reversal: float
-) -> Iterator[tuple[str, int, float, int]]:
-    """The kind, time, price and confirmation time of each turn in a series of (time, price)."""
-    high = low = last_kind = None
-    for point in series:
-        time, price = point
-        if high is None or price > high[1]:
-            high = point
-        if low is None or price < low[1]:
-            low = point
-        if last_kind != "peak" and price <= (1 - reversal) * high[1]:
-            last_kind, low = "peak", point
-            yield last_kind, *high, time
-        elif last_kind != "trough" and price >= (1 + reversal) * low[1]:
-            last_kind, high = "trough", point
-            yield last_kind, *low, time
+    """Follows all assets at once. `high` and `low` are the rows of each one's tracked extremes."""
+    by_asset = snapshots.groupby("asset", sort=False)
+    asset_no, prices = by_asset.ngroup().to_numpy(), snapshots["price"].to_numpy()
+    first_rows, *later = rows_by_place(by_asset.cumcount().to_numpy())
+    highs, lows, last_turns = first_rows.copy(), first_rows.copy(), np.zeros_like(first_rows)
+    turns, extremes = np.zeros((2, len(prices)), int)
+    for rows in later:
+        assets, price = asset_no[rows], prices[rows]
+        high, low, last_turn = highs[assets], lows[assets], last_turns[assets]
+        is_peak = (last_turn != _PEAK) & (price <= (1 - reversal) * prices[high])
+        is_trough = ~is_peak & (last_turn != _TROUGH) & (price >= (1 + reversal) * prices[low])
+        turns[rows] = is_peak * _PEAK + is_trough * _TROUGH
+        extremes[rows] = np.where(is_peak, high, low)
+        highs[assets] = np.where(is_trough | (price > prices[high]), rows, high)
+        lows[assets] = np.where(is_peak | (price < prices[low]), rows, low)
+        last_turns[assets] = np.where(is_peak | is_trough, turns[rows], last_turn)
+    confirming = np.flatnonzero(turns)
+    return snapshots.iloc[extremes[confirming]].assign(
+        kind=np.where(turns[confirming] == _PEAK, "peak", "trough"),
+        confirmed=snapshots["second"].to_numpy()[confirming],
+    )

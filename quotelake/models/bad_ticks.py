@@ -138,6 +138,7 @@ def _learn_score(examples: DataFrame) -> Column:
     label_varies, *traits_vary = examples.agg(*map(varies, ["label", *names])).first()
     telling = [name for name, does_vary in zip(names, traits_vary) if does_vary]
     if not (label_varies and telling):
+        _log.warning("the verdicts teach nothing, so ticks are scored by a rule of thumb")
         return F.greatest("is_impossible", "spike")
 
     features = VectorAssembler(inputCols=telling, outputCol="features").transform(examples)
@@ -149,4 +150,4 @@ def _learn_score(examples: DataFrame) -> Column:
 def _area_under_roc(judged: DataFrame) -> float | None:
     if not judged.agg(varies("label")).first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="bad_score").evaluate(judged)
+    return BinaryClassificationEvaluator(rawPredictionCol="bad_score", numBins=0).evaluate(judged)

@@ -18,10 +18,10 @@ from quotelake.layers.ticks import usable_ticks, with_previous_day
 from quotelake.operators.counting import count_in_parts
 from quotelake.sources.scratch import materialize
 
-# A day's range or return beyond this is mostly a bad quote, and says nothing about the next day.
-_WILD_MOVE = 0.3
-# With fewer past days to learn from, an asset's recent mean is the forecast.
-_MIN_EXAMPLES = 50
+# Ranges are learned as logarithms, with this much added, since a pegged price has the range 0.
+_RANGE_OFFSET = 0.005
+# The belief that an asset's recent level is its best forecast is worth this many past days.
+_PRIOR_DAYS = 20
 # The whole market's typical return counts as this many of an asset's own.
 _MARKET_WEIGHT = 2
 # Without any history, daily returns are taken to be normal with this mean absolute size.
@@ -45,14 +45,15 @@ def forecast_ranges(ranges: DataFrame, since: date, until: date) -> DataFrame:
     """Predict each of the `daily_ranges` that follows a day with a range.
 
     One linear model for all assets combines the last day, week and month, as in Corsi's HAR model
-    (2009), with how densely the asset is quoted. It works on square roots, whose errors are nearly
-    symmetric, so the squared prediction is close to the median and has a low absolute error.
+    (2009), with how densely the asset is quoted. It works on logarithms and takes medians over the
+    week and the month, so the huge range of a day with a bad quote needs no cap. What it learns is
+    a correction to the month's level, which a ridge penalty keeps small while examples are few.
     """
-    swing, density = F.sqrt(F.least("range", F.lit(_WILD_MOVE))), F.log("n_ticks")
+    swing, density = F.log(F.col("range") + _RANGE_OFFSET), F.log("n_ticks")
     history = {
         "day_swing": F.mean(swing).over(_previous(1)),
-        "week_swing": F.mean(swing).over(_previous(7)),
-        "month_swing": F.mean(swing).over(_previous(30)),
+        "week_swing": F.percentile(swing, 0.5).over(_previous(7)),
+        "month_swing": F.percentile(swing, 0.5).over(_previous(30)),
         "week_density": F.mean(density).over(_previous(7)),
         "novelty": F.try_divide(F.lit(1), F.count("*").over(_previous(30))),
     }
@@ -60,37 +61,39 @@ def forecast_ranges(ranges: DataFrame, since: date, until: date) -> DataFrame:
     history["novel_swing"] = history["novelty"] * history["month_swing"]
     days = materialize(
         with_previous_day(ranges, "range")
-        .withColumns({"swing": swing, **history})
+        .withColumns({"excess": swing - history["month_swing"], **history})
         .where(F.col("previous_range").isNotNull())
     )
     days = VectorAssembler(inputCols=list(history), outputCol="features").transform(days)
 
     past, coming = days.where(F.col("date_jour") < since), days.where(_between(since, until))
-    n_examples, spread = past.agg(F.count("*"), F.stddev("swing")).first()
-    if n_examples >= _MIN_EXAMPLES and spread > 0:
-        model = GeneralizedLinearRegression(labelCol="swing", regParam=1e-5).fit(past)
-        coming = model.transform(coming)
+    if n_examples := past.count():
+        ridge = GeneralizedLinearRegression(labelCol="excess", regParam=_PRIOR_DAYS / n_examples)
+        coming = ridge.fit(past).transform(coming)
     else:
-        coming = coming.withColumn("prediction", F.col("month_swing"))
+        coming = coming.withColumn("prediction", F.lit(0.0))
+    predicted = F.exp(F.col("month_swing") + F.col("prediction")) - _RANGE_OFFSET
     return coming.select(
         "asset",
         "date_jour",
         F.col("range").alias("actual_range"),
         "previous_range",
-        (F.greatest("prediction", F.lit(0.0)) ** 2).alias("predicted_range"),
+        F.greatest(predicted, F.lit(0.0)).alias("predicted_range"),
     )
 
 
 def forecast_close_bands(
-    closes: DataFrame, since: date, until: date, coverage: float = 0.8
+    closes: DataFrame, since: date, until: date, coverage: float = 0.8, wild_move: float = 0.3
 ) -> DataFrame:
     """A band around each previous close that the next one falls in with probability `coverage`.
 
     Returns are measured in units of the asset's recent typical move. The band's ends are the
-    quantiles of all past returns in those units, so no shape of distribution is assumed.
+    quantiles of all past returns in those units, so no shape of distribution is assumed. A return
+    beyond `wild_move` is mostly a bad quote; it counts in full for the quantiles, but only as that
+    much towards the typical move.
     """
     log_return = F.log(F.col("close") / F.col("previous_close"))
-    size = F.least(F.abs(log_return), F.lit(_WILD_MOVE))
+    size = F.least(F.abs(log_return), F.lit(wild_move))
     days = materialize(
         with_previous_day(closes, "close")
         .where(F.col("previous_close").isNotNull())

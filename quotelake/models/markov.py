@@ -6,12 +6,14 @@ loops run over positions, so each step handles all sequences in one numpy operat
 
 import numpy as np
 
+from quotelake.operators.recurrences import rows_by_place
+
 
 def posteriors(
     likelihoods: np.ndarray, places: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Forward-backward: each row's state probabilities, expected switches and log-likelihood."""
-    first, *later = _rows_by_place(places)
+    first, *later = rows_by_place(places)
     forward, norm = likelihoods / len(transitions), np.empty((len(places), 1))
     norm[first] = forward[first].sum(axis=1, keepdims=True)
     forward[first] /= norm[first]
@@ -32,7 +34,7 @@ def likeliest_states(
     likelihoods: np.ndarray, places: np.ndarray, transitions: np.ndarray
 ) -> np.ndarray:
     """Viterbi: each row's state on the most probable path through its sequence."""
-    _, *later = _rows_by_place(places)
+    _, *later = rows_by_place(places)
     best, log_transitions = np.log(likelihoods), np.log(transitions)
     came_from = np.zeros(likelihoods.shape, dtype=int)
     for rows in later:
@@ -44,7 +46,3 @@ def likeliest_states(
     for rows in reversed(later):
         states[rows - 1] = came_from[rows, states[rows]]
     return states
-
-
-def _rows_by_place(places: np.ndarray) -> list[np.ndarray]:
-    return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places))[:-1])

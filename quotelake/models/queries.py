@@ -53,4 +53,6 @@ def market_factor_loadings(spark: SparkSession, archive: str) -> DataFrame:
 def market_regimes(spark: SparkSession, archive: str) -> DataFrame:
     """Every asset's history as calm, trending and turbulent phases."""
     moves = materialize(regimes.scaled_moves(snapshots(read_ticks(spark, archive))))
-    return regimes.phases(moves, regimes.fit_regimes(moves))
+    model, fit = regimes.fit_and_validate(moves)
+    held_out_fit = F.lit(fit).cast("double").alias("held_out_log_likelihood")
+    return regimes.phases(moves, model).select("*", held_out_fit)

@@ -2,10 +2,12 @@
 
 What is observed is each snapshot's return in units of the asset's usual one, so a regime is
 relative to the asset's own habits and short histories borrow strength from long ones. The model is
-fitted by expectation-maximisation: in every pass, tasks reduce their series to a few sums, Spark
+fitted by expectation-maximisation: in every pass, tasks reduce whole series to a few sums, Spark
 adds those up, and the sums give the next parameters.
 """
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,12 +29,15 @@ _NORMAL_MEDIAN = 0.6745
 # A share of the moves are bad quotes. Any state explains those equally well, so they switch none.
 _MAX_MOVE = 10
 _BAD_QUOTE_DENSITY = 0.02 / (2 * _MAX_MOVE)
-# What makes a state deserve its name: it lasts, it has some noise, and a trend has some drift.
-_MIN_PERSISTENCE = 0.95
-_MIN_VARIANCE = 0.05
-_MIN_DRIFT = 0.3
-# Fitting treats stretches of this many snapshots as independent, which evens out the tasks.
-_STRETCH = 256
+# The priors, as imagined observations that each series brings along for each state. They say that a
+# phase lasts for about a day, and what moves in it look like. A long series outweighs them.
+_PRIOR_STAYS, _PRIOR_SWITCHES = 96, 1
+_PRIOR_MOVES = 16
+_PRIOR_DRIFT = 0.7
+_PRIOR_VARIANCES = np.array([0.5, 1.0, 1.0, 6.0])
+_MOVES_AT_ONCE = 500_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,9 +49,10 @@ class RegimeModel:
     transitions: np.ndarray
 
     @classmethod
-    def first_guess(cls) -> "RegimeModel":
-        switches = np.ones((len(STATES), len(STATES)))
-        return cls(0.5, np.array([0.5, 1.0, 1.0, 4.0]), _lasting_transitions(switches))
+    def prior(cls) -> "RegimeModel":
+        """What is believed before any move is seen."""
+        switches = _prior_switches()
+        return cls(_PRIOR_DRIFT, _PRIOR_VARIANCES, switches / switches.sum(axis=1, keepdims=True))
 
     def likelihoods(self, moves: np.ndarray) -> np.ndarray:
         """How well each state explains each move; an unknown move favours none."""
@@ -56,7 +62,11 @@ class RegimeModel:
 
 
 def scaled_moves(snapshots: DataFrame) -> DataFrame:
-    """Per `asset` and `slot`, the `log_return` since the snapshot before and its size as `move`."""
+    """Per `asset` and `slot`, the `log_return` since the snapshot before and its size as `move`.
+
+    A price that stands still is a peg or a stuck feed, and says nothing about the market. Its move
+    is unknown, like a series' first, in fitting and in decoding alike.
+    """
     series = Window.partitionBy("asset").orderBy("slot")
     log_return = F.log(F.col("price") / F.lag("price").over(series))
     steps = snapshots.withColumn("slot", period_number("slot_start", QUARTER_HOUR)).select(
@@ -64,30 +74,41 @@ def scaled_moves(snapshots: DataFrame) -> DataFrame:
         "slot",
         log_return.alias("log_return"),
         (log_return / F.sqrt(F.col("slot") - F.lag("slot").over(series))).alias("move"),
-        F.floor((F.row_number().over(series) - 1) / _STRETCH).alias("stretch"),
     )
     size = F.nullifzero(F.abs("move"))
     usual = F.percentile_approx(size, 0.5, 1000).over(Window.partitionBy("asset")) / _NORMAL_MEDIAN
-    return steps.withColumn("move", F.col("move") / F.coalesce(usual, F.lit(1.0)))
+    return steps.withColumn("move", F.nullifzero("move") / usual)
+
+
+def fit_regimes(
+    moves: DataFrame,
+    start: RegimeModel | None = None,
+    tolerance: float = 1e-4,
+    max_passes: int = 200,
+) -> RegimeModel:
+    """Fit the model to `scaled_moves`, until the log-likelihood per move changes too little."""
+    series = materialize(_whole_series(moves))
+    model, previous_fit = start or RegimeModel.prior(), -np.inf
+    for _ in range(max_passes):
+        sums = _expected_sums(series, model)
+        if sums.empty or abs(_per_move(sums) - previous_fit) < tolerance:
+            return model
+        model, previous_fit = _best_model(sums), _per_move(sums)
+    _log.warning("the regime model has not converged in %d passes", max_passes)
+    return model
 
 
-def fit_regimes(moves: DataFrame, max_passes: int = 10, tolerance: float = 1e-3) -> RegimeModel:
-    """Fit the model to `scaled_moves`, until the log-likelihood per move gains too little."""
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "move")))["move"]
-    # Pegs and stuck feeds would otherwise claim the calm state for standing still.
-    moving = moves.where(F.col("move") != 0)
-    stretches = materialize(moving.groupBy("asset", "stretch").agg(in_order.alias("moves")))
+def fit_and_validate(moves: DataFrame) -> tuple[RegimeModel, float | None]:
+    """The model of all assets, and the `log_likelihood` of a fifth of them while still unseen."""
+    is_held_out = F.pmod(F.xxhash64("asset"), 5) == 0
+    trial = fit_regimes(moves.where(~is_held_out))
+    return fit_regimes(moves, trial), log_likelihood(moves.where(is_held_out), trial)
 
-    model, previous_fit = RegimeModel.first_guess(), -np.inf
-    for _ in range(max_passes):
-        sums = _expected_sums(stretches.select("moves"), model)
-        if sums.empty:
-            break
-        model, fit = _best_model(sums), sums["log_likelihood"].sum() / sums["n_moves"].sum()
-        if fit - previous_fit < tolerance:
-            break
-        previous_fit = fit
-    return model
+
+def log_likelihood(moves: DataFrame, model: RegimeModel) -> float | None:
+    """How well the model explains `scaled_moves`, per move; None if there are none."""
+    sums = _expected_sums(_whole_series(moves), model)
+    return None if sums.empty else _per_move(sums)
 
 
 def phases(moves: DataFrame, model: RegimeModel) -> DataFrame:
@@ -112,26 +133,39 @@ def phases(moves: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
-def _expected_sums(stretches: DataFrame, model: RegimeModel) -> pd.DataFrame:
-    """One row per state, summed over all stretches."""
-    names = ["n_moves", "log_likelihood", "weight", "total", "squares", *_switch_names()]
+def _whole_series(moves: DataFrame) -> DataFrame:
+    """One row for each asset that ever moves. The calendar bounds its length."""
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "move")))["move"]
+    series = moves.groupBy("asset").agg(in_order.alias("moves"), F.count("move").alias("n_known"))
+    return series.where("n_known > 0").select("moves")
+
+
+def _expected_sums(series: DataFrame, model: RegimeModel) -> pd.DataFrame:
+    """One row per state, summed over all series."""
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shares = batch["moves"].groupby(batch["moves"].map(len).cumsum() // _MOVES_AT_ONCE)
+            yield from (_sums_of(share, model) for _, share in shares)
+
+    names = ["n_series", "n_moves", "fit", "weight", "total", "squares", *_switch_names()]
     schema = ", ".join(["state int", *(f"{name} double" for name in names)])
-    partial = stretches.mapInPandas(lambda batches: (_sums_of(b, model) for b in batches), schema)
-    rows = partial.groupBy("state").sum(*names).collect()
+    rows = series.mapInPandas(per_partition, schema).groupBy("state").sum(*names).collect()
     return pd.DataFrame(sorted(rows), columns=["state", *names])
 
 
-def _sums_of(stretches: pd.DataFrame, model: RegimeModel) -> pd.DataFrame:
-    moves = np.concatenate(stretches["moves"].to_numpy())
-    places = np.concatenate([np.arange(len(stretch)) for stretch in stretches["moves"]])
-    likelihoods = model.likelihoods(moves)
-    in_state, switches, log_likelihood = posteriors(likelihoods, places, model.transitions)
-    weights = in_state * (1 - _BAD_QUOTE_DENSITY / likelihoods)
+def _sums_of(series: pd.Series, model: RegimeModel) -> pd.DataFrame:
+    moves = np.concatenate(series.to_numpy())
+    places = np.concatenate([np.arange(len(own)) for own in series])
+    likelihoods, n_unknown = model.likelihoods(moves), np.isnan(moves).sum()
+    in_state, switches, fit = posteriors(likelihoods, places, model.transitions)
+    weights, moves = in_state * (1 - _BAD_QUOTE_DENSITY / likelihoods), np.nan_to_num(moves)
     return pd.DataFrame(
         {
             "state": np.arange(len(STATES), dtype="int32"),
-            "n_moves": float(len(moves)),
-            "log_likelihood": log_likelihood,
+            "n_series": float(len(series)),
+            "n_moves": float(len(moves) - n_unknown),
+            "fit": fit - n_unknown * np.log(_BAD_QUOTE_DENSITY),
             "weight": weights.sum(axis=0),
             "total": moves @ weights,
             "squares": moves**2 @ weights,
@@ -140,26 +174,27 @@ def _sums_of(stretches: pd.DataFrame, model: RegimeModel) -> pd.DataFrame:
     )
 
 
-def _best_model(sums: pd.DataFrame) -> RegimeModel:
-    # One imagined move of unit size in each state keeps an unused state well defined.
-    weight, squares = sums["weight"].to_numpy() + 1, sums["squares"].to_numpy() + 1
-    along_trend, is_trend = sums["total"].to_numpy() @ _DIRECTIONS, _DIRECTIONS != 0
-    trend_weight = weight[is_trend].sum()
-    drift = max(along_trend / trend_weight, _MIN_DRIFT)
+def _per_move(sums: pd.DataFrame) -> float:
+    return sums["fit"].sum() / sums["n_moves"].sum()
 
+
+def _best_model(sums: pd.DataFrame) -> RegimeModel:
+    """The parameters with the greatest posterior probability."""
+    n_series, is_trend = sums["n_series"].iloc[0], _DIRECTIONS != 0
+    imagined, prior_means = n_series * _PRIOR_MOVES, _PRIOR_DRIFT * _DIRECTIONS
+    weight = sums["weight"].to_numpy() + imagined
+    total = sums["total"].to_numpy() + imagined * prior_means
+    squares = sums["squares"].to_numpy() + imagined * (_PRIOR_VARIANCES + prior_means**2)
+
+    drift = total @ _DIRECTIONS / weight[is_trend].sum()
     variances = squares / weight
-    mean_square, mean_along = squares[is_trend].sum() / trend_weight, along_trend / trend_weight
-    variances[is_trend] = mean_square - 2 * drift * mean_along + drift**2
-    variances[~is_trend] = np.sort(variances[~is_trend])
-    transitions = _lasting_transitions(sums[_switch_names()].to_numpy() + 1)
-    return RegimeModel(drift, np.maximum(variances, _MIN_VARIANCE), transitions)
-
-
-def _lasting_transitions(switches: np.ndarray) -> np.ndarray:
-    """Counts of switches as probabilities, of which staying has at least `_MIN_PERSISTENCE`."""
-    staying = np.maximum(np.diag(switches) / switches.sum(axis=1), _MIN_PERSISTENCE)
-    leaving = switches - np.diag(np.diag(switches))
-    return np.diag(staying) + leaving * ((1 - staying) / leaving.sum(axis=1))[:, None]
+    variances[is_trend] = squares[is_trend].sum() / weight[is_trend].sum() - drift**2
+    switches = sums[_switch_names()].to_numpy() + n_series * _prior_switches()
+    return RegimeModel(drift, variances, switches / switches.sum(axis=1, keepdims=True))
+
+
+def _prior_switches() -> np.ndarray:
+    return np.where(np.eye(len(STATES)), _PRIOR_STAYS, _PRIOR_SWITCHES / (len(STATES) - 1))
 
 
 def _switch_names() -> list[str]:

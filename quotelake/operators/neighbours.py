@@ -4,6 +4,8 @@ Space is cut at quantiles, one axis after another, until every cell is small. A
 cell tells each point how far it has to look, and it then visits just the cells within that radius.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.joins import attach
 from quotelake.operators.ranking import top_n
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import WorkingTable, materialize
 
 POINTS_PER_CELL = 1024
 
@@ -66,12 +68,12 @@ def _cut_into_cells(
 
     A cell's name is the path to it, one digit for each split.
     """
-    points = materialize(points.withColumn("cell", F.lit("")))
-    levels = []
+    placed, levels = WorkingTable(points), []
+    placed.advance(lambda rows: rows.withColumn("cell", F.lit("")))
     while True:
         axis = len(levels) % dimensions
         coordinate = F.col("vector")[axis]
-        cells = points.groupBy(*_CELL).agg(
+        cells = placed.rows.groupBy(*_CELL).agg(
             F.count("*").alias("size"),
             F.lit(axis).alias("axis"),
             F.array_distinct(F.percentile_approx(coordinate, list(_CUT_LEVELS))).alias("cuts"),
@@ -79,10 +81,14 @@ def _cut_into_cells(
         )
         crowded = materialize(cells.where(F.col("size") > points_per_cell))
         if crowded.isEmpty():
-            return points, levels
+            return placed.rows, levels
         levels.append(crowded)
-        split = attach(points, crowded, _CELL, "left").withColumn("cell", _descend(_own_slab()))
-        points = materialize(split.select(*points.columns))
+        placed.advance(partial(_split, crowded=crowded))
+
+
+def _split(points: DataFrame, crowded: DataFrame) -> DataFrame:
+    split = attach(points, crowded, _CELL, "left").withColumn("cell", _descend(_own_slab()))
+    return split.select(*points.columns)
 
 
 def _own_slab() -> Column:
@@ -103,17 +109,20 @@ def _route(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     gaps = F.transform("gaps", lambda known, i: F.greatest(known, F.when(i == F.col("axis"), gap)))
     distance = F.sqrt(F.aggregate("gaps", F.lit(0.0), lambda total, part: total + part * part))
 
-    no_gaps = F.array_repeat(F.lit(0.0), F.size("vector"))
-    seekers = seekers.withColumns({"cell": F.lit(""), "gaps": no_gaps})
-    for crowded in levels:
-        seekers = materialize(
-            attach(seekers, crowded, _CELL, "left")
+    def step_down(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+        return (
+            attach(rows, crowded, _CELL, "left")
             .withColumn("slab", F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts"))))
             .withColumns({"cell": _descend(slab), "gaps": gaps})
             .where(distance <= F.col("radius") * _RADIUS_MARGIN)
-            .select(*seekers.columns)
+            .select(*rows.columns)
         )
-    return seekers
+
+    no_gaps = F.array_repeat(F.lit(0.0), F.size("vector"))
+    routed = WorkingTable(seekers.withColumns({"cell": F.lit(""), "gaps": no_gaps}))
+    for crowded in levels:
+        routed.advance(partial(step_down, crowded=crowded))
+    return routed.rows
 
 
 def _search(seekers: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame:

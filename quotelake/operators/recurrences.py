@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -43,3 +44,11 @@ def whole_series(
                 yield frame[~may_continue]
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def rows_by_place(places: np.ndarray) -> list[np.ndarray]:
+    """For series that lie end to end: the rows that are first in theirs, then second, and so on.
+
+    A loop over these takes each step for all series in one numpy operation.
+    """
+    return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places))[:-1])

@@ -81,6 +81,34 @@ def test_threshold_table_counts_what_each_threshold_flags(spark):
     assert_rows(found, [(0.0, 5, 4, 0.5, 1.0), (0.5, 3, 2, 0.5, 0.5)])
 
 
+def test_the_thresholds_query_reports_counted_figures(spark, sample_archive):
+    scores = frame_of(queries.bad_tick_classifier(spark, sample_archive))
+    judged = scores.merge(frame_of(run_sql(sample_archive, "FROM tick_reviews"))).dropna()
+    expected = []
+    for threshold in (step / 10 for step in range(10)):
+        verdicts = judged.loc[judged["bad_score"] >= threshold, "is_bad"].tolist()
+        precision = sum(verdicts) / len(verdicts) if verdicts else None
+        recall = sum(verdicts) / sum(judged["is_bad"])
+        figures = sum(scores["bad_score"] >= threshold), len(verdicts), precision, recall
+        expected.append((threshold, *figures, area_under_roc(judged)))
+    assert_rows(queries.bad_tick_thresholds(spark, sample_archive), expected)
+
+
+def test_range_forecast_follows_the_wide_ranges_of_a_dense_and_spiky_feed(spark):
+    random, start = np.random.default_rng(3), date(2024, 1, 1)
+    rows = []
+    for asset, day in product(range(30), range(80)):
+        n_ticks = 10 * 2 ** (asset % 10)
+        spikes = random.exponential(0.5, random.binomial(n_ticks, 0.004))
+        width = random.lognormal(-3, 0.3) + spikes.max(initial=0)
+        rows.append((str(asset), start + timedelta(day), width, n_ticks))
+    ranges = table(spark, "asset string, date_jour date, range double, n_ticks bigint", rows)
+    found = frame_of(forecasts.forecast_ranges(ranges, start + timedelta(59), date.max))
+    errors = found[["predicted_range", "previous_range"]].sub(found["actual_range"], axis=0).abs()
+    assert found["predicted_range"].max() > 1
+    assert errors["predicted_range"].mean() <= 0.95 * errors["previous_range"].mean()
+
+
 def test_range_forecast_beats_yesterdays_range(spark, sample_archive):
     prices = defined(sample_archive, "usable_ticks").groupby(["asset", "date_jour"])["price"]
     ranges = np.log(prices.max() / prices.min())[prices.size() >= 2].to_dict()
@@ -228,6 +256,11 @@ def test_regimes_learned_on_some_assets_are_recovered_on_others(spark):
     )
     assert (labelled["regime"] == labelled["truth"]).mean() >= 0.9
 
+    continued = regimes.fit_regimes(moves.where(~is_held_out), start=model)
+    models = regimes.RegimeModel.prior(), model, continued
+    prior, fitted, refitted = (regimes.log_likelihood(moves.where(is_held_out), m) for m in models)
+    assert prior < fitted == pytest.approx(refitted, abs=1e-3)
+
 
 def test_phases_cover_every_snapshot_once_and_in_order(spark, archive):
     snapshots = defined(archive, "quarter_hour_snapshots").sort_values("slot_start")
