@@ -1,9 +1,10 @@
 """The dashboard's combined figures for any number of lists of assets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.dashboard.indicators import asset_indicators
+from quotelake.functions.measures import pct_change
 from quotelake.layers.ticks import usable_ticks
 from quotelake.operators.joins import attach
 from quotelake.operators.quantiles import percentile_rank
@@ -31,33 +32,51 @@ def list_totals(entries: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def list_risk(
-    entries: DataFrame, returns: DataFrame, tail_percent: int = 5, min_days: int = 20
-) -> DataFrame:
+def list_risk(entries: DataFrame, closes: DataFrame, tail_percent: int = 5) -> DataFrame:
     """How much each watchlist, held in equal parts, lost on its worst `tail_percent` of days.
 
-    A list's change on a day is the mean change of those of its assets that have one of the
-    `daily_returns`. Among the worst days, `value_at_risk_pct` is the smallest loss,
-    `shortfall_pct` the mean and `worst_loss_pct` the greatest.
+    An asset is priced from the day after its first of the `daily_closes` up to its last, and a
+    close is carried over gaps. A list has a day if any of its assets is priced; the parts that are
+    not keep their value, and `priced_share` says how much of the holding was priced on average.
+    Among the worst days, `value_at_risk_pct` is the smallest loss, `shortfall_pct` the mean and
+    `worst_loss_pct` the greatest. Every list has a row; one without any day has null figures.
     """
-    own_loss = F.struct("date_jour", (-F.expm1("log_return") * 100).alias("loss"))
-    # The calendar bounds an asset's history, and as one row it can join a popular asset's lists.
-    histories = returns.groupBy("asset").agg(F.collect_list(own_loss).alias("history"))
+    listed = entries.select("watchlist_id", "asset").distinct()
     days = (
-        attach(entries.select("watchlist_id", "asset").distinct(), histories, ["asset"])
+        attach(listed, _loss_histories(closes), ["asset"])
         .select("watchlist_id", F.inline("history"))
         .groupBy("watchlist_id", "date_jour")
-        .agg(F.mean("loss").alias("loss"))
+        .agg(F.sum("loss").alias("loss"), F.count("*").alias("n_priced"))
     )
-    n_days = F.count("*").cast("int")
+    n_days, n_assets = F.count("*").cast("int"), F.col("n_assets")
     worst_first = F.sort_array(F.collect_list("loss"), asc=False)
     tail = F.slice(worst_first, 1, percentile_rank(tail_percent)(n_days).cast("int"))
-    lists = days.groupBy("watchlist_id").agg(n_days.alias("n_days"), tail.alias("tail"))
+    tails = days.groupBy("watchlist_id").agg(
+        n_days.alias("n_days"), F.mean("n_priced").alias("n_priced"), tail.alias("tail")
+    )
+    sizes = listed.groupBy("watchlist_id").agg(F.count("*").cast("int").alias("n_assets"))
     tail_sum = F.aggregate("tail", F.lit(0.0), lambda total, loss: total + loss)
-    return lists.where(F.col("n_days") >= min_days).select(
+    return sizes.join(tails, "watchlist_id", "left").select(
         "watchlist_id",
-        "n_days",
-        F.array_min("tail").alias("value_at_risk_pct"),
-        (tail_sum / F.size("tail")).alias("shortfall_pct"),
-        F.array_max("tail").alias("worst_loss_pct"),
+        n_assets,
+        F.zeroifnull("n_days").alias("n_days"),
+        (F.col("n_priced") / n_assets).alias("priced_share"),
+        (F.array_min("tail") / n_assets).alias("value_at_risk_pct"),
+        (tail_sum / F.size("tail") / n_assets).alias("shortfall_pct"),
+        (F.array_max("tail") / n_assets).alias("worst_loss_pct"),
+    )
+
+
+def _loss_histories(closes: DataFrame) -> DataFrame:
+    """The calendar bounds an asset's history, and as one row it can join all of its lists."""
+    series = Window.partitionBy("asset").orderBy("date_jour")
+    moves = closes.select(
+        "asset",
+        (F.lag("date_jour").over(series) + 1).alias("since"),
+        F.col("date_jour").alias("until"),
+        (-pct_change(F.lag("close").over(series), "close")).alias("loss"),
     )
+    days = moves.withColumn("date_jour", F.explode(F.sequence("since", "until")))
+    loss = F.when(F.col("date_jour") == F.col("until"), F.col("loss")).otherwise(0.0)
+    history = F.collect_list(F.struct("date_jour", loss.alias("loss")))
+    return days.groupBy("asset").agg(history.alias("history"))
