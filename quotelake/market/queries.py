@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.layers.ticks import daily_closes, daily_returns, daily_volumes, snapshots
 from quotelake.market import breadth, comovement, extremes, prices, risk, trends, volumes
+from quotelake.market.allocation import least_risk_weights
+from quotelake.market.backtest import walk_forward
 from quotelake.market.watchlists import list_risk, list_totals
 from quotelake.sources.archive import read_table, read_ticks
 from quotelake.sources.parquet import replace_table
@@ -112,7 +114,18 @@ def watchlist_totals(spark: SparkSession, archive: str) -> DataFrame:
 def watchlist_risk(spark: SparkSession, archive: str) -> DataFrame:
     """Every watchlist's historical value at risk and expected shortfall on its worst 5% of days."""
     entries = read_table(spark, archive, "watchlist_entries")
-    return list_risk(entries, daily_returns(_closes(spark, archive)))
+    return list_risk(entries, _closes(spark, archive))
+
+
+def least_risk_allocation(spark: SparkSession, archive: str) -> DataFrame:
+    """How to split each watchlist's holding among its assets so that its value swings least."""
+    entries = read_table(spark, archive, "watchlist_entries")
+    return least_risk_weights(entries, _closes(spark, archive))
+
+
+def walk_forward_backtest(spark: SparkSession, archive: str) -> DataFrame:
+    """How the trend rule that was best so far did on each next ten closes, against just holding."""
+    return walk_forward(_closes(spark, archive))
 
 
 def rolling_volatility(spark: SparkSession, archive: str) -> DataFrame:

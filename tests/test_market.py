@@ -1,10 +1,16 @@
 """Analytics that SQL can't state, against plain step-by-step versions."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
+import pytest
 
+from quotelake.layers.ticks import daily_closes
 from quotelake.market import queries
-from tests.support import assert_rows, defined
+from quotelake.market.allocation import least_risk_weights
+from quotelake.sources.archive import read_table, read_ticks
+from tests.support import assert_rows, defined, frame_of, rows_of, run_sql
 
 
 def series_by_asset(archive):
@@ -57,3 +63,60 @@ def test_similar_weeks_are_the_true_nearest(spark, archive):
             expected.append((asset, week, place, neighbour, distance))
     assert expected
     assert_rows(queries.similar_price_weeks(spark, archive), expected)
+
+
+def traded(closes, short, long, first, last):
+    """A rule's growth between two closes, which are counted from 1."""
+    growth, held = 1.0, False
+    for now in range(first, last):
+        holds = np.mean(closes[now - short : now]) > 1.000000001 * np.mean(closes[now - long : now])
+        growth *= (0.999 if holds != held else 1) * (closes[now] / closes[now - 1] if holds else 1)
+        held = holds
+    return growth
+
+
+def test_the_backtest_trades_the_rule_that_was_best_before_each_fold(spark, archive):
+    rules, expected = [(short, long) for long, short in product((10, 15, 20), (2, 3, 5))], []
+    for asset, own in defined(archive, "daily_closes").sort_values("date_jour").groupby("asset"):
+        days, closes = own["date_jour"].tolist(), own["close_price"].tolist()
+        for start in range(40, len(closes), 10):
+            end = min(start + 10, len(closes))
+            past = {rule: traded(closes, *rule, 20, start) for rule in rules}
+            best = next(rule for rule in rules if past[rule] >= max(past.values()) * (1 - 1e-9))
+            outcome = traded(closes, *best, start, end), closes[end - 1] / closes[start - 1]
+            expected.append((asset, days[start - 1], days[end - 1], *best, past[best], *outcome))
+    assert expected
+    assert_rows(queries.walk_forward_backtest(spark, archive), expected)
+
+
+def assert_least_risk(result, archive):
+    """No mix can be nearer to the origin than the assets' least projection on the returned one."""
+    closes = defined(archive, "daily_closes").set_index(["date_jour", "asset"])
+    returns = (closes["close_price"] / closes["previous_close"] - 1).unstack()
+    counts = returns.count()
+    deviations = ((returns - returns.mean()) / np.sqrt(counts[counts >= 10] - 1)).fillna(0)
+    listed = run_sql(archive, "SELECT DISTINCT watchlist_id, asset FROM watchlist_entries")
+    found = frame_of(result)
+    expected = sorted((*entry, counts.get(entry[1], 0)) for entry in rows_of(listed))
+    assert sorted(found.iloc[:, :3].itertuples(index=False)) == expected
+    assert found["weight"].isna().equals(found["n_returns"] < 10)
+
+    for _, own in found.groupby("watchlist_id"):
+        weights, risks = own.set_index("asset")["weight"].dropna(), [np.nan, np.nan]
+        if len(weights):
+            points = deviations[weights.index]
+            risks = np.linalg.norm([points @ weights, points.mean(axis=1)], axis=1)
+            floor = max((points @ weights @ points).min(), 0) / (risks[0] or 1)
+            assert (weights >= 0).all() and weights.sum() == pytest.approx(1)
+            assert risks[0] <= 1.001 * floor + 1e-6
+        np.testing.assert_allclose(own[["least_risk", "equal_risk"]], [risks] * len(own), atol=1e-9)
+
+
+def test_no_allocation_has_less_risk(spark, archive):
+    assert_least_risk(queries.least_risk_allocation(spark, archive), archive)
+
+
+def test_long_lists_are_allocated_a_few_assets_at_a_time(spark, awkward_folder):
+    entries = read_table(spark, awkward_folder, "watchlist_entries")
+    closes = daily_closes(read_ticks(spark, awkward_folder))
+    assert_least_risk(least_risk_weights(entries, closes, assets_at_once=2), awkward_folder)
