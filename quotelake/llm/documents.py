@@ -33,11 +33,9 @@ def document_key() -> Column:
 
     Only repeated rows share a key, so null or reused ids neither mix texts up nor crowd a task.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("lacks_id"),
-        F.coalesce(doc_id(), F.lit(0)).alias("id"),
-        F.xxhash64(utf8()).alias("text_hash"),
-    ).alias("document_key")
+    key = F.struct(F.isnull("doc_id"), F.zeroifnull(doc_id()), F.xxhash64(utf8()))
+    # With the very type that it has once stored, a join needs no cast and so no further shuffle.
+    return key.cast("struct<lacks_id boolean, id bigint, text_hash bigint>").alias("document_key")
 
 
 def slices_of(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
