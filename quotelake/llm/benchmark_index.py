@@ -24,11 +24,15 @@ class LeakRule:
 
     Their SimHash fingerprints differ in at most `radius` bits, and the weighted Jaccard similarity
     of their shingles, repeats included, is at least `min_similarity`.
+
+    Items often leak in part, such as a question without its answers. So a line of `min_line_words`
+    words or more is also sought by itself, unless it is wording that different items share.
     """
 
     shingle_words: int = 3
     radius: int = 17
     min_similarity: float = 0.5
+    min_line_words: int = 10
 
     def __post_init__(self):
         if self.shingle_words < 1 or not (0 <= self.radius <= N_BITS and self.min_similarity > 0):
@@ -36,9 +40,10 @@ class LeakRule:
 
 
 class Leak(NamedTuple):
-    """A copy of an item, from code point `start` of a text up to `end`."""
+    """A copy of a whole item or of one of its lines, from code point `start` of a text up to `end`."""
 
     item_id: int | None
+    is_whole: bool
     start: int
     end: int
     distance: int
@@ -47,27 +52,29 @@ class Leak(NamedTuple):
 
 class _Item(NamedTuple):
     item_id: int | None
+    is_whole: bool
     hashes: np.ndarray
     weights: np.ndarray
 
 
 class BenchmarkIndex:
-    """Of `items` (`item_id`, `shingles`), given the `common` shingles (`hash`, `weight`)."""
+    """Of `items` (`item_id`, `is_whole`, `shingles`), with `common` ones (`hash`, `weight`)."""
 
     def __init__(self, items: pa.Table, common: pa.Table, rule: LeakRule):
         by_length = defaultdict(list)
         self._rule = rule
         self._common = pd.Index(common["hash"].to_numpy().view(np.uint64))
         self._weights = np.append(common["weight"].to_numpy(), FULL_WEIGHT).astype(np.int32)
-        for item_id, shingles in zip(items["item_id"].to_pylist(), items["shingles"].to_numpy()):
+        names = zip(items["item_id"].to_pylist(), items["is_whole"].to_pylist())
+        for name, shingles in zip(names, items["shingles"].to_numpy()):
             hashes = shingles.view(np.uint64)
-            by_length[len(hashes)].append(_Item(item_id, hashes, self._weigh(hashes)))
+            by_length[len(hashes)].append(_Item(*name, hashes, self._weigh(hashes)))
         self._groups = [_SameLength(same, rule) for same in by_length.values()]
         indexed = _hash_set([item for same in by_length.values() for item in same])
         self._known = indexed.union(self._common)
 
     def leaks(self, texts: list[bytes]) -> list[list[Leak]]:
-        """For each text and item id, the most similar window, or the first of equal ones."""
+        """For each text and item id, the best leak: whole, then most similar, then first."""
         shingles = split_words(texts).ngrams(self._rule.shingle_words)
         # An unknown shingle weighs fully and only adds to the union. The share of known shingles in
         # a window is thus an upper bound on its similarity to any item.
@@ -78,7 +85,7 @@ class BenchmarkIndex:
 
         found = [each for group in self._groups for each in group.leaks(shingles, weights, hopeful)]
         best: list[dict] = [{} for _ in texts]
-        for text_no, leak in sorted(found, key=lambda each: (-each[1].similarity, *each[1][1:])):
+        for text_no, leak in sorted(found, key=lambda each: _rank(each[1])):
             best[text_no].setdefault(leak.item_id, leak)
         return [list(by_item.values()) for by_item in best]
 
@@ -109,7 +116,8 @@ class _SameLength:
                 similarity = _similarity(item, shingles.hashes[start:end], weights[start:end])
                 if similarity >= self._rule.min_similarity:
                     span = shingles.starts[start], shingles.ends[end - 1]
-                    yield shingles.text_no[start], Leak(item.item_id, *span, distance, similarity)
+                    leak = Leak(item.item_id, item.is_whole, *span, distance, similarity)
+                    yield shingles.text_no[start], leak
 
     def _windows(
         self, shingles: Terms, weights: np.ndarray, hopeful: np.ndarray
@@ -142,6 +150,10 @@ class _SameLength:
         return from_bits(_window_sums(votes, firsts, firsts + ends - starts) > 0)
 
 
+def _rank(leak: Leak) -> tuple:
+    return not leak.is_whole, -leak.similarity, leak.start, leak.end, leak.distance
+
+
 def _hash_set(items: list[_Item]) -> pd.Index:
     return pd.Index(np.unique(np.concatenate([item.hashes for item in items])))
 

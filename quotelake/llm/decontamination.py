@@ -6,7 +6,7 @@ weighted similarity of their shingles verifies each such candidate. Windows in w
 shingles are too few to pass that check are skipped, which loses no match.
 
 The documents are never shuffled. The benchmark is broadcast in blocks of bounded size, and each
-block takes one pass over them; a block holds some 40,000 items of 50 words.
+block takes one pass over them; a block holds two million words of items and lines.
 """
 
 from collections.abc import Iterator
@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from quotelake.llm.benchmark_index import FULL_WEIGHT, BenchmarkIndex, LeakRule
 from quotelake.llm.documents import PerWorker, doc_id, per_text
 from quotelake.llm.terms import split_words
+from quotelake.operators.joins import attach
 from quotelake.sources.scratch import materialize
 
 BLOCK_SHINGLES = 2_000_000
 
-_LEAKS = "array<struct<item_id: bigint, start: int, end: int, distance: int, similarity: double>>"
+_LEAKS = (
+    "array<struct<item_id: bigint, is_whole: boolean, "
+    "start: int, end: int, distance: int, similarity: double>>"
+)
 # A common shingle makes up more than one in this many of all, so there are fewer than this many.
 _MAX_COMMON = 1_000_000
 
@@ -37,9 +41,10 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and each item of `benchmark` (`item_id`, `text`) that it holds.
 
-    It has `doc_id`, `item_id`, and the `start`, `end`, Hamming `distance` and `similarity` of the
-    most similar window, the first of equals. Case, punctuation and line breaks make no difference.
-    A document shorter than an item is its own window; long ones are searched whole.
+    It has `doc_id`, `item_id`, whether the copy `is_whole` or of a line, and the `start`, `end`,
+    Hamming `distance` and `similarity` of the best window: a whole one, then the most similar, then
+    the first. Case, punctuation and a document's line breaks make no difference. A document shorter
+    than an item is its own window; long ones are searched whole.
 
     A null text, or one with fewer words than a shingle, matches nothing on either side. Repeated
     documents are each reported, items with one id once, and a null id like any other. Other columns
@@ -71,10 +76,17 @@ def _searches(benchmark: DataFrame, rule: LeakRule, block_shingles: int) -> Iter
         return shingles.split(shingles.hashes.view(np.int64))
 
     item_id = F.col("item_id").cast("bigint").alias("item_id")
-    shingled = benchmark.select(item_id, per_text(shingle, "array<bigint>").alias("shingles"))
-    items = materialize(shingled.distinct()).where(F.size("shingles") > 0)
+    lines = F.when(F.col("text").contains("\n"), F.split("text", "\n")).otherwise(F.array())
+    parts = F.posexplode(F.array_prepend(lines, F.col("text"))).alias("part_no", "text")
+    shingled = benchmark.select(item_id, F.xxhash64("text").alias("item_hash"), parts).select(
+        "item_id",
+        "item_hash",
+        (F.col("part_no") == 0).alias("is_whole"),
+        per_text(shingle, "array<bigint>").alias("shingles"),
+    )
+    items = materialize(_worth_seeking(materialize(shingled), rule))
     n_shingles = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    common = _common_shingles(items, n_shingles).toArrow()
+    common = _common_shingles(items.where("is_whole"), n_shingles).toArrow()
 
     n_blocks = -(-n_shingles // block_shingles)
     for block_no in range(n_blocks):
@@ -83,6 +95,16 @@ def _searches(benchmark: DataFrame, rule: LeakRule, block_shingles: int) -> Iter
             yield _search(benchmark.sparkSession, block, common, rule)
 
 
+def _worth_seeking(parts: DataFrame, rule: LeakRule) -> DataFrame:
+    """The different whole items, and their long lines but for those that other items have too."""
+    parts = parts.where(F.size("shingles") > 0)
+    n_words = F.size("shingles") + rule.shingle_words - 1
+    lines = parts.where(~F.col("is_whole") & (n_words >= rule.min_line_words))
+    owners = lines.groupBy("shingles").agg(F.count_distinct("item_hash").alias("n_items"))
+    own_lines = attach(lines, owners.where("n_items > 1"), ["shingles"], "left_anti")
+    return parts.where("is_whole").unionByName(own_lines).drop("item_hash").distinct()
+
+
 def _common_shingles(items: DataFrame, n_shingles: int) -> DataFrame:
     """Shingles of several items lose weight, lest the wording that they share count as a leak."""
     n_items = F.col("count")

@@ -26,8 +26,8 @@ _RUNS = "array<struct<first_line: int, last_line: int>>"
 class RunRule:
     """A run counts if it has `min_lines` lines, or `min_chars` characters in fewer.
 
-    By default every passage of over 50 words counts, while a short line that recurs by itself, such
-    as a heading, does not.
+    By default any lines with over 50 words between them count, while a short line that recurs by
+    itself, such as a heading, does not.
     """
 
     min_lines: int = 3

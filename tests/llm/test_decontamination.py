@@ -59,7 +59,7 @@ def searched_exhaustively(rows, rule):
                 distance = int((simhash(window) != simhash(item)).sum())
                 if distance <= rule.radius and similarity >= rule.min_similarity:
                     span = int(own.starts[start]), int(own.ends[start + length - 1])
-                    found.append((doc_id, item_id, *span, distance, similarity))
+                    found.append((doc_id, item_id, True, *span, distance, similarity))
             if found:
                 yield max(found, key=lambda leak: leak[-1])
 
@@ -85,7 +85,7 @@ def test_odd_rows_on_either_side(spark):
     leaky = [(1, filler + item), (2, shouted), (2, shouted), (None, f"{item} {item}")]
     spans = [(len(filler), len(filler + item)), *[(0, len(shouted))] * 2, (0, len(item))]
     expected = [
-        (doc_id, item_id, start, end - 1, 0, 1.0)
+        (doc_id, item_id, True, start, end - 1, 0, 1.0)
         for (doc_id, _), (start, end) in zip(leaky, spans)
         for item_id in (1, None)
     ]
@@ -94,6 +94,16 @@ def test_odd_rows_on_either_side(spark):
     assert_rows(drop_contaminated(*tables), [(*row, *CLASHING) for row in ODD_ROWS])
 
 
+def test_a_long_line_leaks_by_itself_unless_other_items_have_it_too(spark):
+    instruction, question, answer = prose("task", 12), prose("question", 11), prose("answer", 9)
+    item = "\n".join([instruction, question, prose("choices", 30), answer])
+    items = [(1, item), (2, f"{instruction}\n{prose('other', 30)}")]
+    parts = [item, question, instruction, answer]
+    rows = [(number, f"{prose(number, 40)} {part}") for number, part in enumerate(parts)]
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "is_whole"), [(0, 1, True), (1, 1, False)])
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
     documents, no_items = documents_of(spark, ITEMS), benchmark_of(spark, [])
     assert find_leaks(documents_of(spark, []), benchmark_of(spark, ITEMS)).isEmpty()
