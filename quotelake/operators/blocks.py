@@ -22,6 +22,7 @@ BLOCK = "_block"
 MAX_CUTS = 100_000
 
 _CUTS_PER_PARTITION = 4
+_BLOCK_BYTES = 32 * 1024 * 1024
 _DRAWS_PER_CUT = 16
 _SALT = "_salt"
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -132,7 +133,10 @@ def _is_among(sql: str, numbers: Collection[int]) -> Column:
 def _draw_cuts(rows: DataFrame, position: Column) -> list[_Position]:
     """At most `MAX_CUTS` cuts in ascending order, one per `_DRAWS_PER_CUT` draws of a key."""
     spark = rows.sparkSession
-    max_cuts = min(_CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_CUTS)
+    # There are enough blocks for all partitions, and more where that keeps their size in bounds.
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    for_balance = _CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark)
+    max_cuts = min(max(for_balance, int(estimated_bytes) // _BLOCK_BYTES), MAX_CUTS)
     rate = min(_DRAWS_PER_CUT / MIN_BLOCK_ROWS.get(spark), 1.0)
     # The sampled rows compete for a fixed number of draws, so the table need not be counted first.
     lot = F.rand(seed=1) * (max_cuts * _DRAWS_PER_CUT)
