@@ -51,6 +51,7 @@ class Leak(NamedTuple):
 
 
 class _Item(NamedTuple):
+    item_key: int
     item_id: int | None
     is_whole: bool
     hashes: np.ndarray
@@ -58,14 +59,18 @@ class _Item(NamedTuple):
 
 
 class BenchmarkIndex:
-    """Of `items` (`item_id`, `is_whole`, `shingles`), with `common` ones (`hash`, `weight`)."""
+    """Of `items`, each with the `shingles` of an item that `is_whole` or of one of its lines.
+
+    These share the item's `item_key` and `item_id`. `common` has the `hash` and `weight` of every
+    shingle that weighs less than the others.
+    """
 
     def __init__(self, items: pa.Table, common: pa.Table, rule: LeakRule):
         by_length = defaultdict(list)
         self._rule = rule
         self._common = pd.Index(common["hash"].to_numpy().view(np.uint64))
         self._weights = np.append(common["weight"].to_numpy(), FULL_WEIGHT).astype(np.int32)
-        names = zip(items["item_id"].to_pylist(), items["is_whole"].to_pylist())
+        names = zip(*items.select(["item_key", "item_id", "is_whole"]).to_pydict().values())
         for name, shingles in zip(names, items["shingles"].to_numpy()):
             hashes = shingles.view(np.uint64)
             by_length[len(hashes)].append(_Item(*name, hashes, self._weigh(hashes)))
@@ -74,7 +79,7 @@ class BenchmarkIndex:
         self._known = indexed.union(self._common)
 
     def leaks(self, texts: list[bytes]) -> list[list[Leak]]:
-        """For each text and item id, the best leak: whole, then most similar, then first."""
+        """For each text and item, the best leak: whole, then most similar, then first."""
         shingles = split_words(texts).ngrams(self._rule.shingle_words)
         # An unknown shingle weighs fully and only adds to the union. The share of known shingles in
         # a window is thus an upper bound on its similarity to any item.
@@ -85,8 +90,8 @@ class BenchmarkIndex:
 
         found = [each for group in self._groups for each in group.leaks(shingles, weights, hopeful)]
         best: list[dict] = [{} for _ in texts]
-        for text_no, leak in sorted(found, key=lambda each: _rank(each[1])):
-            best[text_no].setdefault(leak.item_id, leak)
+        for text_no, item_key, leak in sorted(found, key=lambda each: _rank(each[-1])):
+            best[text_no].setdefault(item_key, leak)
         return [list(by_item.values()) for by_item in best]
 
     def _weigh(self, hashes: np.ndarray) -> np.ndarray:
@@ -104,8 +109,8 @@ class _SameLength:
 
     def leaks(
         self, shingles: Terms, weights: np.ndarray, hopeful: np.ndarray
-    ) -> Iterator[tuple[int, Leak]]:
-        """Every window within the `hopeful` places that copies an item, with its text's number."""
+    ) -> Iterator[tuple[int, int, Leak]]:
+        """Every copy of an item within the `hopeful` places, after its text and `item_key`."""
         all_starts, all_ends = self._windows(shingles, weights, hopeful)
         at_once = _SHINGLES_AT_ONCE // self._length + 1
         for first in range(0, len(all_starts), at_once):
@@ -117,7 +122,7 @@ class _SameLength:
                 if similarity >= self._rule.min_similarity:
                     span = shingles.starts[start], shingles.ends[end - 1]
                     leak = Leak(item.item_id, item.is_whole, *span, distance, similarity)
-                    yield shingles.text_no[start], leak
+                    yield shingles.text_no[start], item.item_key, leak
 
     def _windows(
         self, shingles: Terms, weights: np.ndarray, hopeful: np.ndarray

@@ -5,7 +5,7 @@ fingerprint. Multi-index Hamming blocks return every item within a radius of it,
 weighted similarity of their shingles verifies each such candidate. Windows in which the benchmark's
 shingles are too few to pass that check are skipped, which loses no match.
 
-The documents are never shuffled. The benchmark is broadcast in blocks of bounded size, and each
+The documents are never shuffled. The benchmark is broadcast in blocks of measured size, and each
 block takes one pass over them; a block holds two million words of items and lines.
 """
 
@@ -29,6 +29,8 @@ _LEAKS = (
     "array<struct<item_id: bigint, is_whole: boolean, "
     "start: int, end: int, distance: int, similarity: double>>"
 )
+# Items are hashed to this many buckets, which are measured and then put together as blocks.
+_N_BUCKETS = 2**16
 # A common shingle makes up more than one in this many of all, so there are fewer than this many.
 _MAX_COMMON = 1_000_000
 
@@ -47,8 +49,8 @@ def find_leaks(
     than an item is its own window; long ones are searched whole.
 
     A null text, or one with fewer words than a shingle, matches nothing on either side. Repeated
-    documents are each reported, items with one id once, and a null id like any other. Other columns
-    are ignored. If either table is empty there are no rows.
+    documents are each reported, repeated items once, and a null or reused id like any other. Other
+    columns are ignored. If either table is empty there are no rows.
     """
     searches = list(_searches(benchmark, rule, block_shingles)) or [F.lit(None).cast(_LEAKS)]
     found = (documents.select(doc_id(), F.inline(leaks)) for leaks in searches)
@@ -76,23 +78,36 @@ def _searches(benchmark: DataFrame, rule: LeakRule, block_shingles: int) -> Iter
         return shingles.split(shingles.hashes.view(np.int64))
 
     item_id = F.col("item_id").cast("bigint").alias("item_id")
+    item_key, text_hash = F.xxhash64(item_id, "text"), F.xxhash64("text")
     lines = F.when(F.col("text").contains("\n"), F.split("text", "\n")).otherwise(F.array())
-    parts = F.posexplode(F.array_prepend(lines, F.col("text"))).alias("part_no", "text")
-    shingled = benchmark.select(item_id, F.xxhash64("text").alias("item_hash"), parts).select(
-        "item_id",
-        "item_hash",
-        (F.col("part_no") == 0).alias("is_whole"),
-        per_text(shingle, "array<bigint>").alias("shingles"),
+    parts = benchmark.select(
+        item_id,
+        item_key.alias("item_key"),
+        text_hash.alias("text_hash"),
+        F.posexplode(F.array_prepend(lines, F.col("text"))).alias("part_no", "text"),
     )
-    items = materialize(_worth_seeking(materialize(shingled), rule))
-    n_shingles = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    common = _common_shingles(items.where("is_whole"), n_shingles).toArrow()
+    shingled = parts.withColumns(
+        {"is_whole": F.col("part_no") == 0, "shingles": per_text(shingle, "array<bigint>")}
+    )
+    items = materialize(_worth_seeking(materialize(shingled.drop("part_no", "text")), rule))
+
+    bucket = F.pmod("item_key", _N_BUCKETS)
+    sizes = dict(items.groupBy(bucket).agg(F.sum(F.size("shingles"))).collect())
+    common = _common_shingles(items.where("is_whole"), sum(sizes.values())).toArrow()
+    for first, last in _blocks(sizes, block_shingles):
+        block = items.where(bucket.between(first, last)).toArrow()
+        yield _search(benchmark.sparkSession, block, common, rule)
+
 
-    n_blocks = -(-n_shingles // block_shingles)
-    for block_no in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id"), n_blocks) == block_no).toArrow()
-        if block.num_rows:
-            yield _search(benchmark.sparkSession, block, common, rule)
+def _blocks(sizes: dict[int, int], limit: int) -> list[tuple[int, int]]:
+    """Ranges of buckets whose sizes add up to `limit` at most, unless one bucket alone has more."""
+    blocks, room = [], 0
+    for bucket, size in sorted(sizes.items()):
+        if size > room:
+            blocks.append((bucket, bucket))
+            room = limit
+        blocks[-1], room = (blocks[-1][0], bucket), room - size
+    return blocks
 
 
 def _worth_seeking(parts: DataFrame, rule: LeakRule) -> DataFrame:
@@ -100,9 +115,9 @@ def _worth_seeking(parts: DataFrame, rule: LeakRule) -> DataFrame:
     parts = parts.where(F.size("shingles") > 0)
     n_words = F.size("shingles") + rule.shingle_words - 1
     lines = parts.where(~F.col("is_whole") & (n_words >= rule.min_line_words))
-    owners = lines.groupBy("shingles").agg(F.count_distinct("item_hash").alias("n_items"))
+    owners = lines.groupBy("shingles").agg(F.count_distinct("text_hash").alias("n_items"))
     own_lines = attach(lines, owners.where("n_items > 1"), ["shingles"], "left_anti")
-    return parts.where("is_whole").unionByName(own_lines).drop("item_hash").distinct()
+    return parts.where("is_whole").unionByName(own_lines).drop("text_hash").distinct()
 
 
 def _common_shingles(items: DataFrame, n_shingles: int) -> DataFrame:
