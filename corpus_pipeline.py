@@ -6,6 +6,8 @@ All stages but the last return the columns that they were given, whatever their
 them minds null or repeated ids, long texts or an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality import drop_low_quality, train_quality_model
 from quotelake.llm.queries import tokenizer_file
 from quotelake.llm.simhash_dedup import drop_near_copies
+from quotelake.session import build_session
 from quotelake.sources.archive import read_table
 from quotelake.sources.scratch import WorkingTable
 
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         corpus.advance(lambda docs, stage=stage: stage(spark, docs, sf_dir))
     return corpus.rows
+
+
+def main() -> None:
+    """Run the pipeline on an archive, and store the sequences in a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("archive", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the sequences go, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.archive).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
