@@ -6,7 +6,10 @@ probability is factored, so that the cost of a prediction doesn't grow with the
 
     P(token | neighbours) = P(class of the token | neighbours) * P(token | its class)
 
-A window network gives the first factor, and the token counts of the whole corpus give the second.
+The commonest tokens are classes of their own, and the others are classed by their last two letters,
+which tell much about a word's language and part of speech. A window network gives the first factor,
+and the token counts of the whole corpus give the second.
+
 Counting, training and scoring each read every token, and none of them shuffles any text.
 """
 
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.averaging import TRAINED_COPY, average_copies, trained_copy
 from quotelake.llm.documents import PerWorker, doc_id, per_text, small_batches, utf8
-from quotelake.llm.terms import Terms, split_words, to_slots
+from quotelake.llm.terms import Characters, Terms, to_slots
 from quotelake.llm.window_network import Architecture, WindowNetwork
 
 _TOKENS_PER_STEP = 2048
@@ -45,22 +48,25 @@ class MaskedModel:
     vocabulary: Vocabulary
     parameters: np.ndarray
 
-    def examples(self, words: Terms) -> tuple[np.ndarray, np.ndarray]:
-        """The context and the token id of every word."""
+    def tokens_of(self, texts: list[bytes]) -> Terms:
+        """The words of the texts, with their token ids in place of the hashes."""
+        return _tokens_of(texts, self.architecture, len(self.vocabulary.classes))
+
+    def contexts(self, tokens: Terms) -> np.ndarray:
+        """The embedding numbers of every token's neighbours within its text."""
         reach = self.architecture.reach
-        tokens = to_slots(words.hashes, len(self.vocabulary.classes))
-        places = np.arange(len(words)) + reach * (words.text_no + 1)
-        spaced_out = np.full(len(words) + reach * len(words.bounds), _OUTSIDE)
-        spaced_out[places] = self.vocabulary.embeddings[tokens]
+        places = np.arange(len(tokens)) + reach * (tokens.text_no + 1)
+        spaced_out = np.full(len(tokens) + reach * len(tokens.bounds), _OUTSIDE)
+        spaced_out[places] = self.vocabulary.embeddings[tokens.hashes]
         sides = [spaced_out[places + step] for step in range(-reach, reach + 1) if step]
-        return np.stack(sides, axis=1), tokens
-
-    def log_probabilities(self, words: Terms) -> np.ndarray:
-        """Of every word, given its neighbours."""
-        network = WindowNetwork(self.architecture, self.parameters)
-        contexts, tokens = self.examples(words)
-        classes, result = self.vocabulary.classes[tokens], self.vocabulary.log_shares[tokens]
-        for start in range(0, len(words), _TOKENS_PER_STEP):
+        return np.stack(sides, axis=1)
+
+    def log_probabilities(self, tokens: Terms) -> np.ndarray:
+        """Of every token, given its neighbours."""
+        network, contexts = WindowNetwork(self.architecture, self.parameters), self.contexts(tokens)
+        classes = self.vocabulary.classes[tokens.hashes]
+        result = self.vocabulary.log_shares[tokens.hashes]
+        for start in range(0, len(tokens), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
             result[step] += network.log_probabilities(contexts[step], classes[step])
         return result
@@ -80,7 +86,8 @@ def train_masked_model(
     add nothing, a repeated row counts each time, and without any token all ids are equally likely.
     """
     texts = documents.select(utf8().alias("text"))
-    vocabulary, class_shares = _vocabulary(_token_counts(texts, n_token_ids), architecture)
+    counts = _token_counts(texts, architecture, n_token_ids)
+    vocabulary, class_shares = _vocabulary(counts, architecture)
     model = MaskedModel(architecture, vocabulary, architecture.untrained(class_shares, seed))
     for epoch in range(epochs):
         copies = _trained_copies(texts, model, seed + epoch)
@@ -97,8 +104,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     shared = _share(documents.sparkSession, model)
 
     def score(texts: list[bytes]) -> list[tuple[int, float]]:
-        words = split_words(texts)
-        return list(zip(words.counts(), words.sums(shared.get().log_probabilities(words))))
+        tokens = shared.get().tokens_of(texts)
+        return list(zip(tokens.counts(), tokens.sums(shared.get().log_probabilities(tokens))))
 
     scores = per_text(score, "n_tokens bigint, pseudo_log_likelihood double")
     scored = documents.select(doc_id(), scores.alias("score")).select("doc_id", "score.*")
@@ -106,15 +113,24 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Terms]:
-    return (split_words(texts) for batch in batches for texts in small_batches(batch["text"]))
+def _tokens_of(texts: list[bytes], architecture: Architecture, n_token_ids: int) -> Terms:
+    """An id leaves the number of its word's ending as its remainder."""
+    characters, n_endings = Characters(texts), architecture.n_endings
+    words = characters.words()
+    ending = to_slots(characters.endings(words), n_endings)
+    ids = to_slots(words.hashes, n_token_ids // n_endings) * n_endings + ending
+    return replace(words, hashes=ids)
+
+
+def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    return (texts for batch in batches for texts in small_batches(batch["text"]))
 
 
-def _token_counts(texts: DataFrame, n_token_ids: int) -> np.ndarray:
+def _token_counts(texts: DataFrame, architecture: Architecture, n_token_ids: int) -> np.ndarray:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_token_ids, np.int64)
-        for words in _words_of(batches):
-            np.add.at(counts, to_slots(words.hashes, n_token_ids), 1)
+        for some in _texts_of(batches):
+            np.add.at(counts, _tokens_of(some, architecture, n_token_ids).hashes, 1)
         seen = np.flatnonzero(counts).astype(np.int32)
         yield pa.record_batch({"token": seen, "n": counts[seen]})
 
@@ -126,30 +142,26 @@ def _token_counts(texts: DataFrame, n_token_ids: int) -> np.ndarray:
 def _vocabulary(counts: np.ndarray, architecture: Architecture) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, and each class's share of all tokens.
 
-    Half of the classes are the commonest tokens, one each. The others cut the rest, by frequency,
-    into similar masses, and unseen ids join the rarest tokens. Tokens too rare for an embedding of
-    their own share the last one.
+    A token that is too rare for an embedding of its own has that of its ending.
     """
-    by_frequency = np.argsort(-counts, kind="stable")
-    ranks, counts = np.argsort(by_frequency), counts[by_frequency]
-
-    n_alone = architecture.n_classes // 2
-    rest = counts[n_alone:]
-    rarest = rest[rest > 0].min(initial=rest[0])
-    first_as_rare = np.searchsorted(-rest, -np.maximum(rest, rarest))
-    commoner_share = (np.cumsum(rest) - rest)[first_as_rare] / max(rest.sum(), 1)
-    bands = (commoner_share * (architecture.n_classes - n_alone)).astype(np.intp)
-    classes = np.concatenate([np.arange(n_alone), n_alone + bands])
-
-    # After Good and Turing, the mass to spread over all ids is that of the tokens seen just once.
-    masses = counts + (np.count_nonzero(counts == 1) + 1) / len(counts)
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    n_endings = architecture.n_endings
+
+    def own_or_ending(n_numbers: int) -> np.ndarray:
+        own = n_endings + ranks
+        return np.where(own < n_numbers, own, np.arange(len(counts)) % n_endings)
+
+    classes = own_or_ending(architecture.n_classes)
+    # After Good and Turing, a class spreads the mass of its tokens seen once over all of its ids.
+    spread = np.bincount(classes, counts == 1) / np.bincount(classes) + 1 / len(counts)
+    masses = counts + spread[classes]
+    class_masses = np.bincount(classes, masses)
     vocabulary = Vocabulary(
-        np.minimum(_OUTSIDE + 1 + ranks, architecture.n_embeddings - 1).astype(np.int32),
-        classes[ranks].astype(np.int16),
-        np.log(masses / np.bincount(classes, masses)[classes])[ranks].astype(np.float32),
+        (_OUTSIDE + 1 + own_or_ending(architecture.n_embeddings - 1)).astype(np.int32),
+        classes.astype(np.int16),
+        np.log(masses / class_masses[classes]).astype(np.float32),
     )
-    class_counts = np.bincount(classes, counts + 1 / len(counts), architecture.n_classes)
-    return vocabulary, np.maximum(class_counts / class_counts.sum(), 1e-12)
+    return vocabulary, class_masses / class_masses.sum()
 
 
 def _trained_copies(texts: DataFrame, model: MaskedModel, seed: int) -> DataFrame:
@@ -158,13 +170,13 @@ def _trained_copies(texts: DataFrame, model: MaskedModel, seed: int) -> DataFram
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, random, n_tokens = shared.get(), np.random.default_rng(seed), 0
         network = WindowNetwork(start.architecture, start.parameters)
-        for words in _words_of(batches):
-            contexts, tokens = start.examples(words)
-            classes, n_steps = start.vocabulary.classes[tokens], -(-len(words) // _TOKENS_PER_STEP)
+        for tokens in map(start.tokens_of, _texts_of(batches)):
+            contexts, classes = start.contexts(tokens), start.vocabulary.classes[tokens.hashes]
+            n_steps = -(-len(tokens) // _TOKENS_PER_STEP)
             # Each step takes tokens from all over the batch, lest it learn a single document.
             for step in random.permutation(n_steps):
                 network.learn(contexts[step::n_steps].copy(), classes[step::n_steps])
-            n_tokens += len(words)
+            n_tokens += len(tokens)
         yield trained_copy(network.parameters, n_tokens)
 
     return texts.mapInArrow(train_partition, TRAINED_COPY)

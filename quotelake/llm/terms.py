@@ -69,11 +69,20 @@ class Characters:
         self.bounds = np.cumsum([0, *map(len, decoded)])
         self._alphabet = np.flatnonzero(np.bincount(self.points))
 
-    def map(self, function: Callable[[str], object], dtype: type = bool) -> np.ndarray:
-        """`function` of every character. It is called once for each different one."""
+    def map(
+        self, function: Callable[[str], object], dtype: type = bool, at: np.ndarray | None = None
+    ) -> np.ndarray:
+        """`function` of all characters, or those `at` some places. It sees each one only once."""
         table = np.zeros(self._alphabet.max(initial=0) + 1, dtype)
         table[self._alphabet] = [function(chr(point)) for point in self._alphabet]
-        return table.take(self.points)
+        return table.take(self.points if at is None else self.points[at])
+
+    def endings(self, words: Terms) -> np.ndarray:
+        """A hash of the last two letters of each of the `words`."""
+        lasts = words.ends + self.bounds[words.text_no] - 1
+        places = np.stack([lasts - (words.ends - words.starts > 1), lasts])
+        before, last = self.map(_letter_value, np.uint64, places)
+        return before * np.uint64(_BASE) + last
 
     def words(self) -> Terms:
         """The words of all texts."""

@@ -9,20 +9,25 @@ from math import prod
 
 import numpy as np
 
-_LEARNING_RATE = 0.1
+# Copies that take small steps stay close enough to each other to be averaged.
+_LEARNING_RATE = 0.03
 # Adagrad starts from this sum of squares, so that a gradient seen once makes no full-sized step.
 _INITIAL_SQUARES = 1.0
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's sizes. It sees `reach` tokens on each side."""
+    """The network's sizes. It sees `reach` tokens on each side.
+
+    Of the embeddings and of the classes, `n_endings` stand for groups of rare words.
+    """
 
     reach: int = 2
     n_embeddings: int = 4096
     embedding_size: int = 8
     hidden_size: int = 32
     n_classes: int = 96
+    n_endings: int = 80
 
     def shapes(self) -> list[tuple[int, ...]]:
         """Of the embeddings, and of the weights and biases of the hidden and the output layer."""

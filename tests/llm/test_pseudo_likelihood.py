@@ -7,7 +7,6 @@ import pytest
 
 from quotelake.llm.pseudo_likelihood import score_documents, train_masked_model
 from quotelake.llm.queries import pseudo_likelihoods
-from quotelake.llm.terms import split_words
 from quotelake.llm.window_network import Architecture, WindowNetwork
 from quotelake.sources.archive import read_table
 from tests.llm.corpus import ODD_ROWS, documents_of
@@ -45,7 +44,7 @@ def test_the_gradient_agrees_with_finite_differences():
 
 
 def test_the_probabilities_of_all_tokens_sum_to_one(model):
-    contexts, _ = model.examples(split_words([b"open1 close1 unseen open2"]))
+    contexts = model.contexts(model.tokens_of([b"open1 close1 unseen open2"]))
     network, vocabulary = WindowNetwork(model.architecture, model.parameters), model.vocabulary
     for context in contexts:
         for_each_token = np.tile(context, (N_TOKEN_IDS, 1))
@@ -54,7 +53,8 @@ def test_the_probabilities_of_all_tokens_sum_to_one(model):
 
 
 def test_unseen_tokens_are_predicted_from_either_side(model):
-    probabilities = np.exp(model.log_probabilities(split_words([brackets("held out").encode()])))
+    held_out = model.tokens_of([brackets("held out").encode()])
+    probabilities = np.exp(model.log_probabilities(held_out))
     assert probabilities[0::2].mean() > 0.8 and probabilities[1::2].mean() > 0.8
 
 
@@ -65,7 +65,7 @@ def test_a_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model):
         own, expected = texts[row.doc_id], 0
         for place in range(len(own)):
             window = " ".join(own[max(place - 2, 0) : place + 3])
-            expected += model.log_probabilities(split_words([window.encode()]))[min(place, 2)]
+            expected += model.log_probabilities(model.tokens_of([window.encode()]))[min(place, 2)]
         assert row.n_tokens == len(own)
         assert row.pseudo_log_likelihood == pytest.approx(expected, rel=1e-4)
         assert row.pseudo_perplexity == pytest.approx(np.exp(-expected / len(own)), rel=1e-4)
