@@ -3,10 +3,8 @@
 import posixpath
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +13,7 @@ from quotelake.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_LOCAL_ROOT = f"quotelake-{uuid4().hex}"
 _removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
 
 
@@ -78,11 +77,8 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    return _local_root(spark)
-
-
-@cache
-def _local_root(spark: SparkSession) -> str:
-    """In local mode one machine is the whole cluster, so its temporary folder is shared."""
-    temporary = Folder(spark, Path(tempfile.gettempdir()).as_uri())
-    return temporary.create_temporary(f"quotelake-{uuid4().hex}")
+    # In local mode one machine is the whole cluster, so its temporary folder is shared.
+    temporary = Folder(spark, f"file:{tempfile.gettempdir()}")
+    with suppress(FileExistsError):
+        temporary.create_temporary(_LOCAL_ROOT)
+    return f"{temporary.uri}/{_LOCAL_ROOT}"
