@@ -1,155 +1,114 @@
-"""Deleting runs of lines that occurred before, found by winnowing (Schleimer et al., 2003).
+"""Deleting runs of lines that occurred before.
 
-A *window* is the shortest run from some line on that is long enough to count as a repeat. The least
-line hash of each window is a fingerprint, so two equal runs are sure to share one. Positions are
-joined on their fingerprints, and each match is extended backwards and forwards over the lines
-around it. All positions of a fingerprint are extended at once, by grouping equal extensions rather
-than by pairing positions, so a line that a third of the corpus shares costs no more than others.
+Winnowing selects some line hashes as fingerprints, of which two equal runs are sure to share one.
+Positions are joined on their fingerprints, and each match is extended backwards and forwards over
+the lines around it. All positions of a fingerprint are extended at once, by grouping equal
+extensions rather than by pairing positions, so a line that a third of the corpus shares costs no
+more than others.
 
-Lines are represented by 64-bit hashes, and the text is moved once, to have its runs cut out.
+Lines and runs are represented by 64-bit hashes. The text is moved once, to have its runs cut out.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import let
-from quotelake.llm.documents import WHITE_SPACE, document_key
+from quotelake.llm.documents import document_key, per_text
+from quotelake.llm.winnowing import WINNOWED, RunRule, winnow
 from quotelake.operators.joins import attach
 from quotelake.sources.scratch import materialize
 
-_RUNS = "array<struct<first_line: int, last_line: int>>"
-
-
-@dataclass(frozen=True)
-class RunRule:
-    """A run counts if it has `min_lines` lines, or `min_chars` characters in fewer.
-
-    By default any lines with over 50 words between them count, while a short line that recurs by
-    itself, such as a heading, does not.
-    """
-
-    min_lines: int = 3
-    min_chars: int = 100
-
-    def __post_init__(self):
-        if min(self.min_lines, self.min_chars) < 1:
-            raise ValueError("min_lines and min_chars must be at least 1")
+_RUNS = "array<struct<first_line: int, last_line: int, start: int, end: int>>"
 
 
 def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Each row as the struct `document`, with repeats cut from its `text`, and the `deleted_runs`.
 
     A run of lines is deleted if it also starts earlier: in a document with a smaller id, or before
-    it in the same one. Lines are compared without the white space at their ends. Blank lines are
-    not compared, and go only from within a run. A deleted run has its `first_line` and `last_line`,
-    counted from 0. The first occurrence of every line stays.
+    it in the same one. The sentences of a long line count as lines, so a run may start or end
+    within one. Lines are compared without the white space at their ends. Blank lines are not
+    compared, and go only from within a run. The first occurrence of every short line and of every
+    sentence stays. A deleted run has its `first_line` and `last_line` in the given text, counted
+    from 0, and its `start` and `end` there in bytes.
 
     A null, empty or unrepeated text is unchanged, and long texts are searched whole. A null id
     comes last, and different texts with one id are ordered by their hash. Repeated rows are one
     document, and all get its result. Other columns are kept, and no rows give no rows.
     """
-    hashed = documents.select(document_key(), _hashed_lines().alias("lines"))
-    lines = materialize(hashed.distinct())
-    extensions = materialize(_extend(_matched_positions(lines, rule), rule))
-    runs = materialize(_merged_runs(_later_occurrences(extensions)))
+    winnowed = per_text(partial(winnow, rule=rule), WINNOWED).alias("lines")
+    lines = materialize(documents.select(document_key(), winnowed).select("document_key", "lines.*"))
+    matches = _with_facts(lines, _matched_windows(lines), "inner")
+    runs = _merged_runs(_later_occurrences(materialize(_extend(matches))))
 
     rows = documents.select(document_key(), F.struct("*").alias("document"))
     text = F.col("document.text")
     shortened = F.when(F.isnull("runs"), text).otherwise(_without_runs(text, F.col("runs")))
-    # The runs grow with the corpus, so they are never broadcast. A hash join spares sorting the
-    # texts, and as both sides are plain scans, Spark splits a partition that repeated rows crowd.
-    return rows.join(runs.hint("shuffle_hash"), "document_key", "left").select(
+    return _with_facts(rows, runs, "left").select(
         F.col("document").withField("text", shortened).alias("document"),
         F.coalesce("runs", F.array().cast(_RUNS)).alias("deleted_runs"),
     )
 
 
-def _hashed_lines() -> Column:
-    """Each line that isn't blank: its `hash`, `place` among those, `line_no` and `n_chars`."""
-    trimmed = F.transform(
-        F.split("text", "\n"),
-        lambda line, number: F.struct(
-            F.btrim(line, F.lit(WHITE_SPACE)).alias("content"), number.alias("line_no")
-        ),
-    )
-    return F.transform(
-        F.filter(trimmed, lambda line: line["content"] != ""),
-        lambda line, place: F.struct(
-            F.xxhash64(line["content"]).alias("hash"),
-            place.alias("place"),
-            line["line_no"].alias("line_no"),
-            F.length(line["content"]).alias("n_chars"),
-        ),
-    )
-
-
-def _counts(start: Column, length: int, rule: RunRule) -> Column:
-    """Whether `length` lines from place `start` are long enough; null if the text ends sooner."""
-    n_chars = sum((F.get("lines", start + step)["n_chars"] for step in range(length)), F.lit(0))
-    return n_chars >= (rule.min_chars if length < rule.min_lines else 0)
+def _with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join one row of `facts` per document. They grow with the corpus, so are never broadcast.
 
+    A hash join spares sorting the large rows, and as both sides are plain scans, Spark splits a
+    partition that repeated rows crowd.
+    """
+    return rows.join(materialize(facts).hint("shuffle_hash"), "document_key", how)
 
-def _matched_positions(lines: DataFrame, rule: RunRule) -> DataFrame:
-    """The documents' `lines` with the `places` of those fingerprints that occur more than once."""
-
-    def place_of_minimum(line: Column) -> Column:
-        start, lengths = line["place"], range(1, rule.min_lines + 1)
-        shortest = F.coalesce(*(F.when(_counts(start, length, rule), length) for length in lengths))
-        return F.array_min(F.slice("lines", start + 1, shortest))["place"]
 
-    places = F.array_distinct(F.array_compact(F.transform("lines", place_of_minimum)))
-    selected = F.transform(places, lambda place: F.get("lines", place))
-    fingerprints = lines.select("document_key", F.inline(selected)).drop("line_no", "n_chars")
-    repeated = fingerprints.groupBy("hash").count().where("count > 1").select("hash")
+def _matched_windows(lines: DataFrame) -> DataFrame:
+    """For each document, the ranges of `windows` whose fingerprint has another position too."""
+    selected = F.arrays_zip("fingerprints", "first_windows", "last_windows")
+    positions = lines.select("document_key", F.inline(selected).alias("hash", "first", "last"))
+    repeated = positions.groupBy("hash").count().where("count > 1").select("hash")
     return (
-        attach(fingerprints, repeated, ["hash"], "left_semi")
+        attach(positions, repeated, ["hash"], "left_semi")
         .groupBy("document_key")
-        .agg(F.collect_list("place").alias("places"))
-        .join(lines, "document_key")
+        .agg(F.collect_set(F.struct("first", "last")).alias("windows"))
     )
 
 
-def _extend(matches: DataFrame, rule: RunRule) -> DataFrame:
-    """The line `hashes` and `position` of the extensions around the matched places.
+def _extend(matches: DataFrame) -> DataFrame:
+    """The `hash`, `position` and extent of every extension around a matched fingerprint.
 
-    An extension goes backwards or forwards just far enough to count. A longer repeat is exactly the
-    union of those within it.
+    An extension goes backwards to the start of a window, and forwards so far that it just counts,
+    or would no longer without its first line. A longer repeat is exactly the union of those in it.
     """
 
-    def starts_before(place: Column) -> Column:
-        return F.sequence(F.greatest(place - (rule.min_lines - 1), F.lit(0)), place)
-
-    def extensions_from(start: Column) -> Column:
-        found = []
-        for length in range(1, rule.min_lines + 1):
-            needs_an_end = ~_counts(start, length - 1, rule) | ~_counts(start + 1, length - 1, rule)
-            run = F.slice("lines", start + 1, length)
-            found.append(F.when(_counts(start, length, rule) & needs_an_end, run))
-        return F.array_compact(F.array(*found))
-
-    starts = F.array_distinct(F.flatten(F.transform("places", starts_before)))
-    runs = F.flatten(F.transform(starts, extensions_from))
-    first, last = F.element_at("run", 1), F.element_at("run", -1)
-    return matches.select("document_key", F.explode(runs).alias("run")).select(
-        F.col("run.hash").alias("hashes"),
-        F.struct(
-            "document_key",
-            first["place"].alias("first_place"),
-            last["place"].alias("last_place"),
-            first["line_no"].alias("first_line"),
-            last["line_no"].alias("last_line"),
-        ).alias("position"),
-    )
+    def extensions_from(first: Column) -> Column:
+        def up_to(last: Column) -> Column:
+            return F.struct(
+                F.xxhash64(F.slice("hashes", first + 1, last - first + 1)).alias("hash"),
+                F.struct("document_key", first.alias("first_place")).alias("position"),
+                last.alias("last_place"),
+                F.get("line_nos", first).alias("first_line"),
+                F.get("line_nos", last).alias("last_line"),
+                F.get("starts", first).alias("start"),
+                F.get("ends", last).alias("end"),
+            )
+
+        own, following = F.get("last_places", first), F.get("last_places", first + 1)
+        return F.transform(F.sequence(own, F.greatest(own, following - 1)), up_to)
+
+    firsts = F.flatten(F.transform("windows", lambda some: F.sequence(some["first"], some["last"])))
+    return matches.select(F.inline(F.flatten(F.transform(firsts, extensions_from))))
 
 
 def _later_occurrences(extensions: DataFrame) -> DataFrame:
-    origins = extensions.groupBy("hashes").agg(
+    """The extensions that also start earlier. Those of repeated rows are merged on the map side."""
+    origins = extensions.groupBy("hash").agg(
         F.min("position").alias("origin"), F.count("*").alias("size")
     )
-    repeats = attach(extensions, origins.where("size > 1").drop("size"), ["hashes"])
-    return repeats.where("position > origin").select("position.*")
+    return (
+        attach(extensions, origins.where("size > 1").drop("size"), ["hash"])
+        .where("position > origin")
+        .select("position.*", "last_place", "first_line", "last_line", "start", "end")
+        .distinct()
+    )
 
 
 def _merged_runs(extensions: DataFrame) -> DataFrame:
@@ -157,22 +116,32 @@ def _merged_runs(extensions: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("document_key").orderBy("first_place", "last_place")
     reached = F.max("last_place").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.col("first_place") > reached + 1
-    run = F.struct(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+    run = F.struct(F.min("first_line"), F.max("last_line"), F.min("start"), F.max("end"))
     return (
         extensions.withColumn("opens_run", opens_run)
         .withColumn("run_no", F.count_if("opens_run").over(in_order))
         .groupBy("document_key", "run_no")
         .agg(run.alias("run"))
         .groupBy("document_key")
-        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+        .agg(F.sort_array(F.collect_list("run")).cast(_RUNS).alias("runs"))
     )
 
 
 def _without_runs(text: Column, runs: Column) -> Column:
-    def kept(lines: Column) -> Column:
-        starts = F.array_prepend(F.transform(runs, lambda run: run["last_line"] + 1), 0)
-        ends = F.array_append(runs["first_line"], F.size(lines))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.array_join(F.flatten(gaps), "\n")
+    """A run and the separators around it become a line break if they hold one, or else a space."""
+
+    def shorten(framed: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return framed.substr(start + 1, end - start).cast("string")
+
+        def seam(start: Column, end: Column) -> Column:
+            return F.when(between(start, end).contains("\n"), "\n").otherwise(" ")
+
+        starts, ends = runs["start"], F.transform(runs, lambda run: run["end"] + 2)
+        kept = F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.length(framed)), between)
+        seams = F.array_append(F.zip_with(starts, ends, seam), "")
+        return F.array_join(F.zip_with(kept, seams, lambda own, after: F.concat(own, after)), "")
 
-    return let(F.split(text, "\n"), kept)
+    # Framed by line breaks, a run at either end of the text has two separators as well.
+    shortened = let(F.concat(F.lit("\n"), text, F.lit("\n")).cast("binary"), shorten)
+    return let(shortened, lambda framed: framed.substr(F.lit(2), F.length(framed) - 2))

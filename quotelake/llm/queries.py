@@ -84,10 +84,10 @@ def archived_pages(spark: SparkSession, archive: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, archive: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred before, and those runs."""
-    lengths = F.transform("deleted_runs", lambda run: run["last_line"] - run["first_line"] + 1)
-    n_lines = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+    lengths = F.transform("deleted_runs", lambda run: run["end"] - run["start"])
+    n_bytes = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     shortened = delete_repeated_runs(_documents(spark, archive).select("doc_id", "text"))
-    return shortened.select("document.*", n_lines.alias("n_deleted_lines"), "deleted_runs")
+    return shortened.select("document.*", n_bytes.alias("n_deleted_bytes"), "deleted_runs")
 
 
 def document_licenses(spark: SparkSession, archive: str) -> DataFrame:

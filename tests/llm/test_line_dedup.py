@@ -1,12 +1,17 @@
 """Deleting repeated runs, against extending every pair of equal lines."""
 
 import random
+import re
 from collections import Counter
+from itertools import takewhile
+from typing import NamedTuple
 
 import pytest
 
-from quotelake.llm.line_dedup import RunRule, delete_repeated_runs
+from quotelake.llm.line_dedup import delete_repeated_runs
 from quotelake.llm.queries import unrepeated_texts
+from quotelake.llm.winnowing import RunRule
+from quotelake.sources.archive import read_table
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents_of, prose
 from tests.support import rows_of
 
@@ -32,6 +37,47 @@ def shortened_pairwise(texts, rule):
     ]
 
 
+class Piece(NamedTuple):
+    content: str
+    is_whole: bool
+
+
+def pieces_of(text, rule):
+    """The short lines and the sentences of long ones, with the number of the line of each."""
+    for line_no, line in enumerate(text.split("\n")):
+        is_whole = len(line.split()) < rule.min_passage_words
+        for piece in [line] if is_whole else re.split(r"(?<=[.!?]) ", line):
+            if piece.strip():
+                yield line_no, Piece(piece.strip(), is_whole)
+
+
+def words_left_pairwise(texts, rule):
+    """For each text, the words of every line that has any left."""
+    split = [list(pieces_of(text, rule)) for text in texts]
+    tails = [
+        (doc, place, [piece for _, piece in own[place:]])
+        for doc, own in enumerate(split)
+        for place in range(len(own))
+    ]
+    deleted = set()
+    for rank, (doc, place, tail) in enumerate(tails):
+        for *_, earlier in tails[:rank]:
+            run = [one for one, _ in takewhile(lambda pair: pair[0] == pair[1], zip(tail, earlier))]
+            whole = [piece.content for piece in run if piece.is_whole]
+            if (
+                len(whole) >= rule.min_lines
+                or len("".join(whole)) >= rule.min_chars
+                or sum(len(piece.content.split()) for piece in run) >= rule.min_passage_words
+            ):
+                deleted.update((doc, place + step) for step in range(len(run)))
+    left = [{} for _ in texts]
+    for doc, own in enumerate(split):
+        for place, (line_no, piece) in enumerate(own):
+            if (doc, place) not in deleted:
+                left[doc].setdefault(line_no, []).extend(piece.content.split())
+    return [list(lines.values()) for lines in left]
+
+
 def shortened(spark, rows, rule=RunRule()):
     return delete_repeated_runs(documents_of(spark, rows), rule)
 
@@ -54,10 +100,54 @@ def test_a_passage_stays_in_the_first_of_many_documents_and_a_heading_in_all(spa
     rows += [(None, passage)]
     found = {row.document.doc_id: row for row in shortened(spark, rows).collect()}
     assert (found[0].document.text, found[0].deleted_runs) == (rows[0][1], [])
-    assert (found[None].document.text, found[None].deleted_runs) == ("", [(0, 1)])
+    n_bytes = len(passage.encode())
+    assert (found[None].document.text, found[None].deleted_runs) == ("", [(0, 1, 0, n_bytes)])
     for number in range(1, 300):
         assert found[number].document.text == f"Contents\nOwn {number}\nEnd {number}"
-        assert found[number].deleted_runs == [(2, 3)]
+        start = len(f"Contents\nOwn {number}\n")
+        assert found[number].deleted_runs == [(2, 3, start, start + n_bytes)]
+
+
+@pytest.mark.parametrize("rule", [RunRule(3, 99, 4), RunRule(2, 9, 6)])
+def test_the_deleted_sentences_are_those_of_pairwise_extension(spark, as_if_large, rule):
+    draws = random.Random(rule.min_passage_words)
+    scraps = ["Né. ", "Né. ", "Go on! ", "Go on! ", "Is it so?  ", "and ", "3.5", "\n", "\r\n\n"]
+    texts = ["".join(draws.choices(scraps, k=draws.randrange(20))) for _ in range(60)]
+    found = shortened(spark, list(enumerate(texts)), rule).orderBy("document.doc_id").collect()
+    lines = [map(str.split, row.document.text.split("\n")) for row in found]
+    assert [list(filter(None, own)) for own in lines] == words_left_pairwise(texts, rule)
+
+
+def test_a_passage_is_cut_from_within_a_line_but_for_its_broken_first_sentence(spark):
+    opening, rest = prose("pasted", 60).replace("\n", " ").split(". ", 1)
+    quoted = rest.split(". ")[0]
+    given_and_left = [
+        (f"First. {opening}. {rest} Last.", None),
+        (f"Süch {opening}. {rest} and so on.\nEnd", f"Süch {opening}. and so on.\nEnd"),
+        (f"Top\n{rest} Same line.", "Top\nSame line."),
+        (f"Same line. {rest} \r\nEnd", "Same line.\nEnd"),
+        (f"{rest} Between. {rest}", "Between."),
+        (f"{prose('own', 24)} {quoted}. One sentence is too little.", None),
+    ]
+    rows = [(number, given) for number, (given, _) in enumerate(given_and_left)]
+    found = shortened(spark, rows).orderBy("document.doc_id").collect()
+    for row, (given, left) in zip(found, given_and_left, strict=True):
+        assert row.document.text == (left or given)
+        spans = {given.encode()[run.start : run.end].decode().strip() for run in row.deleted_runs}
+        assert spans == ({rest} if left else set())
+
+
+def test_all_copies_of_a_row_get_the_same_result(spark, as_if_large):
+    passage = prose("shared", 55)
+    rows = [(1, passage), (2, f"Own\n{passage}")] * 50
+    found = shortened(spark, rows).select("document.doc_id", "document.text")
+    assert Counter(rows_of(found)) == {(1, passage): 50, (2, "Own"): 50}
+
+
+def test_texts_without_any_line_are_unchanged(spark):
+    rows = [(1, None), (2, ""), (3, "\n \n")]
+    found = shortened(spark, rows).select("document.doc_id", "document.text")
+    assert sorted(rows_of(found)) == rows
 
 
 def test_odd_rows_and_other_columns_are_unchanged(spark):
@@ -72,11 +162,24 @@ def test_no_documents_give_no_rows(spark):
     assert shortened(spark, []).isEmpty()
 
 
-def test_the_query_keeps_every_line_once_and_no_long_line_twice(spark, sample_archive, ask):
+def test_whole_lines_are_all_kept_once_and_no_long_one_twice(spark, sample_archive, ask):
     def lines_of(result):
         return Counter(line.strip() for (text,) in rows_of(result) for line in text.split("\n"))
 
     before = lines_of(ask("SELECT text FROM documents WHERE text IS NOT NULL"))
-    after = lines_of(unrepeated_texts(spark, sample_archive).select("text").dropna())
+    documents, rule = read_table(spark, sample_archive, "documents"), RunRule(min_passage_words=None)
+    after = lines_of(delete_repeated_runs(documents, rule).select("document.text").dropna())
     assert after.keys() - {""} == before.keys() - {""} and after.total() < before.total()
     assert all(count == 1 for line, count in after.items() if len(line) >= 100)
+
+
+def test_the_query_keeps_every_sentence_once_and_no_long_one_twice(spark, sample_archive, ask):
+    def sentences_of(result):
+        rule = RunRule(min_passage_words=1)
+        texts = (text for (text,) in rows_of(result) if text)
+        return Counter(piece.content for text in texts for _, piece in pieces_of(text, rule))
+
+    before = sentences_of(ask("SELECT text FROM documents"))
+    after = sentences_of(unrepeated_texts(spark, sample_archive).select("text"))
+    assert after.keys() == before.keys() and after.total() < before.total()
+    assert all(count == 1 for sentence, count in after.items() if len(sentence.split()) >= 25)

@@ -5,17 +5,18 @@ from collections import Counter
 import corpus_pipeline
 from quotelake.sources.archive import read_table, table_path
 from quotelake.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, junk, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, junk, prose, with_clashing_columns, words
 from tests.support import table
 
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
-ONE_LINE = prose("one line", 3000).replace("\n", " ")
+# Line dedup can't take this apart, so its near copy is left to the SimHash stage.
+ONE_SENTENCE = " ".join(words("one sentence", 3000))
 
 CLEAN = [(number, prose(number, 40 + 3 * number)) for number in range(80)]
-CLEAN += [(100, f"Above.\n{PASSAGE}"), (101, ONE_LINE)]
+CLEAN += [(100, f"Above.\n{PASSAGE}"), (101, ONE_SENTENCE)]
 JUNK = [(200 + number, junk(number, 100)) for number in range(20)]
 SHORTENED, EXACT_COPY = (300, f"{PASSAGE}\n{prose('own', 50)}"), (301, CLEAN[5][1])
-NEAR_COPY, LEAKY = (302, f"{ONE_LINE} Edited."), (303, f"{prose('host', 90)} {ITEM}")
+NEAR_COPY, LEAKY = (302, f"{ONE_SENTENCE} Edited."), (303, f"{prose('host', 90)} {ITEM}")
 
 
 def archive_of(spark, folder, rows):
@@ -45,6 +46,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces.collect()) == left
 
 
+def test_line_dedup_cuts_long_passages_from_within_lines_but_hides_no_leak(spark, tmp_path):
+    item, passage = (prose(seed, size).replace("\n", " ") for seed, size in [(1, 48), (2, 60)])
+    rows = [(number, f"Own {number}. {passage} Then {number}. {item}") for number in (1, 2)]
+    documents = read_table(spark, archive_of(spark, tmp_path, rows), "documents")
+    passed = corpus_pipeline.dedup_lines(spark, documents, str(tmp_path)).orderBy("doc_id")
+    assert [row.text for row in passed.collect()] == [rows[0][1], f"Own 2. Then 2. {item}"]
+
+
 def test_line_dedup_passes_odd_rows_on_unchanged(spark, tmp_path):
     documents = read_table(spark, archive_of(spark, tmp_path, ODD_ROWS), "documents")
     passed = corpus_pipeline.dedup_lines(spark, documents, str(tmp_path))
