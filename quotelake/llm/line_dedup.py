@@ -4,23 +4,26 @@ Winnowing selects some line hashes as fingerprints, of which two equal runs are
 Positions are joined on their fingerprints, and each match is extended backwards and forwards over
 the lines around it. All positions of a fingerprint are extended at once, by grouping equal
 extensions rather than by pairing positions, so a line that a third of the corpus shares costs no
-more than others.
+more than others. Only the first of each group is sent back to its document, which deletes the rest
+of its extensions.
 
 Lines and runs are represented by 64-bit hashes. The text is moved once, to have its runs cut out.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import let
 from quotelake.llm.documents import document_key, per_text
 from quotelake.llm.winnowing import WINNOWED, RunRule, winnow
 from quotelake.operators.joins import attach
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import WorkingTable, materialize
 
 _RUNS = "array<struct<first_line: int, last_line: int, start: int, end: int>>"
+# An extent is one number: the place of its first line, and below that its length in this many bits.
+_LENGTH_BITS = 32
 
 
 def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
@@ -37,27 +40,40 @@ def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> Dat
     comes last, and different texts with one id are ordered by their hash. Repeated rows are one
     document, and all get its result. Other columns are kept, and no rows give no rows.
     """
-    winnowed = per_text(partial(winnow, rule=rule), WINNOWED).alias("lines")
-    lines = materialize(documents.select(document_key(), winnowed).select("document_key", "lines.*"))
-    matches = _with_facts(lines, _matched_windows(lines), "inner")
-    runs = _merged_runs(_later_occurrences(materialize(_extend(matches))))
+    # The line hashes are released before the text is moved.
+    runs = WorkingTable(documents)
+    runs.advance(partial(_repeated_runs, rule=rule))
 
     rows = documents.select(document_key(), F.struct("*").alias("document"))
     text = F.col("document.text")
     shortened = F.when(F.isnull("runs"), text).otherwise(_without_runs(text, F.col("runs")))
-    return _with_facts(rows, runs, "left").select(
+    return _with_facts(rows, runs.rows, "left").select(
         F.col("document").withField("text", shortened).alias("document"),
         F.coalesce("runs", F.array().cast(_RUNS)).alias("deleted_runs"),
     )
 
 
+def _repeated_runs(documents: DataFrame, rule: RunRule) -> DataFrame:
+    """The `runs` to delete, for each document that has any."""
+    winnowed = per_text(partial(winnow, rule=rule), WINNOWED).alias("lines")
+    lines = materialize(documents.select(document_key(), winnowed).select("document_key", "lines.*"))
+    windows = materialize(_matched_windows(lines))
+    firsts = _first_occurrences(_with_facts(lines, windows, "inner"))
+    matches = materialize(_with_facts(windows, firsts, "left"))
+
+    later = F.array_except(_extensions(), F.coalesce("first_extents", F.array()))
+    runs = let(F.sort_array(later), _merged).alias("runs")
+    found = materialize(_with_facts(lines, matches, "inner").select("document_key", runs))
+    return found.where(F.size("runs") > 0).distinct()
+
+
 def _with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     """Join one row of `facts` per document. They grow with the corpus, so are never broadcast.
 
-    A hash join spares sorting the large rows, and as both sides are plain scans, Spark splits a
+    A hash join spares sorting the large rows, and if both sides are plain scans, Spark splits a
     partition that repeated rows crowd.
     """
-    return rows.join(materialize(facts).hint("shuffle_hash"), "document_key", how)
+    return rows.join(facts.hint("shuffle_hash"), "document_key", how)
 
 
 def _matched_windows(lines: DataFrame) -> DataFrame:
@@ -72,61 +88,69 @@ def _matched_windows(lines: DataFrame) -> DataFrame:
     )
 
 
-def _extend(matches: DataFrame) -> DataFrame:
-    """The `hash`, `position` and extent of every extension around a matched fingerprint.
+def _extensions() -> Column:
+    """The extent of every extension around a document's matched fingerprints.
 
     An extension goes backwards to the start of a window, and forwards so far that it just counts,
     or would no longer without its first line. A longer repeat is exactly the union of those in it.
     """
 
-    def extensions_from(first: Column) -> Column:
-        def up_to(last: Column) -> Column:
-            return F.struct(
-                F.xxhash64(F.slice("hashes", first + 1, last - first + 1)).alias("hash"),
-                F.struct("document_key", first.alias("first_place")).alias("position"),
-                last.alias("last_place"),
-                F.get("line_nos", first).alias("first_line"),
-                F.get("line_nos", last).alias("last_line"),
-                F.get("starts", first).alias("start"),
-                F.get("ends", last).alias("end"),
-            )
-
+    def extents_from(first: Column) -> Column:
         own, following = F.get("last_places", first), F.get("last_places", first + 1)
-        return F.transform(F.sequence(own, F.greatest(own, following - 1)), up_to)
+        empty = F.shiftleft(first.cast("bigint"), _LENGTH_BITS)
+        return F.sequence(empty + own + 1 - first, empty + F.greatest(own + 1, following) - first)
 
     firsts = F.flatten(F.transform("windows", lambda some: F.sequence(some["first"], some["last"])))
-    return matches.select(F.inline(F.flatten(F.transform(firsts, extensions_from))))
+    return F.flatten(F.transform(firsts, extents_from))
 
 
-def _later_occurrences(extensions: DataFrame) -> DataFrame:
-    """The extensions that also start earlier. Those of repeated rows are merged on the map side."""
-    origins = extensions.groupBy("hash").agg(
-        F.min("position").alias("origin"), F.count("*").alias("size")
-    )
-    return (
-        attach(extensions, origins.where("size > 1").drop("size"), ["hash"])
-        .where("position > origin")
-        .select("position.*", "last_place", "first_line", "last_line", "start", "end")
-        .distinct()
-    )
+def _first_place(extent: Column) -> Column:
+    return F.shiftright(extent, _LENGTH_BITS).cast("int")
+
 
+def _length(extent: Column) -> Column:
+    return extent.bitwiseAND(2**_LENGTH_BITS - 1).cast("int")
+
+
+def _first_occurrences(matches: DataFrame) -> DataFrame:
+    """For each document, the `first_extents`: those of its extensions that start nowhere earlier.
+
+    Equal extensions are merged on the map side, so even the most common one crowds no task.
+    """
+
+    def hashed(extent: Column) -> Column:
+        hashes = F.slice("hashes", _first_place(extent) + 1, _length(extent))
+        return F.struct(F.xxhash64(hashes).alias("hash"), extent.alias("extent"))
 
-def _merged_runs(extensions: DataFrame) -> DataFrame:
-    """Each document's `runs` in order, made of the extensions that overlap or touch."""
-    in_order = Window.partitionBy("document_key").orderBy("first_place", "last_place")
-    reached = F.max("last_place").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.col("first_place") > reached + 1
-    run = F.struct(F.min("first_line"), F.max("last_line"), F.min("start"), F.max("end"))
     return (
-        extensions.withColumn("opens_run", opens_run)
-        .withColumn("run_no", F.count_if("opens_run").over(in_order))
-        .groupBy("document_key", "run_no")
-        .agg(run.alias("run"))
+        matches.select("document_key", F.inline(F.transform(_extensions(), hashed)))
+        .groupBy("hash")
+        .agg(F.min(F.struct("document_key", "extent")).alias("position"))
+        .select("position.*")
         .groupBy("document_key")
-        .agg(F.sort_array(F.collect_list("run")).cast(_RUNS).alias("runs"))
+        .agg(F.collect_list("extent").alias("first_extents"))
     )
 
 
+def _merged(extents: Column) -> Column:
+    """The runs made of the `extents` that overlap or touch. Their starts and ends must ascend."""
+
+    def end_place(extent: Column) -> Column:
+        return _first_place(extent) + _length(extent)
+
+    def are_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(end_place(earlier) < _first_place(later), F.lit(True))
+
+    def run(opening: Column, closing: Column) -> Column:
+        first, last = _first_place(opening), end_place(closing) - 1
+        line_nos = F.get("line_nos", first), F.get("line_nos", last)
+        return F.struct(*line_nos, F.get("starts", first), F.get("ends", last))
+
+    openings = F.filter(extents, lambda extent, at: are_apart(F.get(extents, at - 1), extent))
+    closings = F.filter(extents, lambda extent, at: are_apart(extent, F.get(extents, at + 1)))
+    return F.zip_with(openings, closings, run).cast(_RUNS)
+
+
 def _without_runs(text: Column, runs: Column) -> Column:
     """A run and the separators around it become a line break if they hold one, or else a space."""
 
