@@ -40,7 +40,7 @@ class LeakRule:
 
 
 class Leak(NamedTuple):
-    """A copy of a whole item or of one of its lines, from code point `start` of a text up to `end`."""
+    """A copy of an item or of one of its lines, from code point `start` of a text up to `end`."""
 
     item_id: int | None
     is_whole: bool

@@ -56,7 +56,8 @@ def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> Dat
 def _repeated_runs(documents: DataFrame, rule: RunRule) -> DataFrame:
     """The `runs` to delete, for each document that has any."""
     winnowed = per_text(partial(winnow, rule=rule), WINNOWED).alias("lines")
-    lines = materialize(documents.select(document_key(), winnowed).select("document_key", "lines.*"))
+    keyed = documents.select(document_key(), winnowed)
+    lines = materialize(keyed.select("document_key", "lines.*"))
     windows = materialize(_matched_windows(lines))
     firsts = _first_occurrences(_with_facts(lines, windows, "inner"))
     matches = materialize(_with_facts(windows, firsts, "left"))
@@ -162,7 +163,8 @@ def _without_runs(text: Column, runs: Column) -> Column:
             return F.when(between(start, end).contains("\n"), "\n").otherwise(" ")
 
         starts, ends = runs["start"], F.transform(runs, lambda run: run["end"] + 2)
-        kept = F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.length(framed)), between)
+        stops = F.array_append(starts, F.length(framed))
+        kept = F.zip_with(F.array_prepend(ends, 0), stops, between)
         seams = F.array_append(F.zip_with(starts, ends, seam), "")
         return F.array_join(F.zip_with(kept, seams, lambda own, after: F.concat(own, after)), "")
 

@@ -1,5 +1,6 @@
 """Deleting repeated runs, against extending every pair of equal lines."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ from quotelake.llm.line_dedup import delete_repeated_runs
 from quotelake.llm.queries import unrepeated_texts
 from quotelake.llm.winnowing import RunRule
 from quotelake.sources.archive import read_table
+from quotelake.sources.scratch import CHECKPOINT_DIR
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents_of, prose
 from tests.support import rows_of
 
@@ -158,6 +160,21 @@ def test_odd_rows_and_other_columns_are_unchanged(spark):
     assert Counter(rows_of(found)) == Counter((*row, *CLASHING) for row in expected)
 
 
+def test_thousands_of_separate_runs_are_cut_from_one_text(spark):
+    footer, own = "Home\nAbout\nContact", [f"Own {number}" for number in range(20_000)]
+    [found] = shortened(spark, [(1, "\n".join(f"{footer}\n{line}" for line in own))]).collect()
+    assert found.document.text == "\n".join([footer, *own])
+    assert [run.first_line for run in found.deleted_runs] == list(range(4, 80_000, 4))
+
+
+def test_only_the_runs_are_still_stored_when_the_text_is_moved(spark):
+    folder = spark.conf.get(CHECKPOINT_DIR)
+    before = set(os.listdir(folder))
+    shortened(spark, [(1, prose("shared", 55)), (2, prose("shared", 55))])
+    [stored] = set(os.listdir(folder)) - before
+    assert spark.read.parquet(f"{folder}/{stored}").columns == ["document_key", "runs"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert shortened(spark, []).isEmpty()
 
@@ -167,7 +184,8 @@ def test_whole_lines_are_all_kept_once_and_no_long_one_twice(spark, sample_archi
         return Counter(line.strip() for (text,) in rows_of(result) for line in text.split("\n"))
 
     before = lines_of(ask("SELECT text FROM documents WHERE text IS NOT NULL"))
-    documents, rule = read_table(spark, sample_archive, "documents"), RunRule(min_passage_words=None)
+    documents = read_table(spark, sample_archive, "documents")
+    rule = RunRule(min_passage_words=None)
     after = lines_of(delete_repeated_runs(documents, rule).select("document.text").dropna())
     assert after.keys() - {""} == before.keys() - {""} and after.total() < before.total()
     assert all(count == 1 for line, count in after.items() if len(line) >= 100)
