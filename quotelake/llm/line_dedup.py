@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import let
+from quotelake.functions.columns import computed_once, let
 from quotelake.llm.documents import document_key, per_text
 from quotelake.llm.winnowing import WINNOWED, RunRule, winnow
 from quotelake.operators.joins import attach
@@ -47,8 +47,10 @@ def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> Dat
     rows = documents.select(document_key(), F.struct("*").alias("document"))
     text = F.col("document.text")
     shortened = F.when(F.isnull("runs"), text).otherwise(_without_runs(text, F.col("runs")))
-    return _with_facts(rows, runs.rows, "left").select(
-        F.col("document").withField("text", shortened).alias("document"),
+    # Spark would else repeat the cutting in each later use, and fail to pass it to a Python UDF.
+    cut = _with_facts(rows, runs.rows, "left").withColumn("shortened", computed_once(shortened))
+    return cut.select(
+        F.col("document").withField("text", F.col("shortened")).alias("document"),
         F.coalesce("runs", F.array().cast(_RUNS)).alias("deleted_runs"),
     )
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import pytest
 
+from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.line_dedup import delete_repeated_runs
 from quotelake.llm.queries import unrepeated_texts
 from quotelake.llm.winnowing import RunRule
@@ -175,6 +176,12 @@ def test_only_the_runs_are_still_stored_when_the_text_is_moved(spark):
     assert spark.read.parquet(f"{folder}/{stored}").columns == ["document_key", "runs"]
 
 
+def test_another_operator_can_take_the_result_without_storing_it(spark):
+    footer = "Home\nContact\nAll rights reserved"
+    found = scan_licenses(shortened(spark, [(1, footer), (2, footer)]).select("document.*"))
+    assert dict(rows_of(found.select("doc_id", "license"))) == {1: "All-Rights-Reserved", 2: None}
+
+
 def test_no_documents_give_no_rows(spark):
     assert shortened(spark, []).isEmpty()
 
