@@ -25,14 +25,16 @@ class LeakRule:
     Their SimHash fingerprints differ in at most `radius` bits, and the weighted Jaccard similarity
     of their shingles, repeats included, is at least `min_similarity`.
 
-    Items often leak in part, such as a question without its answers. So a line of `min_line_words`
-    words or more is also sought by itself, unless it is wording that different items share.
+    Items often leak in part, such as a question without its answers, or what de-duplication left
+    of a copy. So each line of `min_line_words` words or more, and each sentence of
+    `min_sentence_words`, is also sought by itself, unless it is wording that different items share.
     """
 
     shingle_words: int = 3
     radius: int = 17
     min_similarity: float = 0.5
     min_line_words: int = 10
+    min_sentence_words: int = 13
 
     def __post_init__(self):
         if self.shingle_words < 1 or not (0 <= self.radius <= N_BITS and self.min_similarity > 0):
@@ -40,7 +42,7 @@ class LeakRule:
 
 
 class Leak(NamedTuple):
-    """A copy of an item or of one of its lines, from code point `start` of a text up to `end`."""
+    """A copy of an item or of one of its parts, from code point `start` of a text up to `end`."""
 
     item_id: int | None
     is_whole: bool
@@ -59,7 +61,7 @@ class _Item(NamedTuple):
 
 
 class BenchmarkIndex:
-    """Of `items`, each with the `shingles` of an item that `is_whole` or of one of its lines.
+    """Of `items`, each with the `shingles` of an item that `is_whole` or of one of its parts.
 
     These share the item's `item_key` and `item_id`. `common` has the `hash` and `weight` of every
     shingle that weighs less than the others.

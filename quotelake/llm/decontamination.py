@@ -6,7 +6,7 @@ weighted similarity of their shingles verifies each such candidate. Windows in w
 shingles are too few to pass that check are skipped, which loses no match.
 
 The documents are never shuffled. The benchmark is broadcast in blocks of measured size, and each
-block takes one pass over them; a block holds two million words of items and lines.
+block takes one pass over them; a block holds two million words of items and their parts.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ _LEAKS = (
 _N_BUCKETS = 2**16
 # A common shingle makes up more than one in this many of all, so there are fewer than this many.
 _MAX_COMMON = 1_000_000
+_SENTENCE_BREAK = r"\n|(?<=[.!?]) "
 
 
 def find_leaks(
@@ -43,10 +44,10 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and each item of `benchmark` (`item_id`, `text`) that it holds.
 
-    It has `doc_id`, `item_id`, whether the copy `is_whole` or of a line, and the `start`, `end`,
-    Hamming `distance` and `similarity` of the best window: a whole one, then the most similar, then
-    the first. Case, punctuation and a document's line breaks make no difference. A document shorter
-    than an item is its own window; long ones are searched whole.
+    It has `doc_id`, `item_id`, whether the copy `is_whole` or of a line or sentence, and the
+    `start`, `end`, Hamming `distance` and `similarity` of the best window: a whole one, then the
+    most similar, then the first. A document's case, punctuation and line breaks make no difference.
+    A document shorter than an item is its own window; long ones are searched whole.
 
     A null text, or one with fewer words than a shingle, matches nothing on either side. Repeated
     documents are each reported, repeated items once, and a null or reused id like any other. Other
@@ -79,17 +80,11 @@ def _searches(benchmark: DataFrame, rule: LeakRule, block_shingles: int) -> Iter
 
     item_id = F.col("item_id").cast("bigint").alias("item_id")
     item_key, text_hash = F.xxhash64(item_id, "text"), F.xxhash64("text")
-    lines = F.when(F.col("text").contains("\n"), F.split("text", "\n")).otherwise(F.array())
     parts = benchmark.select(
-        item_id,
-        item_key.alias("item_key"),
-        text_hash.alias("text_hash"),
-        F.posexplode(F.array_prepend(lines, F.col("text"))).alias("part_no", "text"),
+        item_id, item_key.alias("item_key"), text_hash.alias("text_hash"), F.inline(_parts(rule))
     )
-    shingled = parts.withColumns(
-        {"is_whole": F.col("part_no") == 0, "shingles": per_text(shingle, "array<bigint>")}
-    )
-    items = materialize(_worth_seeking(materialize(shingled.drop("part_no", "text")), rule))
+    shingled = parts.withColumn("shingles", per_text(shingle, "array<bigint>"))
+    items = materialize(_worth_seeking(materialize(shingled.drop("text")), rule))
 
     bucket = F.pmod("item_key", _N_BUCKETS)
     sizes = dict(items.groupBy(bucket).agg(F.sum(F.size("shingles"))).collect())
@@ -110,14 +105,30 @@ def _blocks(sizes: dict[int, int], limit: int) -> list[tuple[int, int]]:
     return blocks
 
 
+def _parts(rule: LeakRule) -> Column:
+    """An item's whole `text`, its lines and its sentences, each with the `min_words` it needs."""
+
+    def sought(texts: Column, min_words: int, is_whole: bool = False) -> Column:
+        terms = F.lit(min_words).alias("min_words"), F.lit(is_whole).alias("is_whole")
+        return F.transform(texts, lambda text: F.struct(text.alias("text"), *terms))
+
+    whole = F.array("text")
+    return F.concat(
+        sought(whole, 0, is_whole=True),
+        sought(F.array_except(F.split("text", "\n"), whole), rule.min_line_words),
+        sought(F.array_except(F.split("text", _SENTENCE_BREAK), whole), rule.min_sentence_words),
+    )
+
+
 def _worth_seeking(parts: DataFrame, rule: LeakRule) -> DataFrame:
-    """The different whole items, and their long lines but for those that other items have too."""
-    parts = parts.where(F.size("shingles") > 0)
+    """The different whole items, and their long parts but for those that other items have too."""
     n_words = F.size("shingles") + rule.shingle_words - 1
-    lines = parts.where(~F.col("is_whole") & (n_words >= rule.min_line_words))
-    owners = lines.groupBy("shingles").agg(F.count_distinct("text_hash").alias("n_items"))
-    own_lines = attach(lines, owners.where("n_items > 1"), ["shingles"], "left_anti")
-    return parts.where("is_whole").unionByName(own_lines).drop("text_hash").distinct()
+    is_long = (F.size("shingles") > 0) & (n_words >= F.col("min_words"))
+    parts = parts.where(is_long).drop("min_words")
+    excerpts = parts.where("NOT is_whole")
+    owners = excerpts.groupBy("shingles").agg(F.count_distinct("text_hash").alias("n_items"))
+    own_excerpts = attach(excerpts, owners.where("n_items > 1"), ["shingles"], "left_anti")
+    return parts.where("is_whole").unionByName(own_excerpts).drop("text_hash").distinct()
 
 
 def _common_shingles(items: DataFrame, n_shingles: int) -> DataFrame:

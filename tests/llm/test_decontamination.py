@@ -104,6 +104,16 @@ def test_a_long_line_leaks_by_itself_unless_other_items_have_it_too(spark):
     assert_rows(found.select("doc_id", "item_id", "is_whole"), [(0, 1, True), (1, 1, False)])
 
 
+def test_a_long_sentence_leaks_by_itself_unless_other_items_have_it_too(spark):
+    shared, long, short = (" ".join(words(size, size)) + "." for size in (15, 13, 12))
+    item = " ".join([shared, long, short, prose("rest", 36).replace("\n", " ")])
+    items = [(1, item), (2, f"{shared} {prose('other', 36)}")]
+    parts = [item, long, shared, short]
+    rows = [(number, f"{prose(number, 40)} As {part}") for number, part in enumerate(parts)]
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "is_whole"), [(0, 1, True), (1, 1, False)])
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
     documents, no_items = documents_of(spark, ITEMS), benchmark_of(spark, [])
     assert find_leaks(documents_of(spark, []), benchmark_of(spark, ITEMS)).isEmpty()
