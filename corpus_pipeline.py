@@ -17,15 +17,10 @@ from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality import drop_low_quality, train_quality_model
 from quotelake.llm.queries import tokenizer_file
 from quotelake.llm.simhash_dedup import drop_near_copies
-from quotelake.llm.winnowing import RunRule
 from quotelake.session import build_session
 from quotelake.sources.archive import read_table
 from quotelake.sources.scratch import WorkingTable
 
-# Only a passage of over 50 words is cut from within a line. A shorter one may be a benchmark item,
-# and cutting that would hide its document from the stage that is to drop it.
-_REPEATS = RunRule(min_passage_words=51)
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on `docs` rejects, which includes null and empty texts."""
@@ -43,7 +38,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         n_chars = F.length("document.text").cast(docs.schema["n_chars"].dataType)
         document = F.when(is_shortened, document.withField("n_chars", n_chars)).otherwise(document)
     return (
-        delete_repeated_runs(docs, _REPEATS)
+        delete_repeated_runs(docs)
         .where(~is_shortened | F.col("document.text").rlike(r"\S"))
         .select(document.alias("document"))
         .select("document.*")
@@ -56,7 +51,10 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the archive's benchmark. Texts without words pass."""
+    """Drop the documents that hold an item of the archive's benchmark. Texts without words pass.
+
+    Line dedup cuts all but the first copy of an item. A long sentence that it left counts here too.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

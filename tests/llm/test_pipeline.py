@@ -19,11 +19,11 @@ SHORTENED, EXACT_COPY = (300, f"{PASSAGE}\n{prose('own', 50)}"), (301, CLEAN[5][
 NEAR_COPY, LEAKY = (302, f"{ONE_SENTENCE} Edited."), (303, f"{prose('host', 90)} {ITEM}")
 
 
-def archive_of(spark, folder, rows):
+def archive_of(spark, folder, rows, item=ITEM):
     columns = "doc_id bigint, text string, n_chars bigint, source string"
     sized = [(doc_id, text, text and len(text) or None, None) for doc_id, text in rows]
     with_clashing_columns(spark, columns, sized).write.parquet(table_path(folder, "documents"))
-    items = table(spark, "item_id bigint, text string", [(1, ITEM)])
+    items = table(spark, "item_id bigint, text string", [(1, item)])
     items.write.parquet(table_path(folder, "benchmark"))
     return str(folder)
 
@@ -46,12 +46,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces.collect()) == left
 
 
-def test_line_dedup_cuts_long_passages_from_within_lines_but_hides_no_leak(spark, tmp_path):
-    item, passage = (prose(seed, size).replace("\n", " ") for seed, size in [(1, 48), (2, 60)])
-    rows = [(number, f"Own {number}. {passage} Then {number}. {item}") for number in (1, 2)]
+def test_line_dedup_cuts_a_long_passage_wherever_it_was_pasted(spark, tmp_path):
+    passage = prose("pasted", 51).replace("\n", " ")
+    opening = passage.split(". ")[0]
+    rows = [(1, f"One. {passage} End."), (2, f"Two. {passage} Stop."), (3, f"As {passage} Done.")]
     documents = read_table(spark, archive_of(spark, tmp_path, rows), "documents")
     passed = corpus_pipeline.dedup_lines(spark, documents, str(tmp_path)).orderBy("doc_id")
-    assert [row.text for row in passed.collect()] == [rows[0][1], f"Own 2. Then 2. {item}"]
+    expected = [rows[0][1], "Two. Stop.", f"As {opening}. Done."]
+    assert [row.text for row in passed.collect()] == expected
+
+
+def test_no_part_of_a_repeated_leak_outlasts_line_dedup_and_decontamination(spark, tmp_path):
+    item = f"{' '.join(words('opening', 14))}. {prose('rest', 34)}"
+    rows = [(1, f"One. {item} End."), (2, f"Two. {item} Stop."), (3, f"As {item} Done.")]
+    archive = archive_of(spark, tmp_path, rows, item)
+    passed = corpus_pipeline.dedup_lines(spark, read_table(spark, archive, "documents"), archive)
+    kept = corpus_pipeline.decontaminate(spark, passed, archive)
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(2, "Two. Stop.")]
 
 
 def test_line_dedup_passes_odd_rows_on_unchanged(spark, tmp_path):
