@@ -3,6 +3,7 @@
 import struct
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -11,8 +12,13 @@ ID_BYTES = 4
 
 # The words that a worker meets first are mostly the frequent ones, so those stay in its cache.
 _MAX_CACHED_WORDS = 750_000
+# New words go to the tokenizer this many at a time, each followed by the separator.
+_WORDS_PER_CALL = 256
+_SEPARATOR = b" ` "
+# Only Latin-1 is lower-cased or taken for a letter, as tokenizers differ about the rest.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
 # Has each feature that going word by word takes to be of no consequence.
-_PROBE = b" It's  NOT one,\ttwo.\r\nThree\x0bfour\x0c(5.6), Nor.,. seven.. \n"
+_PROBE = " It's  NOT one,\ttwo.\r\nThree\x0bfour\x0c(5.6), Nor.,. seven.. ÉTÉ!! Süß?;: \n".encode()
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -33,6 +39,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = self._word_ids = pa.array([], pa.binary())
+        self._separator_ids = np.frombuffer(self._ids_of(_SEPARATOR), "<u4")
         probe = pa.array([_PROBE])
         self._goes_by_word = self._encode_by_word(probe).equals(self._encode_each(probe))
 
@@ -52,12 +59,25 @@ class Encoder:
     def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
         # The cached words come first, so they keep their numbers and the new ones follow.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()[len(self._words) :]
-        new_ids = self._encode_each(numbered.dictionary[len(self._words) :])
-        all_ids = pa.concat_arrays([self._word_ids, new_ids])
+        firsts = range(len(self._words), len(numbered.dictionary), _WORDS_PER_CALL)
+        calls = (numbered.dictionary.slice(first, _WORDS_PER_CALL) for first in firsts)
+        all_ids = pa.concat_arrays([self._word_ids, *map(self._encode_together, calls)])
         self._words = numbered.dictionary[:_MAX_CACHED_WORDS]
         self._word_ids = all_ids[:_MAX_CACHED_WORDS]
         return all_ids.take(numbered.indices)
 
+    def _encode_together(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Each word's ids from a single call, unless a word has the separator's id as well."""
+        joined = _SEPARATOR.join([*words.to_numpy(zero_copy_only=False), b""])
+        ids = np.frombuffer(self._ids_of(joined), "<u4")
+        is_separator = np.isin(ids, self._separator_ids)
+        if is_separator.sum() != len(words):
+            return self._encode_each(words)
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        offsets = (np.append(0, ends) * ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_separator])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
     def _encode_each(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         return pa.array(map(self._ids_of, texts.to_numpy(zero_copy_only=False)), pa.binary())
 
@@ -67,16 +87,6 @@ class Encoder:
 
 
 def _plain_forms(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
-    """Each word's stem, and the full stop or comma after its last letter, if there is one.
-
-    Only ASCII is lower-cased or taken for a letter, as tokenizers differ about the rest.
-    """
-    data = words.view(pa.binary())
-    head, before_last, last = (
-        pc.binary_slice(data, start, end).view(pa.string())
-        for start, end in ((0, -1), (-2, -1), (-1, data.nbytes))
-    )
-    has_mark = pc.and_(pc.ascii_is_alpha(before_last), pc.is_in(last, pa.array([".", ","])))
-    stems = pc.if_else(has_mark, head, words)
-    lowered = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
-    return lowered, pc.if_else(has_mark, last, "")
+    """A plain word's letters in lower case, and the marks after them. Other words stay whole."""
+    stems, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    return pc.coalesce(pc.utf8_lower(stems), words), marks.fill_null("")

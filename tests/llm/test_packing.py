@@ -22,6 +22,7 @@ from tests.llm.corpus import ODD_ROWS, documents_of, prose
 from tests.support import rows_of, table
 
 FRAGMENTS = [*"aZ7.,' \n\t\x0b\x1c\x85\xa0éİΣß字́̌", "'s", "It", "<|endoftext|>", "J"]
+FRAGMENTS += [*"ÉÿÞ×µ!?;:`"]
 
 
 @cache
@@ -55,6 +56,11 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name, text):
     assert encoded(encoder, text, "", text) == [pack_ids(expected), b"", pack_ids(expected)]
 
 
+def test_every_latin_1_character_gets_the_ids_of_the_tokenizer():
+    texts = [f"{sign} A{sign} {sign}b?! a{sign}b," for sign in map(chr, range(256))]
+    assert encoded(loaded()[1], *texts) == [pack_ids(ids_of(text)[:-1]) for text in texts]
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_CACHED_WORDS", 20)
     for text in (prose(seed, 200) for seed in range(3)):
