@@ -53,16 +53,25 @@ def small_batches(texts: pa.Array) -> Iterator[list[bytes]]:
     return (texts[some].to_pylist() for some in slices_of(texts, _BATCH_BYTES))
 
 
-def per_text(compute: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
-    """A column derived from `text` by `compute`, which maps a list of texts to a value for each."""
+def per_text(
+    compute: Callable[..., Sequence], result_type: str, *others: Column, column: str = "text"
+) -> Column:
+    """A column derived from a text by `compute`, which maps a list of texts to a value for each.
+
+    It also gets the same rows of the `others`, as Arrow arrays.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(batch), arrow_type) for batch in small_batches(texts)]
+    def over_texts(*columns: pa.Array) -> pa.Array:
+        texts, *rest = columns
+        parts = [
+            pa.array(compute(texts[some].to_pylist(), *(each[some] for each in rest)), arrow_type)
+            for some in slices_of(texts, _BATCH_BYTES)
+        ]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(over_texts, spark_type)(utf8())
+    return F.arrow_udf(over_texts, spark_type)(utf8(column), *others)
 
 
 class PerWorker(Generic[Built]):

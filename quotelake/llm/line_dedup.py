@@ -1,13 +1,13 @@
-"""Deleting runs of lines that occurred before.
+"""Deleting runs of lines, and passages, that occurred before.
 
-Winnowing selects some line hashes as fingerprints, of which two equal runs are sure to share one.
-Positions are joined on their fingerprints, and each match is extended backwards and forwards over
-the lines around it. All positions of a fingerprint are extended at once, by grouping equal
-extensions rather than by pairing positions, so a line that a third of the corpus shares costs no
-more than others. Only the first of each group is sent back to its document, which deletes the rest
-of its extensions.
+Winnowing selects some hashes as fingerprints, of which two equal runs are sure to share one. The
+stretch of text around a shared fingerprint is deleted at once if all of it occurred before. Where
+the stretches of a fingerprint differ, as at the ends of a repeat, the match is extended line by
+line and word by word. Both steps group equal hashes rather than pair positions, so a line that a
+third of the corpus shares costs no more than others.
 
-Lines and runs are represented by 64-bit hashes. The text is moved once, to have its runs cut out.
+Stretches and extensions are represented by 64-bit hashes. A text is moved to have its runs cut out,
+and once before that if it has a match to extend.
 """
 
 from functools import partial
@@ -17,57 +17,71 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import computed_once, let
 from quotelake.llm.documents import document_key, per_text
-from quotelake.llm.winnowing import WINNOWED, RunRule, winnow
-from quotelake.operators.joins import attach
+from quotelake.llm.winnowing import (
+    HASHED,
+    RUNS,
+    WINNOWED,
+    RunRule,
+    extensions_within,
+    merged_runs,
+    winnow,
+)
+from quotelake.operators.joins import attach, sieve
 from quotelake.sources.scratch import WorkingTable, materialize
 
-_RUNS = "array<struct<first_line: int, last_line: int, start: int, end: int>>"
-# An extent is one number: the place of its first line, and below that its length in this many bits.
-_LENGTH_BITS = 32
-
 
 def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Each row as the struct `document`, with repeats cut from its `text`, and the `deleted_runs`.
 
-    A run of lines is deleted if it also starts earlier: in a document with a smaller id, or before
-    it in the same one. The sentences of a long line count as lines, so a run may start or end
-    within one. Lines are compared without the white space at their ends. Blank lines are not
-    compared, and go only from within a run. The first occurrence of every short line and of every
-    sentence stays. A deleted run has its `first_line` and `last_line` in the given text, counted
-    from 0, and its `start` and `end` there in bytes.
+    A run is deleted if it also starts earlier: in a document with a smaller id, or before it in the
+    same one. A passage may start and end at any word. Lines are compared without the white space at
+    their ends. Blank lines are not compared, and go only from within a run. A deleted run has its
+    `first_line` and `last_line` in the given text, counted from 0, and its `start` and `end` there
+    in bytes.
 
     A null, empty or unrepeated text is unchanged, and long texts are searched whole. A null id
     comes last, and different texts with one id are ordered by their hash. Repeated rows are one
     document, and all get its result. Other columns are kept, and no rows give no rows.
     """
-    # The line hashes are released before the text is moved.
+    # The hashes are released before the text is moved.
     runs = WorkingTable(documents)
-    runs.advance(partial(_repeated_runs, rule=rule))
+    runs.advance(partial(_matched_stretches, rule=rule))
+    runs.advance(partial(_repeated_runs, documents=documents, rule=rule))
 
     rows = documents.select(document_key(), F.struct("*").alias("document"))
-    text = F.col("document.text")
-    shortened = F.when(F.isnull("runs"), text).otherwise(_without_runs(text, F.col("runs")))
+    text, deleted = F.col("document.text"), F.col("deleted_runs")
+    merged = per_text(partial(merged_runs, rule=rule), RUNS, F.col("runs"), column="affected")
+    shortened = F.when(F.size(deleted) == 0, text).otherwise(_without_runs(text, deleted))
     # Spark would else repeat the cutting in each later use, and fail to pass it to a Python UDF.
-    cut = _with_facts(rows, runs.rows, "left").withColumn("shortened", computed_once(shortened))
-    return cut.select(
-        F.col("document").withField("text", F.col("shortened")).alias("document"),
-        F.coalesce("runs", F.array().cast(_RUNS)).alias("deleted_runs"),
+    cut = (
+        _with_facts(rows, runs.rows, "left")
+        .withColumn("affected", F.when(F.isnotnull("runs"), text))
+        .select("document", computed_once(merged).alias("deleted_runs"))
+        .withColumn("shortened", computed_once(shortened))
     )
+    document = F.col("document").withField("text", F.col("shortened"))
+    return cut.select(document.alias("document"), deleted)
+
+
+def _matched_stretches(documents: DataFrame, rule: RunRule) -> DataFrame:
+    """The stretches whose fingerprint has another position too, and a few that do no harm."""
+    winnowed = per_text(partial(winnow, rule=rule), WINNOWED)
+    stretches = _listed(documents.select(document_key(), "text"), winnowed, "fingerprint")
+    _, matched = sieve(stretches, materialize(_shared_fingerprints(stretches)), ["fingerprint"])
+    return matched
 
 
-def _repeated_runs(documents: DataFrame, rule: RunRule) -> DataFrame:
-    """The `runs` to delete, for each document that has any."""
-    winnowed = per_text(partial(winnow, rule=rule), WINNOWED).alias("lines")
-    keyed = documents.select(document_key(), winnowed)
-    lines = materialize(keyed.select("document_key", "lines.*"))
-    windows = materialize(_matched_windows(lines))
-    firsts = _first_occurrences(_with_facts(lines, windows, "inner"))
-    matches = materialize(_with_facts(windows, firsts, "left"))
+def _repeated_runs(stretches: DataFrame, documents: DataFrame, rule: RunRule) -> DataFrame:
+    """The extents of the `runs` to delete, for each document that has any."""
+    firsts = materialize(_first_occurrences(stretches, "fingerprint"))
+    differing = attach(firsts, _shared_fingerprints(firsts), ["fingerprint"], "left_semi")
+    unsettled = materialize(_by_document(differing.select("first.*")))
 
-    later = F.array_except(_extensions(), F.coalesce("first_extents", F.array()))
-    runs = let(F.sort_array(later), _merged).alias("runs")
-    found = materialize(_with_facts(lines, matches, "inner").select("document_key", runs))
-    return found.where(F.size("runs") > 0).distinct()
+    _, texts = sieve(documents.select(document_key(), "text"), unsettled, ["document_key"])
+    extended = per_text(partial(extensions_within, rule=rule), HASHED, F.col("runs"))
+    extensions = _listed(_with_facts(texts, unsettled, "inner"), extended)
+    later = _later(stretches, firsts).union(_later(extensions, _first_occurrences(extensions)))
+    return _by_document(later)
 
 
 def _with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
@@ -79,79 +93,39 @@ def _with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return rows.join(facts.hint("shuffle_hash"), "document_key", how)
 
 
-def _matched_windows(lines: DataFrame) -> DataFrame:
-    """For each document, the ranges of `windows` whose fingerprint has another position too."""
-    selected = F.arrays_zip("fingerprints", "first_windows", "last_windows")
-    positions = lines.select("document_key", F.inline(selected).alias("hash", "first", "last"))
-    repeated = positions.groupBy("hash").count().where("count > 1").select("hash")
-    return (
-        attach(positions, repeated, ["hash"], "left_semi")
-        .groupBy("document_key")
-        .agg(F.collect_set(F.struct("first", "last")).alias("windows"))
-    )
-
-
-def _extensions() -> Column:
-    """The extent of every extension around a document's matched fingerprints.
-
-    An extension goes backwards to the start of a window, and forwards so far that it just counts,
-    or would no longer without its first line. A longer repeat is exactly the union of those in it.
-    """
+def _listed(texts: DataFrame, arrays: Column, *leading: str) -> DataFrame:
+    """Store each document's `arrays`, and give a row for each `hash` and `extent` in them."""
+    keyed = texts.select("document_key", arrays.alias("arrays"))
+    stored = materialize(keyed.select("document_key", "arrays.*"))
+    elements = F.inline(F.arrays_zip(*stored.columns[1:]))
+    return stored.select("document_key", elements.alias(*leading, "hash", "extent"))
 
-    def extents_from(first: Column) -> Column:
-        own, following = F.get("last_places", first), F.get("last_places", first + 1)
-        empty = F.shiftleft(first.cast("bigint"), _LENGTH_BITS)
-        return F.sequence(empty + own + 1 - first, empty + F.greatest(own + 1, following) - first)
 
-    firsts = F.flatten(F.transform("windows", lambda some: F.sequence(some["first"], some["last"])))
-    return F.flatten(F.transform(firsts, extents_from))
+def _shared_fingerprints(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
 
 
-def _first_place(extent: Column) -> Column:
-    return F.shiftright(extent, _LENGTH_BITS).cast("int")
+def _first_occurrences(occurrences: DataFrame, *carried: str) -> DataFrame:
+    """For each hash, its `first` position and its `count`.
 
-
-def _length(extent: Column) -> Column:
-    return extent.bitwiseAND(2**_LENGTH_BITS - 1).cast("int")
-
-
-def _first_occurrences(matches: DataFrame) -> DataFrame:
-    """For each document, the `first_extents`: those of its extensions that start nowhere earlier.
-
-    Equal extensions are merged on the map side, so even the most common one crowds no task.
+    Equal hashes are merged on the map side, so even the most common one crowds no task.
     """
+    first = F.min(F.struct("document_key", "extent")).alias("first")
+    return occurrences.groupBy("hash", *carried).agg(first, F.count("*").alias("count"))
 
-    def hashed(extent: Column) -> Column:
-        hashes = F.slice("hashes", _first_place(extent) + 1, _length(extent))
-        return F.struct(F.xxhash64(hashes).alias("hash"), extent.alias("extent"))
 
+def _later(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The positions of the `occurrences` that come after one of the `firsts`."""
+    repeated = firsts.where("count > 1").select("hash", "first")
     return (
-        matches.select("document_key", F.inline(F.transform(_extensions(), hashed)))
-        .groupBy("hash")
-        .agg(F.min(F.struct("document_key", "extent")).alias("position"))
-        .select("position.*")
-        .groupBy("document_key")
-        .agg(F.collect_list("extent").alias("first_extents"))
+        attach(occurrences.select("hash", "document_key", "extent"), repeated, ["hash"])
+        .where(F.struct("document_key", "extent") != F.col("first"))
+        .select("document_key", "extent")
     )
 
 
-def _merged(extents: Column) -> Column:
-    """The runs made of the `extents` that overlap or touch. Their starts and ends must ascend."""
-
-    def end_place(extent: Column) -> Column:
-        return _first_place(extent) + _length(extent)
-
-    def are_apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(end_place(earlier) < _first_place(later), F.lit(True))
-
-    def run(opening: Column, closing: Column) -> Column:
-        first, last = _first_place(opening), end_place(closing) - 1
-        line_nos = F.get("line_nos", first), F.get("line_nos", last)
-        return F.struct(*line_nos, F.get("starts", first), F.get("ends", last))
-
-    openings = F.filter(extents, lambda extent, at: are_apart(F.get(extents, at - 1), extent))
-    closings = F.filter(extents, lambda extent, at: are_apart(extent, F.get(extents, at + 1)))
-    return F.zip_with(openings, closings, run).cast(_RUNS)
+def _by_document(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("document_key").agg(F.collect_set("extent").alias("runs"))
 
 
 def _without_runs(text: Column, runs: Column) -> Column:

@@ -112,6 +112,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the unsigned `values` from each start up to its end, wherever they stand."""
+    sums = _powers(_BASE, len(values) + 1)
+    sums[1:] *= values
+    np.cumsum(sums, out=sums)
+    totals = sums[ends] - sums[starts]
+    lengths = (ends - starts).astype(np.uint64)
+    return mix(totals * _powers(_INVERSE_BASE, len(values))[starts] + lengths)
+
+
 def to_slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
     """Spread hashes evenly over the numbers below `n_slots`, without a slow division."""
     return ((hashes >> 32) * np.uint64(n_slots) >> 32).view(np.int64)

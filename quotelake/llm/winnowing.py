@@ -1,10 +1,11 @@
-"""Winnowing (Schleimer et al., 2003) over the line hashes of a batch of texts.
+"""Winnowing (Schleimer et al., 2003) over the lines and the words of a batch of texts.
 
-A *window* is the shortest run from some line on that is long enough to count as a repeat. The least
-hash of each window is a fingerprint, so two equal runs are sure to share one.
+A *window* is the shortest run from some line or word on that is long enough to count as a repeat.
+Its least hash, of a line or of a few words, is a fingerprint, so two equal runs are sure to share
+one. The windows that select one position make up a *stretch*.
 
-Much text has a whole paragraph on one line, where a passage that was pasted into it would hide. A
-long line is therefore wrapped after each sentence, and those are hashed as lines of their own.
+Windows of words take no notice of lines and sentences, so a passage is found wherever it was pasted
+and however it was wrapped. A word is whatever stands between white space.
 """
 
 from dataclasses import dataclass
@@ -13,17 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-# A line's place is its number among those that are hashed. A window is known by its first place.
-WINNOWED = (
-    "hashes array<bigint>, line_nos array<int>, starts array<int>, ends array<int>, "
-    "last_places array<int>, "
-    "fingerprints array<bigint>, first_windows array<int>, last_windows array<int>"
-)
+from quotelake.llm.terms import range_hashes
 
-_SENTENCE_MARKS = list(b".!?")
+WINNOWED = "fingerprints array<bigint>, hashes array<bigint>, extents array<bigint>"
+HASHED = "hashes array<bigint>, extents array<bigint>"
+RUNS = "array<struct<first_line: int, last_line: int, start: int, end: int>>"
+
+# An extent is one number: that of its first word, and below it its words, in this many bits.
+_LENGTH_BITS = 32
 _SPACE, _LINE_FEED, _TAB, _RETURN = b" \n\t\r"
 
 
@@ -32,9 +32,8 @@ class RunRule:
     """A run counts if it has `min_lines` whole lines, or `min_chars` characters in fewer.
 
     A short line that recurs by itself, such as a heading, is thus left alone. A run also counts if
-    it has `min_passage_words` words, and a line of that many is wrapped wherever a space follows
-    `.`, `!` or `?`. By default, a passage of 50 words still counts if half of them are lost to
-    broken sentences at its ends. With `None`, only whole lines are compared.
+    it has `min_passage_words` words, wherever it starts and whatever white space lies between them.
+    With `None`, only whole lines are compared.
     """
 
     min_lines: int = 3
@@ -52,77 +51,156 @@ class RunRule:
         return self.min_lines, self.min_chars, min_words
 
 
-class _Lines(NamedTuple):
-    """The lines that aren't blank, once wrapped. Their `sizes` go with a rule's `thresholds`."""
+class _Windows(NamedTuple):
+    """Lines or words with their `hashes`; each has the words from its `bounds` to the next one's.
+
+    A window goes from its place in `firsts` to that in `lasts`. It is extended up to `farthest`,
+    as long as it would not count without its first place. A repeat is the union of such extensions.
+    """
 
     hashes: np.ndarray
-    text_no: np.ndarray
-    line_nos: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    sizes: list[np.ndarray]
+    bounds: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    farthest: np.ndarray
+    fingerprint_size: int
+
+    def stretches(self) -> tuple[np.ndarray, ...]:
+        """The fingerprint, hash, first word and end of each stretch."""
+        size = self.fingerprint_size
+        places = np.arange(len(self.hashes) - size + 1)
+        keys = range_hashes(self.hashes, places, places + size)
+        minima = _places_of_minima(keys, self.firsts, self.lasts - size + 1)
+        selected, openings, counts = np.unique(minima, return_index=True, return_counts=True)
+        firsts, ends = self.firsts[openings], self.farthest[openings + counts - 1] + 1
+        return keys[selected], *self._hashed(firsts, ends)
+
+    def extensions(self, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hash, first word and end of each extension within the `reach` of its first word."""
+        counts = self.farthest - self.lasts + 1
+        firsts = np.repeat(self.firsts, counts)
+        ends = np.repeat(self.farthest + 2 - np.cumsum(counts), counts) + np.arange(len(firsts))
+        is_within = self.bounds[ends] <= reach[self.bounds[firsts]]
+        return self._hashed(firsts[is_within], ends[is_within])
+
+    def _hashed(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        return range_hashes(self.hashes, firsts, ends), self.bounds[firsts], self.bounds[ends]
+
+
+class _Batch:
+    """Texts in a row. The words of text `n` are those from `bounds[n]` to `bounds[n + 1]`."""
+
+    def __init__(self, texts: list[bytes]):
+        self.data = b"\n".join([*texts, b""])
+        self.octets = octets = np.frombuffer(self.data, np.uint8)
+        is_white = (octets == _SPACE) | ((octets >= _TAB) & (octets <= _RETURN))
+        self.starts, self.ends = np.flatnonzero(np.diff(is_white, prepend=True)).reshape(-1, 2).T
+        self.line_starts = np.append(0, np.flatnonzero(octets == _LINE_FEED) + 1)
+        self.origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.bounds = np.searchsorted(self.starts, self.origins)
+
+    def windows(self, rule: RunRule) -> list[_Windows]:
+        """Those of lines, and those of words if the rule has any."""
+        n_words = rule.min_passage_words
+        return [self._line_windows(rule), *([self._word_windows(n_words)] if n_words else [])]
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes, bounds in words and numbers of characters of the lines that aren't blank."""
+        bounds = np.unique(np.searchsorted(self.starts, self.line_starts))
+        spans = map(slice, self.starts[bounds[:-1]].tolist(), self.ends[bounds[1:] - 1].tolist())
+        contents = [self.data[span] for span in spans]
+        n_chars = np.fromiter((len(line.decode(errors="replace")) for line in contents), np.int64)
+        return np.fromiter(map(xxh64_intdigest, contents), np.uint64), bounds, n_chars
+
+    def reach(self, extents: pa.Array) -> np.ndarray:
+        """For each word, the farthest end of the texts' `extents` that start no later."""
+        firsts, lengths = np.divmod(extents.flatten().to_numpy(), 1 << _LENGTH_BITS)
+        firsts += np.repeat(self.bounds[:-1], extents.value_lengths().fill_null(0).to_numpy())
+        ends = np.zeros(len(self.starts), np.int64)
+        np.maximum.at(ends, firsts, firsts + lengths)
+        return np.maximum.accumulate(ends)
+
+    def by_text(self, parts: list[tuple[np.ndarray, ...]]) -> list[tuple]:
+        """For each text, its hashes and extents. A part has hashes, then first words and ends."""
+        *hashes, firsts, ends = map(np.concatenate, zip(*parts))
+        origins = self.bounds[self.text_of(firsts)]
+        extents = ((firsts - origins) << _LENGTH_BITS) + ends - firsts
+        order = np.argsort(firsts, kind="stable")
+        columns = [column[order].view(np.int64) for column in (*hashes, extents)]
+        return [tuple(column[own] for column in columns) for own in self.shares(firsts[order])]
+
+    def shares(self, words: np.ndarray) -> list[slice]:
+        """Each text's share of ascending word numbers."""
+        edges = np.searchsorted(words, self.bounds).tolist()
+        return list(map(slice, edges, edges[1:]))
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text that each word lies in."""
+        return np.searchsorted(self.bounds, words, "right") - 1
+
+    def _line_windows(self, rule: RunRule) -> _Windows:
+        hashes, bounds, n_chars = self.lines()
+        min_lines, min_chars, min_words = rule.thresholds
+        limits = np.searchsorted(bounds, self.bounds)[self.text_of(bounds[:-1]) + 1]
+        lasts = np.minimum(np.arange(len(hashes)) + min_lines - 1, _reached_at(n_chars, min_chars))
+        following = np.minimum(np.append(lasts, len(hashes))[1:], limits)
+        firsts = np.flatnonzero(lasts < limits)
+        # Lines with enough words for a passage are found as one.
+        firsts = firsts[bounds[lasts[firsts] + 1] - bounds[firsts] < min_words]
+        farthest = np.maximum(lasts, following - 1)
+        return _Windows(hashes, bounds, firsts, lasts[firsts], farthest[firsts], 1)
+
+    def _word_windows(self, n_words: int) -> _Windows:
+        hashes = range_hashes(self.octets, self.starts, self.ends)
+        bounds = np.arange(len(hashes) + 1)
+        limits = np.repeat(self.bounds[1:], np.diff(self.bounds))
+        firsts = np.flatnonzero(bounds[:-1] + n_words <= limits)
+        lasts = firsts + n_words - 1
+        # Shorter fingerprints match by chance, and longer ones are denser. Neither alters a result.
+        return _Windows(hashes, bounds, firsts, lasts, lasts, n_words // 3 + 1)
 
 
 def winnow(texts: list[bytes], rule: RunRule) -> list[tuple]:
-    """The fields of `WINNOWED` for each text.
+    """For each text, its stretches as `WINNOWED`."""
+    batch = _Batch(texts)
+    return batch.by_text([windows.stretches() for windows in batch.windows(rule)])
+
+
+def extensions_within(texts: list[bytes], extents: pa.Array, rule: RunRule) -> list[tuple]:
+    """For each text, the extensions that lie within one of its `extents`, as `HASHED`."""
+    batch = _Batch(texts)
+    reach = batch.reach(extents)
+    return batch.by_text([windows.extensions(reach) for windows in batch.windows(rule)])
 
-    Each line has its hash, the number of the text's own line that it lies in, its extent in bytes,
-    and the last place of its window, which is past the last line if the text ends too soon. Each
-    fingerprint has the range of the windows that selected it.
+
+def merged_runs(texts: list[bytes], extents: pa.Array, rule: RunRule) -> list[list[tuple]]:
+    """For each text, the `RUNS` made of its `extents` that overlap or touch.
+
+    A run takes along the white space around it on its lines, but for one separator on each side.
+    Unrelated lines often start or end with the same word, so a passage that counts without it takes
+    no lone word out of a neighbouring line.
     """
-    lines = _lines_of(texts, rule)
-    bounds = np.searchsorted(lines.text_no, np.arange(len(texts) + 1))
-    origins, limits = bounds[lines.text_no], bounds[lines.text_no + 1]
-    last_places = np.min([limits, *map(_reached_at, lines.sizes, rule.thresholds)], axis=0)
-
-    windows = np.flatnonzero(last_places < limits)
-    minima = _places_of_minima(lines.hashes, windows, last_places[windows])
-    selected, firsts, counts = np.unique(minima, return_index=True, return_counts=True)
-    first_windows = windows[firsts] - origins[selected]
-
-    of_lines = lines.hashes, lines.line_nos, lines.starts, lines.ends, last_places - origins
-    of_selected = lines.hashes[selected], first_windows, first_windows + counts - 1
-    selected_bounds = np.searchsorted(selected, bounds)
-    return list(zip(*_by_text(bounds, *of_lines), *_by_text(selected_bounds, *of_selected)))
-
-
-def _lines_of(texts: list[bytes], rule: RunRule) -> _Lines:
-    data = b"\n".join([*texts, b""])
-    octets = np.frombuffer(data, np.uint8)
-    is_white = (octets == _SPACE) | ((octets >= _TAB) & (octets <= _RETURN))
-    word_ends = np.flatnonzero(is_white[1:] & ~is_white[:-1]) + 1
-    breaks = np.flatnonzero(octets == _LINE_FEED)
-
-    words_so_far = np.searchsorted(word_ends, breaks, "right")
-    is_long = np.diff(words_so_far, prepend=0) >= rule.thresholds[-1]
-    has_mark = np.isin(octets[word_ends - 1], _SENTENCE_MARKS)
-    stops = np.flatnonzero(has_mark & (octets[word_ends] == _SPACE))
-    stop_lines = np.searchsorted(breaks, word_ends[stops])
-    wraps = word_ends[stops[is_long[stop_lines] & (stops + 1 < words_so_far[stop_lines])]]
-
-    ends = np.sort(np.concatenate([breaks, wraps]))
-    starts = np.append(0, ends + 1)
-    n_words = np.diff(np.searchsorted(word_ends, ends, "right"), prepend=0)
-    filled = np.flatnonzero(n_words)
-    wrapped = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(starts), pa.py_buffer(data))
-    contents = pc.ascii_trim_whitespace(wrapped).take(filled)
-    starts, ends = starts[filled], ends[filled]
-
-    line_nos = np.searchsorted(breaks, ends)
-    is_whole = ~is_long[line_nos]
-    # A sentence never equals a whole line, as equal runs must also have equal sizes.
-    as_bytes = contents.view(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, as_bytes, is_whole.tolist()), np.uint64)
-    origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    text_no = np.searchsorted(origins, starts, "right") - 1
-    return _Lines(
-        hashes.view(np.int64),
-        text_no,
-        line_nos - np.searchsorted(breaks, origins)[text_no],
-        starts - origins[text_no],
-        ends - origins[text_no],
-        [is_whole, is_whole * pc.utf8_length(contents).to_numpy(), n_words[filled]],
-    )
+    batch = _Batch(texts)
+    is_cut = batch.reach(extents) > np.arange(len(batch.starts))
+    continues = np.append(is_cut, False) & np.append(False, is_cut)
+    continues[batch.bounds] = False
+    firsts = np.flatnonzero(is_cut & ~continues[:-1])
+    lasts = np.flatnonzero(is_cut & ~continues[1:])
+
+    line_of = np.append(np.searchsorted(batch.line_starts, batch.starts, "right") - 1, -1)
+    for edges, inwards in ((firsts, 1), (lasts, -1)):
+        own = line_of[edges]
+        is_lone = (line_of[edges - inwards] == own) & (line_of[edges + inwards] != own)
+        edges += inwards * (is_lone & (lasts - firsts >= rule.thresholds[-1]))
+
+    lines = line_of[np.stack([firsts, lasts])]
+    ends_before, starts_after = np.append(-1, batch.ends), np.append(batch.starts, len(batch.data))
+    starts = np.maximum(batch.line_starts[lines[0]], ends_before[firsts] + 1)
+    ends = np.minimum(batch.line_starts[lines[1] + 1], starts_after[lasts + 1]) - 1
+    origins = batch.origins[batch.text_of(firsts)]
+    lines -= np.searchsorted(batch.line_starts, origins)
+    runs = list(zip(*lines.tolist(), (starts - origins).tolist(), (ends - origins).tolist()))
+    return [runs[own] for own in batch.shares(firsts)]
 
 
 def _reached_at(sizes: np.ndarray, threshold: float) -> np.ndarray:
@@ -139,9 +217,3 @@ def _places_of_minima(hashes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray)
         lowered = unfinished[hashes[firsts[unfinished] + step] < hashes[minima[unfinished]]]
         minima[lowered] = firsts[lowered] + step
     return minima
-
-
-def _by_text(bounds: np.ndarray, hashes: np.ndarray, *numbers: np.ndarray) -> list[list]:
-    shares = list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist()))
-    columns = [hashes, *(column.astype(np.int32) for column in numbers)]
-    return [[column[share] for share in shares] for column in columns]

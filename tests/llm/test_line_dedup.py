@@ -2,10 +2,8 @@
 
 import os
 import random
-import re
 from collections import Counter
-from itertools import takewhile
-from typing import NamedTuple
+from itertools import count, groupby
 
 import pytest
 
@@ -15,7 +13,7 @@ from quotelake.llm.queries import unrepeated_texts
 from quotelake.llm.winnowing import RunRule
 from quotelake.sources.archive import read_table
 from quotelake.sources.scratch import CHECKPOINT_DIR
-from tests.llm.corpus import CLASHING, ODD_ROWS, documents_of, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents_of, prose, words
 from tests.support import rows_of
 
 
@@ -40,45 +38,47 @@ def shortened_pairwise(texts, rule):
     ]
 
 
-class Piece(NamedTuple):
-    content: str
-    is_whole: bool
+def runs_that_count(lines, rule):
+    """The content and the word numbers of every passage, and of every run of a few lines."""
+    own, size, first = " ".join(lines).split(), rule.min_passage_words, 0
+    for at in range(len(own) - size + 1):
+        yield " ".join(own[at : at + size]), range(at, at + size)
+    for at, line in enumerate(lines):
+        for run in {tuple(lines[at : at + n]) for n in range(1, rule.min_lines + 1)}:
+            if len(run) >= rule.min_lines or len("".join(run)) >= rule.min_chars:
+                yield run, range(first, first + len(" ".join(run).split()))
+        first += len(line.split())
 
 
-def pieces_of(text, rule):
-    """The short lines and the sentences of long ones, with the number of the line of each."""
-    for line_no, line in enumerate(text.split("\n")):
-        is_whole = len(line.split()) < rule.min_passage_words
-        for piece in [line] if is_whole else re.split(r"(?<=[.!?]) ", line):
-            if piece.strip():
-                yield line_no, Piece(piece.strip(), is_whole)
+def lone_words(lines, deleted, rule):
+    """The words at the ends of long passages that would be all that their lines lose to them."""
+    line_of = dict(enumerate(no for no, line in enumerate(lines) for _ in line.split()))
+    for is_deleted, places in groupby(line_of, deleted.__contains__):
+        run = list(places)
+        n_spare = len(run) - rule.min_passage_words if is_deleted else 0
+        for edge, step in [(run[0], 1), (run[-1], -1)]:
+            if n_spare > 0 and line_of.get(edge - step) == line_of[edge] != line_of[edge + step]:
+                n_spare -= 1
+                yield edge
 
 
-def words_left_pairwise(texts, rule):
+def words_left_exhaustively(texts, rule):
     """For each text, the words of every line that has any left."""
-    split = [list(pieces_of(text, rule)) for text in texts]
-    tails = [
-        (doc, place, [piece for _, piece in own[place:]])
-        for doc, own in enumerate(split)
-        for place in range(len(own))
-    ]
-    deleted = set()
-    for rank, (doc, place, tail) in enumerate(tails):
-        for *_, earlier in tails[:rank]:
-            run = [one for one, _ in takewhile(lambda pair: pair[0] == pair[1], zip(tail, earlier))]
-            whole = [piece.content for piece in run if piece.is_whole]
-            if (
-                len(whole) >= rule.min_lines
-                or len("".join(whole)) >= rule.min_chars
-                or sum(len(piece.content.split()) for piece in run) >= rule.min_passage_words
-            ):
-                deleted.update((doc, place + step) for step in range(len(run)))
-    left = [{} for _ in texts]
-    for doc, own in enumerate(split):
-        for place, (line_no, piece) in enumerate(own):
-            if (doc, place) not in deleted:
-                left[doc].setdefault(line_no, []).extend(piece.content.split())
-    return [list(lines.values()) for lines in left]
+    seen = set()
+    for text in texts:
+        lines, deleted = [line.strip() for line in text.split("\n") if line.strip()], set()
+        for content, places in runs_that_count(lines, rule):
+            if content in seen:
+                deleted.update(places)
+            seen.add(content)
+        deleted -= set(lone_words(lines, deleted, rule))
+        places = count()
+        left = ([word for word in line.split() if next(places) not in deleted] for line in lines)
+        yield list(filter(None, left))
+
+
+def words_by_line(text):
+    return list(filter(None, map(str.split, text.split("\n"))))
 
 
 def shortened(spark, rows, rule=RunRule()):
@@ -112,21 +112,34 @@ def test_a_passage_stays_in_the_first_of_many_documents_and_a_heading_in_all(spa
 
 
 @pytest.mark.parametrize("rule", [RunRule(3, 99, 4), RunRule(2, 9, 6)])
-def test_the_deleted_sentences_are_those_of_pairwise_extension(spark, as_if_large, rule):
+def test_the_deleted_words_are_those_of_an_exhaustive_search(spark, as_if_large, rule):
     draws = random.Random(rule.min_passage_words)
     scraps = ["Né. ", "Né. ", "Go on! ", "Go on! ", "Is it so?  ", "and ", "3.5", "\n", "\r\n\n"]
     texts = ["".join(draws.choices(scraps, k=draws.randrange(20))) for _ in range(60)]
     found = shortened(spark, list(enumerate(texts)), rule).orderBy("document.doc_id").collect()
-    lines = [map(str.split, row.document.text.split("\n")) for row in found]
-    assert [list(filter(None, own)) for own in lines] == words_left_pairwise(texts, rule)
+    left = [words_by_line(row.document.text) for row in found]
+    assert left == list(words_left_exhaustively(texts, rule))
 
 
-def test_a_passage_is_cut_from_within_a_line_but_for_its_broken_first_sentence(spark):
+def test_a_passage_is_cut_however_it_is_punctuated_and_wrapped(spark):
+    def joined(own, size, separator):
+        return separator.join(" ".join(own[at : at + size]) for at in range(0, len(own), size))
+
+    pairs = [(joined(words(1, 60), 20, ".\n"), joined(words(1, 60), 20, ". "))]
+    pairs += [(joined(words(n, n), 21, gap),) * 2 for n, gap in [(55, ". "), (51, " "), (25, " ")]]
+    too_short = " ".join(words("short", 24))
+    texts = [first for first, _ in pairs] + [too_short, f"Own {too_short} words"]
+    pasted = [f"Before{number} {later} after{number}" for number, (_, later) in enumerate(pairs)]
+    found = shortened(spark, list(enumerate(texts + pasted))).orderBy("document.doc_id").collect()
+    assert [row.document.text for row in found] == texts + [f"Before{n} after{n}" for n in range(4)]
+
+
+def test_a_passage_is_cut_from_within_a_line_with_its_broken_first_sentence(spark):
     opening, rest = prose("pasted", 60).replace("\n", " ").split(". ", 1)
     quoted = rest.split(". ")[0]
     given_and_left = [
         (f"First. {opening}. {rest} Last.", None),
-        (f"Süch {opening}. {rest} and so on.\nEnd", f"Süch {opening}. and so on.\nEnd"),
+        (f"Süch {opening}. {rest} and so on.\nEnd", "Süch and so on.\nEnd"),
         (f"Top\n{rest} Same line.", "Top\nSame line."),
         (f"Same line. {rest} \r\nEnd", "Same line.\nEnd"),
         (f"{rest} Between. {rest}", "Between."),
@@ -137,7 +150,8 @@ def test_a_passage_is_cut_from_within_a_line_but_for_its_broken_first_sentence(s
     for row, (given, left) in zip(found, given_and_left, strict=True):
         assert row.document.text == (left or given)
         spans = {given.encode()[run.start : run.end].decode().strip() for run in row.deleted_runs}
-        assert spans == ({rest} if left else set())
+        passage = f"{opening}. {rest}" if opening in given else rest
+        assert spans == ({passage} if left else set())
 
 
 def test_all_copies_of_a_row_get_the_same_result(spark, as_if_large):
@@ -198,13 +212,10 @@ def test_whole_lines_are_all_kept_once_and_no_long_one_twice(spark, sample_archi
     assert all(count == 1 for line, count in after.items() if len(line) >= 100)
 
 
-def test_the_query_keeps_every_sentence_once_and_no_long_one_twice(spark, sample_archive, ask):
-    def sentences_of(result):
-        rule = RunRule(min_passage_words=1)
-        texts = (text for (text,) in rows_of(result) if text)
-        return Counter(piece.content for text in texts for _, piece in pieces_of(text, rule))
-
-    before = sentences_of(ask("SELECT text FROM documents"))
-    after = sentences_of(unrepeated_texts(spark, sample_archive).select("text"))
-    assert after.keys() == before.keys() and after.total() < before.total()
-    assert all(count == 1 for sentence, count in after.items() if len(sentence.split()) >= 25)
+def test_the_query_leaves_the_words_that_an_exhaustive_search_does(spark, sample_archive, ask):
+    given = ask("SELECT text FROM documents WHERE text IS NOT NULL ORDER BY doc_id")
+    texts = given["text"].to_pylist()
+    found = unrepeated_texts(spark, sample_archive).where("text IS NOT NULL").orderBy("doc_id")
+    left = [words_by_line(row.text) for row in found.collect()]
+    assert left == list(words_left_exhaustively(texts, RunRule()))
+    assert left != list(map(words_by_line, texts))

@@ -9,14 +9,15 @@ from tests.llm.corpus import ODD_ROWS, junk, prose, with_clashing_columns, words
 from tests.support import table
 
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
-# Line dedup can't take this apart, so its near copy is left to the SimHash stage.
 ONE_SENTENCE = " ".join(words("one sentence", 3000))
+# With capitals in every passage, line dedup can't take this apart, and leaves it to SimHash.
+RECASED = " ".join(word if n % 20 else word.title() for n, word in enumerate(ONE_SENTENCE.split()))
 
 CLEAN = [(number, prose(number, 40 + 3 * number)) for number in range(80)]
 CLEAN += [(100, f"Above.\n{PASSAGE}"), (101, ONE_SENTENCE)]
 JUNK = [(200 + number, junk(number, 100)) for number in range(20)]
 SHORTENED, EXACT_COPY = (300, f"{PASSAGE}\n{prose('own', 50)}"), (301, CLEAN[5][1])
-NEAR_COPY, LEAKY = (302, f"{ONE_SENTENCE} Edited."), (303, f"{prose('host', 90)} {ITEM}")
+NEAR_COPY, LEAKY = (302, f"{RECASED} Edited."), (303, f"{prose('host', 90)} {ITEM}")
 
 
 def archive_of(spark, folder, rows, item=ITEM):
@@ -48,21 +49,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_line_dedup_cuts_a_long_passage_wherever_it_was_pasted(spark, tmp_path):
     passage = prose("pasted", 51).replace("\n", " ")
-    opening = passage.split(". ")[0]
     rows = [(1, f"One. {passage} End."), (2, f"Two. {passage} Stop."), (3, f"As {passage} Done.")]
     documents = read_table(spark, archive_of(spark, tmp_path, rows), "documents")
     passed = corpus_pipeline.dedup_lines(spark, documents, str(tmp_path)).orderBy("doc_id")
-    expected = [rows[0][1], "Two. Stop.", f"As {opening}. Done."]
+    expected = [rows[0][1], "Two. Stop.", "As Done."]
     assert [row.text for row in passed.collect()] == expected
 
 
 def test_no_part_of_a_repeated_leak_outlasts_line_dedup_and_decontamination(spark, tmp_path):
     item = f"{' '.join(words('opening', 14))}. {prose('rest', 34)}"
     rows = [(1, f"One. {item} End."), (2, f"Two. {item} Stop."), (3, f"As {item} Done.")]
+    rows += [(4, f"So {item.replace('. ', '. Aside. ', 1)} Over.")]
     archive = archive_of(spark, tmp_path, rows, item)
     passed = corpus_pipeline.dedup_lines(spark, read_table(spark, archive, "documents"), archive)
     kept = corpus_pipeline.decontaminate(spark, passed, archive)
-    assert [(row.doc_id, row.text) for row in kept.collect()] == [(2, "Two. Stop.")]
+    left = sorted((row.doc_id, row.text) for row in kept.collect())
+    assert left == [(2, "Two. Stop."), (3, "As Done.")]
 
 
 def test_line_dedup_passes_odd_rows_on_unchanged(spark, tmp_path):
