@@ -1,23 +1,26 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 Every token is masked in turn and predicted from its neighbours on both sides, and the logarithms of
-those probabilities are summed. A token is a word, hashed to one of a fixed number of ids. Its
+those probabilities are summed. A token is a word, known by its 64-bit hash. Its
 probability is factored, so that the cost of a prediction doesn't grow with the vocabulary:
 
     P(token | neighbours) = P(class of the token | neighbours) * P(token | its class)
 
 The commonest tokens are classes of their own, and the others are classed by their last two letters,
 which tell much about a word's language and part of speech. A window network gives the first factor,
-and the token counts of the whole corpus give the second.
+and the exact word counts of the whole corpus give the second. Those stay in a table: tasks get only
+the counts of the commonest words, and a document's other words are joined to it.
 
 Counting, training and scoring each read every token, and none of them shuffles any text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,69 +29,109 @@ from quotelake.llm.averaging import TRAINED_COPY, average_copies, trained_copy
 from quotelake.llm.documents import PerWorker, doc_id, per_text, small_batches, utf8
 from quotelake.llm.terms import Characters, Terms, to_slots
 from quotelake.llm.window_network import Architecture, WindowNetwork
+from quotelake.operators.joins import attach
+from quotelake.sources.scratch import materialize
 
 _TOKENS_PER_STEP = 2048
 # The embedding of a place before the start or after the end of a text.
 _OUTSIDE = 0
+_SCORE = (
+    "n_tokens bigint, pseudo_log_likelihood double, rare_words array<bigint>, uses array<bigint>"
+)
 
 
 class Vocabulary(NamedTuple):
-    """For each token id: its embedding, its class, and the logarithm of its share of that class."""
+    """The commonest `words` with their `counts`, commonest first, and the mass of every class.
 
-    embeddings: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
+    A word that was never seen has the one of the `unseen_counts` that goes with its ending.
+    """
+
+    words: np.ndarray
+    counts: np.ndarray
+    unseen_counts: np.ndarray
+    class_masses: np.ndarray
+
+
+@dataclass(frozen=True)
+class Tokens(Terms):
+    """Words with the numbers of their `endings`, and their `ranks` in a vocabulary or else -1."""
+
+    endings: np.ndarray
+    ranks: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size depends on the number of token ids, and not on the corpus."""
+    """A trained model. Tasks get all but `word_counts`, the table of `word`, `ending` and `n`."""
 
     architecture: Architecture
     vocabulary: Vocabulary
     parameters: np.ndarray
+    word_counts: DataFrame | None = None
+
+    def tokens_of(self, texts: list[bytes]) -> Tokens:
+        """The words of the texts."""
+        words, endings = _words_of(texts, self.architecture)
+        return Tokens(**vars(words), endings=endings, ranks=self._ranks.get_indexer(words.hashes))
+
+    def classes(self, tokens: Tokens) -> np.ndarray:
+        """The class of every token."""
+        return self._own_or_ending(tokens, self.architecture.n_classes)
 
-    def tokens_of(self, texts: list[bytes]) -> Terms:
-        """The words of the texts, with their token ids in place of the hashes."""
-        return _tokens_of(texts, self.architecture, len(self.vocabulary.classes))
+    def contexts(self, tokens: Tokens) -> np.ndarray:
+        """The embedding numbers of every token's neighbours within its text.
 
-    def contexts(self, tokens: Terms) -> np.ndarray:
-        """The embedding numbers of every token's neighbours within its text."""
-        reach = self.architecture.reach
+        A token that is too rare for an embedding of its own has that of its ending.
+        """
+        reach, n_embeddings = self.architecture.reach, self.architecture.n_embeddings
         places = np.arange(len(tokens)) + reach * (tokens.text_no + 1)
         spaced_out = np.full(len(tokens) + reach * len(tokens.bounds), _OUTSIDE)
-        spaced_out[places] = self.vocabulary.embeddings[tokens.hashes]
+        spaced_out[places] = _OUTSIDE + 1 + self._own_or_ending(tokens, n_embeddings - 1)
         sides = [spaced_out[places + step] for step in range(-reach, reach + 1) if step]
         return np.stack(sides, axis=1)
 
-    def log_probabilities(self, tokens: Terms) -> np.ndarray:
-        """Of every token, given its neighbours."""
+    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """Of every token, given its neighbours. Words outside the vocabulary count as unseen."""
         network, contexts = WindowNetwork(self.architecture, self.parameters), self.contexts(tokens)
-        classes = self.vocabulary.classes[tokens.hashes]
-        result = self.vocabulary.log_shares[tokens.hashes]
+        classes, is_common = self.classes(tokens), tokens.ranks >= 0
+        counts = self.vocabulary.unseen_counts[tokens.endings]
+        counts[is_common] = self.vocabulary.counts[tokens.ranks[is_common]]
+        result = np.log(counts / self.vocabulary.class_masses[classes])
         for start in range(0, len(tokens), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
             result[step] += network.log_probabilities(contexts[step], classes[step])
         return result
 
+    @cached_property
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.vocabulary.words)
+
+    def _own_or_ending(self, tokens: Tokens, n_numbers: int) -> np.ndarray:
+        own = self.architecture.n_endings + tokens.ranks
+        return np.where((tokens.ranks >= 0) & (own < n_numbers), own, tokens.endings)
+
 
 def train_masked_model(
     documents: DataFrame,
     architecture: Architecture = Architecture(),
-    n_token_ids: int = 2**21,
+    n_unseen_words: int = 2**21,
     epochs: int = 1,
     seed: int = 0,
+    n_broadcast_words: int = 2**18,
 ) -> MaskedModel:
-    """A model of all texts of `documents`.
+    """A model of all texts of `documents`, which allows for at least `n_unseen_words` other words.
 
     In each epoch, every partition trains a copy of the network on all its tokens, and the copies
-    are averaged. The result therefore varies a little with the partitioning. Null and empty texts
-    add nothing, a repeated row counts each time, and without any token all ids are equally likely.
+    are averaged. The result therefore varies a little with the partitioning, but not with
+    `n_broadcast_words`. Null and empty texts add nothing, a repeated row counts each time, and
+    without any token all words are equally likely.
     """
     texts = documents.select(utf8().alias("text"))
-    counts = _token_counts(texts, architecture, n_token_ids)
-    vocabulary, class_shares = _vocabulary(counts, architecture)
-    model = MaskedModel(architecture, vocabulary, architecture.untrained(class_shares, seed))
+    counts = materialize(_word_counts(texts, architecture))
+    vocabulary = _vocabulary(counts, architecture, n_unseen_words, n_broadcast_words)
+    class_shares = vocabulary.class_masses / vocabulary.class_masses.sum()
+    untrained = architecture.untrained(class_shares, seed)
+    model = MaskedModel(architecture, vocabulary, untrained, counts)
     for epoch in range(epochs):
         copies = _trained_copies(texts, model, seed + epoch)
         model = replace(model, parameters=average_copies(copies, model.parameters))
@@ -103,65 +146,86 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """
     shared = _share(documents.sparkSession, model)
 
-    def score(texts: list[bytes]) -> list[tuple[int, float]]:
+    def score(texts: list[bytes]) -> list[tuple]:
         tokens = shared.get().tokens_of(texts)
-        return list(zip(tokens.counts(), tokens.sums(shared.get().log_probabilities(tokens))))
-
-    scores = per_text(score, "n_tokens bigint, pseudo_log_likelihood double")
-    scored = documents.select(doc_id(), scores.alias("score")).select("doc_id", "score.*")
+        sums = tokens.sums(shared.get().log_probabilities(tokens))
+        by_text = zip(tokens.split(tokens.hashes.view(np.int64)), tokens.split(tokens.ranks < 0))
+        rare = (np.unique(words[is_rare], return_counts=True) for words, is_rare in by_text)
+        return list(zip(tokens.counts(), sums, *zip(*rare)))
+
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    scored = documents.select(doc_id(), per_text(score, _SCORE).alias("score"))
+    scored = materialize(scored.select(row_no, "doc_id", "score.*"))
+    likelihood = F.col("pseudo_log_likelihood") + F.zeroifnull("gain")
     per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+    return (
+        scored.join(_rare_word_gains(scored, model).hint("shuffle_hash"), "row_no", "left")
+        .select("doc_id", "n_tokens", likelihood.alias("pseudo_log_likelihood"))
+        .withColumn("pseudo_perplexity", F.exp(-per_token))
+    )
+
+
+def _rare_word_gains(scored: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each row, its `gain` in nats once the words that it took as unseen have their counts."""
+    uses = F.inline(F.arrays_zip("rare_words", "uses")).alias("word", "uses")
+    unseen_count = F.get(F.lit(model.vocabulary.unseen_counts.tolist()), "ending")
+    return (
+        attach(scored.select("row_no", uses), model.word_counts, ["word"])
+        .groupBy("row_no")
+        .agg(F.sum(F.col("uses") * F.log(F.col("n") / unseen_count)).alias("gain"))
+    )
 
 
-def _tokens_of(texts: list[bytes], architecture: Architecture, n_token_ids: int) -> Terms:
-    """An id leaves the number of its word's ending as its remainder."""
-    characters, n_endings = Characters(texts), architecture.n_endings
+def _words_of(texts: list[bytes], architecture: Architecture) -> tuple[Terms, np.ndarray]:
+    """The words, and the number of the ending of each."""
+    characters = Characters(texts)
     words = characters.words()
-    ending = to_slots(characters.endings(words), n_endings)
-    ids = to_slots(words.hashes, n_token_ids // n_endings) * n_endings + ending
-    return replace(words, hashes=ids)
+    return words, to_slots(characters.endings(words), architecture.n_endings)
 
 
 def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
     return (texts for batch in batches for texts in small_batches(batch["text"]))
 
 
-def _token_counts(texts: DataFrame, architecture: Architecture, n_token_ids: int) -> np.ndarray:
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_token_ids, np.int64)
+def _word_counts(texts: DataFrame, architecture: Architecture) -> DataFrame:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _texts_of(batches):
-            np.add.at(counts, _tokens_of(some, architecture, n_token_ids).hashes, 1)
-        seen = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch({"token": seen, "n": counts[seen]})
-
-    by_partition = texts.mapInArrow(count_partition, "token int, n bigint")
-    totals = by_partition.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["token"].to_numpy(), totals["n"].to_numpy(), n_token_ids)
-
+            words, endings = _words_of(some, architecture)
+            tokens = pa.table({"word": words.hashes.view(np.int64), "ending": endings})
+            counts = tokens.group_by(["word", "ending"], use_threads=False)
+            yield from counts.aggregate([([], "count_all")]).to_batches()
+
+    return (
+        texts.mapInArrow(count_batches, "word bigint, ending bigint, count_all bigint")
+        .groupBy("word")
+        .agg(F.min("ending").cast("int").alias("ending"), F.sum("count_all").alias("n"))
+    )
 
-def _vocabulary(counts: np.ndarray, architecture: Architecture) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary, and each class's share of all tokens.
 
-    A token that is too rare for an embedding of its own has that of its ending.
-    """
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    n_endings = architecture.n_endings
-
-    def own_or_ending(n_numbers: int) -> np.ndarray:
-        own = n_endings + ranks
-        return np.where(own < n_numbers, own, np.arange(len(counts)) % n_endings)
-
-    classes = own_or_ending(architecture.n_classes)
-    # After Good and Turing, a class spreads the mass of its tokens seen once over all of its ids.
-    spread = np.bincount(classes, counts == 1) / np.bincount(classes) + 1 / len(counts)
-    masses = counts + spread[classes]
-    class_masses = np.bincount(classes, masses)
-    vocabulary = Vocabulary(
-        (_OUTSIDE + 1 + own_or_ending(architecture.n_embeddings - 1)).astype(np.int32),
-        classes.astype(np.int16),
-        np.log(masses / class_masses[classes]).astype(np.float32),
-    )
-    return vocabulary, class_masses / class_masses.sum()
+def _vocabulary(
+    counts: DataFrame, architecture: Architecture, n_unseen_words: int, n_words: int
+) -> Vocabulary:
+    """Of the `n_words` commonest words, and at least of all that the network tells apart."""
+    n_endings, n_classes = architecture.n_endings, architecture.n_classes
+    n_words = max(n_words, architecture.n_embeddings, n_classes)
+    head = counts.orderBy(F.desc("n"), "word").limit(n_words).toArrow()
+    words, endings, n = (head[name].to_numpy() for name in ("word", "ending", "n"))
+
+    masses, n_once = np.zeros(n_classes), np.zeros(n_endings)
+    totals = counts.groupBy("ending").agg(F.sum("n"), F.count_if(F.col("n") == 1))
+    for ending, mass, once in totals.collect():
+        masses[ending], n_once[ending] = mass, once
+    own = n[: n_classes - n_endings]
+    np.subtract.at(masses, endings[: len(own)], own)
+    # A class that no word is left for gets a trace of mass, as the network takes its logarithm.
+    masses[n_endings:] = np.finfo(np.float64).eps
+    masses[n_endings : n_endings + len(own)] = own
+
+    # After Good and Turing, a class reserves the mass of its words seen once for those never seen.
+    reserved = n_once + 1 / n_endings
+    masses[:n_endings] += reserved
+    unseen_counts = reserved / (n_once + n_unseen_words / n_endings)
+    return Vocabulary(words.view(np.uint64), n, unseen_counts, masses)
 
 
 def _trained_copies(texts: DataFrame, model: MaskedModel, seed: int) -> DataFrame:
@@ -171,7 +235,7 @@ def _trained_copies(texts: DataFrame, model: MaskedModel, seed: int) -> DataFram
         start, random, n_tokens = shared.get(), np.random.default_rng(seed), 0
         network = WindowNetwork(start.architecture, start.parameters)
         for tokens in map(start.tokens_of, _texts_of(batches)):
-            contexts, classes = start.contexts(tokens), start.vocabulary.classes[tokens.hashes]
+            contexts, classes = start.contexts(tokens), start.classes(tokens)
             n_steps = -(-len(tokens) // _TOKENS_PER_STEP)
             # Each step takes tokens from all over the batch, lest it learn a single document.
             for step in random.permutation(n_steps):

@@ -11,7 +11,7 @@ from quotelake.llm.window_network import Architecture, WindowNetwork
 from quotelake.sources.archive import read_table
 from tests.llm.corpus import ODD_ROWS, documents_of
 
-N_TOKEN_IDS = 2**14
+N_UNSEEN_WORDS = 2**14
 
 
 def brackets(seed, n_pairs=400):
@@ -26,7 +26,7 @@ def per_token(scores):
 @pytest.fixture(scope="module")
 def model(spark):
     documents = documents_of(spark, [(seed, brackets(seed)) for seed in range(300)])
-    return train_masked_model(documents, n_token_ids=N_TOKEN_IDS, epochs=2)
+    return train_masked_model(documents, n_unseen_words=N_UNSEEN_WORDS, epochs=2)
 
 
 def test_the_gradient_agrees_with_finite_differences():
@@ -46,10 +46,36 @@ def test_the_gradient_agrees_with_finite_differences():
 def test_the_probabilities_of_all_tokens_sum_to_one(model):
     contexts = model.contexts(model.tokens_of([b"open1 close1 unseen open2"]))
     network, vocabulary = WindowNetwork(model.architecture, model.parameters), model.vocabulary
+    n_endings, seen = model.architecture.n_endings, model.tokens_of([brackets(0).encode()])
+    words, places = np.unique(seen.hashes, return_index=True)
+    assert len(words) == model.word_counts.where("n > 1").count() == model.word_counts.count()
+    classes = np.append(model.classes(seen)[places], np.arange(n_endings))
+    all_unseen = vocabulary.unseen_counts * N_UNSEEN_WORDS / n_endings
+    counts = np.append(vocabulary.counts[seen.ranks[places]], all_unseen)
+    shares = counts / vocabulary.class_masses[classes]
     for context in contexts:
-        for_each_token = np.tile(context, (N_TOKEN_IDS, 1))
-        of_classes = network.log_probabilities(for_each_token, vocabulary.classes)
-        assert np.exp(of_classes + vocabulary.log_shares).sum() == pytest.approx(1, abs=1e-4)
+        of_classes = network.log_probabilities(np.tile(context, (len(classes), 1)), classes)
+        assert np.exp(of_classes) @ shares == pytest.approx(1, abs=1e-4)
+
+
+def test_words_with_one_ending_each_keep_their_own_count(spark):
+    rows = [(number, f"w{number}on") for number in range(6000)]
+    documents = documents_of(spark, [*rows, (-1, brackets(0))])
+    scores = score_documents(documents, train_masked_model(documents, epochs=0))
+    seen_once = [row.pseudo_log_likelihood for row in scores.where("doc_id >= 0").collect()]
+    assert len(seen_once) == len(rows) and np.ptp(seen_once) < 1e-4
+
+
+def test_joined_counts_score_like_broadcast_ones(spark, as_if_large):
+    texts = [f"w{n}on w{n // 2}on w{n}on w{n % 7}ly w{n}ed" for n in range(5000)]
+    rows = [*enumerate(texts), (None, texts[-1]), (None, texts[-1])]
+    seen, given = documents_of(spark, rows[100:]), documents_of(spark, rows)
+    models = (train_masked_model(seen, epochs=0, n_broadcast_words=n) for n in (1, 20_000))
+    joined, broadcast = (
+        [row.pseudo_log_likelihood for row in score_documents(given, each).sort("doc_id").collect()]
+        for each in models
+    )
+    assert len(joined) == len(rows) and joined == pytest.approx(broadcast)
 
 
 def test_unseen_tokens_are_predicted_from_either_side(model):
@@ -73,7 +99,7 @@ def test_a_score_is_the_sum_over_tokens_masked_one_at_a_time(spark, model):
 
 def test_odd_rows_are_learned_from_and_scored(spark):
     documents = documents_of(spark, ODD_ROWS)
-    trained = train_masked_model(documents, n_token_ids=N_TOKEN_IDS)
+    trained = train_masked_model(documents, n_unseen_words=N_UNSEEN_WORDS)
     rows = score_documents(documents, trained).collect()
     by_id = {row.doc_id: tuple(row)[1:] for row in rows}
     assert len(rows) == len(ODD_ROWS) and by_id[9007][0] == 100_000
@@ -83,10 +109,10 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 
 def test_without_documents_all_tokens_are_equally_likely(spark):
     nothing = documents_of(spark, [])
-    untrained = train_masked_model(nothing, n_token_ids=N_TOKEN_IDS)
+    untrained = train_masked_model(nothing, n_unseen_words=N_UNSEEN_WORDS)
     assert score_documents(nothing, untrained).isEmpty()
     scores = score_documents(documents_of(spark, [(1, "any three words")]), untrained)
-    assert scores.first().pseudo_perplexity == pytest.approx(N_TOKEN_IDS, rel=1e-4)
+    assert scores.first().pseudo_perplexity == pytest.approx(N_UNSEEN_WORDS, rel=1e-4)
 
 
 def test_context_beats_word_frequencies_on_held_out_documents(spark, sample_archive):
