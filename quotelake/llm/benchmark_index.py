@@ -22,8 +22,9 @@ _SHINGLES_AT_ONCE = 1 << 14
 class LeakRule:
     """When a window of a document counts as a copy of a benchmark item of the same length.
 
-    Their SimHash fingerprints differ in at most `radius` bits, and the weighted Jaccard similarity
-    of their shingles, repeats included, is at least `min_similarity`.
+    The weighted Jaccard similarity of their shingles, repeats included, is `min_similarity` or
+    more. A `radius` below 64 also demands that their SimHash fingerprints differ in at most that
+    many bits. Any such radius loses some similar windows: at 0.5, they differ in 17 on average.
 
     Items often leak in part, such as a question without its answers, or what de-duplication left
     of a copy. So each line of `min_line_words` words or more, and each sentence of
@@ -31,7 +32,7 @@ class LeakRule:
     """
 
     shingle_words: int = 3
-    radius: int = 17
+    radius: int = N_BITS
     min_similarity: float = 0.5
     min_line_words: int = 10
     min_sentence_words: int = 13
@@ -107,7 +108,9 @@ class _SameLength:
         self._items, self._rule, self._length = items, rule, len(items[0].hashes)
         self._known = _hash_set(items)
         sums = [_votes(item.hashes, item.weights).sum(axis=0) for item in items]
-        self._index = MultiIndex(from_bits(np.array(sums) > 0), rule.radius)
+        self._simhashes = from_bits(np.array(sums) > 0)
+        self._hamming = MultiIndex(self._simhashes, rule.radius) if rule.radius < N_BITS else None
+        self._overlaps = None if self._hamming else _OverlapIndex(items, rule.min_similarity)
 
     def leaks(
         self, shingles: Terms, weights: np.ndarray, hopeful: np.ndarray
@@ -118,11 +121,16 @@ class _SameLength:
         for first in range(0, len(all_starts), at_once):
             starts, ends = all_starts[first : first + at_once], all_ends[first : first + at_once]
             fingerprints = self._fingerprints(shingles.hashes, weights, starts, ends)
-            for window, place, distance in self._index.search(fingerprints):
+            if self._hamming:
+                candidates = self._hamming.search(fingerprints)
+            else:
+                candidates = self._overlaps.search(shingles.hashes, weights, starts, ends)
+            for window, place, *_ in candidates:
                 item, start, end = self._items[place], starts[window], ends[window]
                 similarity = _similarity(item, shingles.hashes[start:end], weights[start:end])
                 if similarity >= self._rule.min_similarity:
                     span = shingles.starts[start], shingles.ends[end - 1]
+                    distance = int(fingerprints[window] ^ self._simhashes[place]).bit_count()
                     leak = Leak(item.item_id, item.is_whole, *span, distance, similarity)
                     yield shingles.text_no[start], item.item_key, leak
 
@@ -150,13 +158,55 @@ class _SameLength:
     def _fingerprints(
         self, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        places = starts[:, None] + np.arange(self._length)
-        covered = np.unique(places[places < ends[:, None]])
-        firsts = np.searchsorted(covered, starts)
+        covered, firsts = _covered(starts, ends)
         votes = _votes(hashes[covered], weights[covered])
         return from_bits(_window_sums(votes, firsts, firsts + ends - starts) > 0)
 
 
+class _OverlapIndex:
+    """Finds every item that a window may be similar to, by prefix filtering (Bayardo et al., 2007).
+
+    An item is listed under its rarest shingles, until the others weigh too little to be similar.
+    """
+
+    def __init__(self, items: list[_Item], min_similarity: float):
+        self._items, self._min_similarity = items, min_similarity
+        known, uses = np.unique(np.concatenate([item.hashes for item in items]), return_counts=True)
+        prefixes = []
+        for item in items:
+            commonest_first = np.argsort(-uses[np.searchsorted(known, item.hashes)])
+            shares = np.cumsum(item.weights[commonest_first]) / item.weights.sum()
+            prefixes.append(item.hashes[commonest_first[shares >= min_similarity]])
+        keys = np.concatenate(prefixes)
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._owners = np.repeat(np.arange(len(items)), list(map(len, prefixes)))[order]
+
+    def search(
+        self, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The places of each window and item that an upper bound on their similarity lets pass."""
+        covered, firsts = _covered(starts, ends)
+        hashes, weights, stops = hashes[covered], weights[covered], firsts + ends - starts
+        totals, keys = _window_sums(weights, firsts, stops), np.unique(hashes)
+        lows, highs = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
+        listings = map(slice, lows[lows < highs].tolist(), highs[lows < highs].tolist())
+        for place in sorted({owner for some in listings for owner in self._owners[some].tolist()}):
+            item = self._items[place]
+            own = _window_sums(weights * np.isin(hashes, item.hashes), firsts, stops)
+            shared = np.minimum(own, item.weights.sum())
+            bounds = shared / (item.weights.sum() + totals - shared)
+            for window in np.flatnonzero(bounds >= self._min_similarity).tolist():
+                yield window, place
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that lie in some window, and where each window starts among them."""
+    places = starts[:, None] + np.arange((ends - starts).max())
+    covered = np.unique(places[places < ends[:, None]])
+    return covered, np.searchsorted(covered, starts)
+
+
 def _rank(leak: Leak) -> tuple:
     return not leak.is_whole, -leak.similarity, leak.start, leak.end, leak.distance
 

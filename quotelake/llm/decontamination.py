@@ -1,9 +1,10 @@
 """Finding copies of benchmark items in documents, so that a model isn't trained on its own test.
 
 A window as long as an item slides over each document, word by word, and gets a weighted SimHash
-fingerprint. Multi-index Hamming blocks return every item within a radius of it, and the exact
-weighted similarity of their shingles verifies each such candidate. Windows in which the benchmark's
-shingles are too few to pass that check are skipped, which loses no match.
+fingerprint. An index of the items' rarest shingles returns every item that it may be similar to, or
+multi-index Hamming blocks do if the rule sets a radius. The exact weighted similarity of their
+shingles verifies each such candidate. Windows in which the benchmark's shingles are too few to pass
+that check are skipped, which loses no match.
 
 The documents are never shuffled. The benchmark is broadcast in blocks of measured size, and each
 block takes one pass over them; a block holds two million words of items and their parts.

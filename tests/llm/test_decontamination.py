@@ -78,6 +78,19 @@ def test_the_leaks_are_those_of_an_exhaustive_search(spark, rule, block_shingles
     assert_rows(drop_contaminated(*arguments), clean)
 
 
+def test_no_similar_copy_is_lost_to_its_fingerprint(spark):
+    draws, rows = random.Random(1), []
+    for number in range(150):
+        copy = draws.choice(ITEMS)[1].split()
+        for place in draws.sample(range(len(copy)), 2):
+            copy[place] = f"edit{number}"
+        rows.append((number, " ".join(copy)))
+    by_similarity_alone = list(searched_exhaustively(rows, LeakRule(radius=64)))
+    assert any(distance > 20 for *_, distance, _ in by_similarity_alone)
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, ITEMS))
+    assert_rows(found, by_similarity_alone)
+
+
 def test_odd_rows_on_either_side(spark):
     item, filler = prose("leak", 30), prose("filler", 60_000) + " "
     shouted = item.upper().replace(" ", ",\n")
