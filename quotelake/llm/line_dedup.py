@@ -24,6 +24,7 @@ from quotelake.llm.winnowing import (
     RunRule,
     extensions_within,
     merged_runs,
+    short_lines,
     winnow,
 )
 from quotelake.operators.joins import attach, sieve
@@ -81,7 +82,16 @@ def _repeated_runs(stretches: DataFrame, documents: DataFrame, rule: RunRule) ->
     extended = per_text(partial(extensions_within, rule=rule), HASHED, F.col("runs"))
     extensions = _listed(_with_facts(texts, unsettled, "inner"), extended)
     later = _later(stretches, firsts).union(_later(extensions, _first_occurrences(extensions)))
-    return _by_document(later)
+    return _by_document(later.union(_later_boilerplate(documents, rule)))
+
+
+def _later_boilerplate(documents: DataFrame, rule: RunRule) -> DataFrame:
+    """The positions of the short lines that many documents share, but for the first of each."""
+    hashed = per_text(partial(short_lines, rule=rule), HASHED)
+    lines = _listed(documents.select(document_key(), "text"), hashed)
+    once_each = lines.groupBy("hash", "document_key").agg(F.min("extent").alias("extent"))
+    is_common = F.col("count") >= rule.min_boilerplate_documents
+    return _later(lines, _first_occurrences(once_each).where(is_common))
 
 
 def _with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:

@@ -31,18 +31,24 @@ _SPACE, _LINE_FEED, _TAB, _RETURN = b" \n\t\r"
 class RunRule:
     """A run counts if it has `min_lines` whole lines, or `min_chars` characters in fewer.
 
-    A short line that recurs by itself, such as a heading, is thus left alone. A run also counts if
-    it has `min_passage_words` words, wherever it starts and whatever white space lies between them.
-    With `None`, only whole lines are compared.
+    A run also counts if it has `min_passage_words` words, wherever it starts and whatever white
+    space lies between them. With `None`, only whole lines are compared.
+
+    A short line that recurs by itself, such as a heading, is left alone, unless it is boilerplate:
+    it has `min_boilerplate_words` words and stands in `min_boilerplate_documents` documents.
     """
 
     min_lines: int = 3
     min_chars: int = 100
     min_passage_words: int | None = 25
+    min_boilerplate_words: int = 5
+    min_boilerplate_documents: int = 20
 
     def __post_init__(self):
         if min(self.thresholds) < 1:
             raise ValueError("min_lines, min_chars and min_passage_words must be at least 1")
+        if self.min_boilerplate_documents < 2:
+            raise ValueError("min_boilerplate_documents must be at least 2")
 
     @property
     def thresholds(self) -> tuple[int, int, float]:
@@ -173,6 +179,15 @@ def extensions_within(texts: list[bytes], extents: pa.Array, rule: RunRule) -> l
     return batch.by_text([windows.extensions(reach) for windows in batch.windows(rule)])
 
 
+def short_lines(texts: list[bytes], rule: RunRule) -> list[tuple]:
+    """For each text, the lines that count by themselves only as boilerplate, as `HASHED`."""
+    batch = _Batch(texts)
+    hashes, bounds, n_chars = batch.lines()
+    has_words = np.diff(bounds) >= rule.min_boilerplate_words
+    at = np.flatnonzero(has_words & (n_chars < rule.min_chars))
+    return batch.by_text([(hashes[at], bounds[at], bounds[at + 1])])
+
+
 def merged_runs(texts: list[bytes], extents: pa.Array, rule: RunRule) -> list[list[tuple]]:
     """For each text, the `RUNS` made of its `extents` that overlap or touch.
 

@@ -38,14 +38,17 @@ def shortened_pairwise(texts, rule):
     ]
 
 
-def runs_that_count(lines, rule):
+def runs_that_count(lines, rule, n_documents):
     """The content and the word numbers of every passage, and of every run of a few lines."""
     own, size, first = " ".join(lines).split(), rule.min_passage_words, 0
     for at in range(len(own) - size + 1):
         yield " ".join(own[at : at + size]), range(at, at + size)
     for at, line in enumerate(lines):
+        is_common = n_documents[line] >= rule.min_boilerplate_documents
+        is_boilerplate = is_common and len(line.split()) >= rule.min_boilerplate_words
         for run in {tuple(lines[at : at + n]) for n in range(1, rule.min_lines + 1)}:
-            if len(run) >= rule.min_lines or len("".join(run)) >= rule.min_chars:
+            is_long = len(run) >= rule.min_lines or len("".join(run)) >= rule.min_chars
+            if is_long or (is_boilerplate and len(run) == 1):
                 yield run, range(first, first + len(" ".join(run).split()))
         first += len(line.split())
 
@@ -65,9 +68,10 @@ def lone_words(lines, deleted, rule):
 def words_left_exhaustively(texts, rule):
     """For each text, the words of every line that has any left."""
     seen = set()
+    n_documents = Counter(line for text in texts for line in set(map(str.strip, text.split("\n"))))
     for text in texts:
         lines, deleted = [line.strip() for line in text.split("\n") if line.strip()], set()
-        for content, places in runs_that_count(lines, rule):
+        for content, places in runs_that_count(lines, rule, n_documents):
             if content in seen:
                 deleted.update(places)
             seen.add(content)
@@ -154,6 +158,15 @@ def test_a_passage_is_cut_from_within_a_line_with_its_broken_first_sentence(spar
         assert spans == ({passage} if left else set())
 
 
+def test_a_short_line_goes_once_many_documents_share_it(spark):
+    common, rarer = "Sign up for our weekly letter", "This page was left as is"
+    rows = [(number, f"Own {number}\n{common}") for number in range(20)]
+    rows += [(number, f"Own {number}\n{rarer}") for number in range(20, 39)] * 2
+    expected = [(number, f"Own {number}" if 0 < number < 20 else text) for number, text in rows]
+    found = shortened(spark, rows).select("document.doc_id", "document.text")
+    assert Counter(rows_of(found)) == Counter(expected)
+
+
 def test_all_copies_of_a_row_get_the_same_result(spark, as_if_large):
     passage = prose("shared", 55)
     rows = [(1, passage), (2, f"Own\n{passage}")] * 50
