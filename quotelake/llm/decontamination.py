@@ -7,7 +7,8 @@ shingles verifies each such candidate. Windows in which the benchmark's shingles
 that check are skipped, which loses no match.
 
 The documents are never shuffled. The benchmark is broadcast in blocks of measured size, and each
-block takes one pass over them; a block holds two million words of items and their parts.
+block takes one pass over them; a block holds two million words of items and their parts. The
+weights of all shingles that items share go with every block, since a window may hold any of them.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,6 @@ _LEAKS = (
 )
 # Items are hashed to this many buckets, which are measured and then put together as blocks.
 _N_BUCKETS = 2**16
-# A common shingle makes up more than one in this many of all, so there are fewer than this many.
-_MAX_COMMON = 1_000_000
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) "
 
 
@@ -89,7 +88,7 @@ def _searches(benchmark: DataFrame, rule: LeakRule, block_shingles: int) -> Iter
 
     bucket = F.pmod("item_key", _N_BUCKETS)
     sizes = dict(items.groupBy(bucket).agg(F.sum(F.size("shingles"))).collect())
-    common = _common_shingles(items.where("is_whole"), sum(sizes.values())).toArrow()
+    common = _common_shingles(items.where("is_whole")).toArrow()
     for first, last in _blocks(sizes, block_shingles):
         block = items.where(bucket.between(first, last)).toArrow()
         yield _search(benchmark.sparkSession, block, common, rule)
@@ -132,7 +131,7 @@ def _worth_seeking(parts: DataFrame, rule: LeakRule) -> DataFrame:
     return parts.where("is_whole").unionByName(own_excerpts).drop("text_hash").distinct()
 
 
-def _common_shingles(items: DataFrame, n_shingles: int) -> DataFrame:
+def _common_shingles(items: DataFrame) -> DataFrame:
     """Shingles of several items lose weight, lest the wording that they share count as a leak."""
     n_items = F.col("count")
     weight = F.greatest(F.lit(1), FULL_WEIGHT - 2 * (F.length(F.bin(n_items)) - 1))
@@ -140,7 +139,7 @@ def _common_shingles(items: DataFrame, n_shingles: int) -> DataFrame:
         items.select(F.explode(F.array_distinct("shingles")).alias("hash"))
         .groupBy("hash")
         .count()
-        .where((n_items > 1) & (n_items * _MAX_COMMON > n_shingles))
+        .where(n_items > 1)
         .select("hash", weight.alias("weight"))
     )
 

@@ -91,6 +91,17 @@ def test_no_similar_copy_is_lost_to_its_fingerprint(spark):
     assert_rows(found, by_similarity_alone)
 
 
+def test_two_million_words_of_unrelated_items_change_no_leak(spark):
+    rows, unrelated = edited_copies(), [(n, f"other{n} " * 1000) for n in range(100, 2200)]
+    # Another item has the first one's wording too, which lowers its weight.
+    items = [*ITEMS, (99, f"{ITEMS[0][1]} {prose('longer', 9)}")]
+    few, many = (
+        Counter(rows_of(find_leaks(documents_of(spark, rows), benchmark_of(spark, each))))
+        for each in (items, items + unrelated)
+    )
+    assert few and few == many
+
+
 def test_odd_rows_on_either_side(spark):
     item, filler = prose("leak", 30), prose("filler", 60_000) + " "
     shouted = item.upper().replace(" ", ",\n")
