@@ -1,25 +1,32 @@
 """Exact de-duplication by content-defined chunks, as backup systems do it.
 
 A text is cut where its own bytes say so, which makes equal texts and shared passages fall into
-equal chunks. Each different chunk is shuffled once, to verify byte for byte that its identifier
-stands for nothing else. From then on a document is its *recipe*, the ordered list of its chunks'
-identifiers, at about a hundredth of its size. Equal recipes are equal texts; no hash is trusted.
+equal chunks. A document is then its *recipe*, the ordered list of its chunks' identifiers, at about
+a hundredth of its size. Equal recipes are equal texts; no hash is trusted.
+
+A digest that occurs once stands for nothing else, so its chunk never leaves the task that cut it.
+Only the chunks whose digest recurs are cut again and shuffled, to be verified byte for byte.
 """
 
 import hashlib
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from quotelake.llm.documents import WHITE_SPACE, doc_id, per_text
-from quotelake.operators.joins import attach
+from quotelake.operators.joins import attach, sieve
 from quotelake.sources.scratch import materialize
 
 # A cut follows the eight bytes whose product with this odd number, modulo 2^64, is very large.
 _CUT_BYTES = 8
 _CUT_MULTIPLIER = 0x9E3779B97F4A7C15
+_DIGEST_SEED = 42
 
 
 def find_exact_copies(
@@ -36,7 +43,8 @@ def find_exact_copies(
     """
     if not ignored.isascii() or chunk_bytes < _CUT_BYTES or not 1 <= digest_bits <= 64:
         raise ValueError("needs ASCII to ignore, chunk_bytes >= 8 and 1 <= digest_bits <= 64")
-    recipes = _with_recipes(_chunked(documents, ignored.encode(), chunk_bytes, digest_bits))
+    chunker = _Chunker(ignored.encode(), chunk_bytes, digest_bits)
+    recipes = _with_recipes(documents.select(doc_id(), "text"), chunker)
 
     preference = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row_no")
     groups = recipes.groupBy("recipe").agg(
@@ -55,41 +63,60 @@ def find_exact_copies(
 
 def cut_into_chunks(data: bytes, mean_bytes: int) -> list[bytes]:
     """`data` in chunks of a quarter to four times `mean_bytes`; only the last may be shorter."""
-    shortest, longest = mean_bytes // 4, mean_bytes * 4
-    windows = np.ndarray(max(len(data) - _CUT_BYTES, 0), "<u8", data, strides=(1,))
-    threshold = np.uint64(2**64 - 2**64 // (mean_bytes - shortest))
-    marks = np.flatnonzero(windows * np.uint64(_CUT_MULTIPLIER) >= threshold) + _CUT_BYTES
-
-    chunks, start = [], 0
-    for end in [*marks.tolist(), len(data)]:
-        while end - start >= (shortest if end < len(data) else 1):
-            chunks.append(data[start : min(start + longest, end)])
-            start += len(chunks[-1])
-    return chunks
-
-
-def _chunked(documents: DataFrame, ignored: bytes, chunk_bytes: int, digest_bits: int) -> DataFrame:
-    """Each row with a `row_no`, its `chunks` and their `digests`, stored column by column."""
-    cut = partial(_cut_texts, ignored=ignored, chunk_bytes=chunk_bytes)
-    contents = per_text(cut, "n_chars bigint, sha256 binary, chunks array<binary>")
-    digests = F.transform("chunks", lambda chunk: F.shiftright(F.xxhash64(chunk), 64 - digest_bits))
-    return materialize(
-        documents.select(doc_id(), contents.alias("contents"))
-        .select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "contents.*")
-        .withColumn("digests", digests)
-    )
-
+    return next(_chunks_of_each([data], mean_bytes))
 
-def _cut_texts(texts: list[bytes], ignored: bytes, chunk_bytes: int) -> list[tuple]:
-    contents = []
-    for text in texts:
-        n_chars, normal = len(text.decode(errors="replace")), text.translate(None, ignored)
-        chunks = cut_into_chunks(normal, chunk_bytes)
-        contents.append((n_chars, hashlib.sha256(normal).digest(), chunks))
-    return contents
 
-
-def _with_recipes(chunked: DataFrame) -> DataFrame:
+def _chunks_of_each(texts: list[bytes], mean_bytes: int) -> Iterator[list[bytes]]:
+    """The marks of all texts are sought at once, in one pass over whole numbers for each offset."""
+    shortest, longest = mean_bytes // 4, mean_bytes * 4
+    threshold = np.uint64(2**64 - 2**64 // (mean_bytes - shortest))
+    data, found = b"".join(texts), []
+    for offset in range(_CUT_BYTES):
+        shifted = data[offset:]
+        windows = np.frombuffer(shifted, "<u8", len(shifted) // _CUT_BYTES)
+        is_mark = windows * np.uint64(_CUT_MULTIPLIER) >= threshold
+        found.append((np.flatnonzero(is_mark) + 1) * _CUT_BYTES + offset)
+    marks = np.sort(np.concatenate(found)).tolist()
+
+    start = 0
+    for stop in accumulate(map(len, texts)):
+        chunks, own = [], marks[bisect_left(marks, start + _CUT_BYTES) : bisect_left(marks, stop)]
+        for end in [*own, stop]:
+            while end - start >= (shortest if end < stop else 1):
+                cut = end if end - start <= longest else start + longest
+                chunks.append(data[start:cut])
+                start = cut
+        yield chunks
+
+
+@dataclass(frozen=True)
+class _Chunker:
+    """How texts are normalised, cut and hashed."""
+
+    ignored: bytes
+    chunk_bytes: int
+    digest_bits: int
+
+    def outline(self, texts: list[bytes]) -> list[tuple]:
+        """For each text: its number of code points, its SHA-256 and the digests of its chunks."""
+        normals = [text.translate(None, self.ignored) for text in texts]
+        n_chars = (len(text.decode(errors="replace")) for text in texts)
+        sha256 = (hashlib.sha256(normal).digest() for normal in normals)
+        chunked = _chunks_of_each(normals, self.chunk_bytes)
+        return list(zip(n_chars, sha256, (list(map(self._digest, chunks)) for chunks in chunked)))
+
+    def cut(self, texts: list[bytes]) -> list[list[tuple]]:
+        """For each text, the digest and the bytes of each chunk."""
+        normals = [text.translate(None, self.ignored) for text in texts]
+        chunked = _chunks_of_each(normals, self.chunk_bytes)
+        return [[(self._digest(chunk), chunk) for chunk in chunks] for chunks in chunked]
+
+    def _digest(self, chunk: bytes) -> int:
+        signed = (xxh64_intdigest(chunk, _DIGEST_SEED) ^ 2**63) - 2**63
+        return signed >> (64 - self.digest_bits)
+
+
+def _with_recipes(texts: DataFrame, chunker: _Chunker) -> DataFrame:
     """A chunk's identifier is its `digest` and its `variant` among the chunks with that digest."""
     recipe = F.transform(
         "digests",
@@ -97,18 +124,58 @@ def _with_recipes(chunked: DataFrame) -> DataFrame:
             digest.alias("digest"), F.zeroifnull(F.col("variants")[place]).alias("variant")
         ),
     )
-    rows = attach(chunked.drop("chunks"), _variants(chunked), ["row_no"], "left")
-    return rows.withColumn("recipe", recipe).drop("digests", "variants")
+    return _verified(texts, chunker).withColumn("recipe", recipe).drop("digests", "variants")
 
 
-def _variants(chunked: DataFrame) -> DataFrame:
-    """For the few rows with a chunk whose digest is ambiguous: the variant at each such place."""
-    uses = chunked.select(
-        "row_no", F.posexplode(F.arrays_zip("digests", "chunks")).alias("place", "use")
-    ).selectExpr("row_no", "place", "use.digests AS digest", "use.chunks AS chunk")
-    meanings = uses.select("digest", "chunk").distinct().groupBy("digest").count()
-    ambiguous = meanings.where("count > 1").select("digest")
+def _verified(texts: DataFrame, chunker: _Chunker) -> DataFrame:
+    """Each row's outline, with the `variants` of those of its chunks whose digest is ambiguous."""
+    outlines = _outlines(texts, chunker)
+    uses = outlines.select("doc_id", F.explode("digests").alias("digest"))
+    shared = _recurring_digests(uses)
+    _, sharing = sieve(texts, _holders(uses, shared), ["doc_id"])
+    _, compared = sieve(_chunks(sharing, chunker).drop("place"), shared, ["digest"])
+    ambiguous = _recurring_digests(compared.distinct())
+    if ambiguous.isEmpty():
+        return outlines.withColumn("variants", F.lit(None).cast("map<int, int>"))
+
+    # Row numbers differ from one reading to the next, so doubtful rows get new, negative ones.
+    # Both sieves are made of the same ids, and so pick the same rows.
+    holders = _holders(uses, ambiguous)
+    settled, _ = sieve(outlines, holders, ["doc_id"])
+    _, doubtful = sieve(texts, holders, ["doc_id"])
+    redone = _outlines(doubtful, chunker, "text").withColumn("row_no", -1 - F.col("row_no"))
+    variants = _variants(_chunks(redone, chunker, "row_no"), ambiguous)
+    resolved = attach(redone.drop("text"), variants, ["row_no"], "left")
+    return settled.unionByName(resolved, allowMissingColumns=True)
 
+
+def _outlines(texts: DataFrame, chunker: _Chunker, *carried: str) -> DataFrame:
+    """Each row with a `row_no`, its `n_chars`, its `sha256` and its `digests`, stored."""
+    outline = per_text(chunker.outline, "n_chars bigint, sha256 binary, digests array<bigint>")
+    rows = texts.select("doc_id", *carried, outline.alias("outline"))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return materialize(rows.select(row_no, "doc_id", *carried, "outline.*"))
+
+
+def _chunks(texts: DataFrame, chunker: _Chunker, *carried: str) -> DataFrame:
+    """A row for each `chunk`, with its `digest` and its `place` in the text."""
+    cut = per_text(chunker.cut, "array<struct<digest: bigint, chunk: binary>>")
+    uses = texts.select(*carried, F.posexplode(cut).alias("place", "use"))
+    return uses.select(*carried, "place", "use.*")
+
+
+def _recurring_digests(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("digest").count().where("count > 1").select("digest"))
+
+
+def _holders(uses: DataFrame, digests: DataFrame) -> DataFrame:
+    """The ids of the documents that use one of the `digests`, and a few that do no harm."""
+    _, matched = sieve(uses, digests, ["digest"])
+    return materialize(matched.select("doc_id").distinct())
+
+
+def _variants(uses: DataFrame, ambiguous: DataFrame) -> DataFrame:
+    """For the few rows with a chunk whose digest is ambiguous: the variant at each such place."""
     doubtful = materialize(attach(uses, ambiguous, ["digest"], "left_semi"))
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("chunk"))
     numbered = doubtful.select("digest", "chunk").distinct().withColumn("variant", variant)

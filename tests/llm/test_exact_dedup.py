@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from quotelake.definitions import sql_definition
 from quotelake.llm.exact_dedup import cut_into_chunks, find_exact_copies
 from quotelake.llm.queries import exact_copies
+from quotelake.sources.scratch import CHECKPOINT_DIR
 from tests.llm.corpus import ODD_ROWS, documents_of, id_order, prose
 from tests.support import assert_same_table, rows_of
 
@@ -53,6 +55,24 @@ def test_groups_are_of_equal_texts_even_if_digests_collide(spark, as_if_large, d
     assert Counter(rows_of(found.drop("recipe"))) == Counter(grouped_by_text(rows))
 
 
+def test_an_identifier_stands_for_one_chunk_when_only_some_digests_collide(spark):
+    rows = [(number, f"Text{number % 300}") for number in range(330)]
+    rows += [(None, "Text1"), (7, "Text7"), (8, "Another")]
+    found = find_exact_copies(documents_of(spark, rows), digest_bits=10).toArrow()
+    assert Counter(rows_of(found.drop("recipe"))) == Counter(grouped_by_text(rows))
+    identifiers = {(chunk["digest"], chunk["variant"]) for [chunk] in found["recipe"].to_pylist()}
+    assert len(identifiers) == 301 and {variant for _, variant in identifiers} >= {0, 1, 2}
+
+
+def test_what_is_stored_is_a_small_part_of_the_text(spark):
+    rows = [(number, prose(number % 18, 20_000)) for number in range(20)]
+    folder = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(folder.iterdir())
+    assert find_exact_copies(documents_of(spark, rows)).where("kept").count() == 18
+    stored = [file for step in set(folder.iterdir()) - before for file in step.glob("*.parquet")]
+    assert sum(file.stat().st_size for file in stored) < sum(len(text) for _, text in rows) / 20
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_exact_copies(documents_of(spark, [])).isEmpty()
 
