@@ -9,11 +9,14 @@ assets that could still lower the risk, and those are tried together with the on
 """
 
 from functools import reduce
+from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from quotelake.layers.ticks import with_previous_day
 from quotelake.operators.joins import attach
@@ -23,6 +26,7 @@ from quotelake.sources.scratch import materialize
 ASSETS_AT_ONCE = 512
 
 _LIST = ["watchlist_id"]
+_LISTS_AT_ONCE = 256
 _MIX = (
     "risk double, assets array<string>, weights array<double>, days array<int>, path array<double>"
 )
@@ -152,23 +156,34 @@ def _best_mixes(eligible: DataFrame, assets_at_once: int) -> DataFrame:
 
 
 def _solved(contenders: DataFrame) -> DataFrame:
-    def solve(lists: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_mix_of, lists))
+    mix_type = DataType.fromDDL(_MIX)
+
+    def solve(lists: pa.Array) -> pa.Array:
+        # As Python objects, a batch's deviations would take some twenty times their size in Arrow.
+        parts = (lists.slice(at, _LISTS_AT_ONCE) for at in range(0, len(lists), _LISTS_AT_ONCE))
+        arrow_type = to_arrow_type(mix_type)
+        mixes = [pa.array([_mix_of(own.values) for own in part], arrow_type) for part in parts]
+        return pa.chunked_array(mixes, arrow_type).combine_chunks()
 
     together = F.sort_array(F.collect_list(F.struct("asset", "deviations"))).alias("contenders")
-    mix = F.pandas_udf(solve, _MIX)("contenders").alias("mix")
+    mix = F.arrow_udf(solve, mix_type)("contenders").alias("mix")
     return contenders.groupBy(*_LIST).agg(together).select(*_LIST, mix).select(*_LIST, "mix.*")
 
 
-def _mix_of(contenders: np.ndarray) -> dict:
-    rows = [{day["day"]: day["value"] for day in each["deviations"]} for each in contenders]
-    points = pd.DataFrame(rows, [each["asset"] for each in contenders]).fillna(0)
-    weights = nearest_mix(points.to_numpy())
-    path = weights @ points.to_numpy()
+def _mix_of(contenders: pa.StructArray) -> dict:
+    assets, deviations = contenders.flatten()
+    days, values = deviations.flatten().flatten()
+    days = days.dictionary_encode()
+    owners = np.repeat(np.arange(len(assets)), deviations.value_lengths().to_numpy())
+    points = np.zeros((len(assets), len(days.dictionary)))
+    points[owners, days.indices.to_numpy()] = values.to_numpy(zero_copy_only=False)
+    points[np.isnan(points)] = 0
+    weights = nearest_mix(points)
+    path = weights @ points
     return {
         "risk": np.linalg.norm(path),
-        "assets": list(points.index[weights > 0]),
+        "assets": list(compress(assets.to_pylist(), weights > 0)),
         "weights": weights[weights > 0],
-        "days": list(points.columns),
+        "days": days.dictionary.to_numpy(),
         "path": path,
     }

@@ -1,5 +1,6 @@
 """Analytics that SQL can't state, against plain step-by-step versions."""
 
+import sys
 from itertools import product
 
 import numpy as np
@@ -7,8 +8,9 @@ import pandas as pd
 import pytest
 
 from quotelake.layers.ticks import daily_closes
-from quotelake.market import queries
-from quotelake.market.allocation import least_risk_weights
+from quotelake.market import allocation, queries
+from quotelake.market.allocation import least_risk_weights, nearest_mix
+from quotelake.session import default_settings
 from quotelake.sources.archive import read_table, read_ticks
 from tests.support import assert_rows, defined, frame_of, rows_of, run_sql
 
@@ -120,3 +122,22 @@ def test_long_lists_are_allocated_a_few_assets_at_a_time(spark, awkward_folder):
     entries = read_table(spark, awkward_folder, "watchlist_entries")
     closes = daily_closes(read_ticks(spark, awkward_folder))
     assert_least_risk(least_risk_weights(entries, closes, assets_at_once=2), awkward_folder)
+
+
+def test_a_worker_holds_no_python_object_for_each_deviation(spark, monkeypatch):
+    n_lists, n_assets, n_days = 1000, 4, 300
+
+    def counting(points):
+        assert sys.getallocatedblocks() < 2 * n_lists * n_assets * n_days
+        return nearest_mix(points)
+
+    monkeypatch.setattr(allocation, "nearest_mix", counting)
+    asset, number = f"string(id % {n_assets}) AS asset", f"int(id div {n_assets})"
+    entries = spark.range(n_lists * n_assets).selectExpr(asset, f"{number} AS watchlist_id")
+    closes = spark.range(n_days * n_assets).selectExpr(
+        asset, f"date_add(DATE '2024-01-01', {number}) AS date_jour", "9 + sin(id * id) AS close"
+    )
+    in_one_task = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    with default_settings(spark, in_one_task):
+        found = frame_of(least_risk_weights(entries, closes))
+    assert found.groupby("watchlist_id")["weight"].sum().tolist() == pytest.approx([1] * n_lists)
