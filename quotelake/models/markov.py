@@ -27,7 +27,8 @@ def posteriors(
         evidence = likelihoods[rows] * backward[rows] / norm[rows]
         backward[rows - 1] = evidence @ transitions.T
         switches += forward[rows - 1].T @ evidence
-    return forward * backward, switches * transitions, float(np.log(norm).sum())
+    forward *= backward
+    return forward, switches * transitions, float(np.log(norm).sum())
 
 
 def likeliest_states(
@@ -36,7 +37,7 @@ def likeliest_states(
     """Viterbi: each row's state on the most probable path through its sequence."""
     _, *later = rows_by_place(places)
     best, log_transitions = np.log(likelihoods), np.log(transitions)
-    came_from = np.zeros(likelihoods.shape, dtype=int)
+    came_from = np.zeros(likelihoods.shape, dtype=np.min_scalar_type(len(transitions)))
     for rows in later:
         paths = best[rows - 1, :, None] + log_transitions
         came_from[rows] = paths.argmax(axis=1)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,9 +57,14 @@ class RegimeModel:
 
     def likelihoods(self, moves: np.ndarray) -> np.ndarray:
         """How well each state explains each move; an unknown move favours none."""
-        error = moves[:, None] - self.drift * _DIRECTIONS
-        normal = np.exp(-(error**2) / (2 * self.variances)) / np.sqrt(2 * np.pi * self.variances)
-        return np.nan_to_num(normal) + _BAD_QUOTE_DENSITY
+        density = moves[:, None] - self.drift * _DIRECTIONS
+        density **= 2
+        density /= -2 * self.variances
+        np.exp(density, out=density)
+        density /= np.sqrt(2 * np.pi * self.variances)
+        density[np.isnan(density)] = 0
+        density += _BAD_QUOTE_DENSITY
+        return density
 
 
 def scaled_moves(snapshots: DataFrame) -> DataFrame:
@@ -143,23 +149,33 @@ def _whole_series(moves: DataFrame) -> DataFrame:
 def _expected_sums(series: DataFrame, model: RegimeModel) -> pd.DataFrame:
     """One row per state, summed over all series."""
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = batch["moves"].groupby(batch["moves"].map(len).cumsum() // _MOVES_AT_ONCE)
-            yield from (_sums_of(share, model) for _, share in shares)
+            for share in _shares(batch["moves"]):
+                yield pa.RecordBatch.from_pandas(_sums_of(share, model))
 
     names = ["n_series", "n_moves", "fit", "weight", "total", "squares", *_switch_names()]
     schema = ", ".join(["state int", *(f"{name} double" for name in names)])
-    rows = series.mapInPandas(per_partition, schema).groupBy("state").sum(*names).collect()
+    rows = series.mapInArrow(per_partition, schema).groupBy("state").sum(*names).collect()
     return pd.DataFrame(sorted(rows), columns=["state", *names])
 
 
-def _sums_of(series: pd.Series, model: RegimeModel) -> pd.DataFrame:
-    moves = np.concatenate(series.to_numpy())
-    places = np.concatenate([np.arange(len(own)) for own in series])
+def _shares(series: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Views of whole series with about `_MOVES_AT_ONCE` moves; only one at a time is unpacked."""
+    numbers = np.cumsum(series.value_lengths().to_numpy()) // _MOVES_AT_ONCE
+    _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
+    return map(series.slice, firsts, counts)
+
+
+def _sums_of(series: pa.ListArray, model: RegimeModel) -> pd.DataFrame:
+    moves = series.flatten().to_numpy(zero_copy_only=False)
+    lengths = series.value_lengths().to_pylist()
+    places = np.concatenate([np.arange(length, dtype="int32") for length in lengths])
     likelihoods, n_unknown = model.likelihoods(moves), np.isnan(moves).sum()
-    in_state, switches, fit = posteriors(likelihoods, places, model.transitions)
-    weights, moves = in_state * (1 - _BAD_QUOTE_DENSITY / likelihoods), np.nan_to_num(moves)
+    weights, switches, fit = posteriors(likelihoods, places, model.transitions)
+    for in_state, likelihood in zip(weights.T, likelihoods.T):
+        in_state *= 1 - _BAD_QUOTE_DENSITY / likelihood
+    moves = np.nan_to_num(moves)
     return pd.DataFrame(
         {
             "state": np.arange(len(STATES), dtype="int32"),
@@ -202,18 +218,22 @@ def _switch_names() -> list[str]:
 
 
 def _phases_of(moves: pd.DataFrame, model: RegimeModel) -> pd.DataFrame:
+    """Names are given per phase: a string for each snapshot would outweigh all the numbers."""
     places = moves.groupby("asset", sort=False).cumcount().to_numpy()
-    likelihoods = model.likelihoods(moves["move"].to_numpy())
-    states = likeliest_states(likelihoods, places, model.transitions)
+    states = likeliest_states(
+        model.likelihoods(moves["move"].to_numpy()), places, model.transitions
+    )
     starts_phase = (places == 0) | (states != np.roll(states, 1))
-    labelled = moves.assign(regime=np.array([regime for regime, _ in STATES])[states])
-    found = labelled.groupby(starts_phase.cumsum()).agg(
-        asset=("asset", "first"),
-        regime=("regime", "first"),
-        first_slot=("slot", "min"),
-        last_slot=("slot", "max"),
-        n_snapshots=("slot", "size"),
-        log_return=("log_return", "sum"),
+    bounds, slots = np.flatnonzero(np.append(starts_phase, True)), moves["slot"].to_numpy()
+    found = pd.DataFrame(
+        {
+            "asset": moves["asset"][starts_phase].to_numpy(),
+            "regime": np.array([regime for regime, _ in STATES])[states[starts_phase]],
+            "first_slot": slots[starts_phase],
+            "last_slot": slots[bounds[1:] - 1],
+            "n_snapshots": np.diff(bounds),
+            "log_return": moves["log_return"].groupby(starts_phase.cumsum()).sum().to_numpy(),
+        }
     )
     regimes = found.groupby("asset", sort=False)["regime"]
     return found.assign(phase_no=regimes.cumcount() + 1, previous_regime=regimes.shift())

@@ -1,5 +1,6 @@
 """The models: their quality on held-out data, and that they never look ahead."""
 
+import tracemalloc
 from datetime import date, timedelta
 from itertools import product
 
@@ -262,6 +263,22 @@ def test_regimes_learned_on_some_assets_are_recovered_on_others(spark):
     assert prior < fitted == pytest.approx(refitted, abs=1e-3)
 
 
+def test_decoding_takes_little_memory_for_each_snapshot():
+    steps = np.random.default_rng(3).normal(size=100_000)
+    assets, slots = np.divmod(np.arange(len(steps)), 200)
+    moves = pd.DataFrame(
+        {"asset": assets.astype(str), "slot": slots, "log_return": steps / 100, "move": steps}
+    )
+    tracemalloc.start()
+    try:
+        found = regimes._phases_of(moves, regimes.RegimeModel.prior())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["n_snapshots"].sum() == len(moves)
+    assert peak / len(moves) < 120
+
+
 def test_phases_cover_every_snapshot_once_and_in_order(spark, archive):
     snapshots = defined(archive, "quarter_hour_snapshots").sort_values("slot_start")
     prices = snapshots.groupby("asset")["price"]
