@@ -24,7 +24,6 @@ from quotelake.llm.winnowing import (
     RunRule,
     extensions_within,
     merged_runs,
-    short_lines,
     winnow,
 )
 from quotelake.operators.joins import attach, sieve
@@ -46,7 +45,7 @@ def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> Dat
     """
     # The hashes are released before the text is moved.
     runs = WorkingTable(documents)
-    runs.advance(partial(_matched_stretches, rule=rule))
+    runs.advance(partial(_matches, rule=rule))
     runs.advance(partial(_repeated_runs, documents=documents, rule=rule))
 
     rows = documents.select(document_key(), F.struct("*").alias("document"))
@@ -64,31 +63,38 @@ def delete_repeated_runs(documents: DataFrame, rule: RunRule = RunRule()) -> Dat
     return cut.select(document.alias("document"), deleted)
 
 
-def _matched_stretches(documents: DataFrame, rule: RunRule) -> DataFrame:
-    """The stretches whose fingerprint has another position too, and a few that do no harm."""
+def _matches(documents: DataFrame, rule: RunRule) -> DataFrame:
+    """The stretches whose fingerprint has another position too, and a few that do no harm.
+
+    The same reading of the texts settles the boilerplate. Its positions follow, without a `hash`.
+    """
     winnowed = per_text(partial(winnow, rule=rule), WINNOWED)
-    stretches = _listed(documents.select(document_key(), "text"), winnowed, "fingerprint")
-    _, matched = sieve(stretches, materialize(_shared_fingerprints(stretches)), ["fingerprint"])
-    return matched
+    stored = _stored(documents.select(document_key(), "text"), winnowed)
+    stretches = _listed(stored, fingerprint="fingerprints", hash="hashes", extent="extents")
+    fingerprints = stored.select(F.explode("fingerprints").alias("fingerprint"))
+    _, matched = sieve(stretches, materialize(_shared_fingerprints(fingerprints)), ["fingerprint"])
+    lines = _listed(stored, hash="line_hashes", extent="line_extents")
+    return matched.unionByName(_later_boilerplate(lines, rule), allowMissingColumns=True)
 
 
-def _repeated_runs(stretches: DataFrame, documents: DataFrame, rule: RunRule) -> DataFrame:
+def _repeated_runs(matches: DataFrame, documents: DataFrame, rule: RunRule) -> DataFrame:
     """The extents of the `runs` to delete, for each document that has any."""
+    stretches = matches.where("hash IS NOT NULL")
+    boilerplate = matches.where("hash IS NULL").select("document_key", "extent")
     firsts = materialize(_first_occurrences(stretches, "fingerprint"))
     differing = attach(firsts, _shared_fingerprints(firsts), ["fingerprint"], "left_semi")
     unsettled = materialize(_by_document(differing.select("first.*")))
 
     _, texts = sieve(documents.select(document_key(), "text"), unsettled, ["document_key"])
     extended = per_text(partial(extensions_within, rule=rule), HASHED, F.col("runs"))
-    extensions = _listed(_with_facts(texts, unsettled, "inner"), extended)
+    stored = _stored(_with_facts(texts, unsettled, "inner"), extended)
+    extensions = _listed(stored, hash="hashes", extent="extents")
     later = _later(stretches, firsts).union(_later(extensions, _first_occurrences(extensions)))
-    return _by_document(later.union(_later_boilerplate(documents, rule)))
+    return _by_document(later.union(boilerplate))
 
 
-def _later_boilerplate(documents: DataFrame, rule: RunRule) -> DataFrame:
-    """The positions of the short lines that many documents share, but for the first of each."""
-    hashed = per_text(partial(short_lines, rule=rule), HASHED)
-    lines = _listed(documents.select(document_key(), "text"), hashed)
+def _later_boilerplate(lines: DataFrame, rule: RunRule) -> DataFrame:
+    """The positions of the short `lines` that many documents share, but for the first of each."""
     once_each = lines.groupBy("hash", "document_key").agg(F.min("extent").alias("extent"))
     is_common = F.col("count") >= rule.min_boilerplate_documents
     return _later(lines, _first_occurrences(once_each).where(is_common))
@@ -103,12 +109,14 @@ def _with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return rows.join(facts.hint("shuffle_hash"), "document_key", how)
 
 
-def _listed(texts: DataFrame, arrays: Column, *leading: str) -> DataFrame:
-    """Store each document's `arrays`, and give a row for each `hash` and `extent` in them."""
+def _stored(texts: DataFrame, arrays: Column) -> DataFrame:
     keyed = texts.select("document_key", arrays.alias("arrays"))
-    stored = materialize(keyed.select("document_key", "arrays.*"))
-    elements = F.inline(F.arrays_zip(*stored.columns[1:]))
-    return stored.select("document_key", elements.alias(*leading, "hash", "extent"))
+    return materialize(keyed.select("document_key", "arrays.*"))
+
+
+def _listed(stored: DataFrame, **arrays: str) -> DataFrame:
+    """A row for each place in each document's `arrays`, whose keywords name the elements."""
+    return stored.select("document_key", F.inline(F.arrays_zip(*arrays.values())).alias(*arrays))
 
 
 def _shared_fingerprints(stretches: DataFrame) -> DataFrame:

@@ -16,9 +16,12 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from quotelake.llm.terms import range_hashes
+from quotelake.llm.terms import mix, range_hashes
 
-WINNOWED = "fingerprints array<bigint>, hashes array<bigint>, extents array<bigint>"
+WINNOWED = (
+    "fingerprints array<bigint>, hashes array<bigint>, extents array<bigint>, "
+    "line_hashes array<bigint>, line_extents array<bigint>"
+)
 HASHED = "hashes array<bigint>, extents array<bigint>"
 RUNS = "array<struct<first_line: int, last_line: int, start: int, end: int>>"
 
@@ -77,15 +80,18 @@ class _Windows(NamedTuple):
         places = np.arange(len(self.hashes) - size + 1)
         keys = range_hashes(self.hashes, places, places + size)
         minima = _places_of_minima(keys, self.firsts, self.lasts - size + 1)
-        selected, openings, counts = np.unique(minima, return_index=True, return_counts=True)
-        firsts, ends = self.firsts[openings], self.farthest[openings + counts - 1] + 1
-        return keys[selected], *self._hashed(firsts, ends)
+        # A later window never selects an earlier place.
+        edges = np.flatnonzero(np.diff(minima, prepend=-1, append=-1) != 0)
+        firsts, ends = self.firsts[edges[:-1]], self.farthest[edges[1:] - 1] + 1
+        return keys[minima[edges[:-1]]], *self._hashed(firsts, ends)
 
     def extensions(self, reach: np.ndarray) -> tuple[np.ndarray, ...]:
         """The hash, first word and end of each extension within the `reach` of its first word."""
-        counts = self.farthest - self.lasts + 1
-        firsts = np.repeat(self.firsts, counts)
-        ends = np.repeat(self.farthest + 2 - np.cumsum(counts), counts) + np.arange(len(firsts))
+        near = np.flatnonzero(self.bounds[self.lasts + 1] <= reach[self.bounds[self.firsts]])
+        farthest = self.farthest[near]
+        counts = farthest - self.lasts[near] + 1
+        firsts = np.repeat(self.firsts[near], counts)
+        ends = np.repeat(farthest + 2 - np.cumsum(counts), counts) + np.arange(len(firsts))
         is_within = self.bounds[ends] <= reach[self.bounds[firsts]]
         return self._hashed(firsts[is_within], ends[is_within])
 
@@ -100,15 +106,17 @@ class _Batch:
         self.data = b"\n".join([*texts, b""])
         self.octets = octets = np.frombuffer(self.data, np.uint8)
         is_white = (octets == _SPACE) | ((octets >= _TAB) & (octets <= _RETURN))
-        self.starts, self.ends = np.flatnonzero(np.diff(is_white, prepend=True)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(is_white, prepend=True))
+        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.line_starts = np.append(0, np.flatnonzero(octets == _LINE_FEED) + 1)
         self.origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.origins)
 
-    def windows(self, rule: RunRule) -> list[_Windows]:
-        """Those of lines, and those of words if the rule has any."""
+    def windows(self, lines: tuple[np.ndarray, ...], rule: RunRule) -> list[_Windows]:
+        """Those of the batch's `lines`, and those of words if the rule has any."""
         n_words = rule.min_passage_words
-        return [self._line_windows(rule), *([self._word_windows(n_words)] if n_words else [])]
+        of_words = [self._word_windows(n_words)] if n_words else []
+        return [self._line_windows(lines, rule), *of_words]
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes, bounds in words and numbers of characters of the lines that aren't blank."""
@@ -144,8 +152,8 @@ class _Batch:
         """The number of the text that each word lies in."""
         return np.searchsorted(self.bounds, words, "right") - 1
 
-    def _line_windows(self, rule: RunRule) -> _Windows:
-        hashes, bounds, n_chars = self.lines()
+    def _line_windows(self, lines: tuple[np.ndarray, ...], rule: RunRule) -> _Windows:
+        hashes, bounds, n_chars = lines
         min_lines, min_chars, min_words = rule.thresholds
         limits = np.searchsorted(bounds, self.bounds)[self.text_of(bounds[:-1]) + 1]
         lasts = np.minimum(np.arange(len(hashes)) + min_lines - 1, _reached_at(n_chars, min_chars))
@@ -157,7 +165,7 @@ class _Batch:
         return _Windows(hashes, bounds, firsts, lasts[firsts], farthest[firsts], 1)
 
     def _word_windows(self, n_words: int) -> _Windows:
-        hashes = range_hashes(self.octets, self.starts, self.ends)
+        hashes = self._word_hashes()
         bounds = np.arange(len(hashes) + 1)
         limits = np.repeat(self.bounds[1:], np.diff(self.bounds))
         firsts = np.flatnonzero(bounds[:-1] + n_words <= limits)
@@ -165,27 +173,41 @@ class _Batch:
         # Shorter fingerprints match by chance, and longer ones are denser. Neither alters a result.
         return _Windows(hashes, bounds, firsts, lasts, lasts, n_words // 3 + 1)
 
+    def _word_hashes(self) -> np.ndarray:
+        """A hash of each word's length and bytes, which are read eight at a time."""
+        blocks = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+
+        def read(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            return mix(blocks[places] << (np.maximum(8 - n_left, 0) * 8).view(np.uint64))
+
+        lengths = self.ends - self.starts
+        hashes = read(self.starts, lengths) + lengths.view(np.uint64)
+        long = np.flatnonzero(lengths > 8)
+        counts = (lengths[long] - 1) // 8
+        bounds = np.append(0, np.cumsum(counts))
+        owners = np.repeat(long, counts)
+        offsets = 8 * (np.arange(len(owners)) - np.repeat(bounds[:-1], counts) + 1)
+        rest = read(self.starts[owners] + offsets, lengths[owners] - offsets)
+        hashes[long] += range_hashes(rest, bounds[:-1], bounds[1:])
+        return hashes
+
 
 def winnow(texts: list[bytes], rule: RunRule) -> list[tuple]:
-    """For each text, its stretches as `WINNOWED`."""
+    """For each text as `WINNOWED`: its stretches, and the lines that count only as boilerplate."""
     batch = _Batch(texts)
-    return batch.by_text([windows.stretches() for windows in batch.windows(rule)])
+    hashes, bounds, n_chars = lines = batch.lines()
+    stretches = batch.by_text([windows.stretches() for windows in batch.windows(lines, rule)])
+    has_words = np.diff(bounds) >= rule.min_boilerplate_words
+    at = np.flatnonzero(has_words & (n_chars < rule.min_chars))
+    short_lines = batch.by_text([(hashes[at], bounds[at], bounds[at + 1])])
+    return [own + short for own, short in zip(stretches, short_lines)]
 
 
 def extensions_within(texts: list[bytes], extents: pa.Array, rule: RunRule) -> list[tuple]:
     """For each text, the extensions that lie within one of its `extents`, as `HASHED`."""
     batch = _Batch(texts)
-    reach = batch.reach(extents)
-    return batch.by_text([windows.extensions(reach) for windows in batch.windows(rule)])
-
-
-def short_lines(texts: list[bytes], rule: RunRule) -> list[tuple]:
-    """For each text, the lines that count by themselves only as boilerplate, as `HASHED`."""
-    batch = _Batch(texts)
-    hashes, bounds, n_chars = batch.lines()
-    has_words = np.diff(bounds) >= rule.min_boilerplate_words
-    at = np.flatnonzero(has_words & (n_chars < rule.min_chars))
-    return batch.by_text([(hashes[at], bounds[at], bounds[at + 1])])
+    reach, lines = batch.reach(extents), batch.lines()
+    return batch.by_text([windows.extensions(reach) for windows in batch.windows(lines, rule)])
 
 
 def merged_runs(texts: list[bytes], extents: pa.Array, rule: RunRule) -> list[list[tuple]]:
@@ -225,10 +247,19 @@ def _reached_at(sizes: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _places_of_minima(hashes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """Where each window has its least hash; the first such place if there are several."""
-    minima, unfinished = firsts.copy(), np.arange(len(firsts))
-    for step in range(1, (lasts - firsts).max(initial=0) + 1):
-        unfinished = unfinished[firsts[unfinished] + step <= lasts[unfinished]]
-        lowered = unfinished[hashes[firsts[unfinished] + step] < hashes[minima[unfinished]]]
-        minima[lowered] = firsts[lowered] + step
+    """Where each window has its least hash; the first such place if there are several.
+
+    Two spans whose width is a power of two cover a window, and each width's minima give the next.
+    """
+    minima, sizes = firsts.copy(), lasts - firsts + 1
+    widest = int(sizes.max(initial=0))
+    least, offsets, width = hashes, np.zeros(len(hashes), np.min_scalar_type(widest)), 1
+    while 2 * width <= widest:
+        is_lower = least[width:] < least[:-width]
+        offsets = is_lower * (offsets[width:] + width) + ~is_lower * offsets[:-width]
+        least, width = np.minimum(least[width:], least[:-width]), 2 * width
+        covered = np.flatnonzero((sizes >= width) & (sizes < 2 * width))
+        left, right = firsts[covered], lasts[covered] - width + 1
+        lower = np.where(least[right] < least[left], right, left)
+        minima[covered] = lower + offsets[lower]
     return minima

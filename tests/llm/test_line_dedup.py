@@ -7,6 +7,8 @@ from itertools import count, groupby
 
 import pytest
 
+from quotelake.llm import line_dedup
+from quotelake.llm.documents import per_text
 from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.line_dedup import delete_repeated_runs
 from quotelake.llm.queries import unrepeated_texts
@@ -203,6 +205,31 @@ def test_only_the_runs_are_still_stored_when_the_text_is_moved(spark):
     assert spark.read.parquet(f"{folder}/{stored}").columns == ["document_key", "runs"]
 
 
+def test_a_text_without_repeats_goes_through_python_once(spark, monkeypatch):
+    n_bytes = spark.sparkContext.accumulator(0)
+
+    def counted(compute, *arguments, **options):
+        def counting(texts, *others):
+            n_bytes.add(sum(map(len, texts)))
+            return compute(texts, *others)
+
+        return per_text(counting, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "per_text", counted)
+    rows = [(number, prose(number, 80)) for number in range(10)]
+    found = shortened(spark, rows).select("document.doc_id", "document.text")
+    assert sorted(rows_of(found)) == rows
+    assert n_bytes.value == sum(len(text.encode()) for _, text in rows)
+
+
+def test_words_of_any_length_are_equal_only_if_all_their_bytes_are(spark):
+    own = [f"{'a' * before}b{'a' * after}" for before in range(26) for after in range(26)]
+    own += ["b\x00", "\x00b", "\x00", "\x00\x00"]
+    rows = [(1, " ".join(own)), (2, "\t".join([*own[::-1], "end"]))]
+    found = shortened(spark, rows, RunRule(min_passage_words=1)).orderBy("document.doc_id")
+    assert [row.document.text for row in found.collect()] == [rows[0][1], "end"]
+
+
 def test_another_operator_can_take_the_result_without_storing_it(spark):
     footer = "Home\nContact\nAll rights reserved"
     found = scan_licenses(shortened(spark, [(1, footer), (2, footer)]).select("document.*"))
