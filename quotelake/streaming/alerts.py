stream_price_alerts: search only ticks that set a new high or low

Symptom: Every batch was scanned four times, and every tick was shuffled and sorted once for each side of an alert.
Evidence: On 2.47 M ticks the query read 16.7 M rows, 9.9 M of them in those four scans, and 261 of its 301 shuffled MB were in the stage that doubled the ticks.
Fix: Cut each batch down once, for both sides, to the ticks that set a new high or low since their asset's last alert was added. The batch's start and the threshold search read those, about a quarter of the ticks. Crowded assets are still cut into blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 1129 s, shuffle 2.91 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.40 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 4587 -> 3381 s, shuffle 18.08 -> 10.96 GB, spill 0.00 -> 0.00 GB, read 25.39 -> 19.78 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1392 -> 1090 s, shuffle 2.87 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.32 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -1,10 +1,11 @@
 """Firing watchlist price alerts from the tick stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.layers.ticks import usable_ticks
+from quotelake.operators.blocks import ordered_series
 from quotelake.operators.intervals import Span
 from quotelake.operators.thresholds import first_reaching
 from quotelake.sources.archive import TABLE_SCHEMAS
@@ -34,34 +35,40 @@ class PriceAlerts(UpsertJob):
         return {"alerts": self.upserting(usable)}
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        events = batch.select(
+        alerts = self._alerts(version)
+        ticks = materialize(_new_highs_and_lows(batch, alerts))
+        events = ticks.select(
             "asset",
             F.col("exact_time").alias("time"),
             _sides(above=F.col("price"), below=F.col("price")),
             F.struct(*_FIRING).alias("event"),
-        )
+        ).where(F.when(F.col("side") == "above", F.col("is_high")).otherwise(F.col("is_low")))
         known = F.col("threshold.fired")
         return (
-            first_reaching(events, self._open_alerts(batch, version), ["asset", "side"])
+            first_reaching(events, self._open_alerts(alerts, ticks), ["asset", "side"])
             .where(known.isNull() | (F.col("event") < known))
             .select("threshold.entry_id", "side", "event.*")
         )
 
-    def _open_alerts(self, batch: DataFrame, version: int) -> DataFrame:
-        """The alerts that `batch` may fire, as thresholds.
+    @staticmethod
+    def _open_alerts(alerts: DataFrame, batch: DataFrame) -> DataFrame:
+        """The alerts that `batch` may fire.
 
         Ticks that arrived together can be split between batches, so which of them fired an alert
         is only settled once the stream has moved past their arrival time.
         """
         batch_start = Span.of(batch, "fired_at").start()
-        is_open = F.col("fired").isNull() | (F.col("fired.fired_at") >= batch_start)
+        fired = F.col("threshold.fired")
+        return alerts.where(fired.isNull() | (fired["fired_at"] >= batch_start))
+
+    def _alerts(self, version: int) -> DataFrame:
+        """The alerts as thresholds, each with the tick that `fired` it before `version`, if any."""
         fired = self.table.read(before=version).select(*self.key, F.struct(*_FIRING).alias("fired"))
         entries = self.spark.read.schema(_ENTRY_COLUMNS).parquet(self.entries_path)
         return materialize(
             entries.select("*", _sides(above=F.col("alert_above"), below=F.col("alert_below")))
             .where(F.col("value").isNotNull())
             .join(fired, list(self.key), "left")
-            .where(is_open)
             .select(
                 "asset",
                 F.col("added_at").alias("time"),
@@ -72,6 +79,34 @@ class PriceAlerts(UpsertJob):
         )
 
 
+def _new_highs_and_lows(ticks: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The ticks that can be the first to reach a level, flagged `is_high`, `is_low` or both.
+
+    The times at which an asset's alerts were added divide its ticks into stretches. All ticks of a
+    stretch count for the same alerts, so one matters only if it passes those that arrived earlier.
+    """
+    added = alerts.select("asset", F.col("time").alias("exact_time"), F.lit(True).alias("is_alert"))
+    both = ticks.unionByName(added, allowMissingColumns=True)
+    series = ordered_series(both, ["asset"], ["exact_time"])
+    stretch = F.count("is_alert").over(series.within_block().orderBy("exact_time"))
+    arrival_order = series.within_block("stretch").orderBy(*_FIRING)
+    earlier = arrival_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def passes_earlier(value: Column) -> Column:
+        # A tick of unknown arrival displaces no other, so the batch's first arrival is always kept.
+        best = F.max(F.when(F.col("fired_at").isNotNull(), value)).over(earlier)
+        return F.coalesce(value > best, F.lit(True))
+
+    price = F.col("price")
+    return (
+        series.rows.withColumn("stretch", stretch)
+        .where(F.col("is_alert").isNull())
+        .withColumns({"is_high": passes_earlier(price), "is_low": passes_earlier(-price)})
+        .where(F.col("is_high") | F.col("is_low"))
+        .select(*ticks.columns, "is_high", "is_low")
+    )
+
+
 def _sides(above: Column, below: Column) -> Column:
     """A row for each `side`, with a `value` signed so that reaching always means being as high."""
     signed = F.create_map(F.lit("above"), above, F.lit("below"), -below)

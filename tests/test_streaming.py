@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from datetime import timedelta
+from math import nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelake.definitions import sql_definition
-from quotelake.sources.archive import table_path
+from quotelake.session import default_settings
+from quotelake.sources.archive import TABLE_SCHEMAS, table_path
 from quotelake.sources.bronze import stream_bronze
 from quotelake.sources.inbox import stream_inbox
 from quotelake.sources.keyed_table import KeyedTable
@@ -22,6 +24,7 @@ from quotelake.streaming.revisions import SHORTLIST_LENGTH, CurrentQuotes, Revis
 from quotelake.streaming.sessions import FeedSessions
 from tests.snapshots import envelope
 from tests.support import (
+    AS_IF_LARGE,
     assert_rows,
     assert_same_table,
     at,
@@ -29,6 +32,7 @@ from tests.support import (
     revision,
     revisions_table,
     run_sql,
+    table,
     tick,
     ticks_table,
 )
@@ -135,6 +139,31 @@ def feed(session, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def times_read(session, tmp_path):
+    """Delivers ticks to a job, and tells how often its queries together read them."""
+    inbox = Inbox(session, tmp_path, "quote_ticks")
+
+    def deliver(job, ticks):
+        inbox.deliver(ticks_table(session, ticks).toArrow())
+        n_read = 0
+        for query in job.start(inbox.stream, every=timedelta(0)):
+            query.processAllAvailable()
+            query.stop()
+            n_read += sum(progress.numInputRows for progress in query.recentProgress)
+        return n_read / len(ticks)
+
+    return deliver
+
+
+def price_alerts(session, folder, entries):
+    """The job for entries of (id, asset, time added, level above, level below)."""
+    path = str(folder / "entries")
+    rows = [(id_, 1, asset, added and at(added), *levels) for id_, asset, added, *levels in entries]
+    table(session, TABLE_SCHEMAS["watchlist_entries"], rows).write.parquet(path)
+    return PriceAlerts(session, str(folder), path)
+
+
 def test_the_incremental_refresh_reads_each_file_once(session, tmp_path):
     bronze = tmp_path / "bronze"
     bronze.mkdir()
@@ -238,3 +267,53 @@ def test_withdrawals_bring_back_a_quote_from_beyond_the_shortlist(session, feed,
     withdrawals = [revision(tick_id, tick_id, "2024-02-01") for tick_id in (*days[2:], 99)]
     revisions.deliver(revisions_table(session, withdrawals).toArrow())
     assert_rows(feed(job, ticks[-2:], revisions.stream).select("asset", "tick_id"), [("coin", 2)])
+
+
+def test_alerts_read_a_batch_only_twice(session, times_read, tmp_path):
+    job = price_alerts(session, tmp_path, [(1, "coin", "2024-01-01", 2.0, None)])
+    assert times_read(job, [tick(day, f"2024-01-0{day}", float(day)) for day in (1, 2, 3)]) == 2
+    assert_rows(job.result().select("tick_id"), [(2,)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["whole", "in blocks"])
+def test_a_tick_within_earlier_highs_and_lows_fires_a_newer_alert(
+    session, feed, tmp_path, settings
+):
+    entries = [(day, "coin", f"2024-01-{day:02}", 140.0 - day, 60.0 + day) for day in range(1, 31)]
+    swings = [
+        tick(10 * day + number, f"2024-01-{day:02}", price)
+        for day in range(1, 31)
+        for number, price in enumerate([100.0, 140.0 - day, 60.0 + day, 140.0 - day])
+    ]
+    with default_settings(session, settings):
+        fired = feed(price_alerts(session, tmp_path, entries), swings)
+    sides = [("above", 1), ("below", 2)]
+    expected = [(day, side, 10 * day + number) for day in range(1, 31) for side, number in sides]
+    assert_rows(fired.select("entry_id", "side", "tick_id"), expected)
+
+
+def test_alerts_on_nulls_copies_and_empty_batches(session, feed, tmp_path):
+    entries = [
+        (1, "coin", None, 5.0, None),
+        (2, None, "2024-01-01", None, 5.0),
+        (3, "broken", "2024-01-01", 9.0, 1.0),
+        (4, "coin", "2024-01-01", None, None),
+    ]
+    job = price_alerts(session, tmp_path, entries * 2)
+
+    def fired(ticks):
+        return feed(job, ticks).select("entry_id", "side", "tick_id")
+
+    # These faulty ticks are made up for the test.
+    faulty = [
+        tick(1, "2024-01-02", None),
+        tick(2, None, 9.0, received="2024-01-02"),
+        tick(3, "2024-01-03", 4.0, asset=None),
+        tick(4, "2024-01-03", 5.0, asset="broken"),
+        tick(5, "2024-01-04", nan, asset="broken"),
+    ]
+    unknown_arrival = (7, "coin", "feed", at("2024-01-04"), None, 6.0, 1.0)
+    unnamed = (2, "below", 3)
+    assert_rows(fired([]), [])
+    assert_rows(fired([*faulty, tick(6, "2024-01-05", 5.0)] * 2), [(1, "above", 6), unnamed])
+    assert_rows(fired([unknown_arrival, tick(8, "2024-01-04", 6.0)]), [(1, "above", 7), unnamed])
