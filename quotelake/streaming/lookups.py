@@ -1,15 +1,48 @@
 """Finding the stored rows that a batch of ticks concerns, however late some of its ticks are."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import HOUR, shift, snapshot_date
+from quotelake.functions.times import DAY, HOUR, period_number, shift
 from quotelake.operators.joins import attach
 from quotelake.sources.keyed_table import KeyedTable
+from quotelake.sources.scratch import materialize
 
 # Nearly all rows that a tick concerns are this recent. This decides the cost, never a result.
 _USUAL_AGE = 2 * HOUR
 
+_EPOCH = date(1970, 1, 1)
+
+
+class Footprint:
+    """Where a batch's `time` values lie, noted while `rows` is written and not by another scan.
+
+    The methods wait for that write. It must not shuffle, since Spark drops an empty shuffle from
+    the plan along with what was noted below it.
+    """
+
+    def __init__(self, batch: DataFrame, time: str):
+        horizon = F.unix_micros(shift(F.min("received_at"), -_USUAL_AGE))
+        self._time, self._noted = time, Observation()
+        self.rows = batch.observe(
+            self._noted,
+            F.collect_set(period_number(time, DAY)).alias("days"),
+            F.zeroifnull(horizon).alias("recent_since"),
+        )
+
+    def is_recent(self) -> Column:
+        """Whether a row was at most of the usual age when the batch began to arrive."""
+        return F.col(self._time) >= F.timestamp_micros(F.lit(self._noted.get["recent_since"]))
+
+    def days(self) -> tuple[list[date], list[date]]:
+        """The days that may hold the batch's recent rows, and those that may hold its late ones."""
+        noted = self._noted.get
+        days = [_EPOCH + number * DAY for number in noted["days"]]
+        border = _EPOCH + timedelta(microseconds=noted["recent_since"])
+        return [day for day in days if day >= border], [day for day in days if day <= border]
+
 
 def stored_rivals(table: KeyedTable, rows: DataFrame, before: int) -> DataFrame:
     """At least all `read_versions` of the keys in `rows`, which also have their `received_at`.
@@ -17,10 +50,15 @@ def stored_rivals(table: KeyedTable, rows: DataFrame, before: int) -> DataFrame:
     A few late ticks can touch many stored days. Their keys are looked up, so those days are
     scanned but need not be shuffled. What is recent is read by its time alone.
     """
-    time = F.col(table.day_of)
-    horizon = F.unix_micros(shift(F.min("received_at"), -_USUAL_AGE))
-    days, recent_since = rows.agg(F.collect_set(snapshot_date(time)), F.zeroifnull(horizon)).first()
-    stored = table.read_versions(days, before)
-    is_recent = time >= F.timestamp_micros(F.lit(recent_since))
-    late_keys = rows.where(~is_recent).select(*table.key).distinct()
-    return stored.where(is_recent).unionByName(attach(stored, late_keys, table.key, "left_semi"))
+    if before == 0:
+        return table.read_versions(before=before)
+    footprint = Footprint(rows, table.day_of)
+    # Only the few rows that were old on their own arrival can be late for the batch.
+    is_prompt = F.col(table.day_of) >= shift("received_at", -_USUAL_AGE)
+    rows = materialize(footprint.rows.where(~is_prompt.eqNullSafe(True)).select(*table.key))
+
+    recent_days, late_days = footprint.days()
+    recent = table.read_versions(recent_days, before).where(footprint.is_recent())
+    late_keys = rows.where(~footprint.is_recent()).select(*table.key).distinct()
+    late = attach(table.read_versions(late_days, before), late_keys, table.key, "left_semi")
+    return recent.unionByName(late)

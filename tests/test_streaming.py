@@ -317,3 +317,33 @@ def test_alerts_on_nulls_copies_and_empty_batches(session, feed, tmp_path):
     assert_rows(fired([]), [])
     assert_rows(fired([*faulty, tick(6, "2024-01-05", 5.0)] * 2), [(1, "above", 6), unnamed])
     assert_rows(fired([unknown_arrival, tick(8, "2024-01-04", 6.0)]), [(1, "above", 7), unnamed])
+
+
+def test_landing_finds_stored_rivals_in_one_pass_and_seeks_none_at_first(
+    session, times_read, tmp_path
+):
+    job, untimed = QuoteLanding(session, str(tmp_path)), tick(9, None, 9.0, received="2024-01-01")
+    assert times_read(job, [tick(1, "2024-01-01", 1.0), untimed]) == 2
+    assert times_read(job, [tick(2, "2024-01-01", 2.0, received="2024-02-01"), untimed]) == 3
+    assert_rows(job.result().select("tick_id"), [(1,)])
+
+
+@pytest.mark.parametrize("year", [1969, 2024])
+def test_quotes_sent_again_are_dropped_at_every_age(session, feed, tmp_path, year):
+    job, now = QuoteLanding(session, str(tmp_path)), f"{year}-01-09 01:00"
+    moments = ["01 12:00", "08 22:59:59.999999", "08 23:00", "09 00:00", "20 12:00"]
+    times = list(enumerate(f"{year}-01-{moment}" for moment in moments))
+    feed(job, [tick(number, time, 1.0, received=f"{year}-01-09") for number, time in times])
+    landed = feed(job, [tick(10 + number, time, 2.0, received=now) for number, time in times])
+    assert_rows(landed.select("tick_id"), [(number,) for number, _ in times])
+
+
+def test_landing_on_nulls_copies_and_empty_batches(session, feed, tmp_path):
+    job = QuoteLanding(session, str(tmp_path))
+    # These faulty ticks are made up for the test.
+    unnamed = tick(1, "2024-03-01", None, asset=None, source=None)
+    unknown_arrival = (3, "coin", "feed", at("2024-01-01"), None, 3.0, None)
+    feed(job, [unnamed, tick(2, "2024-01-01", 2.0)] * 2)
+    assert_rows(feed(job, []).select("tick_id"), [(1,), (2,)])
+    assert_rows(feed(job, [unknown_arrival]).select("tick_id"), [(1,), (3,)])
+    assert_rows(feed(job, [unnamed, (4, *unknown_arrival[1:])]).select("tick_id"), [(1,), (3,)])
