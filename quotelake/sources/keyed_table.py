@@ -9,6 +9,8 @@ again, and so on, so few folders are live. They are kept on nested shelves of th
 which a reader opens only the newest.
 """
 
+import posixpath
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -148,12 +150,26 @@ class KeyedTable:
     def _merged(self, writes: list[_Entry], where: Column | None = None) -> DataFrame:
         later = [write for write in writes if not write.is_base]
         changes = self._scan(later, where)
-        rows = last_per_key(changes, self.key, [_VERSION]) if len(later) > 1 else changes
+        if len(later) <= 1:
+            rows = changes
+        elif self.day_of:
+            rows = self._merged_by_day(later, where)
+        else:
+            rows = last_per_key(changes, self.key, [_VERSION])
         if len(later) < len(writes):
             base = self._scan(writes[:1], where)
             rows = rows.unionByName(without_keys(base, changes, self.key)) if later else base
         return rows.drop(_VERSION)
 
+    def _merged_by_day(self, writes: list[_Entry], where: Column | None) -> DataFrame:
+        """Each key's newest row. Keys keep their day, so only days of several writes are merged."""
+        days = [name for write in writes for name in self._folder.glob(f"{write.name}/{_DAY}=*")]
+        n_writes = Counter(map(posixpath.basename, days))
+        single = [name for name in days if n_writes[posixpath.basename(name)] == 1]
+        shared = [name for name in days if n_writes[posixpath.basename(name)] > 1]
+        newest = last_per_key(self._scan_folders(shared, where), self.key, [_VERSION])
+        return newest.unionByName(self._scan_folders(single, where))
+
     def _fold(self, version: int) -> None:
         """Fold as many versions as the greatest power of 16 that ends with this one."""
         span = _FOLD_AFTER_CHANGES
@@ -191,7 +207,10 @@ class KeyedTable:
         return f"{self.path}/{write.name}"
 
     def _scan(self, writes: list[_Entry], where: Column | None = None) -> DataFrame:
-        rows = read_folders(self.spark, list(map(self._path_of, writes)), self._schema)
+        return self._scan_folders([write.name for write in writes], where)
+
+    def _scan_folders(self, names: list[str], where: Column | None) -> DataFrame:
+        rows = read_folders(self.spark, [f"{self.path}/{name}" for name in names], self._schema)
         return rows if where is None else rows.where(where)
 
     @cached_property

@@ -145,6 +145,34 @@ def test_a_table_stored_by_day_reads_only_the_days_asked_for(spark, tmp_path):
     assert len(second_day.inputFiles()) == 1
 
 
+@pytest.fixture
+def diary(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path), "time timestamp, word string", ["time"], day_of="time")
+
+
+def test_days_that_one_change_holds_are_read_without_a_shuffle(diary):
+    rows = [(at("2024-01-01 23:59"), "one"), (at("2024-01-02"), "two")]
+    for row in rows:
+        diary.upsert(change(diary, (*row, False)))
+    assert "Exchange" not in plan_of(diary.read())
+    assert_rows(diary.read(), rows)
+
+
+def test_shared_days_keep_each_keys_newest_row_among_nulls_deletes_and_empty_changes(diary):
+    first, second, third, fourth = (at(f"2024-01-0{day}") for day in range(1, 5))
+    diary.upsert(change(diary))
+    diary.upsert(change(diary))
+    assert_rows(diary.read(), [])
+    diary.upsert(change(diary, *[(time, "old", False) for time in (None, first, second, third)]))
+    diary.upsert(change(diary, (None, "new", False), (second, None, False)))
+    diary.upsert(change(diary, (third, None, True), (fourth, None, True)))
+    expected = [(None, "new"), (first, "old"), (second, None)]
+    assert_rows(diary.read(), expected)
+    assert_rows(diary.read(where=F.col("word") == "new"), [(None, "new")])
+    diary.compact()
+    assert_rows(diary.read(), expected)
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch_scope():
         inner = scratch_folder(spark, "inner")
