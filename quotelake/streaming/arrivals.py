stream_sample_snapshots: drop the scans that only locate earlier rows

Symptom: Every batch was scanned six times, three of them only to learn which earlier arrivals and stored snapshots it concerned.
Evidence: On 2.47 M ticks the query read 21.4 M rows, 7.4 M of them in those three scans. The search for late keys found none.
Fix: Note a batch's days while its arrivals are logged, seek late keys only if it has any, and don't compare the first batch with an empty log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 612 s, shuffle 2.13 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2206 -> 1834 s, shuffle 11.63 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 39.01 -> 26.69 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 694 -> 642 s, shuffle 1.88 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.45 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -58,6 +58,8 @@ class ArrivalLog:
 
         Copies share their arrival time, so only the overlap of the batches has to be compared.
         """
+        if batch_no == 0:
+            return rows
         earlier = self.read(Span.of(rows, self.arrival)).where(F.col(BATCH_NO) < batch_no)
         return attach(rows, earlier.select(row_id).distinct(), [row_id], "left_anti")
 

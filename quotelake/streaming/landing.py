@@ -10,7 +10,7 @@ from quotelake.operators.counting import count_in_parts
 from quotelake.operators.ranking import first_per_key
 from quotelake.streaming.arrivals import ArrivalLog
 from quotelake.streaming.job import UpsertJob, appending_to
-from quotelake.streaming.lookups import stored_rivals
+from quotelake.streaming.lookups import Footprint, stored_rivals
 
 # How far a tick's arrival may lie from its own time, either way, for it to enter a snapshot.
 MAX_LAG = HOUR
@@ -77,8 +77,9 @@ class SnapshotSampling(UpsertJob):
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         quote = F.struct(*_QUOTE)
         uncounted = self.log.undelivered(batch, "tick_id", version)
-        self.log.append(batch, version)
-        stored = stored_rivals(self.table, batch, version).withColumn("last", quote)
+        footprint = Footprint(batch, self.day_of)
+        self.log.append(footprint.rows, version)
+        stored = stored_rivals(self.table, batch, version, footprint).withColumn("last", quote)
         # A snapshot only ever gains ticks, so its newest version has the greatest count.
         n_ticks = F.sum("count") + F.zeroifnull(F.max("n_ticks"))
         return (

@@ -30,8 +30,13 @@ class Footprint:
             self._noted,
             F.collect_set(period_number(time, DAY)).alias("days"),
             F.zeroifnull(horizon).alias("recent_since"),
+            (F.unix_micros(F.min(time)) < F.zeroifnull(horizon)).alias("has_late_rows"),
         )
 
+    def has_late_rows(self) -> bool:
+        """Whether any row of the batch is not recent."""
+        return bool(self._noted.get["has_late_rows"])
+
     def is_recent(self) -> Column:
         """Whether a row was at most of the usual age when the batch began to arrive."""
         return F.col(self._time) >= F.timestamp_micros(F.lit(self._noted.get["recent_since"]))
@@ -44,21 +49,27 @@ class Footprint:
         return [day for day in days if day >= border], [day for day in days if day <= border]
 
 
-def stored_rivals(table: KeyedTable, rows: DataFrame, before: int) -> DataFrame:
+def stored_rivals(
+    table: KeyedTable, rows: DataFrame, before: int, footprint: Footprint | None = None
+) -> DataFrame:
     """At least all `read_versions` of the keys in `rows`, which also have their `received_at`.
 
     A few late ticks can touch many stored days. Their keys are looked up, so those days are
-    scanned but need not be shuffled. What is recent is read by its time alone.
+    scanned but need not be shuffled. What is recent is read by its time alone. Given the
+    `footprint` of an earlier write of `rows`, they are read again only if some of them are late.
     """
     if before == 0:
         return table.read_versions(before=before)
-    footprint = Footprint(rows, table.day_of)
-    # Only the few rows that were old on their own arrival can be late for the batch.
-    is_prompt = F.col(table.day_of) >= shift("received_at", -_USUAL_AGE)
-    rows = materialize(footprint.rows.where(~is_prompt.eqNullSafe(True)).select(*table.key))
+    if footprint is None:
+        footprint = Footprint(rows, table.day_of)
+        # Only the few rows that were old on their own arrival can be late for the batch.
+        is_prompt = F.col(table.day_of) >= shift("received_at", -_USUAL_AGE)
+        rows = materialize(footprint.rows.where(~is_prompt.eqNullSafe(True)).select(*table.key))
 
     recent_days, late_days = footprint.days()
     recent = table.read_versions(recent_days, before).where(footprint.is_recent())
+    if not footprint.has_late_rows():
+        return recent
     late_keys = rows.where(~footprint.is_recent()).select(*table.key).distinct()
     late = attach(table.read_versions(late_days, before), late_keys, table.key, "left_semi")
     return recent.unionByName(late)

@@ -347,3 +347,29 @@ def test_landing_on_nulls_copies_and_empty_batches(session, feed, tmp_path):
     assert_rows(feed(job, []).select("tick_id"), [(1,), (2,)])
     assert_rows(feed(job, [unknown_arrival]).select("tick_id"), [(1,), (3,)])
     assert_rows(feed(job, [unnamed, (4, *unknown_arrival[1:])]).select("tick_id"), [(1,), (3,)])
+
+
+def test_sampling_needs_no_scan_of_a_batch_to_find_its_stored_snapshots(
+    session, times_read, tmp_path
+):
+    job = SnapshotSampling(session, str(tmp_path))
+    first = [tick(1, "2024-01-01 10:00", 1.0), tick(9, None, 9.0, received="2024-01-01")]
+    assert times_read(job, first) == 3
+    assert times_read(job, [*first, tick(2, "2024-01-01 10:05", 2.0)]) == 4
+    assert_rows(job.result().select("price", "n_ticks"), [(2.0, 2)])
+
+
+def test_sampling_on_nulls_copies_and_empty_batches(session, feed, tmp_path):
+    job = SnapshotSampling(session, str(tmp_path))
+
+    def sampled(ticks):
+        return feed(job, ticks).select("asset", "price", "n_ticks")
+
+    # These faulty ticks are made up for the test.
+    unnamed = tick(1, "2024-01-01 23:50", 1.0, asset=None)
+    unpriced = tick(2, "2024-01-01 23:59", None, asset=None, received="2024-01-02 00:59")
+    untimed = tick(3, None, 3.0, received="2024-01-02")
+    for ticks in ([unnamed, unnamed], [], [untimed]):
+        assert_rows(sampled(ticks), [(None, 1.0, 1)])
+    for ticks in ([unpriced], [unnamed, unpriced]):
+        assert_rows(sampled(ticks), [(None, None, 2)])
